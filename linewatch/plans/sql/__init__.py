@@ -8,9 +8,11 @@ from importlib.resources import files
 
 def defining_sql(query_name: str) -> str | None:
     """The complete statement for a query with its default arguments, if it has one."""
-    folder = files(__name__)
-    statement = folder / f"{query_name}.sql"
-    if not statement.is_file():
-        return None
-    views = (folder / "shared_views.sql").read_text(encoding="utf-8")
-    return f"{views}SELECT * FROM (\n{statement.read_text(encoding='utf-8')})"
+    statement = files(__name__) / f"{query_name}.sql"
+    return over_shared_views(statement.read_text("utf-8")) if statement.is_file() else None
+
+
+def over_shared_views(select: str) -> str:
+    """A complete statement made of the shared views and a SELECT that uses them."""
+    views = (files(__name__) / "shared_views.sql").read_text("utf-8")
+    return f"{views}SELECT * FROM (\n{select})"

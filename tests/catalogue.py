@@ -1,0 +1,22 @@
+"""All ready-to-run queries, found in the package so that none can be left out of a test."""
+
+import inspect
+import pkgutil
+from importlib import import_module
+
+from linewatch import plans
+from linewatch.plans.sql import defining_sql
+
+_MODULES = [
+    import_module(f"{plans.__name__}.{module.name}")
+    for module in pkgutil.iter_modules(plans.__path__)
+    if not module.ispkg
+]
+
+QUERIES = {
+    name: function
+    for module in _MODULES
+    for name, function in inspect.getmembers(module, inspect.isfunction)
+    if function.__module__ == module.__name__ and not name.startswith("_")
+}
+DEFINED_IN_SQL = [name for name in QUERIES if defining_sql(name)]
