@@ -42,7 +42,7 @@ def business_downtime_stats_at_times(feeds: Feeds, query_times: DataFrame) -> Da
     requests = _valid_requests(query_times)
     outages = with_assignment(outage_intervals(feeds), "since", feeds.assignments, feeds.slicing)
     timeline = materialize(_outage_timeline(outages.where(is_business()), requests))
-    axis = Slicing.along(timeline, "time")
+    axis = Slicing.along("time", timeline)
 
     def sweep(folds: dict, **options) -> DataFrame:
         return running(timeline, axis, "time", folds, **options).where("is_asked")

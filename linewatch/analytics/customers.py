@@ -52,7 +52,7 @@ def customer_disturbance_periods(feeds: Feeds) -> DataFrame:
         )
     )
     return (
-        label_chains(slices, Slicing.measure(slices, "customer_id", "since"))
+        label_chains(slices, Slicing.measure("customer_id", "since", slices))
         .groupBy("customer_id", F.col("chain_start").alias("period_start"))
         .agg(F.max("until").alias("period_end"), F.count_distinct("service_id").alias("services"))
         .select(
@@ -96,7 +96,7 @@ def service_counts(
             F.sum("held").alias("active_services"), F.sum("down").alias("down_services")
         )
     )
-    slicing = Slicing.measure(netted, "customer_id", "time")
+    slicing = Slicing.measure("customer_id", "time", netted)
     totals = {"active_services": F.sum, "down_services": F.sum}
     return running(netted, slicing, "time", totals), slicing
 

@@ -91,7 +91,7 @@ def duration_percentiles(feeds: Feeds, percents: Sequence[int] = (50, 90, 99)) -
     They are read off a cumulative histogram, so no task holds the durations of a whole segment.
     """
     histogram = materialize(customer_outages(feeds).groupBy("segment", "duration_seconds").count())
-    slicing = Slicing.measure(histogram, "segment", "duration_seconds")
+    slicing = Slicing.measure("segment", "duration_seconds", histogram)
     cumulative = running(histogram, slicing, "duration_seconds", {"count": F.sum})
     totals = histogram.groupBy(F.col("segment").alias("group")).agg(F.sum("count").alias("outages"))
 
@@ -116,7 +116,7 @@ def business_recovery_curve(feeds: Feeds) -> DataFrame:
         .groupBy("duration_seconds")
         .agg(F.count("*").alias("at_risk"), F.count_if(~F.col("is_open")).alias("recovered"))
     )
-    axis = Slicing.along(histogram, "duration_seconds")
+    axis = Slicing.along("duration_seconds", histogram)
     at_risk = running(histogram, axis, "duration_seconds", {"at_risk": F.sum}, reverse=True)
     steps = at_risk.where(F.col("recovered") > 0).withColumn(
         "still_down_share", 1 - F.col("recovered") / F.col("at_risk")

@@ -33,9 +33,8 @@ def hourly_peak_outages(feeds: Feeds) -> DataFrame:
     steps = materialize(
         edges(outage_intervals(feeds)).groupBy("time").agg(F.sum("step").alias("down"))
     )
-    hours = steps.agg(
-        F.sequence(period_number(F.min("time"), HOUR), period_number(feeds.cutoff, HOUR)).alias("all")
-    ).select(F.explode("all").alias("hour"))
+    span = F.sequence(period_number(F.min("time"), HOUR), period_number(feeds.cutoff, HOUR))
+    hours = steps.agg(span.alias("hours")).select(F.explode("hours").alias("hour"))
     # A step of nothing on the hour carries the level of earlier hours into it.
     on_the_hour = hours.select(
         period_start(F.col("hour"), HOUR).alias("time"), F.lit(0).alias("down")
@@ -44,7 +43,7 @@ def hourly_peak_outages(feeds: Feeds) -> DataFrame:
         steps.withColumn("is_tick", F.lit(False)).unionByName(
             on_the_hour.withColumn("is_tick", F.lit(True))
         ),
-        Slicing.along(steps, "time"),
+        Slicing.along("time", steps),
         "time",
         {"down": F.sum},
         ties=["is_tick"],

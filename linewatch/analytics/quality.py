@@ -1,25 +1,15 @@
 """Checks of what the reports take for granted: well-formed, consistent and ordered feeds."""
 
-from collections.abc import Callable, Iterable
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linewatch.analytics.state import latest_assignments
-from linewatch.feeds import Feeds, typed
+from linewatch.feeds import Feeds, for_each_feed, typed
 from linewatch.functions.instants import seconds_between, utc_date
 from linewatch.functions.rules import has_customer, has_documented_values, says
 from linewatch.operators.running import running
 from linewatch.operators.slicing import Slicing
 from linewatch.schemas import UP, Feed
-from linewatch.sources.scratch import materialize
-
-
-def for_each_feed(feeds: Iterable[Feed], check: Callable[[Feed], DataFrame]) -> DataFrame:
-    """A check's rows for all the feeds, with the name of the `feed` as the first column."""
-    named = (check(feed).select(F.lit(feed.name).alias("feed"), "*") for feed in feeds)
-    return reduce(DataFrame.unionByName, named)
 
 
 def event_counts(feeds: Feeds) -> DataFrame:
@@ -72,40 +62,39 @@ def event_conflicts(feeds: Feeds) -> DataFrame:
 
 
 def out_of_order_events(feeds: Feeds) -> DataFrame:
-    """Services with rows older than one that had arrived before, and by how much at worst.
-
-    Only a summary of each delivery is put in order. Rows are looked at again just where it shows
-    that some of them are behind.
-    """
+    """Services with rows older than one that had arrived before, and by how much at worst."""
 
     def disorder(feed: Feed) -> DataFrame:
-        rows = feeds.usable(feed)
-        deliveries = materialize(
-            rows.groupBy("service_id", "arrived_at").agg(
-                F.count("*").alias("size"),
-                F.min("time").alias("oldest"),
-                F.max("time").alias("newest"),
-            )
-        )
-        slicing = Slicing.measure(deliveries, "service_id", "arrived_at")
-        stale = running(
-            deliveries, slicing, "arrived_at", {"newest": F.max}, with_before=True
-        ).where(F.col("oldest") < F.col("newest_before"))
-        behind = (
-            rows.join(stale, ["service_id", "arrived_at"])
-            .where(F.col("time") < F.col("newest_before"))
+        slicing = Slicing.measure("service_id", "arrived_at", feeds.events[feed])
+        rows = feeds.usable(feed).select("service_id", "arrived_at", "time")
+        return (
+            _with_newest_known(rows, slicing)
             .groupBy("service_id")
             .agg(
-                F.count("*").alias("out_of_order_rows"),
-                F.max(seconds_between("time", "newest_before")).alias("max_behind_seconds"),
+                F.count("*").alias("row_count"),
+                F.count_if(F.col("time") < F.col("newest")).alias("out_of_order_rows"),
+                F.max(seconds_between("time", "newest")).alias("max_behind_seconds"),
             )
+            .where(F.col("out_of_order_rows") > 0)
         )
-        sizes = deliveries.groupBy("service_id").agg(F.sum("size").alias("row_count"))
-        return sizes.join(behind, "service_id")
 
     return for_each_feed(feeds.events, disorder)
 
 
+def _with_newest_known(rows: DataFrame, slicing: Slicing) -> DataFrame:
+    """Add `newest`: the greatest time of the service's earlier deliveries, if that is later."""
+    latest = {"newest": F.max}
+    if not slicing.piled:
+        # Taken in order of time, the rows of one delivery cannot overtake each other.
+        marked = rows.withColumn("newest", F.col("time"))
+        return running(marked, slicing, "arrived_at", latest, ties=["time"], contributors=marked)
+    # A window cannot split one huge delivery, so only a summary of each is put in order.
+    deliveries = rows.groupBy("service_id", "arrived_at").agg(F.max("time").alias("newest"))
+    known = running(deliveries, slicing, "arrived_at", latest, with_before=True)
+    before = known.select("service_id", "arrived_at", F.col("newest_before").alias("newest"))
+    return rows.join(before, ["service_id", "arrived_at"])
+
+
 def service_coverage_check(feeds: Feeds) -> DataFrame:
     """Services that are held but unmonitored, monitored but unknown, or up without a customer."""
     monitored = feeds.reports.groupBy("service_id").agg(

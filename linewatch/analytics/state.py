@@ -14,31 +14,16 @@ from linewatch.functions.rules import (
     rank_is_down,
     rank_time,
     report_rank,
-    says,
+    status_precedence,
 )
-from linewatch.schemas import DOWN
 
 
-def latest_reports(reports: DataFrame) -> DataFrame:
-    """`service_id`, `status` and `time` of each service's latest report, whatever it says.
+def last_time_per_status(reports: DataFrame) -> DataFrame:
+    """The `time` at which each service last reported each `status`.
 
-    Among reports at one instant DOWN wins, then the smallest status; a missing status loses.
+    Needs no sort, and leaves only a few rows per service from which to pick the latest.
     """
-    precedence = F.struct(
-        (-F.unix_micros("time")).alias("age"),
-        (~says(DOWN)).alias("not_down"),
-        F.col("status").isNull().alias("no_status"),
-        "status",
-        "time",
-    )
-    # The first step needs no sort and leaves only a few rows per service for the second.
-    return (
-        reports.groupBy("service_id", "status")
-        .agg(F.max("time").alias("time"))
-        .groupBy("service_id")
-        .agg(F.min(precedence).alias("latest"))
-        .select("service_id", "latest.status", "latest.time")
-    )
+    return reports.groupBy("service_id", "status").agg(F.max("time").alias("time"))
 
 
 def latest_assignments(assignments: DataFrame) -> DataFrame:
@@ -48,8 +33,9 @@ def latest_assignments(assignments: DataFrame) -> DataFrame:
 
 
 def latest_service_status(feeds: Feeds) -> DataFrame:
-    """The `status` that each service last reported, as written."""
-    return latest_reports(feeds.reports).select("service_id", "status")
+    """The `status` that each service last reported, as written, even if it is undocumented."""
+    latest = F.min(status_precedence())["status"].alias("status")
+    return last_time_per_status(feeds.reports).groupBy("service_id").agg(latest)
 
 
 def services_down(feeds: Feeds) -> DataFrame:

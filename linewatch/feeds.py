@@ -1,6 +1,6 @@
 """`Feeds`: the input of every analysis."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime, timedelta, timezone
 from functools import cached_property, reduce
 from itertools import pairwise
@@ -59,11 +59,8 @@ class Feeds:
     @cached_property
     def slicing(self) -> Slicing:
         """How to split the busiest services among tasks. Measured once, on first use."""
-        instants = [
-            typed(rows, feed).select("service_id", "time") for feed, rows in self.events.items()
-        ]
-        known = reduce(DataFrame.union, instants).where(F.col("service_id").isNotNull())
-        return Slicing.measure(known, "service_id", "time")
+        timed = (rows.withColumn("time", _instant(rows)) for rows in self.events.values())
+        return Slicing.measure("service_id", "time", *timed)
 
     def usable(self, feed: Feed) -> DataFrame:
         """A feed's typed rows that name a service and a valid time not after `as_of`."""
@@ -90,6 +87,12 @@ def arrival_ranges(stops: Sequence[Instant]) -> list[Column]:
     return [~earlier & later for earlier, later in pairwise([F.lit(False), *through, F.lit(True)])]
 
 
+def for_each_feed(feeds: Iterable[Feed], check: Callable[[Feed], DataFrame]) -> DataFrame:
+    """A check's rows for all the feeds, with the name of the `feed` as the first column."""
+    named = (check(feed).select(F.lit(feed.name).alias("feed"), "*") for feed in feeds)
+    return reduce(DataFrame.unionByName, named)
+
+
 def typed(rows: DataFrame, feed: Feed) -> DataFrame:
     """Every row of a feed under table names, with invalid times and empty text made null."""
     texts = {name: null_if_empty(F.col(name)) for name in feed.columns[1:]}

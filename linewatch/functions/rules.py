@@ -43,6 +43,20 @@ def rank_is_down(rank: Column | str) -> Column:
     return F.pmod(rank, F.lit(2)) == 1
 
 
-def assignment_rank() -> Column:
+def status_precedence(time: str = "time") -> Column:
+    """A report's `status` and time in a struct whose minimum is the one that counts.
+
+    That is the latest. At one instant DOWN wins, then the smallest status; a missing one loses.
+    """
+    return F.struct(
+        (-F.unix_micros(time)).alias("age"),
+        (~says(DOWN)).alias("not_down"),
+        F.col("status").isNull().alias("no_status"),
+        "status",
+        time,
+    )
+
+
+def assignment_rank(time: str = "time") -> Column:
     """Orders assignments by time, then customer, then segment, with nulls first."""
-    return F.struct("time", "customer_id", "segment")
+    return F.struct(time, "customer_id", "segment")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linewatch.analytics.deliveries import check_lines
-from linewatch.analytics.quality import for_each_feed
+from linewatch.feeds import for_each_feed
 from linewatch.schemas import Feed
 from linewatch.sources.scratch import materialize, scratch_scope
 

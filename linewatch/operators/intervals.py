@@ -3,12 +3,16 @@
 A null `until` means that the interval has not ended.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linewatch.functions.instants import DAY, date_of_day, period_number, shifted
+from linewatch.operators.grid import Grid
 from linewatch.operators.running import running
-from linewatch.operators.slicing import SLICE, Grid, Slicing
+from linewatch.operators.sampling import Sample
+from linewatch.operators.slicing import SLICE, Slicing
 
 
 def ends_after(until: Column, instant: Column) -> Column:
@@ -38,10 +42,11 @@ def intersect(left: DataFrame, right: DataFrame, slicing: Slicing) -> DataFrame:
         for name in rows.columns
         if name not in (*slicing.keys, "since", "until")
     ]
+    first_end = F.least("_left.until", "_right.until").alias("until")
     return (
         starts.withColumns({side: F.last(side, ignorenulls=True).over(so_far) for side in sides})
-        .where(F.col("_left").isNotNull() & F.col("_right").isNotNull() & (F.col("_copy") == 0))
-        .select(*slicing.keys, "since", F.least("_left.until", "_right.until").alias("until"), *payload)
+        .where("_left IS NOT NULL AND _right IS NOT NULL AND _copy = 0")
+        .select(*slicing.keys, "since", first_end, *payload)
         .where(ends_after(F.col("until"), F.col("since")))
     )
 
@@ -111,9 +116,10 @@ def join_points(intervals: DataFrame, points: DataFrame) -> DataFrame:
     The axis is cut into cells with equally many points each, which turns the range condition into
     an equi-join. Only in an interval's first and last cell can a point fail to match.
     """
-    grid = Grid.fit(points, "time")
-    last = F.coalesce(grid.cell("until"), F.lit(grid.last_cell))
-    covering = intervals.withColumn("_cell", F.explode(F.sequence(grid.cell("since"), last)))
+    sample = Sample.draw([points], None, "time")
+    grid = Grid.fit(sample.positions, math.sqrt(len(sample.rows) * sample.weight))
+    reached = F.sequence(grid.cell("since"), grid.cell("until"))
+    covering = intervals.withColumn("_cell", F.explode(reached))
     return (
         covering.join(points.withColumn("_cell", grid.cell("time")), "_cell")
         .where((F.col("since") <= F.col("time")) & ends_after(F.col("until"), F.col("time")))

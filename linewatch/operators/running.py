@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linewatch.operators.slicing import SLICE, Slicing
+from linewatch.operators.slicing import SLICE, Slicing, unsliced
 from linewatch.sources.scratch import materialize
 
 # An aggregate that can be applied to its own partial results: F.sum, F.max, F.min, F.product.
@@ -41,6 +41,7 @@ def running(
         rows = sliced.unionByName(seeds, allowMissingColumns=True)
 
     rows, part = slicing.spread(rows)
+    # Seeds have no position, which puts them first here and takes them out again below.
     direction = F.desc_nulls_first if reverse else F.asc_nulls_first
     order = part.orderBy(direction(position), *ties)
     frames = {"": Window.currentRow, "_before": -1} if with_before else {"": Window.currentRow}
@@ -49,7 +50,7 @@ def running(
         for name, fold in folds.items()
         for suffix, end in frames.items()
     }
-    return rows.withColumns(totals).where(F.col(position).isNotNull()).drop(SLICE)
+    return unsliced(rows.withColumns(totals).where(F.col(position).isNotNull()))
 
 
 def _seeds(

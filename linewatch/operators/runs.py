@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from linewatch.operators.slicing import SLICE, Slicing
+from linewatch.operators.slicing import SLICE, Slicing, unsliced
 
+# The slice in which the runs at the seams of all other slices of a key meet.
 _SEAMS = -1
 
 
@@ -50,9 +51,9 @@ def runs(
         # one group per key, where the same merge mends them; elsewhere it changes nothing.
         at_seam = slicing.busy & ((F.row_number().over(order) <= 2) | F.col("until").isNull())
         rows = rows.withColumn(SLICE, F.when(at_seam, _SEAMS).otherwise(F.col(SLICE)))
-        rows = rows.where((F.col(SLICE) == _SEAMS) | wanted)
+        rows, _ = slicing.spread(rows.where((F.col(SLICE) == _SEAMS) | wanted))
         rows = _merge_neighbours(rows, order, count_instants)
-    return rows.where(wanted).drop(SLICE)
+    return unsliced(rows.where(wanted))
 
 
 def _merge_neighbours(rows: DataFrame, order: WindowSpec, count_instants: bool) -> DataFrame:
@@ -60,10 +61,11 @@ def _merge_neighbours(rows: DataFrame, order: WindowSpec, count_instants: bool)
     before = {"previous": F.coalesce("previous", F.lag("state").over(order))}
     after = {"until": F.coalesce("until", F.lead("since").over(order))}
     if count_instants:
+        # A run's count is what has passed by the next run's start, less what had by its own.
         so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         before["_passed"] = F.sum("instants").over(so_far) - F.col("instants")
         before["_total"] = F.sum("instants").over(whole)
         after["instants"] = F.coalesce(F.lead("_passed").over(order), "_total") - F.col("_passed")
-    changes = rows.withColumns(before).where(~F.col("previous").eqNullSafe(F.col("state")))
+    changes = rows.withColumns(before).where("NOT (previous <=> state)")
     return changes.withColumns(after).drop("_passed", "_total")

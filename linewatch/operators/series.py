@@ -17,9 +17,10 @@ def fill_periods(
     amounts = [name for name in series.columns if name not in (*keys, period)]
     following = F.lead(period).over(Window.partitionBy(*keys).orderBy(period))
     last = F.coalesce(following - 1, F.col(period) if through is None else through)
+    zeroed = {name: F.when(F.col("_skip") == 0, F.col(name)).otherwise(0) for name in amounts}
     return (
         series.withColumn("_last", last)
         .select(*keys, *amounts, F.posexplode(F.sequence(period, "_last")).alias("_skip", period))
-        .withColumns({name: F.when(F.col("_skip") == 0, F.col(name)).otherwise(0) for name in amounts})
+        .withColumns(zeroed)
         .select(*series.columns)
     )

@@ -3,78 +3,40 @@
 A window partitioned by service puts a trunk line with a third of all reports into one task.
 Salting at random would break the order that the window needs. So the timeline of a busy key is
 cut into slices, each slice is processed alone, and the operators mend the few rows at the seams.
-Every other key is a single slice and pays nothing.
+Every other key is a single slice.
 
 The cuts are placed with the help of a sample. They decide where rows are processed, never what
 comes out: every slicing gives the same result.
 """
 
 import math
+from collections import Counter
 from dataclasses import dataclass
-from itertools import pairwise
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from linewatch.operators.grid import Grid
+from linewatch.operators.sampling import Sample
+
 SLICE = "_slice"
+_SORT_PREFIX = "_sort_prefix"
 
-# Session settings and their defaults: the share of rows sampled, and the size of a busy key.
-SAMPLE_FRACTION = "spark.linewatch.slicing.sampleFraction"
-BUSY_ROWS = "spark.linewatch.slicing.busyRows"
-_DEFAULTS = {SAMPLE_FRACTION: "0.01", BUSY_ROWS: "10000"}
+# Session setting: keys with this many rows are cut. Fewer are sorted faster than they are mended.
+BUSY_ROWS = "spark.linewatch.busyKeyRows"
+_DEFAULT_BUSY_ROWS = "100000"
 
-# Keys that are not among this many busiest hold under a thousandth of the rows each.
+# A key that turns up less often than this in the sample may have done so by chance.
+_FEWEST_HITS = 10
 _MOST_BUSY_KEYS = 1000
-_KNOT_QUANTILES = [eighth / 8 for eighth in range(9)]
-_KNOT_ACCURACY = 100
-
-
-@dataclass(frozen=True)
-class Grid:
-    """Numbered cells along an axis: `steps` of equal width between each two `knots`.
-
-    The knots are quantiles of the data, so cells are narrow where rows are dense, and a stray
-    value far from the others adds no cells.
-    """
-
-    knots: tuple[float, ...]
-    steps: int
-
-    @classmethod
-    def between(cls, quantiles: list[float], cells: float) -> "Grid":
-        """A grid of about `cells` cells whose knots are the given quantiles."""
-        knots = sorted({float(quantile) for quantile in quantiles}) or [0.0]
-        if len(knots) == 1:
-            knots.append(knots[0] + 1)
-        return cls(tuple(knots), max(1, math.ceil(cells / (len(knots) - 1))))
-
-    @classmethod
-    def fit(cls, rows: DataFrame, position: str) -> "Grid":
-        """A grid over the rows with about as many cells as there are rows in a cell."""
-        count, quantiles = rows.agg(F.count(position), _quantiles(position)).first()
-        return cls.between(quantiles or [], math.sqrt(count))
-
-    @property
-    def last_cell(self) -> int:
-        """The cell of everything from the last knot on; cell 0 is all before the first."""
-        return (len(self.knots) - 1) * (self.steps + 1)
-
-    def cell(self, position: str) -> Column:
-        """The cell of a numeric or timestamp column. It never falls as the position grows."""
-        buckets = (
-            f"width_bucket(double(`{position}`), {low!r}D, {high!r}D, {self.steps})"
-            for low, high in pairwise(self.knots)
-        )
-        return F.expr(" + ".join(buckets))
 
 
 @dataclass(frozen=True, eq=False)
 class Slicing:
     """Which keys are `busy`, and the `grid` along which their rows are cut.
 
-    `piled` says that very many rows share one key and position. No cut can part those, so they
-    are merged before they are shuffled.
+    `piled` says that very many rows share one key and position, as when a collector sends one
+    report over and over. No cut can part those, so they are merged before they are shuffled.
     """
 
     keys: tuple[str, ...]
@@ -83,43 +45,33 @@ class Slicing:
     piled: bool = False
 
     @classmethod
-    def measure(cls, rows: DataFrame, key: str, position: str) -> "Slicing":
-        """Find the busy keys in a sample of the rows. Runs one job."""
-        conf = rows.sparkSession.conf
-        fraction, busy_rows = (float(conf.get(*setting)) for setting in _DEFAULTS.items())
-        busiest = (
-            rows.select(key, position)
-            .sample(fraction, seed=0)
-            .where(F.col(position).isNotNull())
-            .groupBy(key, position)
-            .count()
-            .groupBy(key)
-            .agg(
-                F.sum("count").alias("size"),
-                F.max("count").alias("pile"),
-                _quantiles(position).alias("quantiles"),
-            )
-            .where(F.col("size") >= busy_rows * fraction)
-            .orderBy(F.desc("size"))
-            .take(_MOST_BUSY_KEYS)
-        )
-        if not busiest:
-            return cls((key,))
-        pooled = np.quantile(
-            np.concatenate([row.quantiles for row in busiest]),
-            _KNOT_QUANTILES,
-            weights=np.repeat([row.size for row in busiest], len(_KNOT_QUANTILES)),
-            method="inverted_cdf",
-        )
+    def measure(cls, key: str | None, position: str, *frames: DataFrame) -> "Slicing":
+        """Find the busy keys of the frames taken together. Runs up to two small jobs.
+
+        Without a key, all rows form one single sequence.
+        """
+        keys = () if key is None else (key,)
+        busy_rows = int(frames[0].sparkSession.conf.get(BUSY_ROWS, _DEFAULT_BUSY_ROWS))
+        sample = Sample.draw(list(frames), key, position, unless_under=busy_rows)
+        enough = max(busy_rows / sample.weight, _FEWEST_HITS)
+        hits = Counter(value for value, _ in sample.rows)
+        busy = {value for value, count in hits.most_common(_MOST_BUSY_KEYS) if count >= enough}
+        if not busy:
+            return cls(keys)
+
         # The square root balances the rows in a slice against the seams to be mended.
-        grid = Grid.between(list(pooled), math.sqrt(busiest[0].size / fraction))
-        piled = any(row.pile >= busy_rows * fraction for row in busiest)
-        return cls((key,), _is_among(key, [row[key] for row in busiest]), grid, piled)
+        slices = math.sqrt(max(hits.values()) * sample.weight)
+        return cls(
+            keys,
+            busy=F.lit(True) if key is None else _is_among(key, busy),
+            grid=Grid.fit([at for value, at in sample.rows if value in busy], slices),
+            piled=max(Counter(sample.rows).values()) >= enough,
+        )
 
     @classmethod
-    def along(cls, rows: DataFrame, position: str) -> "Slicing":
-        """Slice rows that form one single sequence, without a key. Runs one job."""
-        return cls((), F.lit(True), Grid.fit(rows, position))
+    def along(cls, position: str, rows: DataFrame) -> "Slicing":
+        """Slice rows that form one single sequence, without a key."""
+        return cls.measure(None, position, rows)
 
     @property
     def cuts(self) -> bool:
@@ -130,8 +82,7 @@ class Slicing:
         """The slice in which a position lies; null stands for the end of the axis."""
         if not self.cuts:
             return F.lit(0)
-        cell = F.coalesce(self.grid.cell(position), F.lit(self.grid.last_cell))
-        return F.when(self.busy, cell).otherwise(0)
+        return F.when(self.busy, self.grid.cell(position)).otherwise(0)
 
     def unpile(self, rows: DataFrame) -> DataFrame:
         """Drop repeated rows ahead of the shuffle if there are enough to overload a task."""
@@ -139,10 +90,18 @@ class Slicing:
 
     def spread(self, rows: DataFrame) -> tuple[DataFrame, WindowSpec]:
         """Rows partitioned by key and `SLICE` column, and the window over one such part."""
-        if not self.cuts:
-            return rows, Window.partitionBy(*self.keys)
-        # Without being told, Spark would leave rows that are partitioned by key where they are.
-        return rows.repartition(*self.keys, SLICE), Window.partitionBy(*self.keys, SLICE)
+        parts = [*self.keys, SLICE] if self.cuts else self.keys
+        if not parts:
+            return rows, Window.partitionBy()
+        # Spark sorts by the first eight bytes of the first column where it can. Those are the
+        # same for most ids, so the window is led by a hash, which is added after the shuffle.
+        spread = rows.repartition(*parts).withColumn(_SORT_PREFIX, F.xxhash64(*parts))
+        return spread, Window.partitionBy(_SORT_PREFIX, *parts)
+
+
+def unsliced(rows: DataFrame) -> DataFrame:
+    """Rows without the columns that `Slicing.spread` works with."""
+    return rows.drop(SLICE, _SORT_PREFIX)
 
 
 def sliced_join(
@@ -160,11 +119,7 @@ def sliced_join(
     return sliced.join(copies, [*slicing.keys, SLICE], how).drop(SLICE)
 
 
-def _quantiles(position: str) -> Column:
-    return F.percentile_approx(F.col(position).cast("double"), _KNOT_QUANTILES, _KNOT_ACCURACY)
-
-
-def _is_among(key: str, values: list) -> Column:
+def _is_among(key: str, values: set) -> Column:
     """Membership that is never null; null itself is a value like any other."""
-    listed = F.col(key).isin([value for value in values if value is not None])
+    listed = F.col(key).isin(sorted(values - {None}))
     return F.when(F.col(key).isNull(), None in values).otherwise(listed)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linewatch.analytics import quality
 from linewatch.analytics.deliveries import check_headers
+from linewatch.feeds import for_each_feed
 from linewatch.functions.instants import Instant
 from linewatch.jobs.strict_load import load_strictly
 from linewatch.plans.defaults import REPORT_TIME
@@ -41,7 +42,7 @@ def service_coverage_check(
 
 def feed_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict on every delivered file's header, which shows whether it loads correctly."""
-    return quality.for_each_feed(
+    return for_each_feed(
         BOTH_FEEDS, lambda feed: check_headers(read_deliveries(spark, data_dir, feed), feed)
     )
 

@@ -1,8 +1,9 @@
 """From CSV folders to tables and reports. The folders are laid out in scratch space first."""
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linewatch.analytics.state import customers_in_downtime
@@ -64,18 +65,16 @@ def ingest_resume_after_stop(
     Returns how many rows each run added to each feed's table, and how many it then held.
     """
     work_dir = scratch_folder(spark)
-    totals = dict.fromkeys(BOTH_FEEDS, 0)
-    growth = []
+    totals = []
     for run_no, arrived in enumerate([*arrival_ranges(stops), None], start=1):
         if arrived is not None:
             folders = _land(spark, data_dir, BOTH_FEEDS, work_dir, arrived)
         store = FeedStore(spark, f"{work_dir}/store")
         store.catch_up(folders)
-        for feed, before in totals.items():
-            totals[feed] = store.read(feed).count()
-            growth.append((feed.name, run_no, totals[feed] - before, totals[feed]))
-    return spark.createDataFrame(
-        growth, "feed string, run_no int, rows_added bigint, rows_total bigint"
+        totals.append(store.row_counts().withColumn("run_no", F.lit(run_no)))
+    before = F.lag("rows_total", default=0).over(Window.partitionBy("feed").orderBy("run_no"))
+    return reduce(DataFrame.union, totals).select(
+        "feed", "run_no", (F.col("rows_total") - before).alias("rows_added"), "rows_total"
     )
 
 

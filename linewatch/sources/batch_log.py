@@ -1,12 +1,14 @@
-"""Parquet tables that take each numbered batch exactly once, however often it is offered.
+"""An append-only Parquet table that takes each numbered batch exactly once.
 
 `foreachBatch` and load jobs run a batch again after a failure, so their writes must be atomic and
-repeatable. Here every attempt writes a folder of its own under `data/`, which counts only once an
-empty file of the same name exists under `commits/`. Nothing is overwritten, renamed or removed,
-so this holds on object stores too. There must be one writer at a time.
+repeatable, which a plain append is not. Here every attempt writes a folder of its own under
+`data/`, which counts only once an empty file of the same name exists under `commits/`. Nothing is
+overwritten, renamed or removed, so this holds on object stores too. There must be one writer at a
+time.
 """
 
 import uuid
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from linewatch.sources.folders import Folder
 
-WEIGHT = "weight"
+Transform = Callable[[DataFrame], DataFrame]
 
 
 class _Commit(NamedTuple):
@@ -28,49 +30,56 @@ class _Commit(NamedTuple):
 
 
 class BatchLog:
-    """An append-only table."""
+    """The table at `path`. `condense` may shrink the rows of batches that are merged."""
 
     # Each time this many folders of one level have gathered, they are copied into one, so the
     # number of folders that a reader opens grows with the logarithm of the number of batches.
     MERGE_FACTOR = 16
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, condense: Transform = lambda rows: rows
+    ):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema)
+        self._condense = condense
+        self._markers = Folder(spark, f"{path}/commits")
 
     def has(self, batch_id: int) -> bool:
         """Whether the batch is in the table."""
-        return any(commit.first == commit.last == batch_id for commit in self._commits())
+        return bool(self._commits_of(batch_id))
 
     def last_batch(self) -> int | None:
         """The highest batch number in the table, if any."""
         return max((commit.last for commit in self._commits()), default=None)
 
-    def append(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        """Add a batch unless it is there already, and return its rows as stored."""
-        if not self.has(batch_id):
-            last = self.last_batch()
-            if batch_id < 0 or (last is not None and batch_id < last):
-                raise ValueError(f"batch numbers must rise from 0, but got {batch_id} after {last}")
-            self._merge_small_folders()
-            self._write(batch_id, batch_id, 0, rows)
-        return self.batch(batch_id)
+    def append(self, batch_id: int, rows: DataFrame) -> None:
+        """Add a batch unless it is there already."""
+        if self.has(batch_id):
+            return
+        last = self.last_batch()
+        if batch_id < 0 or (last is not None and batch_id < last):
+            raise ValueError(f"batch numbers must rise from 0, but got {batch_id} after {last}")
+        self._merge_small_folders()
+        self._write(batch_id, batch_id, 0, rows)
 
     def batch(self, batch_id: int | None) -> DataFrame:
         """The rows of one batch; none if it is not in the table."""
-        return self._read([c for c in self._commits() if c.first == c.last == batch_id])
+        return self._read(self._commits_of(batch_id))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The whole table, or the table as it was before a batch."""
-        return self._combine(self._cover(before))
+        return self._read(self._cover(before))
 
-    def _combine(self, commits: list[_Commit]) -> DataFrame:
-        return self._read(commits)
+    def is_one_folder(self) -> bool:
+        """Whether the whole table was written in one go, or has been merged since."""
+        return len(self._cover()) == 1
 
     def _commits(self) -> list[_Commit]:
-        names = Folder(self.spark, f"{self.path}/commits").names()
-        return [_Commit(*map(int, name.split("-")[:3]), name) for name in names]
+        return [_Commit(*map(int, name.split("-")[:3]), name) for name in self._markers.names()]
+
+    def _commits_of(self, batch_id: int | None) -> list[_Commit]:
+        return [commit for commit in self._commits() if commit.first == commit.last == batch_id]
 
     def _cover(self, before: int | None = None) -> list[_Commit]:
         """The fewest folders that hold every batch once."""
@@ -84,7 +93,7 @@ class BatchLog:
     def _read(self, commits: list[_Commit]) -> DataFrame:
         if not commits:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
-            return self.spark.range(1).select(*nulls).where(F.lit(False))
+            return self.spark.range(1).select(*nulls).limit(0)
         folders = (f"{self.path}/data/{commit.name}" for commit in commits)
         return self.spark.read.schema(self.schema).parquet(*folders)
 
@@ -92,70 +101,11 @@ class BatchLog:
         name = f"{first:08d}-{last:08d}-{level}-{uuid.uuid4().hex}"
         declared = (F.col(field.name).cast(field.dataType) for field in self.schema)
         rows.select(*declared).write.parquet(f"{self.path}/data/{name}")
-        Folder(self.spark, f"{self.path}/commits").touch(name)
+        self._markers.touch(name)
 
     def _merge_small_folders(self) -> None:
         while len(newest := self._cover()[-self.MERGE_FACTOR :]) == self.MERGE_FACTOR:
             head, tail = newest[0], newest[-1]
             if head.level != tail.level:
                 return
-            self._write(head.first, tail.last, head.level + 1, self._combine(newest))
-
-
-class _NettedLog(BatchLog):
-    """A log of weighted rows in which additions and withdrawals cancel."""
-
-    def _combine(self, commits: list[_Commit]) -> DataFrame:
-        rows = self._read(commits)
-        return _net(rows) if len(commits) > 1 else rows
-
-
-class ChangeTable:
-    """A table whose rows can be inserted, updated and deleted, stored as its changes.
-
-    A batch holds rows with `weight` 1 (added) or -1 (withdrawn); an update is one of each. It
-    costs as much to write as it changes, whatever the size of the table, and consumers can follow
-    the table by its `changes`.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        self._log = _NettedLog(spark, path, f"{schema}, {WEIGHT} bigint")
-        self.columns = self._log.schema.names[:-1]
-
-    def has(self, batch_id: int) -> bool:
-        """Whether the batch has been applied."""
-        return self._log.has(batch_id)
-
-    def is_new(self) -> bool:
-        """Whether no batch has been applied yet."""
-        return self._log.last_batch() is None
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The distinct rows of the table, now or before a batch."""
-        return self.counted(before).drop(WEIGHT)
-
-    def counted(self, before: int | None = None) -> DataFrame:
-        """The distinct rows of the table, with the number of their copies as `weight`."""
-        return self._log.read(before)
-
-    def changes(self, batch_id: int) -> DataFrame:
-        """The weighted rows that a batch added and withdrew."""
-        return self._log.batch(batch_id)
-
-    def apply(self, batch_id: int, changes: DataFrame) -> DataFrame:
-        """Apply weighted rows unless the batch has been applied; return what it changed."""
-        return self._log.append(batch_id, _net(changes.select(*self.columns, WEIGHT)))
-
-    def replace(self, batch_id: int, old: DataFrame, new: DataFrame) -> DataFrame:
-        """Withdraw the stored rows `old` and add the rows `new`; return what that changed."""
-        return self.apply(batch_id, difference(old.select(self.columns), new.select(self.columns)))
-
-
-def difference(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The weighted rows that turn `old` into `new`."""
-    return old.withColumn(WEIGHT, F.lit(-1)).unionByName(new.withColumn(WEIGHT, F.lit(1)))
-
-
-def _net(changes: DataFrame) -> DataFrame:
-    values = [name for name in changes.columns if name != WEIGHT]
-    return changes.groupBy(*values).agg(F.sum(WEIGHT).alias(WEIGHT)).where(F.col(WEIGHT) != 0)
+            self._write(head.first, tail.last, head.level + 1, self._condense(self._read(newest)))

@@ -10,7 +10,8 @@ from linewatch.operators.intervals import edges, label_chains
 from linewatch.operators.running import running
 from linewatch.operators.slicing import Slicing
 from linewatch.schemas import BOTH_FEEDS, DOWN
-from linewatch.sources.batch_log import BatchLog, ChangeTable
+from linewatch.sources.batch_log import BatchLog
+from linewatch.sources.change_table import ChangeTable, matching
 from linewatch.sources.scratch import materialize
 from linewatch.streaming.job import BatchwiseJob
 
@@ -47,18 +48,17 @@ class AlarmSessions(BatchwiseJob):
             .select(self.sessions.columns)
         )
         reach = bursts.groupBy("service_id").agg(shifted(F.min("since"), -self._gap).alias("reach"))
-        old = (
-            self.sessions.read()
-            .join(reach, "service_id")
-            .where(F.col("until") >= F.col("reach"))
-            .drop("reach")
-        )
+
+        def within_reach(sessions: DataFrame) -> DataFrame:
+            return sessions.join(reach, "service_id").where(F.col("until") >= F.col("reach"))
+
+        pieces = bursts.union(self.sessions.read(within_reach))
         merged = (
-            label_chains(bursts.unionByName(old), Slicing(("service_id",)), self._gap)
+            label_chains(pieces, Slicing(("service_id",)), self._gap)
             .groupBy("service_id", F.col("chain_start").alias("since"))
             .agg(F.max("until").alias("until"), F.sum("alarms").alias("alarms"))
         )
-        self.sessions.replace(batch_id, old, merged)
+        self.sessions.replace(batch_id, within_reach, merged)
 
     def read(self) -> DataFrame:
         names = {"since": "first_alarm", "until": "last_alarm"}
@@ -95,13 +95,14 @@ class ChangeAlarms(BatchwiseJob):
         )
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = self._instants.append(batch_id, batch)
+        self._instants.append(batch_id, batch)
+        fresh = self._instants.batch(batch_id)
         horizon = fresh.agg(shifted(F.min("time"), -self._within)).scalar()
         recent = self._instants.read().where(F.col("time") >= horizon)
         events = materialize(self._near(recent.where(~F.col("is_alarm")), fresh, side=-1))
         alarms = self._near(recent.where("is_alarm"), events, side=1)
-        outdated = self.matches.read().join(events, ["service_id", "time"], "left_semi")
-        self.matches.replace(batch_id, outdated, self._count(events, alarms))
+        recounted = matching(events, "service_id", "time")
+        self.matches.replace(batch_id, recounted, self._count(events, alarms))
 
     def read(self) -> DataFrame:
         return self.matches.read().withColumnRenamed("time", "provisioned_at")
@@ -121,8 +122,8 @@ class ChangeAlarms(BatchwiseJob):
 
     def _count(self, events: DataFrame, alarms: DataFrame) -> DataFrame:
         """Going back in time, an alarm counts from its own instant for the length of the window."""
-        windows = alarms.select(
-            "service_id", shifted("time", -self._within).alias("since"), F.col("time").alias("until")
+        windows = alarms.withColumnRenamed("time", "until").withColumn(
+            "since", shifted("until", -self._within)
         )
         step = F.col("step")
         steps = edges(windows).select(
@@ -137,7 +138,7 @@ class ChangeAlarms(BatchwiseJob):
         )
         swept = running(
             timeline,
-            Slicing.measure(timeline, "service_id", "time"),
+            Slicing.measure("service_id", "time", timeline),
             "time",
             {"alarms": F.sum, "first_alarm": F.min},
             ties=["step"],

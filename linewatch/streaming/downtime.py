@@ -14,7 +14,8 @@ from linewatch.functions.rules import (
 from linewatch.operators.running import running
 from linewatch.operators.slicing import Slicing
 from linewatch.schemas import BOTH_FEEDS
-from linewatch.sources.batch_log import BatchLog, ChangeTable
+from linewatch.sources.batch_log import BatchLog
+from linewatch.sources.change_table import WEIGHT, ChangeTable, matching, net
 from linewatch.sources.scratch import materialize, scratch_scope
 from linewatch.streaming.job import BatchwiseJob
 
@@ -49,8 +50,7 @@ class DowntimeList(BatchwiseJob):
             .select("service_id", "assignment.*", rank_time("report").alias("last_report"))
             .where(has_customer())
         )
-        outdated = self._list.read().join(changed, "service_id", "left_semi")
-        self._list.replace(batch_id, outdated, listed)
+        self._list.replace(batch_id, matching(changed, "service_id"), listed)
 
     def read(self) -> DataFrame:
         return self._list.read()
@@ -89,7 +89,7 @@ class DowntimeNotices(BatchwiseJob):
         if self._notices.has(step - 1):
             self.settle()  # Finishes a call that was interrupted.
         held = self._held.batch(self._held.last_batch())
-        waiting = materialize(_latest(held.unionByName(batch), "service_id", "arrived_at"))
+        waiting = materialize(held.unionByName(batch))
         self._publish(step, waiting, _passed_by_both_feeds(waiting))
 
     def settle(self) -> None:
@@ -104,10 +104,13 @@ class DowntimeNotices(BatchwiseJob):
 
     def _publish(self, step: int, waiting: DataFrame, complete: Column) -> None:
         due = waiting.where(complete)
-        old = materialize(self._states.read(before=step).join(due, "service_id", "left_semi"))
+        # Grouping by the assignment at first spares the many reports a sort.
+        news = due.groupBy("service_id", "assignment").agg(F.max("report").alias("report"))
+        news = materialize(_latest(news, "service_id"))
+        touched = matching(news, "service_id")
+        old = materialize(self._states.read(touched, before=step))
         self._notices.append(step, _notices(old, due))
-        new = _latest(old.unionByName(due.drop("arrived_at")), "service_id")
-        self._states.replace(step, old, new)
+        self._states.replace(step, touched, _latest(old.unionByName(news), "service_id"))
         self._held.append(step, waiting.where(~complete))
 
 
@@ -133,26 +136,23 @@ def _passed_by_both_feeds(waiting: DataFrame) -> Column:
 def _notices(states: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The entries to and exits from the list as deliveries are applied to the states in turn."""
     long_ago = F.lit("0001-01-01T00:00:00Z").cast("timestamp")
+    slicing = Slicing.measure("service_id", "arrived_at", deliveries)
+    if slicing.piled:
+        deliveries = _latest(deliveries, "service_id", "arrived_at")
     history = deliveries.unionByName(states.withColumn("arrived_at", long_ago))
+    latest = {"report": F.max, "assignment": F.max}
     applied = running(
-        history,
-        Slicing.measure(deliveries, "service_id", "arrived_at"),
-        "arrived_at",
-        {"report": F.max, "assignment": F.max},
-        with_before=True,
-        contributors=history,
+        history, slicing, "arrived_at", latest, with_before=True, contributors=history
     )
     before, after = (
         F.when(rank_is_down(f"report{suffix}"), F.col(f"assignment{suffix}.customer_id"))
         for suffix in ("_before", "")
     )
-    both = F.stack(F.lit(2), before, F.lit("cleared"), after, F.lit("down"))
-    return (
-        applied.where((F.col("arrived_at") > long_ago) & ~before.eqNullSafe(after))
-        .select(
-            "service_id",
-            F.col("arrived_at").alias("notified_at"),
-            both.alias("customer_id", "notice"),
-        )
-        .where(has_customer())
+    # The rows of one delivery are applied in any order; what they do and undo cancels.
+    moves = applied.where((F.col("arrived_at") > long_ago) & ~before.eqNullSafe(after)).select(
+        "service_id",
+        F.col("arrived_at").alias("notified_at"),
+        F.stack(F.lit(2), before, F.lit(-1), after, F.lit(1)).alias("customer_id", WEIGHT),
     )
+    notice = F.when(F.col(WEIGHT) > 0, "down").otherwise("cleared")
+    return net(moves.where(has_customer())).withColumn("notice", notice)

@@ -4,13 +4,17 @@ from collections.abc import Mapping
 from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from linewatch.feeds import typed
-from linewatch.schemas import Feed
+from linewatch.feeds import for_each_feed, typed
+from linewatch.schemas import BOTH_FEEDS, Feed
+from linewatch.session import settings
 from linewatch.sources.csv_folders import stream_csv
 from linewatch.streaming.job import triggered
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 class FeedStore:
     """One table and one checkpoint per feed under `path`; each file is loaded exactly once.
@@ -41,7 +45,9 @@ class FeedStore:
         self, folders: Mapping[Feed, str], csv_options: Mapping[str, str] | None = None
     ) -> None:
         """Load the new files of all folders side by side. No query outlives a failure."""
-        with ExitStack() as running:
+        # Left to itself, Spark launches a task for each file of a batch just to look up its size.
+        listing = {_LISTING_TASKS: str(self.spark.sparkContext.defaultParallelism)}
+        with settings(self.spark, listing), ExitStack() as running:
             queries = []
             for feed, folder in folders.items():
                 queries.append(self.start(feed, folder, csv_options))
@@ -50,9 +56,14 @@ class FeedStore:
                 query.awaitTermination()
 
     def read(self, feed: Feed) -> DataFrame:
-        """A feed's table."""
+        """A feed's table as it is now; files that are loaded later do not show in the frame."""
         return self.spark.read.schema(feed.table_schema).parquet(f"{self.path}/{feed.name}")
 
+    def row_counts(self) -> DataFrame:
+        """Per `feed`, the `rows_total` that its table has now."""
+        total = F.count("*").alias("rows_total")
+        return for_each_feed(BOTH_FEEDS, lambda feed: self.read(feed).agg(total))
+
     def stream(self, feed: Feed) -> DataFrame:
         """A feed's table as a stream, for live jobs that follow the ingest."""
         return self.spark.readStream.schema(feed.table_schema).parquet(f"{self.path}/{feed.name}")

@@ -4,35 +4,42 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linewatch.analytics.attribution import is_business, with_assignment
+from linewatch.analytics.outages import OUTAGE_COLUMNS
 from linewatch.feeds import Feeds
 from linewatch.functions.instants import HOUR, seconds_between, shifted
 from linewatch.operators.slicing import Slicing
 from linewatch.schemas import BOTH_FEEDS, MONITORING, PROVISIONING
-from linewatch.sources.batch_log import WEIGHT, BatchLog, ChangeTable
+from linewatch.sources.batch_log import BatchLog
+from linewatch.sources.change_table import WEIGHT, ChangeTable, everything, net
 from linewatch.sources.scratch import materialize
 from linewatch.streaming.job import BatchwiseJob
-from linewatch.tables.outage_ledger import OutageLedger, described
+from linewatch.tables.outage_ledger import OUTAGE_SCHEMA, OutageLedger, described
 
 
 class OutageFeed(BatchwiseJob):
     """Publishes outages as they close, and corrects or withdraws them after late reports."""
 
+    _COLUMNS = (*OUTAGE_COLUMNS, "down_reports")
+
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self._ledger = OutageLedger(spark, f"{path}/ledger")
-        self.published = ChangeTable(
-            spark,
-            f"{path}/published",
-            "service_id string, downtime_start timestamp, downtime_end timestamp, "
-            "duration_seconds bigint, down_reports bigint",
-        )
+        self._ledger = OutageLedger(spark, f"{path}/ledger", count_instants=True)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        changes = self._ledger.load(batch_id, batch)
-        self.published.apply(batch_id, described(changes.where(F.col("until").isNotNull())))
+        self._ledger.load(batch_id, batch)
 
     def read(self) -> DataFrame:
-        return self.published.read()
+        """All closed outages in their present form."""
+        return described(self._ledger.outages.read(_closed)).select(*self._COLUMNS)
+
+    def published(self, batch_id: int) -> DataFrame:
+        """The outages that a batch published (`weight` 1) and withdrew (`weight` -1)."""
+        changes = _closed(self._ledger.outages.changes(batch_id))
+        return described(changes).select(*self._COLUMNS, WEIGHT)
+
+
+def _closed(outages: DataFrame) -> DataFrame:
+    return outages.where(F.col("until").isNotNull())
 
 
 class LongOutageAlerts(BatchwiseJob):
@@ -55,20 +62,19 @@ class LongOutageAlerts(BatchwiseJob):
         )
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        changes = self._ledger.load(batch_id, batch)
+        self._ledger.load(batch_id, batch)
         earlier, now = self._clock.advance(batch_id, self._ledger.reports.batch(batch_id))
         # Alerts change with their outages, and besides when the clock catches up with open ones.
-        still_open = self._ledger.outages.counted(before=batch_id).where(F.col("until").isNull())
-        matured = still_open.where(self._is_due(now) & ~self._is_due(earlier))
-        alerts = changes.where(self._is_due(now)).unionByName(matured)
-        self.alerts.apply(
-            batch_id,
-            alerts.withColumn("alert_at", self._alert_at).withColumnsRenamed(
-                {"since": "downtime_start", "until": "resolved_at"}
-            ),
+        changed = self._ledger.outages.changes(batch_id).where(self._is_due(now))
+        matured = self._ledger.outages.all_changes(before=batch_id).where(
+            F.col("until").isNull() & self._is_due(now) & ~self._is_due(earlier)
         )
+        alerts = changed.union(matured).withColumn("alert_at", self._alert_at)
+        names = {"since": "downtime_start", "until": "resolved_at"}
+        self.alerts.apply(batch_id, alerts.withColumnsRenamed(names))
 
     def read(self) -> DataFrame:
+        """All alerts that stand; `resolved_at` is null while the outage goes on."""
         return self.alerts.read()
 
     def _is_due(self, clock: Column) -> Column:
@@ -78,8 +84,8 @@ class LongOutageAlerts(BatchwiseJob):
 class BusinessDowntimeStats(BatchwiseJob):
     """Count, mean and longest business outage as of the newest report.
 
-    Outages are attributed anew when they change and when provisioning for an earlier time comes
-    in. The statistics come from a histogram, in which a withdrawn maximum uncovers the next one.
+    Outages are attributed anew when they change, and when provisioning for an earlier time comes
+    in. The statistics are stored after every batch.
     """
 
     reads = BOTH_FEEDS
@@ -89,12 +95,7 @@ class BusinessDowntimeStats(BatchwiseJob):
         self._ledger = OutageLedger(spark, f"{path}/ledger")
         self._clock = _Clock(spark, f"{path}/clock")
         self._assignments = BatchLog(spark, f"{path}/assignments", PROVISIONING.table_schema)
-        self._outages = ChangeTable(
-            spark, f"{path}/business_outages", "service_id string, since timestamp, until timestamp"
-        )
-        self._histogram = ChangeTable(
-            spark, f"{path}/histogram", "seconds bigint, open_since_second bigint"
-        )
+        self._business = ChangeTable(spark, f"{path}/business_outages", OUTAGE_SCHEMA)
         self._stats = BatchLog(
             spark,
             f"{path}/stats",
@@ -109,14 +110,9 @@ class BusinessDowntimeStats(BatchwiseJob):
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         feed = F.col("feed")
-        changed = self._ledger.load(batch_id, batch.where(feed == MONITORING.name))
-        assigned = self._assignments.append(batch_id, batch.where(feed == PROVISIONING.name))
-        lengths = {
-            "seconds": seconds_between("since", "until"),
-            "open_since_second": F.when(F.col("until").isNull(), F.unix_seconds("since")),
-        }
-        changes = self._reattribute(batch_id, changed, assigned)
-        self._histogram.apply(batch_id, changes.withColumns(lengths))
+        self._ledger.load(batch_id, batch.where(feed == MONITORING.name))
+        self._assignments.append(batch_id, batch.where(feed == PROVISIONING.name))
+        self._attribute(batch_id)
         _, now = self._clock.advance(batch_id, self._ledger.reports.batch(batch_id))
         self._stats.append(batch_id, self._summarize(now))
 
@@ -127,32 +123,42 @@ class BusinessDowntimeStats(BatchwiseJob):
             return self._summarize(F.lit(None).cast("timestamp"))
         return self._stats.batch(latest)
 
-    def _reattribute(self, batch_id: int, changed: DataFrame, assigned: DataFrame) -> DataFrame:
+    def _attribute(self, batch_id: int) -> None:
         """Redo each touched service's outages from the earliest instant touched."""
+        changed = self._ledger.outages.changes(batch_id)
+        assigned = self._assignments.batch(batch_id)
+        if self._business.is_new():
+            self._business.replace(batch_id, everything, _of_business(changed, assigned))
+            return
         touched = materialize(
             _instants(changed, assigned).groupBy("service_id").agg(F.min("time").alias("earliest"))
         )
 
         def affected(outages: DataFrame) -> DataFrame:
-            matched = outages.join(touched, "service_id").where(F.col("since") >= F.col("earliest"))
-            return matched.select(self._outages.columns)
+            return outages.join(touched, "service_id").where(F.col("since") >= F.col("earliest"))
 
-        outages = materialize(affected(self._ledger.outages.read()))
+        outages = materialize(self._ledger.outages.read(affected))
         assignments = materialize(self._assignments.read().join(touched, "service_id", "left_semi"))
-        slicing = Slicing.measure(_instants(outages, assignments), "service_id", "time")
-        business = with_assignment(outages, "since", assignments, slicing).where(is_business())
-        return self._outages.replace(batch_id, affected(self._outages.read()), business)
+        self._business.replace(batch_id, affected, _of_business(outages, assignments))
 
     def _summarize(self, now: Column) -> DataFrame:
-        seconds = F.coalesce("seconds", F.unix_seconds(now) - F.col("open_since_second"))
-        return self._histogram.counted().agg(
+        """The statistics, from a histogram in which a withdrawn maximum uncovers the next one."""
+        seconds = seconds_between("since", F.coalesce("until", now)).alias("seconds")
+        histogram = net(self._business.all_changes().select(seconds, WEIGHT))
+        total_seconds = F.sum(F.col("seconds") * F.col(WEIGHT))
+        return histogram.agg(
             now.alias("as_of"),
             F.coalesce(F.sum(WEIGHT), F.lit(0)).alias("business_outages"),
-            (F.sum(seconds * F.col(WEIGHT)) / F.sum(WEIGHT)).alias("mean_duration_seconds"),
-            F.max(seconds).alias("max_duration_seconds"),
+            (total_seconds / F.sum(WEIGHT)).alias("mean_duration_seconds"),
+            F.max("seconds").alias("max_duration_seconds"),
         )
 
 
+def _of_business(outages: DataFrame, assignments: DataFrame) -> DataFrame:
+    slicing = Slicing.measure("service_id", "time", _instants(outages, assignments))
+    return with_assignment(outages, "since", assignments, slicing).where(is_business())
+
+
 def _instants(outages: DataFrame, assignments: DataFrame) -> DataFrame:
     starts = outages.select("service_id", F.col("since").alias("time"))
     return starts.union(assignments.select("service_id", "time"))

@@ -10,7 +10,8 @@ from linewatch.functions.rules import says
 from linewatch.operators.running import running
 from linewatch.operators.slicing import Slicing
 from linewatch.schemas import DOWN, MONITORING, UP
-from linewatch.sources.batch_log import BatchLog, ChangeTable
+from linewatch.sources.batch_log import BatchLog
+from linewatch.sources.change_table import ChangeTable, matching
 from linewatch.sources.scratch import materialize
 from linewatch.streaming.job import BatchwiseJob, StreamJob
 
@@ -66,8 +67,7 @@ class StatusWindows(BatchwiseJob):
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         changed = materialize(batch)
-        outdated = self._counts.read().join(changed, "window_start", "left_semi")
-        self._counts.replace(batch_id, outdated, changed)
+        self._counts.replace(batch_id, matching(changed, "window_start"), changed)
 
     def read(self) -> DataFrame:
         reports, down = F.col("reports"), F.col("down_reports")
@@ -96,11 +96,9 @@ class LateReportRouter(BatchwiseJob):
         self._late = BatchLog(spark, f"{path}/late", routed)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        reports = materialize(batch)
-        self._deliveries.append(
-            batch_id, reports.groupBy("arrived_at").agg(F.max("time").alias("newest"))
-        )
-        marked = reports.join(materialize(self._watermarks()), "arrived_at")
+        newest = batch.groupBy("arrived_at").agg(F.max("time").alias("newest"))
+        self._deliveries.append(batch_id, newest)
+        marked = batch.join(materialize(self._watermarks()), "arrived_at")
         is_late = F.coalesce(F.col("time") < F.col("watermark_time"), F.lit(False))
         self._timely.append(batch_id, marked.where(~is_late))
         self._late.append(batch_id, marked.where(is_late))
@@ -117,7 +115,7 @@ class LateReportRouter(BatchwiseJob):
         stored = self._deliveries.read()
         seen = running(
             stored.groupBy("arrived_at").agg(F.max("newest").alias("newest")),
-            Slicing.along(stored, "arrived_at"),
+            Slicing.along("arrived_at", stored),
             "arrived_at",
             {"newest": F.max},
             with_before=True,

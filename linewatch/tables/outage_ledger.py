@@ -9,81 +9,75 @@ from linewatch.functions.rules import says
 from linewatch.operators.intervals import ends_after
 from linewatch.operators.slicing import Slicing
 from linewatch.schemas import DOWN, MONITORING
-from linewatch.sources.batch_log import BatchLog, ChangeTable
+from linewatch.sources.batch_log import BatchLog
+from linewatch.sources.change_table import ChangeTable, everything
 from linewatch.sources.scratch import materialize, scratch_scope
 
+OUTAGE_SCHEMA = "service_id string, since timestamp, until timestamp"
+
 
 class OutageLedger:
     """Outages that always equal those derived from all reports so far at once.
 
     A late report can split, move, join or close outages, so the reports are kept as well. A load
-    reworks only the services that it mentions, each from its earliest new report on.
+    reworks only the services that it mentions, each from its earliest new report on, and skips
+    stored files that end before the earliest of all.
 
-    `outages` has `service_id`, `since`, `until` (null while open) and `instants`, the number of
-    distinct times at which the outage was reported.
+    `outages` has `service_id`, `since` and `until`, which is null while an outage is open. With
+    `count_instants` it also has `instants`, the number of distinct times that it was reported.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, count_instants: bool = False):
+        self._count_instants = count_instants
+        schema = f"{OUTAGE_SCHEMA}, instants bigint" if count_instants else OUTAGE_SCHEMA
         self.reports = BatchLog(spark, f"{path}/reports", MONITORING.table_schema)
-        self.outages = ChangeTable(
-            spark,
-            f"{path}/outages",
-            "service_id string, since timestamp, until timestamp, instants bigint",
-        )
+        self.outages = ChangeTable(spark, f"{path}/outages", schema)
 
-    def load(self, load_no: int, reports: DataFrame) -> DataFrame:
-        """Apply a load of usable reports unless it has been applied; return what it changed."""
-        if not self.outages.has(load_no):
-            fresh = self.reports.append(load_no, reports)
-            with scratch_scope():
-                if self.outages.is_new():
-                    self.outages.replace(load_no, self.outages.read(), _derive(fresh))
-                else:
-                    self._repair(load_no, fresh)
-        return self.outages.changes(load_no)
+    def load(self, load_no: int, reports: DataFrame) -> None:
+        """Apply a load of usable reports, unless that load has been applied."""
+        if self.outages.has(load_no):
+            return
+        self.reports.append(load_no, reports)
+        fresh = self.reports.batch(load_no)
+        with scratch_scope():
+            if self.outages.is_new():
+                self.outages.replace(load_no, everything, self._derive(fresh))
+            else:
+                self._repair(load_no, fresh)
 
     def read(self) -> DataFrame:
         """Start, end and duration of every outage; the last two are null while it is open."""
         return described(self.outages.read()).select(OUTAGE_COLUMNS)
 
+    def _derive(self, reports: DataFrame) -> DataFrame:
+        slicing = Slicing.measure("service_id", "time", reports)
+        return down_runs(reports, slicing, count_instants=self._count_instants)
+
     def _repair(self, load_no: int, fresh: DataFrame) -> None:
-        time, earliest = F.col("time"), F.col("earliest")
+        time, until, earliest = F.col("time"), F.col("until"), F.col("earliest")
         touched = materialize(fresh.groupBy("service_id").agg(F.min(time).alias("earliest")))
-        old = materialize(
-            self.outages.read()
-            .join(touched, "service_id")
-            .where(ends_after(F.col("until"), earliest))
-        )
+        horizon = touched.agg(F.min(earliest)).scalar()
+
+        def in_doubt(outages: DataFrame) -> DataFrame:
+            recent = outages.where(ends_after(until, horizon))
+            return recent.join(touched, "service_id").where(ends_after(until, earliest))
+
         overtaken = materialize(
             self.reports.read(before=load_no)
-            .where(time >= touched.agg(F.min(earliest)).scalar())
+            .where(time >= horizon)
             .join(touched, "service_id")
             .where(time >= earliest)
             .select(fresh.columns)
         )
-
-        # An outage that began before the new reports is stood in for by its first report alone,
-        # and gets back the count of the others that were not read again.
-        begun = old.where(F.col("since") < earliest)
-        first_reports = begun.withColumns({"time": F.col("since"), "status": F.lit(DOWN)})
-        read_again = (
-            overtaken.where(says(DOWN))
-            .join(begun, "service_id")
-            .where(ends_after(F.col("until"), time))
-            .select("service_id", "since", "time", F.lit(-1).alias("instants"))
-            .distinct()
-        )
-        skipped = (
-            begun.unionByName(read_again, allowMissingColumns=True)
-            .groupBy("service_id", "since")
-            .agg((F.sum("instants") - 1).alias("skipped"))
-        )
-        new = (
-            _derive(fresh.union(overtaken).union(first_reports.select(fresh.columns)))
-            .join(skipped, ["service_id", "since"], "left")
-            .withColumn("instants", F.col("instants") + F.coalesce("skipped", F.lit(0)))
+        # An outage that began before the new reports is stood in for by its first report alone.
+        begun = materialize(
+            self.outages.read(lambda outages: in_doubt(outages).where(F.col("since") < earliest))
         )
-        self.outages.replace(load_no, old, new)
+        stand_ins = begun.withColumns({"time": F.col("since"), "status": F.lit(DOWN)})
+        redone = self._derive(fresh.union(overtaken).union(stand_ins.select(fresh.columns)))
+        if self._count_instants:
+            redone = _add_skipped_instants(redone, begun, overtaken)
+        self.outages.replace(load_no, in_doubt, redone)
 
 
 def described(outages: DataFrame) -> DataFrame:
@@ -92,5 +86,20 @@ def described(outages: DataFrame) -> DataFrame:
     return timed.withColumnsRenamed({**OUTAGE_NAMES, "instants": "down_reports"})
 
 
-def _derive(reports: DataFrame) -> DataFrame:
-    return down_runs(reports, Slicing.measure(reports, "service_id", "time"), count_instants=True)
+def _add_skipped_instants(redone: DataFrame, begun: DataFrame, overtaken: DataFrame) -> DataFrame:
+    """Give outages that had a stand-in the count of their reports that were not read again."""
+    read_again = (
+        overtaken.where(says(DOWN))
+        .join(begun, "service_id")
+        .where(ends_after(F.col("until"), F.col("time")))
+        .select("service_id", "since", "time", F.lit(-1).alias("instants"))
+        .distinct()
+    )
+    skipped = (
+        begun.unionByName(read_again, allowMissingColumns=True)
+        .groupBy("service_id", "since")
+        .agg((F.sum("instants") - 1).alias("skipped"))
+    )
+    return redone.join(skipped, ["service_id", "since"], "left").withColumn(
+        "instants", F.col("instants") + F.coalesce("skipped", F.lit(0))
+    )

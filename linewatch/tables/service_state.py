@@ -3,15 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linewatch.analytics.state import latest_assignments, latest_reports
+from linewatch.analytics.state import last_time_per_status
 from linewatch.feeds import Feeds
-from linewatch.schemas import MONITORING, PROVISIONING, Feed
-from linewatch.sources.batch_log import ChangeTable
+from linewatch.functions.rules import assignment_rank, status_precedence
+from linewatch.sources.change_table import ChangeTable, everything, matching
 from linewatch.sources.scratch import materialize, scratch_scope
 
-# The column that holds the time of each feed's latest row.
-_TIME_COLUMNS = {MONITORING: "status_time", PROVISIONING: "assigned_at"}
-
 
 class ServiceStateTable:
     """One row per service with its latest report and its latest provisioning row.
@@ -32,27 +29,27 @@ class ServiceStateTable:
         """Upsert the services that a load mentions, unless that load has been applied."""
         if self._table.has(load_no):
             return
+        statuses = last_time_per_status(feeds.reports).withColumnRenamed("time", "status_time")
+        holders = feeds.assignments.withColumnRenamed("time", "assigned_at")
+        loaded = _latest(statuses.unionByName(holders, allowMissingColumns=True))
+        if self._table.is_new():
+            self._table.replace(load_no, everything, loaded)
+            return
         with scratch_scope():
-            old, new = self._table.read(), _states(feeds.reports, feeds.assignments)
-            if not self._table.is_new():
-                loaded = materialize(new)
-                old = materialize(old.join(loaded, "service_id", "left_semi"))
-                both = old.unionByName(loaded)
-                new = _states(_events(both, MONITORING), _events(both, PROVISIONING))
-            self._table.replace(load_no, old, new)
+            loaded = materialize(loaded)
+            mentioned = matching(loaded, "service_id")
+            merged = _latest(self._table.read(mentioned).unionByName(loaded))
+            self._table.replace(load_no, mentioned, merged)
 
     def read(self) -> DataFrame:
         """The table; the columns of a feed that has never mentioned the service are null."""
         return self._table.read()
 
 
-def _states(reports: DataFrame, assignments: DataFrame) -> DataFrame:
-    status = latest_reports(reports).withColumnRenamed("time", _TIME_COLUMNS[MONITORING])
-    holder = latest_assignments(assignments).withColumnRenamed("time", _TIME_COLUMNS[PROVISIONING])
-    return status.join(holder, "service_id", "full")
-
-
-def _events(states: DataFrame, feed: Feed) -> DataFrame:
-    """The rows of a feed from which the states came."""
-    events = states.withColumnRenamed(_TIME_COLUMNS[feed], "time").select(*feed.columns)
-    return events.where(F.col("time").isNotNull())
+def _latest(states: DataFrame) -> DataFrame:
+    """One state per service, from rows that each know a status, a holder or both."""
+    report = F.when(F.col("status_time").isNotNull(), status_precedence("status_time"))
+    latest = states.groupBy("service_id").agg(
+        F.min(report).alias("report"), F.max(assignment_rank("assigned_at")).alias("assignment")
+    )
+    return latest.select("service_id", "report.status", "report.status_time", "assignment.*")

@@ -1,29 +1,33 @@
-"""Tables that are derived from the whole feeds and written in one go."""
+"""Tables that each run derives from the whole feeds. A rerun stores only what has changed."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from linewatch.analytics.holdings import assignment_history
 from linewatch.analytics.reliability import service_daily_downtime
 from linewatch.feeds import Feeds
+from linewatch.functions.instants import utc_date
+from linewatch.sources.batch_log import Transform
+from linewatch.sources.change_table import ChangeTable, everything
 
 
 def write_assignment_history(feeds: Feeds, path: str) -> DataFrame:
-    """Write who held each service when to a new Parquet table, and return the table."""
-    history = assignment_history(feeds)
-    history.write.parquet(path)
-    return _read_back(history, path)
+    """Bring the table of who held each service when up to date, and return it."""
+    return _refresh(path, everything, assignment_history(feeds))
 
 
 def write_daily_downtime(feeds: Feeds, path: str) -> DataFrame:
-    """Write each service's downtime per day, partitioned by `report_date`; return the table.
+    """Bring the table of each service's downtime per day up to date, and return it.
 
-    The days that are written take the place of earlier versions, and other days stay as they are.
+    All days through that of the cut-off are replaced, so downtime that late reports have
+    disproved is gone as well. Later days stay as they are.
     """
-    days = service_daily_downtime(feeds)
-    writer = days.hint("rebalance", "report_date").write.partitionBy("report_date")
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
-    return _read_back(days, path)
+    covered = F.col("report_date") <= utc_date(feeds.cutoff)
+    return _refresh(path, lambda days: days.where(covered), service_daily_downtime(feeds))
 
 
-def _read_back(written: DataFrame, path: str) -> DataFrame:
-    return written.sparkSession.read.schema(written.schema).parquet(path).select(written.columns)
+def _refresh(path: str, part: Transform, rows: DataFrame) -> DataFrame:
+    schema = ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
+    table = ChangeTable(rows.sparkSession, path, schema)
+    table.replace(0 if table.is_new() else table.last_batch() + 1, part, rows)
+    return table.read()

@@ -4,7 +4,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from linewatch.operators.slicing import BUSY_ROWS, SAMPLE_FRACTION
+from linewatch.operators.slicing import BUSY_ROWS
 from linewatch.session import session_builder, settings
 from linewatch.sources.scratch import SHARED_FOLDER, scratch_scope
 from tests.samples import write_awkward_tables, write_tables
@@ -38,7 +38,7 @@ def own_scratch_space() -> Iterator[None]:
 @pytest.fixture
 def eager_slicing(spark: SparkSession) -> Iterator[None]:
     """Treat even a key with a handful of rows as busy, so small inputs are cut into slices."""
-    with settings(spark, {SAMPLE_FRACTION: "1.0", BUSY_ROWS: "12"}):
+    with settings(spark, {BUSY_ROWS: "12"}):
         yield
 
 

@@ -36,7 +36,7 @@ def skewed(spark, trunk_seconds: str) -> DataFrame:
 )
 def test_a_busy_service_is_cut_into_small_parts(spark, trunk_seconds):
     rows = skewed(spark, trunk_seconds)
-    slicing = Slicing.measure(rows, "service_id", "time")
+    slicing = Slicing.measure("service_id", "time", rows)
     parts = rows.groupBy("service_id", slicing.slice_of("time")).count()
     assert parts.agg(F.max("count")).first()[0] < ROWS / 50
     assert parts.where(F.col("service_id") != "trunk").count() == 5000
@@ -45,7 +45,7 @@ def test_a_busy_service_is_cut_into_small_parts(spark, trunk_seconds):
 
 def test_copies_of_one_row_are_merged_before_the_shuffle(spark):
     rows = skewed(spark, "7")
-    merged = Slicing.measure(rows, "service_id", "time").unpile(rows)
+    merged = Slicing.measure("service_id", "time", rows).unpile(rows)
     assert merged.where(F.col("service_id") == "trunk").count() == 1
 
 

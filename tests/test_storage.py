@@ -6,7 +6,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from linewatch.sources.batch_log import BatchLog, ChangeTable
+from linewatch.sources.batch_log import BatchLog
+from linewatch.sources.change_table import ChangeTable, everything, matching
 from linewatch.sources.folders import Folder, OwnFolder
 from linewatch.sources.scratch import (
     SHARED_FOLDER,
@@ -26,7 +27,8 @@ def numbers(*values: int) -> list[tuple[int]]:
 def test_a_batch_counts_once(spark, tmp_path):
     log = BatchLog(spark, str(tmp_path), "id bigint")
     log.append(0, spark.range(2))
-    assert_rows(log.append(0, spark.range(5)), numbers(0, 1))
+    log.append(0, spark.range(5))
+    assert_rows(log.batch(0), numbers(0, 1))
     log.append(7, spark.range(10, 11))
     assert_rows(log.read(), numbers(0, 1, 10))
     assert_rows(log.read(before=7), numbers(0, 1))
@@ -51,7 +53,8 @@ def test_small_batches_are_merged(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(BatchLog, "MERGE_FACTOR", 2)
     table = ChangeTable(spark, str(tmp_path), "id bigint")
     for batch_id in range(5):
-        table.replace(batch_id, table.read().where("id % 2 = 1"), spark.range(batch_id, batch_id + 1))
+        row = spark.range(batch_id, batch_id + 1)
+        table.replace(batch_id, lambda rows: rows.where("id % 2 = 1"), row)
     assert_rows(table.read(), numbers(0, 2, 4))
     assert_rows(table.read(before=2), numbers(0, 1))
     assert_rows(table.read(before=3), numbers(0, 2))
@@ -61,12 +64,22 @@ def test_small_batches_are_merged(spark, tmp_path, monkeypatch):
 def test_a_change_table_stores_only_differences(spark, tmp_path):
     schema = "key string, value bigint"
     table = ChangeTable(spark, str(tmp_path), schema)
-    table.replace(0, table.read(), frame(spark, schema, [("a", 1), ("b", None), ("c", 3)]))
-    changes = table.replace(1, table.read(), frame(spark, schema, [("a", 2), ("b", None)]))
-    assert_rows(changes, [("a", 1, -1), ("a", 2, 1), ("c", 3, -1)])
+    table.replace(0, everything, frame(spark, schema, [("a", 1), ("b", None), ("c", 3)]))
+    table.replace(1, everything, frame(spark, schema, [("a", 2), ("b", None)]))
+    assert_rows(table.changes(1), [("a", 1, -1), ("a", 2, 1), ("c", 3, -1)])
     assert_rows(table.read(), [("a", 2), ("b", None)])
 
 
+def test_replacing_a_part_leaves_the_rest(spark, tmp_path):
+    schema = "key string, value bigint"
+    table = ChangeTable(spark, str(tmp_path), schema)
+    for batch_id, rows in enumerate([[("a", 1), ("b", 2)], [("a", 3)], [("a", 4), ("c", 5)]]):
+        new = frame(spark, schema, rows)
+        table.replace(batch_id, matching(new, "key"), new)
+    assert_rows(table.read(), [("a", 4), ("b", 2), ("c", 5)])
+    assert_rows(table.read(matching(new, "key"), before=2), [("a", 3)])
+
+
 def test_scratch_lies_in_the_shared_folder_and_ends_with_its_scope(spark):
     outer = scratch_folder(spark)
     with pytest.raises(KeyError), scratch_scope():

@@ -7,7 +7,7 @@ from linewatch.schemas import BUSINESS, DOWN, UP
 from linewatch.tables.archive import ReportArchive
 from linewatch.tables.outage_ledger import OutageLedger
 from linewatch.tables.service_state import ServiceStateTable
-from linewatch.tables.snapshots import write_daily_downtime
+from linewatch.tables.snapshots import write_assignment_history, write_daily_downtime
 from tests.comparison import assert_rows
 from tests.samples import at, feeds_of
 
@@ -21,16 +21,19 @@ def test_late_reports_split_move_join_and_close_outages(spark, tmp_path):
         ([(30, DOWN), (35, DOWN), (60, DOWN)], [(5, 40, 4), (50, 60, 1), (60, 80, 2)]),
     ]
     for load_no, (reports, outages) in enumerate(loads_and_outages):
-        ledger = OutageLedger(spark, str(tmp_path))
+        ledger = OutageLedger(spark, str(tmp_path), count_instants=True)
         load = feeds_of(spark, [(time, "s", status) for time, status in reports]).reports
         ledger.load(load_no, load)
         assert_rows(ledger.outages.read(), [("s", at(a), at(b), n) for a, b, n in outages])
-    assert_rows(ledger.load(99, load), [])
+    ledger.load(99, load)
+    assert_rows(ledger.outages.changes(99), [])
 
 
 def test_a_late_row_never_replaces_a_newer_state(spark, tmp_path):
     first = feeds_of(spark, [(20, "a", DOWN), (5, "b", UP)], [(20, "a", "c1", BUSINESS)])
-    second = feeds_of(spark, [(10, "a", UP), (9, "b", None)], [(30, "a", "", ""), (1, "n", "c", None)])
+    second = feeds_of(
+        spark, [(10, "a", UP), (9, "b", None)], [(30, "a", "", ""), (1, "n", "c", None)]
+    )
     for load_no, load in [(0, first), (1, second), (1, second), (2, first)]:
         ServiceStateTable(spark, str(tmp_path)).load(load_no, load)
     expected = [
@@ -57,3 +60,13 @@ def test_a_rerun_replaces_days(spark, tmp_path):
     write_daily_downtime(feeds_of(spark, [(DAY - 10, "s", DOWN)], as_of=DAY + 5), path)
     table = write_daily_downtime(feeds_of(spark, [(DAY - 10, "s", DOWN)], as_of=DAY + 8), path)
     assert_rows(table, [("s", date(2025, 4, 1), 1, 10, 10), ("s", date(2025, 4, 2), 1, 8, 8)])
+
+    repaired_in_time = feeds_of(spark, [(DAY - 10, "s", DOWN), (DAY - 3, "s", UP)], as_of=DAY + 8)
+    assert_rows(write_daily_downtime(repaired_in_time, path), [("s", date(2025, 4, 1), 1, 7, 7)])
+
+
+def test_a_rerun_closes_a_holding(spark, tmp_path):
+    rows = [(0, "s", "c1", BUSINESS), (50, "s", "c2", None)]
+    write_assignment_history(feeds_of(spark, assignments=rows[:1]), str(tmp_path))
+    table = write_assignment_history(feeds_of(spark, assignments=rows), str(tmp_path))
+    assert_rows(table, [("s", "c1", BUSINESS, at(0), at(50)), ("s", "c2", None, at(50), None)])

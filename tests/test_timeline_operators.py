@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from linewatch.functions.instants import to_instant
 from linewatch.operators.asof import asof_join
+from linewatch.operators.grid import Grid
 from linewatch.operators.intervals import intersect, join_points, label_chains
 from linewatch.operators.running import running
 from linewatch.operators.runs import runs
 from linewatch.operators.series import fill_periods
-from linewatch.operators.slicing import Grid, Slicing, sliced_join
+from linewatch.operators.slicing import Slicing, sliced_join
 from tests.comparison import assert_rows
 from tests.samples import ORIGIN, at, frame, iso
 
@@ -26,9 +27,10 @@ def slicing(request, spark) -> Slicing:
     if request.param == "whole keys":
         return Slicing(("key",))
     origin = to_instant(iso(ORIGIN)).timestamp()
-    knots = (origin + 10, origin + 30, origin + 100)
     is_fine = request.param == "fine slices"
-    return Slicing(("key",), F.col("key") != "k0", Grid(knots, 40 if is_fine else 2), piled=is_fine)
+    cells = 40 if is_fine else 2
+    grid = Grid(((origin + 10, origin + 30, cells), (origin + 30, origin + 100, cells)))
+    return Slicing(("key",), F.col("key") != "k0", grid, piled=is_fine)
 
 
 @pytest.fixture
@@ -92,9 +94,11 @@ def test_running(spark, slicing, rng, reverse):
     assert_rows(result, expected)
 
 
-def test_running_without_a_key(spark):
+def test_running_without_a_key(spark, eager_slicing):
     rows = spark.range(500).withColumn("total", F.col("id"))
-    result = running(rows, Slicing.along(rows, "id"), "id", {"total": F.sum})
+    axis = Slicing.along("id", rows)
+    assert axis.cuts
+    result = running(rows, axis, "id", {"total": F.sum})
     assert_rows(result, [(n, n * (n + 1) // 2) for n in range(500)])
 
 
