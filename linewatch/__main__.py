@@ -1,48 +1,6 @@
-"""Command line: `python -m linewatch MONITORING_DIR PROVISIONING_DIR QUERY_TIME`."""
-
-import argparse
-from collections.abc import Sequence
-
-from linewatch.functions.instants import to_instant
-from linewatch.jobs.report import run_report
-from linewatch.session import session_builder
-
-
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the downtime report and show its summary and the start of its lists."""
-    parser = argparse.ArgumentParser(
-        prog="linewatch",
-        description="Report which customers are down and how long business outages last.",
-    )
-    parser.add_argument("monitoring_dir", help="folder of CSV files with status reports")
-    parser.add_argument("provisioning_dir", help="folder of CSV files with assignments")
-    parser.add_argument("query_time", help="ISO-8601 instant, such as 2025-04-10T12:00:00Z")
-    parser.add_argument("--output-dir", help="keep the report's tables in a new folder here")
-    parser.add_argument("--store-dir", help="keep ingested tables here and load only new files")
-    parser.add_argument("--show", type=int, default=20, metavar="N", help="rows to show per list")
-    options = parser.parse_args(arguments)
-    try:
-        as_of = to_instant(options.query_time)
-    except ValueError as error:
-        parser.error(f"query_time: {error}")
-
-    report = run_report(
-        session_builder("linewatch downtime report").getOrCreate(),
-        options.monitoring_dir,
-        options.provisioning_dir,
-        as_of,
-        output_dir=options.output_dir,
-        store_dir=options.store_dir,
-    )
-    print(f"Summary as of {as_of.isoformat()}")
-    report.summary.show(vertical=True, truncate=False)
-    print("Customers in downtime")
-    report.customers_in_downtime.show(options.show, truncate=False)
-    print("Business outages")
-    report.business_downtimes.show(options.show, truncate=False)
-    if options.output_dir:
-        print(f"The full report is in {report.path}")
+"""Entry point for `python -m linewatch` and for `spark-submit`."""
 
+from linewatch.cli import main
 
 if __name__ == "__main__":
     main()

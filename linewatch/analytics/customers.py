@@ -33,7 +33,7 @@ def downtime_by_customer(feeds: Feeds) -> DataFrame:
 
 def outage_customer_slices(feeds: Feeds) -> DataFrame:
     """Outages cut wherever holder or segment change, so each customer gets only their own part."""
-    return _held_outages(feeds, holding_intervals(feeds)).select(
+    return held_outages(feeds, holding_intervals(feeds)).select(
         "service_id",
         "downtime_start",
         F.col("since").alias("slice_start"),
@@ -47,7 +47,7 @@ def outage_customer_slices(feeds: Feeds) -> DataFrame:
 def customer_disturbance_periods(feeds: Feeds) -> DataFrame:
     """The periods in which at least one of a customer's services was down, and how many were."""
     slices = materialize(
-        _held_outages(feeds, holding_intervals(feeds)).select(
+        held_outages(feeds, holding_intervals(feeds)).select(
             "customer_id", "service_id", "since", "until"
         )
     )
@@ -68,7 +68,7 @@ def customer_disturbance_periods(feeds: Feeds) -> DataFrame:
 def customer_blackouts(feeds: Feeds, min_services: int = 2) -> DataFrame:
     """The periods in which a customer held `min_services` or more and all of them were down."""
     holdings = holding_intervals(feeds)
-    counts, by_customer = service_counts(holdings, _held_outages(feeds, holdings))
+    counts, by_customer = service_counts(holdings, held_outages(feeds, holdings))
     held = F.col("active_services")
     blacked_out = (held >= min_services) & (F.col("down_services") == held)
     return runs(counts, by_customer, blacked_out, only=F.col("state")).select(
@@ -110,7 +110,7 @@ def segment_daily_availability(feeds: Feeds) -> DataFrame:
     holdings = holding_intervals(feeds).withColumn("until", F.coalesce("until", feeds.cutoff))
     time_of_day = F.pmod(F.unix_seconds("time"), F.lit(DAY))
     daily = (
-        _steps(holdings, _held_outages(feeds, holdings), "segment")
+        _steps(holdings, held_outages(feeds, holdings), "segment")
         .groupBy("segment", period_number("time", DAY).alias("day"))
         .agg(
             *(F.sum(step).alias(step) for step in ("held", "down")),
@@ -134,7 +134,7 @@ def segment_daily_availability(feeds: Feeds) -> DataFrame:
     )
 
 
-def _held_outages(feeds: Feeds, holdings: DataFrame) -> DataFrame:
+def held_outages(feeds: Feeds, holdings: DataFrame) -> DataFrame:
     """The stretches that an outage and a holding share, with the outage's `downtime_start`."""
     outages = outages_so_far(feeds).select(
         "service_id", "since", "until", F.col("since").alias("downtime_start")

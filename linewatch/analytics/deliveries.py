@@ -1,6 +1,6 @@
 """Checks of CSV files as they were delivered, before any lenient loading hides their faults.
 
-A frame of deliveries has one row per file, with its `file_id` and whole `content`.
+A frame of deliveries has one row per file: its `file_id`, `arrived_at` and whole `content`.
 """
 
 import string
@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linewatch.feeds import typed
-from linewatch.functions.instants import parse_instant
+from linewatch.functions.instants import parse_instant, seconds_between
 from linewatch.functions.rules import has_documented_values
 from linewatch.functions.text import is_blank, split_fields, split_lines
 from linewatch.schemas import TABLE_NAMES, Feed
+from linewatch.sources.scratch import materialize
 
 # Lines are checked in blocks of this many, so that one huge file is shared among tasks.
 _BLOCK_LINES = 1000
@@ -24,26 +25,8 @@ def check_headers(deliveries: DataFrame, feed: Feed) -> DataFrame:
     'ok' and 'extra_columns' load correctly by position. 'reordered' loads wrongly without any
     error, 'no_header' loses its first row, and 'empty' and 'unknown' speak for themselves.
     """
-    lines = F.filter(split_lines(F.col("content")), lambda line: ~is_blank(line))
-    names, expected = F.col("names"), F.lit(feed.columns)
-    verdict = (
-        F.when(F.size("lines") == 0, "empty")
-        .when(names == expected, "ok")
-        .when(F.sort_array(names) == F.sort_array(expected), "reordered")
-        .when(F.slice(names, 1, len(feed.columns)) == expected, "extra_columns")
-        .when(parse_instant(F.get("header", 0)).isNotNull(), "no_header")
-        .otherwise("unknown")
-    )
-    return (
-        deliveries.withColumn("lines", lines)
-        .withColumn("header", split_fields(F.get("lines", 0)))
-        .withColumn("names", F.transform("header", _table_name))
-        .select(
-            "file_id",
-            verdict.alias("verdict"),
-            F.greatest(F.size("lines") - 1, F.lit(0)).cast("long").alias("data_lines"),
-        )
-    )
+    files = _with_verdict(_with_lines(deliveries), feed)
+    return files.select("file_id", "verdict", _data_line_count())
 
 
 def check_lines(deliveries: DataFrame, feed: Feed) -> DataFrame:
@@ -51,8 +34,8 @@ def check_lines(deliveries: DataFrame, feed: Feed) -> DataFrame:
 
     `line_no` counts from 1 and includes the header and blank lines, which give no rows.
     """
-    fields = _data_lines(deliveries).withColumn("fields", split_fields(F.col("raw_line")))
-    rows = fields.withColumns({name: F.get("fields", i) for i, name in enumerate(feed.fields)})
+    lines = _each_line(_with_lines(deliveries)).where(F.col("line_no") > F.col("header_no"))
+    rows = lines.withColumns({name: F.get("fields", i) for i, name in enumerate(feed.fields)})
     reason = (
         F.when(F.size("fields") != len(feed.fields), "field_count")
         .when(F.col("time").isNull(), "bad_time")
@@ -64,6 +47,76 @@ def check_lines(deliveries: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
+def recover_misread_rows(deliveries: DataFrame, feed: Feed) -> DataFrame:
+    """The rows that loading by position gets wrong, typed as their senders meant them.
+
+    Those are all rows of a file whose columns are 'reordered', here mapped by the header's names,
+    and the first row of a file with 'no_header', which the load took for one.
+    """
+    reordered = F.col("verdict") == "reordered"
+    line_no, header_no = F.col("line_no"), F.col("header_no")
+    files = _with_verdict(_with_lines(deliveries), feed)
+    lines = _each_line(files.where(F.col("verdict").isin("reordered", "no_header")))
+    misread = lines.where(F.when(reordered, line_no > header_no).otherwise(line_no == header_no))
+    order = F.when(reordered, F.col("names")).otherwise(F.lit(feed.columns))
+    values = {name: F.get("fields", F.array_position(order, name) - 1) for name in feed.columns}
+    rows = typed(misread.withColumns(values), feed)
+    return rows.select("file_id", "line_no", "verdict", *feed.columns)
+
+
+def resent_files(deliveries: DataFrame) -> DataFrame:
+    """Files that repeat an earlier file's text, and so double its rows when they are loaded.
+
+    Each has the `original_id` of the first to arrive. Files without data lines are alike for no
+    particular reason and are left out. Only a digest of each file is shuffled.
+    """
+    files = materialize(
+        _with_lines(deliveries)
+        .select("file_id", "arrived_at", _data_line_count(), F.sha2("content", 256).alias("digest"))
+        .where(F.col("data_lines") > 0)
+    )
+    originals = files.groupBy("digest").agg(F.min(F.struct("arrived_at", "file_id")).alias("first"))
+    return (
+        files.join(originals, "digest")
+        .where(F.col("file_id") != F.col("first.file_id"))
+        .select(
+            "file_id",
+            F.col("first.file_id").alias("original_id"),
+            seconds_between("first.arrived_at", "arrived_at").alias("later_by_seconds"),
+            "data_lines",
+        )
+    )
+
+
+def _with_lines(deliveries: DataFrame) -> DataFrame:
+    """Add all `lines` and `header_no`, the number of the first that is not blank, or else 0."""
+    lines = deliveries.withColumn("lines", split_lines(F.col("content")))
+    return lines.withColumn("header_no", F.array_position(F.transform("lines", is_blank), False))
+
+
+def _data_line_count() -> Column:
+    filled = F.size(F.filter("lines", lambda line: ~is_blank(line)))
+    return F.greatest(filled - 1, F.lit(0)).cast("long").alias("data_lines")
+
+
+def _with_verdict(files: DataFrame, feed: Feed) -> DataFrame:
+    """Add the header's `names`, as the tables spell them, and the `verdict` on it."""
+    names, expected = F.col("names"), F.lit(feed.columns)
+    verdict = (
+        F.when(F.col("header_no") == 0, "empty")
+        .when(names == expected, "ok")
+        .when(F.sort_array(names) == F.sort_array(expected), "reordered")
+        .when(F.slice(names, 1, len(feed.columns)) == expected, "extra_columns")
+        .when(parse_instant(F.get("header", 0)).isNotNull(), "no_header")
+        .otherwise("unknown")
+    )
+    return (
+        files.withColumn("header", split_fields(F.get("lines", F.col("header_no") - 1)))
+        .withColumn("names", F.transform("header", _table_name))
+        .withColumn("verdict", verdict)
+    )
+
+
 def _table_name(name: Column) -> Column:
     """A header name in ASCII lower case and as the tables spell it."""
     lower = F.translate(name, string.ascii_uppercase, string.ascii_lowercase)
@@ -72,15 +125,13 @@ def _table_name(name: Column) -> Column:
     return lower
 
 
-def _data_lines(deliveries: DataFrame) -> DataFrame:
-    """The lines of each file that are not blank and come after its first such line."""
-    header_no = F.array_position(F.transform("lines", is_blank), False)
+def _each_line(files: DataFrame) -> DataFrame:
+    """A file once for each line that is not blank, with `line_no`, `raw_line` and `fields`."""
     return (
-        deliveries.select("file_id", split_lines(F.col("content")).alias("lines"))
-        .withColumn("header_no", header_no)
-        .select("file_id", "header_no", F.posexplode("lines").alias("index", "raw_line"))
+        files.select("*", F.posexplode("lines").alias("index", "raw_line"))
+        .drop("content", "lines")
+        .where(~is_blank(F.col("raw_line")))
         .withColumn("line_no", F.col("index").cast("long") + 1)
-        .where((F.col("line_no") > F.col("header_no")) & ~is_blank(F.col("raw_line")))
-        .select("file_id", "line_no", "raw_line")
         .repartition("file_id", F.floor(F.col("line_no") / _BLOCK_LINES))
+        .withColumn("fields", split_fields(F.col("raw_line")))
     )

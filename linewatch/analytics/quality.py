@@ -1,16 +1,26 @@
 """Checks of what the reports take for granted: well-formed, consistent and ordered feeds."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linewatch.analytics.state import latest_assignments
 from linewatch.feeds import Feeds, for_each_feed, typed
-from linewatch.functions.instants import seconds_between, utc_date
+from linewatch.functions.bands import band_of
+from linewatch.functions.instants import DAY, HOUR, MINUTE, WEEK, seconds_between, utc_date
 from linewatch.functions.rules import has_customer, has_documented_values, says
 from linewatch.operators.running import running
 from linewatch.operators.slicing import Slicing
 from linewatch.schemas import UP, Feed
 
+# Names for the delay between an event and its arrival, each with the seconds that it stays under.
+_DELAY_BANDS = {
+    "ahead_of_time": 0,
+    "under_ten_minutes": 10 * MINUTE,
+    "under_an_hour": HOUR,
+    "under_a_day": DAY,
+    "under_a_week": WEEK,
+}
+
 
 def event_counts(feeds: Feeds) -> DataFrame:
     """Per feed: all its rows, and those that reports as of the cut-off can use."""
@@ -61,6 +71,23 @@ def event_conflicts(feeds: Feeds) -> DataFrame:
     return for_each_feed(feeds.events, conflicts)
 
 
+def delivery_delays(feeds: Feeds) -> DataFrame:
+    """Per feed and band of `delay`: its rows, and the share of all that has arrived by its end.
+
+    Tells how long to wait after a cut-off before a report for it can be called final.
+    """
+    delay = seconds_between("time", "arrived_at")
+    band = band_of(delay, _DELAY_BANDS, "a_week_or_more").alias("delay")
+
+    def histogram(feed: Feed) -> DataFrame:
+        totals = F.count("*").alias("row_count"), F.max(delay).alias("max_delay_seconds")
+        return feeds.usable(feed).groupBy(band).agg(*totals)
+
+    rows, whole_feed = F.sum("row_count"), Window.partitionBy("feed")
+    share = rows.over(whole_feed.orderBy("max_delay_seconds")) / rows.over(whole_feed)
+    return for_each_feed(feeds.events, histogram).withColumn("share_arrived", share)
+
+
 def out_of_order_events(feeds: Feeds) -> DataFrame:
     """Services with rows older than one that had arrived before, and by how much at worst."""
 

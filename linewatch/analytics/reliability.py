@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from linewatch.analytics.outages import outage_intervals, outages_so_far, status_runs
 from linewatch.feeds import Feeds
-from linewatch.functions.instants import HOUR, earliest_peak, period_number, seconds_between, shifted
+from linewatch.functions.instants import (
+    HOUR,
+    earliest_peak,
+    period_number,
+    seconds_between,
+    shifted,
+)
 from linewatch.functions.rules import rank_is_down, rank_time, report_rank
 from linewatch.operators.intervals import edges, split_by_day
 from linewatch.operators.running import running

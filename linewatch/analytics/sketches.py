@@ -64,9 +64,8 @@ def approx_noisiest_services(feeds: Feeds, one_in: int = 1000) -> DataFrame:
     The counts are exact. Partial aggregation already shrinks a noisy service to one row per task,
     so a frequent-items sketch would save little and need a second scan to confirm its candidates.
     """
-    counts = (
-        feeds.reports.where(says(DOWN)).groupBy("service_id").agg(F.count("*").alias("down_reports"))
-    )
+    alarms = feeds.reports.where(says(DOWN))
+    counts = alarms.groupBy("service_id").agg(F.count("*").alias("down_reports"))
     total = counts.agg(F.sum("down_reports")).scalar()
     return counts.withColumn("total_down_reports", total).where(
         F.col("down_reports") * one_in >= F.col("total_down_reports")

@@ -88,9 +88,12 @@ def arrival_ranges(stops: Sequence[Instant]) -> list[Column]:
 
 
 def for_each_feed(feeds: Iterable[Feed], check: Callable[[Feed], DataFrame]) -> DataFrame:
-    """A check's rows for all the feeds, with the name of the `feed` as the first column."""
+    """A check's rows for all the feeds, with the name of the `feed` as the first column.
+
+    A column that only one feed has is null for the other.
+    """
     named = (check(feed).select(F.lit(feed.name).alias("feed"), "*") for feed in feeds)
-    return reduce(DataFrame.unionByName, named)
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), named)
 
 
 def typed(rows: DataFrame, feed: Feed) -> DataFrame:

@@ -54,7 +54,7 @@ def run_report(
     with scratch_scope():
         store = FeedStore(spark, store_dir or scratch_folder(spark))
         store.catch_up({MONITORING: monitoring_dir, PROVISIONING: provisioning_dir}, csv_options)
-        feeds = Feeds(store.read(MONITORING), store.read(PROVISIONING), as_of)
+        feeds = store.feeds(as_of)
         customers = write(customers_in_downtime(feeds), "customers_in_downtime")
         outages = write(business_downtimes(feeds), "business_downtimes")
         summary = write(_summarize(feeds, customers, outages), "summary")

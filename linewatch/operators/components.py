@@ -1,6 +1,6 @@
 """Connected components of a graph given as a list of edges."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linewatch.sources.scratch import materialize
@@ -11,16 +11,16 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     A component is named after one of its nodes, not necessarily the smallest.
 
-    Each pass lets every node adopt the name of whichever of its neighbours, itself included, comes
-    first in a fresh pseudo-random order, and merges nodes of equal name (local contraction; Lacki,
-    Mirrokni and Wlodarczyk, 2018). The graph shrinks geometrically, so the passes are logarithmic
-    in the length of the longest chain and each is cheaper than the one before. A node with very
-    many neighbours is handled by partial aggregation; no neighbour list is ever built.
+    Each pass lets every node adopt the name of whichever node within two steps comes first in a
+    fresh pseudo-random order, and merges nodes of equal name (local contraction; Lacki, Mirrokni
+    and Wlodarczyk, 2018). A star or a clique of any size is done in one pass, and a chain shrinks
+    to a third, so passes are few and each is cheaper than the one before. A node with very many
+    neighbours is handled by partial aggregation; no neighbour list is ever built.
     """
     arcs = materialize(_arcs(links))
     renamings = []
     while not arcs.isEmpty():
-        renaming = materialize(_first_neighbours(arcs, seed=len(renamings)))
+        renaming = materialize(_first_within_two_steps(arcs, seed=len(renamings)))
         renamings.append(renaming)
         arcs = materialize(_contract(arcs, renaming))
     if not renamings:
@@ -45,13 +45,13 @@ def _arcs(links: DataFrame) -> DataFrame:
     return proper.select(F.inline(F.array(F.struct("a", "b"), backwards))).distinct()
 
 
-def _first_neighbours(arcs: DataFrame, seed: int) -> DataFrame:
-    own, other = (
-        F.struct(F.xxhash64(F.lit(seed), end).alias("turn"), F.col(end).alias("name"))
-        for end in ("a", "b")
-    )
-    first = F.min(F.least(own, other))
-    return arcs.groupBy(F.col("a").alias("node")).agg(first["name"].alias("name"))
+def _first_within_two_steps(arcs: DataFrame, seed: int) -> DataFrame:
+    def turn(end: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), end).alias("turn"), F.col(end).alias("name"))
+
+    nearby = arcs.groupBy("b").agg(F.min(F.least(turn("a"), turn("b"))).alias("first"))
+    first = F.min("first")["name"].alias("name")
+    return arcs.join(nearby, "b").groupBy(F.col("a").alias("node")).agg(first)
 
 
 def _contract(arcs: DataFrame, renaming: DataFrame) -> DataFrame:

@@ -4,11 +4,12 @@ A null `until` means that the interval has not ended.
 """
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linewatch.functions.instants import DAY, date_of_day, period_number, shifted
+from linewatch.functions.instants import DAY, date_of_day, period_number, shifted, utc_date
 from linewatch.operators.grid import Grid
 from linewatch.operators.running import running
 from linewatch.operators.sampling import Sample
@@ -98,15 +99,31 @@ def split_by_day(intervals: DataFrame) -> DataFrame:
 
     Ends are floored to seconds first. Every interval must have an end.
     """
-    days = F.sequence(period_number("since", DAY), period_number("until", DAY))
-    midnight = F.col("_day") * DAY
-    begin = F.greatest(F.unix_seconds("since"), midnight)
-    end = F.least(F.unix_seconds("until"), midnight + DAY)
+    return _split(intervals, lambda end: period_number(end, DAY), date_of_day)
+
+
+def split_by_month(intervals: DataFrame) -> DataFrame:
+    """Like `split_by_day` for UTC calendar months; `date` is the first of the month."""
+
+    def months_since_year_one(end: str) -> Column:
+        return (F.year(utc_date(end)) - 1) * 12 + F.month(utc_date(end)) - 1
+
+    year_one = F.lit("0001-01-01").cast("date")
+    return _split(intervals, months_since_year_one, lambda month: F.add_months(year_one, month))
+
+
+def _split(
+    intervals: DataFrame, period_of: Callable[[str], Column], first_day: Callable[[Column], Column]
+) -> DataFrame:
+    period = F.col("_period")
+    opens, closes = (F.unix_date(first_day(n)).cast("long") * DAY for n in (period, period + 1))
+    seconds = F.least(F.unix_seconds("until"), closes) - F.greatest(F.unix_seconds("since"), opens)
+    periods = F.sequence(period_of("since"), period_of("until"))
     return (
-        intervals.withColumn("_day", F.explode(days))
-        .withColumns({"date": date_of_day(F.col("_day")), "seconds": end - begin})
+        intervals.withColumn("_period", F.explode(periods))
+        .withColumns({"date": first_day(period), "seconds": seconds})
         .where(F.col("seconds") > 0)
-        .drop("_day")
+        .drop("_period")
     )
 
 

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linewatch.analytics import customers, durations, holdings, sketches
+from linewatch.analytics import accounts, customers, durations, holdings, sketches
 from linewatch.functions.instants import Instant
 from linewatch.plans.defaults import REPORT_TIME
-from linewatch.sources.recorded import read_feeds, read_provisioning
+from linewatch.plans.inputs import read_feeds, read_provisioning
 
 
 def downtime_by_customer(
@@ -43,6 +43,20 @@ def segment_daily_availability(
     return customers.segment_daily_availability(read_feeds(spark, data_dir, as_of))
 
 
+def service_level_breaches(
+    spark: SparkSession, data_dir: str, as_of: Instant = REPORT_TIME
+) -> DataFrame:
+    """Business services under 99.9% availability in a month, with the downtime to be credited."""
+    return accounts.service_level_breaches(read_feeds(spark, data_dir, as_of))
+
+
+def churn_by_downtime(
+    spark: SparkSession, data_dir: str, as_of: Instant = REPORT_TIME
+) -> DataFrame:
+    """Whether downtime drives customers away: services given up, by their downtime before."""
+    return accounts.churn_by_downtime(read_feeds(spark, data_dir, as_of))
+
+
 def downtime_stats_by_segment(
     spark: SparkSession, data_dir: str, as_of: Instant = REPORT_TIME
 ) -> DataFrame:

@@ -5,13 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from linewatch.analytics import attribution, backfill, outages, state
 from linewatch.functions.instants import Instant
 from linewatch.plans.defaults import REPORT_TIME
-from linewatch.sources.recorded import (
-    read_feeds,
-    read_inquiries,
-    read_monitoring,
-    read_provisioning,
-    read_query_times,
-)
+from linewatch.plans.inputs import read_feeds, read_monitoring, read_provisioning
+from linewatch.sources.recorded import read_inquiries, read_query_times
 
 
 def latest_service_status(

@@ -2,14 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linewatch.analytics import quality
-from linewatch.analytics.deliveries import check_headers
+from linewatch.analytics import deliveries, quality
 from linewatch.feeds import for_each_feed
 from linewatch.functions.instants import Instant
 from linewatch.jobs.strict_load import load_strictly
 from linewatch.plans.defaults import REPORT_TIME
-from linewatch.schemas import BOTH_FEEDS
-from linewatch.sources.recorded import read_deliveries, read_feeds
+from linewatch.plans.inputs import read_feeds
+from linewatch.schemas import BOTH_FEEDS, Feed
+from linewatch.sources.recorded import read_deliveries
 from linewatch.sources.scratch import scratch_folder
 
 
@@ -28,6 +28,11 @@ def event_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.event_conflicts(read_feeds(spark, data_dir))
 
 
+def delivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each feed's rows arrive, which tells when a report can be called final."""
+    return quality.delivery_delays(read_feeds(spark, data_dir))
+
+
 def out_of_order_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The services whose rows did not arrive in time order, per feed."""
     return quality.out_of_order_events(read_feeds(spark, data_dir))
@@ -42,12 +47,26 @@ def service_coverage_check(
 
 def feed_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict on every delivered file's header, which shows whether it loads correctly."""
-    return for_each_feed(
-        BOTH_FEEDS, lambda feed: check_headers(read_deliveries(spark, data_dir, feed), feed)
-    )
+    files = _delivered(spark, data_dir)
+    return for_each_feed(files, lambda feed: deliveries.check_headers(files[feed], feed))
+
+
+def misread_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that swapped columns or a missing header make the ingest misread, put right."""
+    files = _delivered(spark, data_dir)
+    return for_each_feed(files, lambda feed: deliveries.recover_misread_rows(files[feed], feed))
+
+
+def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered files that repeat an earlier one, and so inflate every count of rows."""
+    files = _delivered(spark, data_dir)
+    return for_each_feed(files, lambda feed: deliveries.resent_files(files[feed]))
 
 
 def feed_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered files strictly, and return the lines that were set aside."""
-    deliveries = {feed: read_deliveries(spark, data_dir, feed) for feed in BOTH_FEEDS}
-    return load_strictly(spark, deliveries, scratch_folder(spark))
+    return load_strictly(spark, _delivered(spark, data_dir), scratch_folder(spark))
+
+
+def _delivered(spark: SparkSession, data_dir: str) -> dict[Feed, DataFrame]:
+    return {feed: read_deliveries(spark, data_dir, feed) for feed in BOTH_FEEDS}

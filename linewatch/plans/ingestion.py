@@ -7,13 +7,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linewatch.analytics.state import customers_in_downtime
-from linewatch.feeds import Feeds, arrival_ranges
+from linewatch.feeds import arrival_ranges
 from linewatch.functions.instants import Instant
 from linewatch.jobs.report import run_report
 from linewatch.plans.defaults import REPORT_TIME, STREAM_STOPS
 from linewatch.schemas import BOTH_FEEDS, MONITORING, PROVISIONING, Feed
 from linewatch.sources.csv_folders import export_csv, land_files
-from linewatch.sources.recorded import read_deliveries, read_feeds
+from linewatch.sources.recorded import read_deliveries, read_events
 from linewatch.sources.scratch import scratch_folder, scratch_scope
 from linewatch.streaming.ingest import FeedStore
 
@@ -24,13 +24,13 @@ def downtime_report_job(
     """Run the whole downtime report on the recorded events as CSV files; return its summary."""
     output_dir = scratch_folder(spark)
     with scratch_scope():
-        inbox = scratch_folder(spark)
-        for feed, events in read_feeds(spark, data_dir).events.items():
-            export_csv(events, feed, f"{inbox}/{feed.name}")
+        inbox = _new_inbox(spark, BOTH_FEEDS)
+        for feed, folder in inbox.items():
+            export_csv(read_events(spark, data_dir, feed), feed, folder)
         report = run_report(
             spark,
-            f"{inbox}/{MONITORING.name}",
-            f"{inbox}/{PROVISIONING.name}",
+            inbox[MONITORING],
+            inbox[PROVISIONING],
             as_of,
             output_dir=output_dir,
             # Unlike a delivered file, a recorded value may hold a line break.
@@ -41,20 +41,19 @@ def downtime_report_job(
 
 def ingest_monitoring_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered monitoring files as a stream, and return the typed table."""
-    return _ingested(spark, data_dir, [MONITORING]).read(MONITORING)
+    return _ingested(spark, data_dir, [MONITORING]).read(MONITORING).drop("arrived_at")
 
 
 def ingest_provisioning_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered provisioning files as a stream, and return the typed table."""
-    return _ingested(spark, data_dir, [PROVISIONING]).read(PROVISIONING)
+    return _ingested(spark, data_dir, [PROVISIONING]).read(PROVISIONING).drop("arrived_at")
 
 
 def customers_in_downtime_from_files(
     spark: SparkSession, data_dir: str, as_of: Instant = REPORT_TIME
 ) -> DataFrame:
     """Load the delivered files of both feeds, faults included, and list who is in downtime."""
-    store = _ingested(spark, data_dir, BOTH_FEEDS)
-    return customers_in_downtime(Feeds(store.read(MONITORING), store.read(PROVISIONING), as_of))
+    return customers_in_downtime(_ingested(spark, data_dir, BOTH_FEEDS).feeds(as_of))
 
 
 def ingest_resume_after_stop(
@@ -64,14 +63,15 @@ def ingest_resume_after_stop(
 
     Returns how many rows each run added to each feed's table, and how many it then held.
     """
-    work_dir = scratch_folder(spark)
-    totals = []
-    for run_no, arrived in enumerate([*arrival_ranges(stops), None], start=1):
-        if arrived is not None:
-            folders = _land(spark, data_dir, BOTH_FEEDS, work_dir, arrived)
-        store = FeedStore(spark, f"{work_dir}/store")
-        store.catch_up(folders)
-        totals.append(store.row_counts().withColumn("run_no", F.lit(run_no)))
+    store_dir, totals = scratch_folder(spark), []
+    with scratch_scope():
+        inbox = _new_inbox(spark, BOTH_FEEDS)
+        for run_no, arrived in enumerate([*arrival_ranges(stops), None], start=1):
+            if arrived is not None:
+                _land(spark, data_dir, inbox, arrived)
+            store = FeedStore(spark, store_dir)
+            store.catch_up(inbox)
+            totals.append(store.row_counts().withColumn("run_no", F.lit(run_no)))
     before = F.lag("rows_total", default=0).over(Window.partitionBy("feed").orderBy("run_no"))
     return reduce(DataFrame.union, totals).select(
         "feed", "run_no", (F.col("rows_total") - before).alias("rows_added"), "rows_total"
@@ -79,17 +79,19 @@ def ingest_resume_after_stop(
 
 
 def _ingested(spark: SparkSession, data_dir: str, feeds: Sequence[Feed]) -> FeedStore:
-    work_dir = scratch_folder(spark)
-    store = FeedStore(spark, f"{work_dir}/store")
-    store.catch_up(_land(spark, data_dir, feeds, work_dir, F.lit(True)))
+    store = FeedStore(spark, scratch_folder(spark))
+    with scratch_scope():
+        inbox = _new_inbox(spark, feeds)
+        _land(spark, data_dir, inbox, F.lit(True))
+        store.catch_up(inbox)
     return store
 
 
-def _land(
-    spark: SparkSession, data_dir: str, feeds: Sequence[Feed], work_dir: str, arrived: Column
-) -> dict[Feed, str]:
-    """Place the deliveries that have `arrived` in one folder per feed; return the folders."""
-    folders = {feed: f"{work_dir}/inbox/{feed.name}" for feed in feeds}
-    for feed, folder in folders.items():
+def _new_inbox(spark: SparkSession, feeds: Sequence[Feed]) -> dict[Feed, str]:
+    return {feed: scratch_folder(spark) for feed in feeds}
+
+
+def _land(spark: SparkSession, data_dir: str, inbox: dict[Feed, str], arrived: Column) -> None:
+    """Place the deliveries that have `arrived` in their feeds' folders."""
+    for feed, folder in inbox.items():
         land_files(read_deliveries(spark, data_dir, feed).where(arrived), folder)
-    return folders

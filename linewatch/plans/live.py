@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linewatch.functions.instants import Instant
 from linewatch.plans.defaults import STREAM_STOPS
-from linewatch.sources.recorded import read_feeds
+from linewatch.plans.inputs import read_feeds
 from linewatch.sources.scratch import scratch_folder
 from linewatch.streaming.alarms import AlarmSessions, ChangeAlarms
 from linewatch.streaming.downtime import DowntimeList, DowntimeNotices

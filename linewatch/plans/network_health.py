@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from linewatch.analytics import correlation, holdings, network, reliability, sketches
 from linewatch.functions.instants import Instant
 from linewatch.plans.defaults import REPORT_TIME
-from linewatch.sources.recorded import read_feeds, read_monitoring
+from linewatch.plans.inputs import read_feeds, read_monitoring
 
 
 def service_reliability(

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from linewatch.functions.instants import Instant
 from linewatch.models import behaviour, repair_time, risk, volume
 from linewatch.plans.defaults import FORECAST_START, REPORT_TIME, TRAINING_END
-from linewatch.sources.recorded import read_feeds, read_monitoring
+from linewatch.plans.inputs import read_feeds, read_monitoring
 
 
 def repair_time_weibull_fit(

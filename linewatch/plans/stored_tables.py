@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linewatch.functions.instants import Instant
 from linewatch.plans.defaults import LOAD_ENDS, REPORT_TIME
-from linewatch.sources.recorded import read_feeds, read_monitoring, read_provisioning
+from linewatch.plans.inputs import read_feeds, read_monitoring, read_provisioning
 from linewatch.sources.scratch import scratch_folder
 from linewatch.tables.archive import ReportArchive
 from linewatch.tables.outage_ledger import OutageLedger

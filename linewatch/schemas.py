@@ -40,6 +40,11 @@ class Feed:
         """Schema of the typed table."""
         return ", ".join(["time timestamp", *(f"{name} string" for name in self.columns[1:])])
 
+    @property
+    def stored_schema(self) -> str:
+        """Schema of ingested events: the typed columns and the time at which they landed."""
+        return f"{self.table_schema}, arrived_at timestamp"
+
 
 MONITORING = Feed("monitoring", "status", ("time", "service_id", "status"))
 PROVISIONING = Feed(

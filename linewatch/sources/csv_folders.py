@@ -19,7 +19,7 @@ CSV_DIALECT = {
 def stream_csv(
     spark: SparkSession, feed: Feed, folder: str, options: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """A feed's folder as a stream of text rows.
+    """A feed's folder as a stream of text rows, with the time of their file as `arrived_at`.
 
     Each file's first line is skipped and fields are mapped by position, so both spellings of the
     provisioning header load. Missing fields are null and surplus ones are ignored. `options` go
@@ -27,7 +27,8 @@ def stream_csv(
     `enforceSchema="false"` refuses other headers, and `maxFilesPerTrigger` limits a batch.
     """
     reader = spark.readStream.schema(feed.wire_schema).options(**CSV_DIALECT)
-    return reader.options(**(options or {})).csv(folder)
+    rows = reader.options(**(options or {})).csv(folder)
+    return rows.withColumn("arrived_at", F.col("_metadata.file_modification_time"))
 
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:

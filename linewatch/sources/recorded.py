@@ -1,44 +1,22 @@
-"""A folder of recorded data: one Parquet table `<name>.parquet` each for events, files and requests.
+"""A folder of recorded data: one Parquet table, `<name>.parquet`, for each of the following.
 
 - `monitoring_events`, `provisioning_events`: the feeds' raw fields and `arrived_at`.
 - `monitoring_files`, `provisioning_files`: whole CSV deliveries, one per row.
 - `query_times`, `customer_inquiries`: instants and customers that reports are asked for.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
-from linewatch.feeds import Feeds
-from linewatch.functions.instants import Instant
-from linewatch.schemas import BOTH_FEEDS, MONITORING, PROVISIONING, Feed
+from linewatch.schemas import Feed
 
 DELIVERY_SCHEMA = "file_id bigint, arrived_at timestamp, content string"
 QUERY_TIME_SCHEMA = "query_id bigint, query_time string"
 INQUIRY_SCHEMA = "inquiry_id bigint, customer_id string, query_time string"
 
 
-def read_feeds(
-    spark: SparkSession,
-    data_dir: str,
-    as_of: Instant | None = None,
-    feeds: Sequence[Feed] = BOTH_FEEDS,
-) -> Feeds:
-    """The recorded events of both feeds."""
-    events = {
-        feed: _read(spark, data_dir, f"{feed.name}_events", feed.recorded_schema) for feed in feeds
-    }
-    return Feeds.of(events, as_of)
-
-
-def read_monitoring(spark: SparkSession, data_dir: str, as_of: Instant | None = None) -> Feeds:
-    """The recorded monitoring events alone."""
-    return read_feeds(spark, data_dir, as_of, [MONITORING])
-
-
-def read_provisioning(spark: SparkSession, data_dir: str, as_of: Instant | None = None) -> Feeds:
-    """The recorded provisioning events alone."""
-    return read_feeds(spark, data_dir, as_of, [PROVISIONING])
+def read_events(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+    """A feed's rows as text, with the time at which each arrived."""
+    return _read(spark, data_dir, f"{feed.name}_events", feed.recorded_schema)
 
 
 def read_deliveries(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:

@@ -14,6 +14,7 @@ from linewatch.functions.rules import (
 from linewatch.operators.running import running
 from linewatch.operators.slicing import Slicing
 from linewatch.schemas import BOTH_FEEDS
+from linewatch.session import STATE_ON_DISK
 from linewatch.sources.batch_log import BatchLog
 from linewatch.sources.change_table import WEIGHT, ChangeTable, matching, net
 from linewatch.sources.scratch import materialize, scratch_scope
@@ -30,6 +31,7 @@ class DowntimeList(BatchwiseJob):
     """
 
     reads = BOTH_FEEDS
+    query_settings = STATE_ON_DISK
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, path: str):

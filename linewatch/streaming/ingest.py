@@ -1,16 +1,18 @@
 """Loading the feeds' CSV folders into typed Parquet tables."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from linewatch.feeds import for_each_feed, typed
+from linewatch.feeds import Feeds, for_each_feed, typed
+from linewatch.functions.instants import Instant
 from linewatch.schemas import BOTH_FEEDS, Feed
 from linewatch.session import settings
 from linewatch.sources.csv_folders import stream_csv
+from linewatch.sources.folders import Folder
 from linewatch.streaming.job import triggered
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -19,8 +21,9 @@ _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 class FeedStore:
     """One table and one checkpoint per feed under `path`; each file is loaded exactly once.
 
-    Every line becomes a row, however malformed. Times are parsed before they are stored, so they
-    are parsed once, and a cut-off can later skip files by their statistics.
+    Every line becomes a row, however malformed, with its file's time as `arrived_at`. Times are
+    parsed before they are stored, so they are parsed once, and a cut-off can later skip files by
+    their statistics.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -39,7 +42,7 @@ class FeedStore:
         writer = rows.writeStream.format("parquet").option(
             "checkpointLocation", f"{self.path}/checkpoints/{feed.name}"
         )
-        return triggered(writer, every).start(f"{self.path}/{feed.name}")
+        return triggered(writer, every).start(self._table_path(feed))
 
     def catch_up(
         self, folders: Mapping[Feed, str], csv_options: Mapping[str, str] | None = None
@@ -55,15 +58,29 @@ class FeedStore:
             for query in queries:
                 query.awaitTermination()
 
+    def exists(self) -> bool:
+        """Whether an ingest has ever run into this path."""
+        return Folder(self.spark, f"{self.path}/checkpoints").exists()
+
     def read(self, feed: Feed) -> DataFrame:
         """A feed's table as it is now; files that are loaded later do not show in the frame."""
-        return self.spark.read.schema(feed.table_schema).parquet(f"{self.path}/{feed.name}")
+        return self.spark.read.schema(feed.stored_schema).parquet(self._table_path(feed))
 
     def row_counts(self) -> DataFrame:
         """Per `feed`, the `rows_total` that its table has now."""
         total = F.count("*").alias("rows_total")
         return for_each_feed(BOTH_FEEDS, lambda feed: self.read(feed).agg(total))
 
-    def stream(self, feed: Feed) -> DataFrame:
-        """A feed's table as a stream, for live jobs that follow the ingest."""
-        return self.spark.readStream.schema(feed.table_schema).parquet(f"{self.path}/{feed.name}")
+    def feeds(self, as_of: Instant | None = None, feeds: Sequence[Feed] = BOTH_FEEDS) -> Feeds:
+        """The tables as the input of analyses."""
+        return Feeds.of({feed: self.read(feed) for feed in feeds}, as_of)
+
+    def streams(self) -> Feeds:
+        """The tables as streams, for live jobs that follow the ingest."""
+        return Feeds.of({feed: self._stream(feed) for feed in BOTH_FEEDS})
+
+    def _stream(self, feed: Feed) -> DataFrame:
+        return self.spark.readStream.schema(feed.stored_schema).parquet(self._table_path(feed))
+
+    def _table_path(self, feed: Feed) -> str:
+        return f"{self.path}/{feed.name}"

@@ -1,12 +1,14 @@
 """What all streaming jobs share."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from linewatch.feeds import Feeds
 from linewatch.schemas import MONITORING, Feed
+from linewatch.session import settings
 from linewatch.sources.scratch import scratch_scope
 
 
@@ -22,6 +24,8 @@ class StreamJob(ABC):
     """
 
     reads: tuple[Feed, ...] = (MONITORING,)
+    # Session settings that the query needs; it keeps them from its start on.
+    query_settings: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -30,7 +34,8 @@ class StreamJob(ABC):
     def start(self, feeds: Feeds, every: str | None = None) -> StreamingQuery:
         """Start on streaming feeds. Without `every`, the query stops once it has caught up."""
         writer = self.writer(feeds).option("checkpointLocation", f"{self.path}/checkpoint")
-        return triggered(writer, every).start()
+        with settings(self.spark, self.query_settings):
+            return triggered(writer, every).start()
 
     def catch_up(self, feeds: Feeds) -> None:
         """Process everything that has arrived since the last run."""

@@ -6,15 +6,17 @@ from pyspark.sql import SparkSession
 
 from linewatch.feeds import Feeds
 from linewatch.functions.instants import Instant
+from linewatch.sources.scratch import scratch_folder, scratch_scope
 from linewatch.streaming.job import StreamJob
 
 
 def replay(recorded: Feeds, job: StreamJob, stops: Sequence[Instant] = ()) -> None:
     """Run a new job over recorded events, stopping and restarting it at each time of arrival."""
-    landing = f"{job.path}/landing"
-    for load in recorded.loads(stops):
-        land(load, landing)
-        job.catch_up(stream_landed(job.spark, recorded, landing))
+    with scratch_scope():
+        landing = scratch_folder(job.spark)
+        for load in recorded.loads(stops):
+            land(load, landing)
+            job.catch_up(stream_landed(job.spark, recorded, landing))
     job.settle()
 
 

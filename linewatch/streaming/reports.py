@@ -10,6 +10,7 @@ from linewatch.functions.rules import says
 from linewatch.operators.running import running
 from linewatch.operators.slicing import Slicing
 from linewatch.schemas import DOWN, MONITORING, UP
+from linewatch.session import STATE_ON_DISK
 from linewatch.sources.batch_log import BatchLog
 from linewatch.sources.change_table import ChangeTable, matching
 from linewatch.sources.scratch import materialize
@@ -19,10 +20,12 @@ from linewatch.streaming.job import BatchwiseJob, StreamJob
 class DistinctReports(StreamJob):
     """Passes each report on once, however much later a copy of it comes.
 
-    The state has one key per distinct report and never expires. It is spread evenly, since the
-    time is part of the key, and belongs in the RocksDB store of the recommended settings.
+    The state has one key per distinct report and never expires, so it is kept on disk. It is
+    spread evenly, since the time is part of the key.
     """
 
+    query_settings = STATE_ON_DISK
+
     def writer(self, feeds: Feeds) -> DataStreamWriter:
         first_seen = feeds.reports.select("service_id", "time", "status").dropDuplicates()
         return first_seen.writeStream.format("parquet").option("path", f"{self.path}/reports")
@@ -91,7 +94,7 @@ class LateReportRouter(BatchwiseJob):
         self._deliveries = BatchLog(
             spark, f"{path}/deliveries", "arrived_at timestamp, newest timestamp"
         )
-        routed = f"{MONITORING.table_schema}, arrived_at timestamp, watermark_time timestamp"
+        routed = f"{MONITORING.stored_schema}, watermark_time timestamp"
         self._timely = BatchLog(spark, f"{path}/timely", routed)
         self._late = BatchLog(spark, f"{path}/late", routed)
 

@@ -9,7 +9,7 @@ from linewatch.analytics.outages import downtime_periods
 from linewatch.operators.slicing import Slicing
 from linewatch.plans import downtime
 from linewatch.plans.defaults import REPORT_TIME
-from linewatch.sources.recorded import read_monitoring
+from linewatch.plans.inputs import read_monitoring
 from linewatch.sources.scratch import materialize
 from tests.comparison import physical_plan
 

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 
 from linewatch import Feeds
 from linewatch.functions.instants import HOUR
+from linewatch.plans.inputs import read_feeds
 from linewatch.plans.sql import defining_sql
 from linewatch.schemas import BUSINESS, DOWN, MONITORING, PROVISIONING, UP
 from linewatch.sources.folders import Folder
-from linewatch.sources.recorded import read_feeds
 from linewatch.streaming.alarms import AlarmSessions, ChangeAlarms
 from linewatch.streaming.downtime import DowntimeList, DowntimeNotices
 from linewatch.streaming.ingest import FeedStore
