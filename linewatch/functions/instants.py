@@ -28,7 +28,21 @@ def to_instant(value: Instant) -> datetime:
 
 def parse_instant(text: Column) -> Column:
     """The instant that ISO-8601 text names; null for other text and for impossible dates."""
-    return F.when(text.rlike(rf"\A{ISO_INSTANT}\z"), text.try_cast("timestamp"))
+    is_strict = _has_utc_layout(text) | text.rlike(rf"\A{ISO_INSTANT}\z")
+    return F.when(is_strict, text.try_cast("timestamp"))
+
+
+def _has_utc_layout(text: Column) -> Column:
+    """A short cut past the regular expression, which costs as much as the parsing itself.
+
+    Spark's cast also takes loose spellings such as `2025-4-1 9:5:0Z`. Of all text that it takes,
+    only ISO-8601 in UTC has these bytes in these places.
+    """
+    raw, size = text.cast("binary"), F.octet_length(text)
+    byte = {place: F.substring(raw, place, 1) for place in (5, 11, 17, 20, -2, -1)}
+    separators = (byte[5] == b"-") & (byte[11] == b"T") & (byte[17] == b":")
+    ending = byte[-2].between(b"0", b"9") & (byte[-1] == b"Z")
+    return separators & ending & ((size == 20) | ((byte[20] == b".") & (size <= 27)))
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:

@@ -12,6 +12,8 @@ from linewatch.analytics.state import customers_in_downtime
 from linewatch.feeds import Feeds
 from linewatch.functions.instants import Instant, to_instant
 from linewatch.schemas import MONITORING, PROVISIONING
+from linewatch.session import side_by_side
+from linewatch.sources.parquet import write_table
 from linewatch.sources.scratch import scratch_folder, scratch_scope
 from linewatch.streaming.ingest import FeedStore
 
@@ -47,17 +49,16 @@ def run_report(
     as_of = to_instant(query_time)
     path = f"{output_dir or scratch_folder(spark)}/{as_of:%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"
 
-    def write(rows: DataFrame, name: str) -> DataFrame:
-        rows.write.parquet(f"{path}/{name}")
-        return spark.read.schema(rows.schema).parquet(f"{path}/{name}")
-
     with scratch_scope():
         store = FeedStore(spark, store_dir or scratch_folder(spark))
         store.catch_up({MONITORING: monitoring_dir, PROVISIONING: provisioning_dir}, csv_options)
         feeds = store.feeds(as_of)
-        customers = write(customers_in_downtime(feeds), "customers_in_downtime")
-        outages = write(business_downtimes(feeds), "business_downtimes")
-        summary = write(_summarize(feeds, customers, outages), "summary")
+        customers, outages = side_by_side(
+            spark,
+            lambda: write_table(customers_in_downtime(feeds), f"{path}/customers_in_downtime"),
+            lambda: write_table(business_downtimes(feeds), f"{path}/business_downtimes"),
+        )
+        summary = write_table(_summarize(feeds, customers, outages), f"{path}/summary")
     return DowntimeReport(path, customers, outages, summary)
 
 

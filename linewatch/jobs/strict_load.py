@@ -1,6 +1,7 @@
 """Strict loading: only lines in the documented format get in, and the rest is set aside."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 from linewatch.analytics.deliveries import check_lines
 from linewatch.feeds import for_each_feed
 from linewatch.schemas import Feed
+from linewatch.session import side_by_side
+from linewatch.sources.parquet import write_table
 from linewatch.sources.scratch import materialize, scratch_scope
 
 
@@ -20,13 +23,13 @@ def load_strictly(
     line is rejected instead, with its place and the reason, and no line can stop the job.
     """
     accepted = F.col("reason").isNull()
-    quarantine_path = f"{output_dir}/quarantine"
+
+    def load(feed: Feed) -> DataFrame:
+        lines = materialize(check_lines(deliveries[feed], feed))
+        write_table(lines.where(accepted).select(feed.columns), f"{output_dir}/{feed.name}")
+        return lines.where(~accepted).drop(*feed.columns)
+
     with scratch_scope():
-        lines = {feed: materialize(check_lines(files, feed)) for feed, files in deliveries.items()}
-        for feed, checked in lines.items():
-            checked.where(accepted).select(feed.columns).write.parquet(f"{output_dir}/{feed.name}")
-        rejected = for_each_feed(
-            lines, lambda feed: lines[feed].where(~accepted).drop(*feed.columns)
-        )
-        rejected.write.parquet(quarantine_path)
-    return spark.read.schema(rejected.schema).parquet(quarantine_path)
+        loads = (partial(load, feed) for feed in deliveries)
+        rejected = dict(zip(deliveries, side_by_side(spark, *loads)))
+        return write_table(for_each_feed(rejected, rejected.get), f"{output_dir}/quarantine")

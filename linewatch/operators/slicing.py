@@ -24,7 +24,7 @@ _SORT_PREFIX = "_sort_prefix"
 
 # Session setting: keys with this many rows are cut. Fewer are sorted faster than they are mended.
 BUSY_ROWS = "spark.linewatch.busyKeyRows"
-_DEFAULT_BUSY_ROWS = "100000"
+_DEFAULT_BUSY_ROWS = "200000"
 
 # A key that turns up less often than this in the sample may have done so by chance.
 _FEWEST_HITS = 10

@@ -1,7 +1,7 @@
 """From CSV folders to tables and reports. The folders are laid out in scratch space first."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from linewatch.functions.instants import Instant
 from linewatch.jobs.report import run_report
 from linewatch.plans.defaults import REPORT_TIME, STREAM_STOPS
 from linewatch.schemas import BOTH_FEEDS, MONITORING, PROVISIONING, Feed
+from linewatch.session import side_by_side
 from linewatch.sources.csv_folders import export_csv, land_files
 from linewatch.sources.recorded import read_deliveries, read_events
 from linewatch.sources.scratch import scratch_folder, scratch_scope
@@ -25,8 +26,7 @@ def downtime_report_job(
     output_dir = scratch_folder(spark)
     with scratch_scope():
         inbox = _new_inbox(spark, BOTH_FEEDS)
-        for feed, folder in inbox.items():
-            export_csv(read_events(spark, data_dir, feed), feed, folder)
+        _export(spark, data_dir, inbox)
         report = run_report(
             spark,
             inbox[MONITORING],
@@ -93,5 +93,17 @@ def _new_inbox(spark: SparkSession, feeds: Sequence[Feed]) -> dict[Feed, str]:
 
 def _land(spark: SparkSession, data_dir: str, inbox: dict[Feed, str], arrived: Column) -> None:
     """Place the deliveries that have `arrived` in their feeds' folders."""
-    for feed, folder in inbox.items():
-        land_files(read_deliveries(spark, data_dir, feed).where(arrived), folder)
+
+    def land(feed: Feed) -> None:
+        land_files(read_deliveries(spark, data_dir, feed).where(arrived), inbox[feed])
+
+    side_by_side(spark, *(partial(land, feed) for feed in inbox))
+
+
+def _export(spark: SparkSession, data_dir: str, inbox: dict[Feed, str]) -> None:
+    """Place the recorded events in their feeds' folders as CSV files."""
+
+    def export(feed: Feed) -> None:
+        export_csv(read_events(spark, data_dir, feed), feed, inbox[feed])
+
+    side_by_side(spark, *(partial(export, feed) for feed in inbox))

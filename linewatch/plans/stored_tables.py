@@ -34,7 +34,7 @@ def monitoring_daily_archive(
     """Archive the reports load by load, and count what the archive holds for each date."""
     archive = ReportArchive(spark, f"{scratch_folder(spark)}/archive")
     for load in read_monitoring(spark, data_dir).loads(load_ends):
-        archive.load(load)
+        archive.load(load.reports)
     return archive.daily_counts()
 
 

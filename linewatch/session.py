@@ -1,8 +1,12 @@
-"""Session settings."""
+"""Session settings, and running several actions in one session at once."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager, ExitStack, contextmanager
+from contextvars import copy_context
+from threading import Lock
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Keeps streaming state on disk instead of on the executors' heaps.
@@ -13,31 +17,73 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# Results are the same without these settings; they only make jobs cheaper or output plainer.
-RECOMMENDED_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
+# Results are the same without these settings; they only make jobs cheaper.
+TUNING = {
+    # Split a busy service's share of a join even if an aggregate follows it.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Spark's default type for timestamps has no statistics by which to skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Events compress to a few bytes each, so even a small table is worth several tasks.
+    "spark.sql.files.openCostInBytes": "512k",
 }
 
+# Per session and setting: the values of open `settings` blocks, newest first, then the original.
+_layers: dict[tuple[SparkSession, str], list[str | None]] = {}
+_layers_lock = Lock()
+
 
 def session_builder(app_name: str) -> SparkSession.Builder:
-    """A builder with the recommended settings; master and resources are left to the caller."""
-    return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS)
+    """A builder of tuned sessions that show times in UTC. Resources are left to the caller."""
+    return (
+        SparkSession.builder.appName(app_name)
+        .config(map=TUNING)
+        .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+    )
+
+
+def tuned(spark: SparkSession, more: Mapping[str, str] | None = None) -> AbstractContextManager:
+    """A `with` block in which `TUNING` and `more` apply, unless the session has its own values."""
+    defaults = {**TUNING, **(more or {})}
+    return settings(spark, {name: spark.conf.get(name, value) for name, value in defaults.items()})
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent actions at once, so that each uses the cores that the others leave idle.
+
+    Returns their results in order. All have ended by then, also if one of them fails.
+    """
+    # Each thread gets its own copy of the caller's job group and context.
+    targets = [inheritable_thread_target(spark)(action) for action in actions]
+    with ThreadPoolExecutor() as pool:
+        runs = [pool.submit(copy_context().run, target) for target in targets]
+    return [run.result() for run in runs]
 
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Apply session settings inside a `with` block and put the earlier ones back after it."""
-    earlier = {name: spark.conf.get(name, None) for name in values}
-    try:
+    """Apply session settings inside a `with` block. Blocks of several threads may overlap."""
+    with ExitStack() as applied:
         for name, value in values.items():
-            spark.conf.set(name, value)
+            applied.enter_context(_setting(spark, name, value))
+        yield
+
+
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    with _layers_lock:
+        earlier = spark.conf.get(name, None)
+        spark.conf.set(name, value)
+        layers = _layers.setdefault((spark, name), [earlier])
+        layers.insert(0, value)
+    try:
         yield
     finally:
-        for name, value in earlier.items():
-            if value is None:
+        with _layers_lock:
+            layers.remove(value)
+            if layers[0] is None:
                 spark.conf.unset(name)
             else:
-                spark.conf.set(name, value)
+                spark.conf.set(name, layers[0])
+            if len(layers) == 1:
+                del _layers[spark, name]

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from linewatch.sources.folders import Folder
+from linewatch.sources.parquet import write_table
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -100,7 +101,7 @@ class BatchLog:
     def _write(self, first: int, last: int, level: int, rows: DataFrame) -> None:
         name = f"{first:08d}-{last:08d}-{level}-{uuid.uuid4().hex}"
         declared = (F.col(field.name).cast(field.dataType) for field in self.schema)
-        rows.select(*declared).write.parquet(f"{self.path}/data/{name}")
+        write_table(rows.select(*declared), f"{self.path}/data/{name}")
         self._markers.touch(name)
 
     def _merge_small_folders(self) -> None:

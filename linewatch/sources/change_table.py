@@ -64,15 +64,22 @@ class ChangeTable:
         """Add and withdraw weighted rows."""
         self._log.append(batch_id, net(changes.select(*self.columns, WEIGHT)))
 
+    def exchange(self, batch_id: int, old: DataFrame, new: DataFrame) -> None:
+        """Let distinct new rows take the place of old ones that were read from the table."""
+        self.apply(batch_id, self._weighted(old, -1).union(self._weighted(new, 1)))
+
     def replace(self, batch_id: int, part: Transform, rows: DataFrame) -> None:
         """Let distinct rows take the place of a part of the table."""
-        added = rows.select(*self.columns, F.lit(1).alias(WEIGHT))
+        added = self._weighted(rows, 1)
         if self.is_new():
             self._log.append(batch_id, added)
         else:
             withdrawn = self._picked(part).withColumn(WEIGHT, -F.col(WEIGHT))
             self.apply(batch_id, withdrawn.union(added))
 
+    def _weighted(self, rows: DataFrame, weight: int) -> DataFrame:
+        return rows.select(*self.columns, F.lit(weight).alias(WEIGHT))
+
     def _picked(self, part: Transform, before: int | None = None) -> DataFrame:
         return part(self._log.read(before)).select(*self.columns, WEIGHT)
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linewatch.schemas import Feed
+from linewatch.session import tuned
 
 # The feeds' dialect: a header line, quotes escaped by doubling, white space significant.
 CSV_DIALECT = {
@@ -50,4 +51,5 @@ def land_files(deliveries: DataFrame, folder: str) -> None:
 
 def export_csv(events: DataFrame, feed: Feed, folder: str) -> None:
     """Add raw events to the folder as CSV files, every value as it stands."""
-    events.select(*feed.fields).write.mode("append").options(**CSV_DIALECT).csv(folder)
+    with tuned(events.sparkSession):
+        events.select(*feed.fields).write.mode("append").options(**CSV_DIALECT).csv(folder)

@@ -7,7 +7,8 @@ class Folder:
     """A folder on any file system that the session's Hadoop configuration can reach."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._jvm = spark._jvm
+        self._path = self._jvm.org.apache.hadoop.fs.Path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -20,12 +21,21 @@ class Folder:
         """Names of the files and folders directly inside; none if the folder is missing."""
         if not self.exists():
             return []
-        return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
+        # Fetched as one string, since every call into the JVM is a round trip.
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._path))
+        listing = self._jvm.scala.collection.mutable.ArraySeq.make(paths).mkString("\0")
+        return [path.rpartition("/")[2] for path in listing.split("\0") if path]
 
     def touch(self, name: str) -> None:
         """Create an empty file inside. Fails if it exists."""
         self._files.create(self._path.suffix(f"/{name}"), False).close()
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file or folder inside a name that is not taken yet."""
+        old, new = (self._path.suffix(f"/{entry}") for entry in (name, new_name))
+        if self._files.exists(new) or not self._files.rename(old, new):
+            raise OSError(f"could not rename {old} to {new_name}")
+
 
 class OwnFolder(Folder):
     """A folder that this run makes itself, and therefore the only kind that it may remove."""

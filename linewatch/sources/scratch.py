@@ -5,12 +5,15 @@ import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import partial
 from pathlib import Path
 from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linewatch.session import side_by_side
 from linewatch.sources.folders import OwnFolder
+from linewatch.sources.parquet import write_table
 
 SHARED_FOLDER = "spark.checkpoint.dir"
 
@@ -44,13 +47,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     if rows in _tables:
         return rows
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
-    table = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    table = write_table(rows, f"{scratch_folder(rows.sparkSession)}/rows")
     _tables.add(table)
     return table
 
 
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """`materialize` several frames at once."""
+    return side_by_side(frames[0].sparkSession, *(partial(materialize, rows) for rows in frames))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints. Only local sessions may leave it unset."""
     named = spark.conf.get(SHARED_FOLDER, None) or spark.sparkContext.getCheckpointDir()

@@ -13,10 +13,10 @@ from linewatch.schemas import BOTH_FEEDS, DOWN
 from linewatch.sources.batch_log import BatchLog
 from linewatch.sources.change_table import ChangeTable, matching
 from linewatch.sources.scratch import materialize
-from linewatch.streaming.job import BatchwiseJob
+from linewatch.streaming.job import StreamJob
 
 
-class AlarmSessions(BatchwiseJob):
+class AlarmSessions(StreamJob):
     """Each service's alarms bundled into bursts, so that operators get one ticket per burst.
 
     A late alarm extends a stored session or joins two. Spark's session windows could do that only
@@ -65,7 +65,7 @@ class AlarmSessions(BatchwiseJob):
         return self.sessions.read().withColumnsRenamed(names)
 
 
-class ChangeAlarms(BatchwiseJob):
+class ChangeAlarms(StreamJob):
     """Provisioning events that alarms of their service follow soon, whichever arrives first.
 
     A stream-stream join would hold both feeds in its state and emit every pair of event and

@@ -14,16 +14,16 @@ from linewatch.functions.rules import (
 from linewatch.operators.running import running
 from linewatch.operators.slicing import Slicing
 from linewatch.schemas import BOTH_FEEDS
-from linewatch.session import STATE_ON_DISK
+from linewatch.session import STATE_ON_DISK, side_by_side
 from linewatch.sources.batch_log import BatchLog
 from linewatch.sources.change_table import WEIGHT, ChangeTable, matching, net
 from linewatch.sources.scratch import materialize, scratch_scope
-from linewatch.streaming.job import BatchwiseJob
+from linewatch.streaming.job import StreamJob
 
 _RANKS = "report bigint, assignment struct<time: timestamp, customer_id: string, segment: string>"
 
 
-class DowntimeList(BatchwiseJob):
+class DowntimeList(StreamJob):
     """The customers whose service is down right now.
 
     The state is the latest report and assignment of each service. It is a streaming aggregate, so
@@ -58,7 +58,7 @@ class DowntimeList(BatchwiseJob):
         return self._list.read()
 
 
-class DowntimeNotices(BatchwiseJob):
+class DowntimeNotices(StreamJob):
     """A notice whenever a delivery puts a customer's service on the downtime list or takes it off.
 
     Rows with one `arrived_at` take effect together, and a notice cannot be withdrawn. So rows are
@@ -88,7 +88,7 @@ class DowntimeNotices(BatchwiseJob):
         step = 2 * batch_id
         if self._held.has(step):
             return
-        if self._notices.has(step - 1):
+        if self._notices.has(step - 1) or self._states.has(step - 1):
             self.settle()  # Finishes a call that was interrupted.
         held = self._held.batch(self._held.last_batch())
         waiting = materialize(held.unionByName(batch))
@@ -106,13 +106,19 @@ class DowntimeNotices(BatchwiseJob):
 
     def _publish(self, step: int, waiting: DataFrame, complete: Column) -> None:
         due = waiting.where(complete)
+        touched = matching(due.select("service_id").distinct(), "service_id")
+        old, slicing = side_by_side(
+            self.spark,
+            lambda: materialize(self._states.read(touched, before=step)),
+            lambda: Slicing.measure("service_id", "arrived_at", waiting),
+        )
         # Grouping by the assignment at first spares the many reports a sort.
         news = due.groupBy("service_id", "assignment").agg(F.max("report").alias("report"))
-        news = materialize(_latest(news, "service_id"))
-        touched = matching(news, "service_id")
-        old = materialize(self._states.read(touched, before=step))
-        self._notices.append(step, _notices(old, due))
-        self._states.replace(step, touched, _latest(old.unionByName(news), "service_id"))
+        side_by_side(
+            self.spark,
+            lambda: self._notices.append(step, _notices(old, due, slicing)),
+            lambda: self._states.exchange(step, old, _latest(old.unionByName(news), "service_id")),
+        )
         self._held.append(step, waiting.where(~complete))
 
 
@@ -135,10 +141,9 @@ def _passed_by_both_feeds(waiting: DataFrame) -> Column:
     return F.lit(False) if None in reached else arrival < min(reached)
 
 
-def _notices(states: DataFrame, deliveries: DataFrame) -> DataFrame:
+def _notices(states: DataFrame, deliveries: DataFrame, slicing: Slicing) -> DataFrame:
     """The entries to and exits from the list as deliveries are applied to the states in turn."""
     long_ago = F.lit("0001-01-01T00:00:00Z").cast("timestamp")
-    slicing = Slicing.measure("service_id", "arrived_at", deliveries)
     if slicing.piled:
         deliveries = _latest(deliveries, "service_id", "arrived_at")
     history = deliveries.unionByName(states.withColumn("arrived_at", long_ago))

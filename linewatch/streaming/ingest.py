@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from linewatch.feeds import Feeds, for_each_feed, typed
 from linewatch.functions.instants import Instant
 from linewatch.schemas import BOTH_FEEDS, Feed
-from linewatch.session import settings
+from linewatch.session import tuned
 from linewatch.sources.csv_folders import stream_csv
 from linewatch.sources.folders import Folder
 from linewatch.streaming.job import triggered
@@ -42,7 +42,8 @@ class FeedStore:
         writer = rows.writeStream.format("parquet").option(
             "checkpointLocation", f"{self.path}/checkpoints/{feed.name}"
         )
-        return triggered(writer, every).start(self._table_path(feed))
+        with tuned(self.spark):
+            return triggered(writer, every).start(self._table_path(feed))
 
     def catch_up(
         self, folders: Mapping[Feed, str], csv_options: Mapping[str, str] | None = None
@@ -50,7 +51,7 @@ class FeedStore:
         """Load the new files of all folders side by side. No query outlives a failure."""
         # Left to itself, Spark launches a task for each file of a batch just to look up its size.
         listing = {_LISTING_TASKS: str(self.spark.sparkContext.defaultParallelism)}
-        with settings(self.spark, listing), ExitStack() as running:
+        with tuned(self.spark, listing), ExitStack() as running:
             queries = []
             for feed, folder in folders.items():
                 queries.append(self.start(feed, folder, csv_options))

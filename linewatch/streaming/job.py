@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from linewatch.feeds import Feeds
 from linewatch.schemas import MONITORING, Feed
-from linewatch.session import settings
+from linewatch.session import tuned
 from linewatch.sources.scratch import scratch_scope
 
 
@@ -18,13 +18,15 @@ def triggered(writer: DataStreamWriter, every: str | None) -> DataStreamWriter:
 
 
 class StreamJob(ABC):
-    """A job that keeps its checkpoint and its tables under one `path`.
+    """A job that updates stored tables after each batch.
 
-    A new job object on the same path carries on where the last one stopped.
+    Tables and checkpoint lie under one `path`. A new job object on the same path carries on where
+    the last one stopped.
     """
 
     reads: tuple[Feed, ...] = (MONITORING,)
-    # Session settings that the query needs; it keeps them from its start on.
+    output_mode = "append"
+    # Settings that suit the query, for sessions that have none of their own.
     query_settings: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, path: str):
@@ -33,8 +35,18 @@ class StreamJob(ABC):
 
     def start(self, feeds: Feeds, every: str | None = None) -> StreamingQuery:
         """Start on streaming feeds. Without `every`, the query stops once it has caught up."""
-        writer = self.writer(feeds).option("checkpointLocation", f"{self.path}/checkpoint")
-        with settings(self.spark, self.query_settings):
+
+        def run(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope():
+                self.update(batch, batch_id)
+
+        writer = (
+            self.prepare(feeds)
+            .writeStream.outputMode(self.output_mode)
+            .foreachBatch(run)
+            .option("checkpointLocation", f"{self.path}/checkpoint")
+        )
+        with tuned(self.spark, self.query_settings):
             return triggered(writer, every).start()
 
     def catch_up(self, feeds: Feeds) -> None:
@@ -44,31 +56,14 @@ class StreamJob(ABC):
     def settle(self) -> None:
         """While stopped, declare the deliveries so far complete, for jobs that wait for that."""
 
-    @abstractmethod
-    def writer(self, feeds: Feeds) -> DataStreamWriter:
-        """The stream and its sink."""
-
-    @abstractmethod
-    def read(self) -> DataFrame:
-        """The result after the batches so far."""
-
-
-class BatchwiseJob(StreamJob):
-    """A job that updates stored tables after each batch."""
-
-    output_mode = "append"
-
-    def writer(self, feeds: Feeds) -> DataStreamWriter:
-        def run(batch: DataFrame, batch_id: int) -> None:
-            with scratch_scope():
-                self.update(batch, batch_id)
-
-        return self.prepare(feeds).writeStream.outputMode(self.output_mode).foreachBatch(run)
-
     def prepare(self, feeds: Feeds) -> DataFrame:
         """The stream whose batches go to `update`."""
-        return feeds.reports
+        return feeds.reports.select(MONITORING.columns)
 
     @abstractmethod
     def update(self, batch: DataFrame, batch_id: int) -> None:
         """Apply a batch. After a failure the same batch comes again and must count only once."""
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The result after the batches so far."""

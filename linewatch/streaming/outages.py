@@ -5,18 +5,20 @@ from pyspark.sql import functions as F
 
 from linewatch.analytics.attribution import is_business, with_assignment
 from linewatch.analytics.outages import OUTAGE_COLUMNS
-from linewatch.feeds import Feeds
+from linewatch.feeds import Feeds, for_each_feed
 from linewatch.functions.instants import HOUR, seconds_between, shifted
 from linewatch.operators.slicing import Slicing
-from linewatch.schemas import BOTH_FEEDS, MONITORING, PROVISIONING
+from linewatch.schemas import BOTH_FEEDS, PROVISIONING
+from linewatch.session import side_by_side
 from linewatch.sources.batch_log import BatchLog
 from linewatch.sources.change_table import WEIGHT, ChangeTable, everything, net
-from linewatch.sources.scratch import materialize
-from linewatch.streaming.job import BatchwiseJob
+from linewatch.sources.scratch import materialize_all
+from linewatch.streaming.job import StreamJob
 from linewatch.tables.outage_ledger import OUTAGE_SCHEMA, OutageLedger, described
+from linewatch.tables.reach import Reach
 
 
-class OutageFeed(BatchwiseJob):
+class OutageFeed(StreamJob):
     """Publishes outages as they close, and corrects or withdraws them after late reports."""
 
     _COLUMNS = (*OUTAGE_COLUMNS, "down_reports")
@@ -42,7 +44,7 @@ def _closed(outages: DataFrame) -> DataFrame:
     return outages.where(F.col("until").isNotNull())
 
 
-class LongOutageAlerts(BatchwiseJob):
+class LongOutageAlerts(StreamJob):
     """One alert for each outage that reaches a threshold, raised without waiting for its end.
 
     Time is that of the newest report of any service, so a service that has fallen silent still
@@ -62,8 +64,11 @@ class LongOutageAlerts(BatchwiseJob):
         )
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        self._ledger.load(batch_id, batch)
-        earlier, now = self._clock.advance(batch_id, self._ledger.reports.batch(batch_id))
+        (earlier, now), _ = side_by_side(
+            self.spark,
+            lambda: self._clock.advance(batch_id, batch),
+            lambda: self._ledger.load(batch_id, batch),
+        )
         # Alerts change with their outages, and besides when the clock catches up with open ones.
         changed = self._ledger.outages.changes(batch_id).where(self._is_due(now))
         matured = self._ledger.outages.all_changes(before=batch_id).where(
@@ -81,11 +86,12 @@ class LongOutageAlerts(BatchwiseJob):
         return F.coalesce(F.coalesce("until", clock) >= self._alert_at, F.lit(False))
 
 
-class BusinessDowntimeStats(BatchwiseJob):
+class BusinessDowntimeStats(StreamJob):
     """Count, mean and longest business outage as of the newest report.
 
     Outages are attributed anew when they change, and when provisioning for an earlier time comes
-    in. The statistics are stored after every batch.
+    in. After every batch the statistics are read off a histogram of durations, in which a
+    withdrawn maximum uncovers the next one.
     """
 
     reads = BOTH_FEEDS
@@ -96,6 +102,7 @@ class BusinessDowntimeStats(BatchwiseJob):
         self._clock = _Clock(spark, f"{path}/clock")
         self._assignments = BatchLog(spark, f"{path}/assignments", PROVISIONING.table_schema)
         self._business = ChangeTable(spark, f"{path}/business_outages", OUTAGE_SCHEMA)
+        self._histogram = ChangeTable(spark, f"{path}/histogram", "seconds bigint, began bigint")
         self._stats = BatchLog(
             spark,
             f"{path}/stats",
@@ -104,23 +111,30 @@ class BusinessDowntimeStats(BatchwiseJob):
         )
 
     def prepare(self, feeds: Feeds) -> DataFrame:
-        reports = feeds.reports.withColumn("feed", F.lit(MONITORING.name))
-        assignments = feeds.assignments.withColumn("feed", F.lit(PROVISIONING.name))
-        return reports.unionByName(assignments, allowMissingColumns=True)
+        return for_each_feed(BOTH_FEEDS, lambda feed: feeds.usable(feed).select(feed.columns))
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        feed = F.col("feed")
-        self._ledger.load(batch_id, batch.where(feed == MONITORING.name))
-        self._assignments.append(batch_id, batch.where(feed == PROVISIONING.name))
+        reports, assignments = (batch.where(F.col("feed") == feed.name) for feed in BOTH_FEEDS)
+        (_, now), *_ = side_by_side(
+            self.spark,
+            lambda: self._clock.advance(batch_id, reports),
+            lambda: self._ledger.load(batch_id, reports),
+            lambda: self._assignments.append(batch_id, assignments),
+        )
         self._attribute(batch_id)
-        _, now = self._clock.advance(batch_id, self._ledger.reports.batch(batch_id))
-        self._stats.append(batch_id, self._summarize(now))
+        change = _histogram(self._business.changes(batch_id))
+        histogram = self._histogram.all_changes(before=batch_id).union(change)
+        side_by_side(
+            self.spark,
+            lambda: self._histogram.apply(batch_id, change),
+            lambda: self._stats.append(batch_id, _summarize(histogram, now)),
+        )
 
     def read(self) -> DataFrame:
         """One row: the statistics after the latest batch."""
         latest = self._stats.last_batch()
         if latest is None:
-            return self._summarize(F.lit(None).cast("timestamp"))
+            return _summarize(self._histogram.all_changes(), F.lit(None).cast("timestamp"))
         return self._stats.batch(latest)
 
     def _attribute(self, batch_id: int) -> None:
@@ -130,28 +144,35 @@ class BusinessDowntimeStats(BatchwiseJob):
         if self._business.is_new():
             self._business.replace(batch_id, everything, _of_business(changed, assigned))
             return
-        touched = materialize(
-            _instants(changed, assigned).groupBy("service_id").agg(F.min("time").alias("earliest"))
-        )
+        reach = Reach(_instants(changed, assigned))
 
         def affected(outages: DataFrame) -> DataFrame:
-            return outages.join(touched, "service_id").where(F.col("since") >= F.col("earliest"))
+            return reach.narrow(outages, "since")
 
-        outages = materialize(self._ledger.outages.read(affected))
-        assignments = materialize(self._assignments.read().join(touched, "service_id", "left_semi"))
+        outages, assignments = materialize_all(
+            self._ledger.outages.read(affected),
+            self._assignments.read().join(reach.services, "service_id", "left_semi"),
+        )
         self._business.replace(batch_id, affected, _of_business(outages, assignments))
 
-    def _summarize(self, now: Column) -> DataFrame:
-        """The statistics, from a histogram in which a withdrawn maximum uncovers the next one."""
-        seconds = seconds_between("since", F.coalesce("until", now)).alias("seconds")
-        histogram = net(self._business.all_changes().select(seconds, WEIGHT))
-        total_seconds = F.sum(F.col("seconds") * F.col(WEIGHT))
-        return histogram.agg(
-            now.alias("as_of"),
-            F.coalesce(F.sum(WEIGHT), F.lit(0)).alias("business_outages"),
-            (total_seconds / F.sum(WEIGHT)).alias("mean_duration_seconds"),
-            F.max("seconds").alias("max_duration_seconds"),
-        )
+
+def _histogram(outages: DataFrame) -> DataFrame:
+    """Weighted outages as their `seconds` or, while they are open, the second they `began`."""
+    return outages.select(
+        seconds_between("since", "until").alias("seconds"),
+        F.when(F.col("until").isNull(), F.unix_seconds("since")).alias("began"),
+        WEIGHT,
+    )
+
+
+def _summarize(histogram: DataFrame, now: Column) -> DataFrame:
+    seconds = F.coalesce("seconds", F.unix_seconds(now) - F.col("began"))
+    return net(histogram).agg(
+        now.alias("as_of"),
+        F.coalesce(F.sum(WEIGHT), F.lit(0)).alias("business_outages"),
+        (F.sum(seconds * F.col(WEIGHT)) / F.sum(WEIGHT)).alias("mean_duration_seconds"),
+        F.max(seconds).alias("max_duration_seconds"),
+    )
 
 
 def _of_business(outages: DataFrame, assignments: DataFrame) -> DataFrame:

@@ -1,11 +1,17 @@
 """Feeding recorded events to a streaming job, to backfill or rebuild its tables."""
 
+import uuid
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from linewatch.feeds import Feeds
+from linewatch.feeds import Feeds, typed
 from linewatch.functions.instants import Instant
+from linewatch.schemas import Feed
+from linewatch.session import side_by_side
+from linewatch.sources.folders import Folder
+from linewatch.sources.parquet import write_table
 from linewatch.sources.scratch import scratch_folder, scratch_scope
 from linewatch.streaming.job import StreamJob
 
@@ -13,26 +19,43 @@ from linewatch.streaming.job import StreamJob
 def replay(recorded: Feeds, job: StreamJob, stops: Sequence[Instant] = ()) -> None:
     """Run a new job over recorded events, stopping and restarting it at each time of arrival."""
     with scratch_scope():
-        landing = scratch_folder(job.spark)
-        for load in recorded.loads(stops):
-            land(load, landing)
-            job.catch_up(stream_landed(job.spark, recorded, landing))
+        landing = Landing(job.spark, scratch_folder(job.spark), job.reads)
+        stagings = (partial(landing.stage, load) for load in recorded.loads(stops))
+        for staged in side_by_side(job.spark, *stagings):
+            landing.release(staged)
+            job.catch_up(landing.streams())
     job.settle()
 
 
-def land(load: Feeds, landing: str) -> None:
-    """Add events, as they are, to one folder of Parquet files per feed."""
-    for feed, events in load.events.items():
-        events.write.mode("append").parquet(f"{landing}/{feed.name}")
+class Landing:
+    """Folders under `path` from which loads of events are streamed, typed as the ingest does it."""
 
+    def __init__(self, spark: SparkSession, path: str, feeds: Sequence[Feed]):
+        self.spark = spark
+        self.path = path
+        self.feeds = feeds
 
-def stream_landed(spark: SparkSession, like: Feeds, landing: str, **options: str) -> Feeds:
-    """The landed events as streams with the schemas of `like`; `options` go to the file source."""
-    return Feeds.of(
-        {
-            feed: spark.readStream.schema(events.schema)
-            .options(**options)
-            .parquet(f"{landing}/{feed.name}")
-            for feed, events in like.events.items()
-        }
-    )
+    def stage(self, load: Feeds) -> str:
+        """Write a load where the streams do not see it yet, and return its name."""
+        name = uuid.uuid4().hex
+
+        def write(feed: Feed) -> None:
+            write_table(typed(load.events[feed], feed), f"{self.path}/staged/{feed.name}-{name}")
+
+        side_by_side(self.spark, *(partial(write, feed) for feed in self.feeds))
+        return name
+
+    def release(self, name: str) -> None:
+        """Let the streams see a staged load."""
+        for feed in self.feeds:
+            Folder(self.spark, f"{self.path}/{feed.name}").create()
+            staged, released = f"staged/{feed.name}-{name}", f"{feed.name}/{name}"
+            Folder(self.spark, self.path).rename(staged, released)
+
+    def streams(self) -> Feeds:
+        """The released loads as streams."""
+        return Feeds.of({feed: self._stream(feed) for feed in self.feeds})
+
+    def _stream(self, feed: Feed) -> DataFrame:
+        reader = self.spark.readStream.schema(feed.stored_schema)
+        return reader.parquet(f"{self.path}/{feed.name}", recursiveFileLookup=True)

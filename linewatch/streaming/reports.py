@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from linewatch.feeds import Feeds
 from linewatch.functions.instants import HOUR, MINUTE, shifted
@@ -10,32 +9,34 @@ from linewatch.functions.rules import says
 from linewatch.operators.running import running
 from linewatch.operators.slicing import Slicing
 from linewatch.schemas import DOWN, MONITORING, UP
-from linewatch.session import STATE_ON_DISK
+from linewatch.session import side_by_side
 from linewatch.sources.batch_log import BatchLog
 from linewatch.sources.change_table import ChangeTable, matching
 from linewatch.sources.scratch import materialize
-from linewatch.streaming.job import BatchwiseJob, StreamJob
+from linewatch.streaming.job import StreamJob
+from linewatch.tables.archive import ReportArchive
 
 
 class DistinctReports(StreamJob):
     """Passes each report on once, however much later a copy of it comes.
 
-    The state has one key per distinct report and never expires, so it is kept on disk. It is
-    spread evenly, since the time is part of the key.
+    Each batch is checked against the dates of the output table that it touches. Spark's streaming
+    `dropDuplicates` would keep a second copy of the whole feed as state, and would send all copies
+    of a report to one task without merging them first.
     """
 
-    query_settings = STATE_ON_DISK
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self._passed_on = ReportArchive(spark, f"{path}/reports")
 
-    def writer(self, feeds: Feeds) -> DataStreamWriter:
-        first_seen = feeds.reports.select("service_id", "time", "status").dropDuplicates()
-        return first_seen.writeStream.format("parquet").option("path", f"{self.path}/reports")
+    def update(self, batch: DataFrame, batch_id: int) -> None:
+        self._passed_on.load(batch)
 
     def read(self) -> DataFrame:
-        table = self.spark.read.schema(MONITORING.table_schema).parquet(f"{self.path}/reports")
-        return table.select("service_id", "time", "status")
+        return self._passed_on.read().select("service_id", "time", "status")
 
 
-class StatusWindows(BatchwiseJob):
+class StatusWindows(StreamJob):
     """Counts of reports by status in sliding windows, for a dashboard.
 
     The state is one row per window. A late report updates its windows in the stored table.
@@ -79,7 +80,7 @@ class StatusWindows(BatchwiseJob):
         )
 
 
-class LateReportRouter(BatchwiseJob):
+class LateReportRouter(StreamJob):
     """Sends each report to a table of timely or of late ones; none is dropped.
 
     Rows with one `arrived_at` are a delivery. A report is late if it lies more than the allowed
@@ -98,13 +99,19 @@ class LateReportRouter(BatchwiseJob):
         self._timely = BatchLog(spark, f"{path}/timely", routed)
         self._late = BatchLog(spark, f"{path}/late", routed)
 
+    def prepare(self, feeds: Feeds) -> DataFrame:
+        return feeds.reports.select(*MONITORING.columns, "arrived_at")
+
     def update(self, batch: DataFrame, batch_id: int) -> None:
         newest = batch.groupBy("arrived_at").agg(F.max("time").alias("newest"))
         self._deliveries.append(batch_id, newest)
         marked = batch.join(materialize(self._watermarks()), "arrived_at")
         is_late = F.coalesce(F.col("time") < F.col("watermark_time"), F.lit(False))
-        self._timely.append(batch_id, marked.where(~is_late))
-        self._late.append(batch_id, marked.where(is_late))
+        side_by_side(
+            self.spark,
+            lambda: self._timely.append(batch_id, marked.where(~is_late)),
+            lambda: self._late.append(batch_id, marked.where(is_late)),
+        )
 
     def read(self) -> DataFrame:
         """The late reports, each with the watermark that it missed."""

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linewatch.feeds import Feeds
 from linewatch.functions.instants import utc_date
 from linewatch.schemas import DOWN, MONITORING
+from linewatch.session import tuned
 from linewatch.sources.folders import Folder
 from linewatch.sources.scratch import materialize, scratch_scope
 
@@ -20,13 +20,15 @@ class ReportArchive:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._folder = Folder(spark, path)
+        self._folder.create()
 
-    def load(self, feeds: Feeds) -> None:
-        """Merge a load's reports in, late ones into their own date."""
-        reports = feeds.reports.select(*MONITORING.columns).distinct()
-        rows = reports.withColumn("event_date", utc_date("time"))
-        with scratch_scope():
-            if Folder(self.spark, self.path).exists():
+    def load(self, reports: DataFrame) -> None:
+        """Merge a load of usable reports in, late ones into their own date."""
+        distinct = reports.select(*MONITORING.columns).distinct()
+        rows = distinct.withColumn("event_date", utc_date("time"))
+        with scratch_scope(), tuned(rows.sparkSession):
+            if self._folder.names():
                 rows = self._not_stored(materialize(rows))
             # Rebalancing gives each date few files, yet splits a date that is too large for one.
             writer = rows.hint("rebalance", "event_date").write.mode("append")
@@ -53,5 +55,10 @@ class ReportArchive:
         """The rows that the archive lacks; only the partitions of their dates are read."""
         (dates,) = rows.agg(F.collect_set("event_date")).first()
         stored = self.read().where(F.col("event_date").isin(dates))
-        same = [rows[name].eqNullSafe(stored[name]) for name in MONITORING.columns]
-        return rows.join(stored, same, "left_anti")
+        # An anti-join always moves its right side. Narrowed first, that is no larger than the load.
+        return _join_copies(rows, _join_copies(stored, rows, "left_semi"), "left_anti")
+
+
+def _join_copies(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
+    same = [F.col(f"a.{name}").eqNullSafe(F.col(f"b.{name}")) for name in MONITORING.columns]
+    return left.alias("a").join(right.alias("b"), same, how)

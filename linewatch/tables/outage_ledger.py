@@ -11,7 +11,8 @@ from linewatch.operators.slicing import Slicing
 from linewatch.schemas import DOWN, MONITORING
 from linewatch.sources.batch_log import BatchLog
 from linewatch.sources.change_table import ChangeTable, everything
-from linewatch.sources.scratch import materialize, scratch_scope
+from linewatch.sources.scratch import materialize_all, scratch_scope
+from linewatch.tables.reach import Reach
 
 OUTAGE_SCHEMA = "service_id string, since timestamp, until timestamp"
 
@@ -54,25 +55,16 @@ class OutageLedger:
         return down_runs(reports, slicing, count_instants=self._count_instants)
 
     def _repair(self, load_no: int, fresh: DataFrame) -> None:
-        time, until, earliest = F.col("time"), F.col("until"), F.col("earliest")
-        touched = materialize(fresh.groupBy("service_id").agg(F.min(time).alias("earliest")))
-        horizon = touched.agg(F.min(earliest)).scalar()
+        reach = Reach(fresh)
 
         def in_doubt(outages: DataFrame) -> DataFrame:
-            recent = outages.where(ends_after(until, horizon))
-            return recent.join(touched, "service_id").where(ends_after(until, earliest))
-
-        overtaken = materialize(
-            self.reports.read(before=load_no)
-            .where(time >= horizon)
-            .join(touched, "service_id")
-            .where(time >= earliest)
-            .select(fresh.columns)
+            return reach.narrow(outages, "until")
+
+        overtaken, begun = materialize_all(
+            reach.narrow(self.reports.read(before=load_no), "time").select(fresh.columns),
+            self.outages.read(lambda outages: in_doubt(outages).where("since < earliest")),
         )
         # An outage that began before the new reports is stood in for by its first report alone.
-        begun = materialize(
-            self.outages.read(lambda outages: in_doubt(outages).where(F.col("since") < earliest))
-        )
         stand_ins = begun.withColumns({"time": F.col("since"), "status": F.lit(DOWN)})
         redone = self._derive(fresh.union(overtaken).union(stand_ins.select(fresh.columns)))
         if self._count_instants:

@@ -1,5 +1,7 @@
 """Streaming jobs under odd batching, failures and restarts."""
 
+import itertools
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -15,42 +17,48 @@ from linewatch.streaming.downtime import DowntimeList, DowntimeNotices
 from linewatch.streaming.ingest import FeedStore
 from linewatch.streaming.job import StreamJob
 from linewatch.streaming.outages import BusinessDowntimeStats, LongOutageAlerts, OutageFeed
-from linewatch.streaming.replay import land, stream_landed
+from linewatch.streaming.replay import Landing
 from linewatch.streaming.reports import DistinctReports, LateReportRouter, StatusWindows
 from tests.comparison import assert_matches_sql, assert_rows, rows_of
 from tests.samples import at, feeds_of, iso
 
 
+def landing_of(job: StreamJob) -> Landing:
+    return Landing(job.spark, f"{job.path}/landing", job.reads)
+
+
 def deliver(job: StreamJob, load: Feeds) -> StreamJob:
     """Land a load and let a new job object on the same path catch up with it."""
-    land(load, f"{job.path}/landing")
-    return restart(job, load)
+    landing = landing_of(job)
+    landing.release(landing.stage(load))
+    return restart(job)
 
 
-def restart(job: StreamJob, like: Feeds) -> StreamJob:
+def restart(job: StreamJob) -> StreamJob:
     successor = type(job)(job.spark, job.path)
-    successor.catch_up(stream_landed(job.spark, like, f"{job.path}/landing"))
+    successor.catch_up(landing_of(job).streams())
     return successor
 
 
 def deliver_with_a_crash(job: StreamJob, load: Feeds, after_writes: int) -> None:
     """Like `deliver`, but the first attempt dies right after that many table commits."""
-    commit, done = Folder.touch, []
+    commit, writes = Folder.touch, itertools.count(1)
 
     def commit_and_die(folder: Folder, name: str) -> None:
         commit(folder, name)
-        done.append(name)
-        if len(done) == after_writes:
+        if next(writes) == after_writes:
             raise OSError("a crash staged by the test")
 
     with pytest.MonkeyPatch.context() as patched, pytest.raises(StreamingQueryException):
         patched.setattr(Folder, "touch", commit_and_die)
         deliver(job, load)
-    restart(job, load)
+    restart(job)
 
 
 def where(feeds: Feeds, monitoring, provisioning=None) -> Feeds:
-    conditions = {MONITORING: monitoring, PROVISIONING: monitoring if provisioning is None else provisioning}
+    """The events that meet a condition; provisioning may have one of its own."""
+    provisioning = monitoring if provisioning is None else provisioning
+    conditions = {MONITORING: monitoring, PROVISIONING: provisioning}
     return Feeds.of({feed: rows.where(conditions[feed]) for feed, rows in feeds.events.items()})
 
 
@@ -142,7 +150,7 @@ def test_a_running_job_follows_the_csv_ingest(spark, tmp_path):
     ingest(PROVISIONING, "1.csv", f"{iso(at(0))},s,acme,{BUSINESS}")
     ingest(MONITORING, "1.csv", f"{iso(at(5))},s,{DOWN}")
     job = DowntimeList(spark, str(tmp_path / "job"))
-    query = job.start(Feeds(store.stream(MONITORING), store.stream(PROVISIONING)), every="1 second")
+    query = job.start(store.streams(), every="1 second")
     try:
         query.processAllAvailable()
         assert_rows(job.read(), [("acme", "s", BUSINESS, at(5))])
