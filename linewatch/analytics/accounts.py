@@ -11,8 +11,8 @@ from linewatch.functions.bands import band_of
 from linewatch.functions.instants import DAY, HOUR, WEEK, seconds_between, shifted
 from linewatch.functions.rules import has_customer
 from linewatch.operators.intervals import ends_after, split_by_month
+from linewatch.operators.lookup import sliced_join
 from linewatch.operators.runs import runs
-from linewatch.operators.slicing import sliced_join
 from linewatch.schemas import BUSINESS
 
 # Names for amounts of downtime, each with the number of seconds that it stays under.

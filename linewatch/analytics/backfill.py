@@ -17,6 +17,7 @@ from linewatch.functions.instants import parse_instant, seconds_between
 from linewatch.functions.rules import has_customer, says
 from linewatch.functions.text import null_if_empty
 from linewatch.operators.intervals import edges, intersect, join_points
+from linewatch.operators.lookup import join_summary
 from linewatch.operators.running import running
 from linewatch.operators.runs import runs
 from linewatch.operators.slicing import Slicing
@@ -58,7 +59,7 @@ def business_downtime_stats_at_times(feeds: Feeds, query_times: DataFrame) -> Da
         F.try_divide(total_seconds.cast("double"), "started").alias("mean_duration_seconds"),
         F.greatest("longest", seconds_between(oldest_open, "time")).alias("max_duration_seconds"),
     )
-    return requests.join(answers, "time").drop("time")
+    return join_summary(requests, answers, "time").drop("time")
 
 
 def customer_inquiry_answers(feeds: Feeds, inquiries: DataFrame) -> DataFrame:
@@ -69,7 +70,7 @@ def customer_inquiry_answers(feeds: Feeds, inquiries: DataFrame) -> DataFrame:
     questions = inquiries.select(
         "inquiry_id",
         null_if_empty(F.col("customer_id")).alias("customer_id"),
-        parse_instant(F.col("query_time")).alias("time"),
+        parse_instant("query_time").alias("time"),
     )
     answerable = has_customer() & F.col("time").isNotNull()
     asked = questions.where(answerable)
@@ -83,7 +84,7 @@ def customer_inquiry_answers(feeds: Feeds, inquiries: DataFrame) -> DataFrame:
 
 
 def _valid_requests(query_times: DataFrame) -> DataFrame:
-    requests = query_times.select("query_id", parse_instant(F.col("query_time")).alias("time"))
+    requests = query_times.select("query_id", parse_instant("query_time").alias("time"))
     return requests.where(F.col("time").isNotNull())
 
 

@@ -11,6 +11,7 @@ from linewatch.feeds import Feeds
 from linewatch.functions.instants import MINUTE
 from linewatch.operators.components import connected_components
 from linewatch.operators.intervals import label_chains
+from linewatch.operators.lookup import join_summary
 from linewatch.operators.overlap import overlap_links, overlapping_pairs
 from linewatch.sources.scratch import materialize
 
@@ -19,17 +20,15 @@ def co_failing_service_pairs(feeds: Feeds) -> DataFrame:
     """Pairs of services that share two or more signatures, and their Jaccard `similarity`."""
     signatures = _service_signatures(feeds)
     sizes = signatures.groupBy("owner").count()
+    pairs = overlapping_pairs(signatures)
+    for side in ("a", "b"):
+        pairs = join_summary(pairs, sizes.toDF(side, f"size_{side}"), side)
     shared = F.col("shared")
-    return (
-        overlapping_pairs(signatures)
-        .join(sizes.toDF("a", "size_a"), "a")
-        .join(sizes.toDF("b", "size_b"), "b")
-        .select(
-            F.col("a").alias("service_a"),
-            F.col("b").alias("service_b"),
-            shared.alias("shared_outages"),
-            (shared / (F.col("size_a") + F.col("size_b") - shared)).alias("similarity"),
-        )
+    return pairs.select(
+        F.col("a").alias("service_a"),
+        F.col("b").alias("service_b"),
+        shared.alias("shared_outages"),
+        (shared / (F.col("size_a") + F.col("size_b") - shared)).alias("similarity"),
     )
 
 
@@ -39,7 +38,7 @@ def shared_fault_groups(feeds: Feeds) -> DataFrame:
     groups = members.groupBy("component").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")
     )
-    return members.join(groups, "component").select(
+    return join_summary(members, groups, "component").select(
         F.col("node").alias("service_id"), "group_id", "group_size"
     )
 
@@ -62,7 +61,7 @@ def outage_incidents(feeds: Feeds, relapse_seconds: int = 5 * MINUTE) -> DataFra
         .agg(F.min("node").alias("a"), F.count("*").alias("outages"))
         .where(F.col("outages") > 1)
     )
-    links = outages.join(hubs, "signature").select("a", F.col("node").alias("b"))
+    links = join_summary(outages, hubs, "signature").select("a", F.col("node").alias("b"))
     return (
         outages.groupBy("node")
         .agg(F.max("until").alias("until"), F.count("*").alias("outages"))

@@ -12,6 +12,7 @@ from linewatch.feeds import typed
 from linewatch.functions.instants import parse_instant, seconds_between
 from linewatch.functions.rules import has_documented_values
 from linewatch.functions.text import is_blank, split_fields, split_lines
+from linewatch.operators.lookup import join_summary
 from linewatch.schemas import TABLE_NAMES, Feed
 from linewatch.sources.scratch import materialize
 
@@ -77,7 +78,7 @@ def resent_files(deliveries: DataFrame) -> DataFrame:
     )
     originals = files.groupBy("digest").agg(F.min(F.struct("arrived_at", "file_id")).alias("first"))
     return (
-        files.join(originals, "digest")
+        join_summary(files, originals, "digest")
         .where(F.col("file_id") != F.col("first.file_id"))
         .select(
             "file_id",
@@ -107,7 +108,7 @@ def _with_verdict(files: DataFrame, feed: Feed) -> DataFrame:
         .when(names == expected, "ok")
         .when(F.sort_array(names) == F.sort_array(expected), "reordered")
         .when(F.slice(names, 1, len(feed.columns)) == expected, "extra_columns")
-        .when(parse_instant(F.get("header", 0)).isNotNull(), "no_header")
+        .when(parse_instant("get(header, 0)").isNotNull(), "no_header")
         .otherwise("unknown")
     )
     return (

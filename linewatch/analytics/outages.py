@@ -11,9 +11,10 @@ from linewatch.analytics.state import active_provisioning
 from linewatch.feeds import Feeds
 from linewatch.functions.instants import seconds_between
 from linewatch.functions.rules import says
+from linewatch.operators.lookup import sliced_join
 from linewatch.operators.running import running
 from linewatch.operators.runs import runs
-from linewatch.operators.slicing import Slicing, sliced_join
+from linewatch.operators.slicing import Slicing
 from linewatch.schemas import DOWN, UP
 from linewatch.sources.scratch import materialize
 

@@ -106,7 +106,7 @@ def _instant(rows: DataFrame) -> Column:
     """The `time` column as an instant; a timestamp without a zone is taken to be UTC."""
     time, time_type = F.col("time"), rows.schema["time"].dataType
     if isinstance(time_type, StringType):
-        return parse_instant(time)
+        return parse_instant("time")
     if isinstance(time_type, TimestampNTZType):
         return F.concat(time.cast("string"), F.lit("Z")).cast("timestamp")
     return time
@@ -118,4 +118,4 @@ def _parse_times_once(rows: DataFrame, as_of: datetime | None) -> DataFrame:
         # No zone is a day ahead of UTC. Unlike a test of the instant, this one reaches the scan.
         rows = rows.where(F.col("time") < (as_of + timedelta(days=1)).isoformat())
     # Catalyst would copy a plain expression into every filter on it; a generator stops that.
-    return rows.withColumn("time", F.explode(F.array(parse_instant(F.col("time")))))
+    return rows.withColumn("time", F.explode(F.array(parse_instant("time"))))

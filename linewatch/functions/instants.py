@@ -26,23 +26,23 @@ def to_instant(value: Instant) -> datetime:
     raise ValueError(f"expected an instant with a zone, like 2025-04-10T12:00:00Z, not {value!r}")
 
 
-def parse_instant(text: Column) -> Column:
-    """The instant that ISO-8601 text names; null for other text and for impossible dates."""
-    is_strict = _has_utc_layout(text) | text.rlike(rf"\A{ISO_INSTANT}\z")
-    return F.when(is_strict, text.try_cast("timestamp"))
+def parse_instant(text: str) -> Column:
+    """The instant that ISO-8601 text names; null for other text and for impossible dates.
 
-
-def _has_utc_layout(text: Column) -> Column:
-    """A short cut past the regular expression, which costs as much as the parsing itself.
-
-    Spark's cast also takes loose spellings such as `2025-4-1 9:5:0Z`. Of all text that it takes,
-    only ISO-8601 in UTC has these bytes in these places.
+    `text` is the name of a column, or any other SQL expression.
+    """
+    # Spark's cast also takes loose spellings such as "2025-4-1 9:5:0Z". The regular expression
+    # that rules them out costs as much as the cast, so the usual layout is spared it: of all text
+    # that the cast takes, only ISO-8601 in UTC has these bytes in these places.
+    byte = {place: f"substr(binary({text}), {place}, 1)" for place in (5, 11, 17, 20, -2, -1)}
+    size = f"octet_length({text})"
+    is_utc = f"""
+        {byte[5]} = binary('-') AND {byte[11]} = binary('T') AND {byte[17]} = binary(':')
+        AND ({size} = 20 OR {size} <= 27 AND {byte[20]} = binary('.'))
+        AND {byte[-2]} >= binary('0') AND {byte[-2]} <= binary('9') AND {byte[-1]} = binary('Z')
     """
-    raw, size = text.cast("binary"), F.octet_length(text)
-    byte = {place: F.substring(raw, place, 1) for place in (5, 11, 17, 20, -2, -1)}
-    separators = (byte[5] == b"-") & (byte[11] == b"T") & (byte[17] == b":")
-    ending = byte[-2].between(b"0", b"9") & (byte[-1] == b"Z")
-    return separators & ending & ((size == 20) | ((byte[20] == b".") & (size <= 27)))
+    is_iso = rf"{text} RLIKE r'\A{ISO_INSTANT}\z'"
+    return F.expr(f"CASE WHEN {is_utc} OR {is_iso} THEN try_cast({text} AS timestamp_ltz) END")
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:

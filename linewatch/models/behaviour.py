@@ -97,9 +97,9 @@ def unusual_service_days(feeds: Feeds, min_score: float = 6.0, min_days: int = 7
 
     def finding(name: str) -> Column:
         distance = F.col(f"{name}_distance")
-        spread = F.greatest(F.median(distance).over(history) * _MAD_TO_SPREAD, F.lit(_CHANCE_SPREAD))
+        spread = F.median(distance).over(history) * _MAD_TO_SPREAD
         return F.struct(
-            (distance / spread).alias("score"),
+            (distance / F.greatest(spread, F.lit(_CHANCE_SPREAD))).alias("score"),
             F.lit(name).alias("measure"),
             F.col(name).alias("observed"),
             F.median(name).over(history).alias("usual"),
@@ -110,7 +110,8 @@ def unusual_service_days(feeds: Feeds, min_score: float = 6.0, min_days: int = 7
         .withColumns({**distances, "days": F.count("*").over(history)})
         .withColumn("worst", F.greatest(*map(finding, _DAILY_UNITS)))
         .where((F.col("days") >= min_days) & (F.col("worst.score") >= min_score))
-        .select("service_id", date_of_day(F.col("day")).alias("report_date"), *_DAILY_UNITS, "worst.*")
+        .withColumn("report_date", date_of_day(F.col("day")))
+        .select("service_id", "report_date", *_DAILY_UNITS, "worst.*")
     )
 
 
@@ -121,8 +122,7 @@ def _service_days(feeds: Feeds) -> DataFrame:
         F.count("*").alias("reports"),
         F.count_if(~has_documented_values(MONITORING)).alias("odd_reports"),
     )
-    failing = service_daily_downtime(feeds).select(
-        "service_id", F.unix_date("report_date").cast("long").alias("day"), "outages", "down_seconds"
-    )
+    day = F.unix_date("report_date").cast("long").alias("day")
+    failing = service_daily_downtime(feeds).select("service_id", day, "outages", "down_seconds")
     days = reporting.join(failing, ["service_id", "day"], "full").fillna(0, list(_DAILY_UNITS))
     return fill_periods(days.where(F.col("day") < today), "day", ["service_id"], through=today - 1)

@@ -9,7 +9,7 @@ from linewatch.analytics.attribution import customer_outages
 from linewatch.analytics.outages import finished_outages
 from linewatch.feeds import Feeds
 from linewatch.functions.instants import Instant, seconds_between, to_instant
-from linewatch.operators.slicing import sliced_join
+from linewatch.operators.lookup import sliced_join
 from linewatch.sources.scratch import materialize
 
 # However alike services look, the network's mean weighs no more than this many outages of one.
@@ -42,7 +42,8 @@ def outage_duration_model(feeds: Feeds, trained_through: Instant) -> DataFrame:
     )
     network_mean, prior_outages = _fit_prior(services)
     trust = F.col("seen") / (F.col("seen") + prior_outages)
-    effects = services.select("service_id", (trust * (F.col("mean") - network_mean)).alias("effect"))
+    effect = trust * (F.col("mean") - network_mean)
+    effects = services.select("service_id", effect.alias("effect"))
     predicted = F.expm1(F.coalesce("effect", F.lit(0.0)) + network_mean)
     later = outages.where(F.col("since") > now)
     return sliced_join(later, effects, feeds.slicing, "since", "left").select(
@@ -106,6 +107,7 @@ def _first_guess(histogram: DataFrame) -> DataFrame:
         F.max(x).alias("top"),
     )
     low, high = _LOG_SHAPE_RANGE
+    search = {"low": low, "high": high, "step": high - low, "log_scale": 0.0}
     return (
         histogram.groupBy("group")
         .agg(
@@ -114,9 +116,7 @@ def _first_guess(histogram: DataFrame) -> DataFrame:
             F.count_if(ended > 0).alias("repair_times"),
         )
         .where(F.col("repair_times") >= 2)
-        .withColumns(
-            {"low": F.lit(low), "high": F.lit(high), "step": F.lit(high - low), "log_scale": F.lit(0.0)}
-        )
+        .withColumns({name: F.lit(value) for name, value in search.items()})
     )
 
 
@@ -139,7 +139,8 @@ def _newton_step(histogram: DataFrame, fits: DataFrame) -> DataFrame:
     newton = guess - score / (shape * F.col("variance") + 1 / shape)
     better = F.when((low < newton) & (newton < high) | (newton == guess), newton)
     better = better.otherwise((low + high) / 2)
-    log_mass = F.log(F.col("mass") / F.col("totals.ended")) + F.col("mean") * (F.exp(better) - shape)
+    growth = F.col("mean") * (F.exp(better) - shape)
+    log_mass = F.log(F.col("mass") / F.col("totals.ended")) + growth
     return sums.select(
         "group",
         "totals",

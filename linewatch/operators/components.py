@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linewatch.operators.lookup import join_summary
 from linewatch.sources.scratch import materialize
 
 
@@ -51,7 +52,7 @@ def _first_within_two_steps(arcs: DataFrame, seed: int) -> DataFrame:
 
     nearby = arcs.groupBy("b").agg(F.min(F.least(turn("a"), turn("b"))).alias("first"))
     first = F.min("first")["name"].alias("name")
-    return arcs.join(nearby, "b").groupBy(F.col("a").alias("node")).agg(first)
+    return join_summary(arcs, nearby, "b").groupBy(F.col("a").alias("node")).agg(first)
 
 
 def _contract(arcs: DataFrame, renaming: DataFrame) -> DataFrame:

@@ -70,6 +70,16 @@ def label_chains(intervals: DataFrame, slicing: Slicing, max_gap_seconds: int =
     An interval joins the chain before it unless it starts more than `max_gap_seconds` after all
     earlier ones have ended. Every interval must have an end.
     """
+    if not slicing.piled:
+        return _sweep_chains(intervals, slicing, max_gap_seconds)
+    # A window cannot split the intervals that start together, but the longest can stand for all.
+    start = [*slicing.keys, "since"]
+    longest = intervals.groupBy(*start).agg(F.max("until").alias("until"))
+    chains = _sweep_chains(longest, slicing, max_gap_seconds).drop("until")
+    return intervals.join(chains, start).select(*intervals.columns, "chain_start")
+
+
+def _sweep_chains(intervals: DataFrame, slicing: Slicing, max_gap_seconds: int) -> DataFrame:
     reaching = running(
         intervals.withColumn("_reach", F.col("until")),
         slicing,

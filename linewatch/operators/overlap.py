@@ -7,6 +7,7 @@ all owners, and one owner may have a large part of all items.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linewatch.operators.lookup import join_summary
 from linewatch.sources.scratch import materialize
 
 # The candidates of one item are compared in blocks of about this many, each a join key of its own.
@@ -22,7 +23,7 @@ def overlapping_pairs(memberships: DataFrame) -> DataFrame:
     shared = _shared_items(memberships)
     ranked = shared.select("owner", F.struct("popularity", "item").alias("item"))
     tops = ranked.groupBy("owner").agg(F.max("item").alias("top"))
-    rest = materialize(ranked.join(tops, "owner").where(F.col("item") != F.col("top")))
+    rest = materialize(join_summary(ranked, tops, "owner").where(F.col("item") != F.col("top")))
 
     blocks = F.ceil(F.col("item.popularity") / _BLOCK_OWNERS)
     left = rest.select(
@@ -70,7 +71,7 @@ def overlap_links(memberships: DataFrame) -> DataFrame:
     direct = cycles.where(across_owners).select(
         F.col("top.owner").alias("a"), F.col("opposite.owner").alias("b")
     )
-    stars = paths.join(cycles.where(~across_owners), ["top", "opposite"]).select(
+    stars = join_summary(paths, cycles.where(~across_owners), "top", "opposite").select(
         F.col("smallest").alias("a"), F.col("middle.owner").alias("b")
     )
     return direct.unionByName(stars).where(F.col("a") != F.col("b"))
@@ -79,7 +80,7 @@ def overlap_links(memberships: DataFrame) -> DataFrame:
 def _shared_items(memberships: DataFrame) -> DataFrame:
     """The memberships whose item has several owners, and their number as `popularity`."""
     popular = memberships.groupBy("item").agg(F.count("*").alias("popularity"))
-    return materialize(memberships.join(popular.where(F.col("popularity") >= 2), "item"))
+    return materialize(join_summary(memberships, popular.where(F.col("popularity") >= 2), "item"))
 
 
 def _paths_from_top_corner(shared: DataFrame) -> DataFrame:
@@ -89,7 +90,7 @@ def _paths_from_top_corner(shared: DataFrame) -> DataFrame:
         F.lit(None).cast(shared.schema[name].dataType).alias(name) for name in ("owner", "item")
     )
     sides = materialize(
-        shared.join(sizes, "owner").select(
+        join_summary(shared, sizes, "owner").select(
             F.struct(F.col("size").alias("degree"), "owner", no_item).alias("x"),
             F.struct(F.col("popularity").alias("degree"), no_owner, "item").alias("y"),
         )

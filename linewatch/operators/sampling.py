@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linewatch.session import shuffle_tasks
+
 # The sample grows with the number of tasks to be balanced, but never with the table.
 _ROWS_PER_TASK = 100
 _FEWEST_ROWS = 5_000
@@ -43,5 +45,4 @@ class Sample:
 
 
 def _sample_size(spark: SparkSession) -> int:
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return min(max(tasks * _ROWS_PER_TASK, _FEWEST_ROWS), _MOST_ROWS)
+    return min(max(shuffle_tasks(spark) * _ROWS_PER_TASK, _FEWEST_ROWS), _MOST_ROWS)

@@ -13,18 +13,24 @@ import math
 from collections import Counter
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from linewatch.operators.grid import Grid
 from linewatch.operators.sampling import Sample
+from linewatch.session import shuffle_tasks
 
 SLICE = "_slice"
 _SORT_PREFIX = "_sort_prefix"
 
-# Session setting: keys with this many rows are cut. Fewer are sorted faster than they are mended.
+# A key is busy if it alone would give a task this many times the average load, or has this share
+# of all rows. Below some size, though, it is sorted faster than its slices are mended.
+_BUSY_TASK_LOADS = 1.5
+_BUSY_SHARE = 0.2
+_FEWEST_BUSY_ROWS = 100_000
+
+# Session setting that overrides the above: every key with this many rows is busy.
 BUSY_ROWS = "spark.linewatch.busyKeyRows"
-_DEFAULT_BUSY_ROWS = "200000"
 
 # A key that turns up less often than this in the sample may have done so by chance.
 _FEWEST_HITS = 10
@@ -51,9 +57,9 @@ class Slicing:
         Without a key, all rows form one single sequence.
         """
         keys = () if key is None else (key,)
-        busy_rows = int(frames[0].sparkSession.conf.get(BUSY_ROWS, _DEFAULT_BUSY_ROWS))
+        busy_rows, busy_share = _busy_limits(frames[0].sparkSession)
         sample = Sample.draw(list(frames), key, position, unless_under=busy_rows)
-        enough = max(busy_rows / sample.weight, _FEWEST_HITS)
+        enough = max(busy_rows / sample.weight, busy_share * len(sample.rows), _FEWEST_HITS)
         hits = Counter(value for value, _ in sample.rows)
         busy = {value for value, count in hits.most_common(_MOST_BUSY_KEYS) if count >= enough}
         if not busy:
@@ -104,19 +110,11 @@ def unsliced(rows: DataFrame) -> DataFrame:
     return rows.drop(SLICE, _SORT_PREFIX)
 
 
-def sliced_join(
-    rows: DataFrame, lookup: DataFrame, slicing: Slicing, position: str, how: str = "inner"
-) -> DataFrame:
-    """Join rows to a lookup of one row per key, giving each slice of a busy key its own copy.
-
-    `how` is "inner", "left", "left_semi" or "left_anti".
-    """
-    if not slicing.cuts:
-        return rows.join(lookup, list(slicing.keys), how)
-    last = F.when(slicing.busy, slicing.grid.last_cell).otherwise(0)
-    copies = lookup.withColumn(SLICE, F.explode(F.sequence(F.lit(0), last)))
-    sliced = rows.withColumn(SLICE, slicing.slice_of(position))
-    return sliced.join(copies, [*slicing.keys, SLICE], how).drop(SLICE)
+def _busy_limits(spark: SparkSession) -> tuple[int, float]:
+    """The number of rows and the share of all rows that a key must both reach to be busy."""
+    if (chosen := spark.conf.get(BUSY_ROWS, None)) is not None:
+        return int(chosen), 0.0
+    return _FEWEST_BUSY_ROWS, min(_BUSY_TASK_LOADS / shuffle_tasks(spark), _BUSY_SHARE)
 
 
 def _is_among(key: str, values: set) -> Column:

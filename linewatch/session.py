@@ -42,6 +42,12 @@ def session_builder(app_name: str) -> SparkSession.Builder:
     )
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of parts into which the session's shuffles divide their rows."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def tuned(spark: SparkSession, more: Mapping[str, str] | None = None) -> AbstractContextManager:
     """A `with` block in which `TUNING` and `more` apply, unless the session has its own values."""
     defaults = {**TUNING, **(more or {})}

@@ -21,8 +21,9 @@ class Folder:
         """Names of the files and folders directly inside; none if the folder is missing."""
         if not self.exists():
             return []
+        entries = self._files.listStatus(self._path)
         # Fetched as one string, since every call into the JVM is a round trip.
-        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._path))
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
         listing = self._jvm.scala.collection.mutable.ArraySeq.make(paths).mkString("\0")
         return [path.rpartition("/")[2] for path in listing.split("\0") if path]
 

@@ -7,13 +7,15 @@ from linewatch.feeds import Feeds
 from linewatch.functions.instants import MINUTE, period_number, shifted
 from linewatch.functions.rules import says
 from linewatch.operators.intervals import edges, label_chains
+from linewatch.operators.lookup import join_summary
 from linewatch.operators.running import running
 from linewatch.operators.slicing import Slicing
 from linewatch.schemas import BOTH_FEEDS, DOWN
 from linewatch.sources.batch_log import BatchLog
-from linewatch.sources.change_table import ChangeTable, matching
+from linewatch.sources.change_table import ChangeTable, everything, matching
 from linewatch.sources.scratch import materialize
 from linewatch.streaming.job import StreamJob
+from linewatch.tables.reach import Reach
 
 
 class AlarmSessions(StreamJob):
@@ -33,12 +35,12 @@ class AlarmSessions(StreamJob):
         )
 
     def prepare(self, feeds: Feeds) -> DataFrame:
-        return feeds.reports.where(says(DOWN))
+        return feeds.reports.where(says(DOWN)).select("service_id", "time")
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         # Alarms within one period as long as the gap share a session. After this step a service
         # has at most one row per period, however noisy it is, and needs no slicing.
-        bursts = materialize(
+        bursts = (
             batch.groupBy("service_id", period_number("time", self._gap))
             .agg(
                 F.min("time").alias("since"),
@@ -47,23 +49,29 @@ class AlarmSessions(StreamJob):
             )
             .select(self.sessions.columns)
         )
-        reach = bursts.groupBy("service_id").agg(shifted(F.min("since"), -self._gap).alias("reach"))
+        if self.sessions.is_new():
+            self.sessions.replace(batch_id, everything, self._merge(bursts))
+            return
+        bursts = materialize(bursts)
+        reach = Reach(bursts.withColumn("time", shifted("since", -self._gap)))
 
         def within_reach(sessions: DataFrame) -> DataFrame:
-            return sessions.join(reach, "service_id").where(F.col("until") >= F.col("reach"))
+            return reach.narrow(sessions, "until")
 
-        pieces = bursts.union(self.sessions.read(within_reach))
-        merged = (
-            label_chains(pieces, Slicing(("service_id",)), self._gap)
-            .groupBy("service_id", F.col("chain_start").alias("since"))
-            .agg(F.max("until").alias("until"), F.sum("alarms").alias("alarms"))
-        )
+        merged = self._merge(bursts.union(self.sessions.read(within_reach)))
         self.sessions.replace(batch_id, within_reach, merged)
 
     def read(self) -> DataFrame:
         names = {"since": "first_alarm", "until": "last_alarm"}
         return self.sessions.read().withColumnsRenamed(names)
 
+    def _merge(self, pieces: DataFrame) -> DataFrame:
+        return (
+            label_chains(pieces, Slicing(("service_id",)), self._gap)
+            .groupBy("service_id", F.col("chain_start").alias("since"))
+            .agg(F.max("until").alias("until"), F.sum("alarms").alias("alarms"))
+        )
+
 
 class ChangeAlarms(StreamJob):
     """Provisioning events that alarms of their service follow soon, whichever arrives first.
@@ -97,6 +105,13 @@ class ChangeAlarms(StreamJob):
     def update(self, batch: DataFrame, batch_id: int) -> None:
         self._instants.append(batch_id, batch)
         fresh = self._instants.batch(batch_id)
+        if self.matches.is_new():
+            events, alarms = (
+                fresh.where(F.col("is_alarm") == kind).select("service_id", "time").distinct()
+                for kind in (False, True)
+            )
+            self.matches.replace(batch_id, everything, self._count(events, alarms))
+            return
         horizon = fresh.agg(shifted(F.min("time"), -self._within)).scalar()
         recent = self._instants.read().where(F.col("time") >= horizon)
         events = materialize(self._near(recent.where(~F.col("is_alarm")), fresh, side=-1))
@@ -113,12 +128,9 @@ class ChangeAlarms(StreamJob):
         wanted = anchors.select(
             "service_id", F.explode(F.array(period, period + side)).alias("period")
         )
-        return (
-            instants.withColumn("period", period)
-            .join(wanted.distinct(), ["service_id", "period"], "left_semi")
-            .select("service_id", "time")
-            .distinct()
-        )
+        placed = instants.withColumn("period", period)
+        near = join_summary(placed, wanted.distinct(), "service_id", "period", how="left_semi")
+        return near.select("service_id", "time").distinct()
 
     def _count(self, events: DataFrame, alarms: DataFrame) -> DataFrame:
         """Going back in time, an alarm counts from its own instant for the length of the window."""

@@ -1,3 +1,4 @@
+import random
 from datetime import date, datetime, timezone
 
 import pytest
@@ -30,7 +31,24 @@ LOOSE_TIMES = [
 def test_only_strict_iso_text_is_an_instant(spark):
     expected = {**VALID_TIMES, **dict.fromkeys(INVALID_TIMES + LOOSE_TIMES)}
     texts = frame(spark, "text string", [(text,) for text in expected])
-    assert_rows(texts.select("text", parse_instant(F.col("text"))), expected.items())
+    assert_rows(texts.select("text", parse_instant("text")), expected.items())
+
+
+def test_slips_of_the_pen_are_judged_like_arguments(spark):
+    rng, expected = random.Random(3), {}
+    for _ in range(30_000):
+        # Made-up times, each corrupted on purpose by a few insertions, deletions or replacements.
+        letters = list(rng.choice(["2025-11-11T11:11:11Z", "2025-11-11T11:11:11.111Z"]))
+        for _ in range(rng.randint(1, 3)):
+            place = rng.randrange(len(letters))
+            letters[place : place + rng.randint(0, 1)] = rng.choice(["", "", *"111-+:. TZNé"])
+        text = "".join(letters)
+        try:
+            expected[text] = to_instant(text)
+        except ValueError:
+            expected[text] = None
+    texts = frame(spark, "text string", [(text,) for text in expected])
+    assert_rows(texts.select("text", parse_instant("text")), expected.items())
 
 
 @pytest.mark.parametrize("text", VALID_TIMES)

@@ -2,10 +2,11 @@
 
 import pytest
 
+from linewatch.plans.catalogue import QUERIES
 from linewatch.plans.sql import defining_sql
-from tests.catalogue import DEFINED_IN_SQL, QUERIES
 from tests.comparison import assert_matches_sql, physical_plan
 
+DEFINED_IN_SQL = [name for name in QUERIES if defining_sql(name)]
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 ROWS_WITHOUT_INPUT = {"ingest_resume_after_stop": 6, "outage_volume_forecast": 72}
 

@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 
 from linewatch import Feeds
 from linewatch.analytics.outages import downtime_periods
+from linewatch.operators.lookup import join_summary
 from linewatch.operators.slicing import Slicing
 from linewatch.plans import downtime
 from linewatch.plans.defaults import REPORT_TIME
 from linewatch.plans.inputs import read_monitoring
+from linewatch.session import settings
 from linewatch.sources.scratch import materialize
 from tests.comparison import physical_plan
 
@@ -19,10 +21,9 @@ ROWS = 600_000
 def skewed(spark, trunk_seconds: str) -> DataFrame:
     """A third of the rows belong to one service, at the times given as SQL over `id`."""
     is_trunk = F.col("id") % 3 == 0
-    return spark.range(ROWS).select(
-        F.when(is_trunk, "trunk").otherwise((F.col("id") % 5000).cast("string")).alias("service_id"),
-        F.timestamp_seconds(F.when(is_trunk, F.expr(trunk_seconds)).otherwise(F.col("id"))).alias("time"),
-    )
+    service = F.when(is_trunk, "trunk").otherwise((F.col("id") % 5000).cast("string"))
+    time = F.timestamp_seconds(F.when(is_trunk, F.expr(trunk_seconds)).otherwise(F.col("id")))
+    return spark.range(ROWS).select(service.alias("service_id"), time.alias("time"))
 
 
 @pytest.mark.parametrize(
@@ -49,6 +50,20 @@ def test_copies_of_one_row_are_merged_before_the_shuffle(spark):
     assert merged.where(F.col("service_id") == "trunk").count() == 1
 
 
+def test_a_busy_key_is_split_in_a_join_to_its_own_count(spark):
+    rows = skewed(spark, "id")
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+    }
+    with settings(spark, as_if_large):
+        joined = join_summary(rows, rows.groupBy("service_id").count(), "service_id")
+        assert joined.toArrow().num_rows == ROWS
+        assert "skew=true" in physical_plan(joined)
+
+
 def test_outages_take_one_scan_and_one_shuffle(spark, small_dir):
     plan = physical_plan(downtime.downtime_periods(spark, small_dir))
     assert plan.count(") Scan parquet") == 1

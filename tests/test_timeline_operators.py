@@ -10,10 +10,11 @@ from linewatch.functions.instants import to_instant
 from linewatch.operators.asof import asof_join
 from linewatch.operators.grid import Grid
 from linewatch.operators.intervals import intersect, join_points, label_chains
+from linewatch.operators.lookup import sliced_join
 from linewatch.operators.running import running
 from linewatch.operators.runs import runs
 from linewatch.operators.series import fill_periods
-from linewatch.operators.slicing import Slicing, sliced_join
+from linewatch.operators.slicing import Slicing
 from tests.comparison import assert_rows
 from tests.samples import ORIGIN, at, frame, iso
 
@@ -86,10 +87,12 @@ def test_running(spark, slicing, rng, reverse):
     values = {(key, time): value for key, time, value in events(rng, 300, list(range(-5, 9)))}
     expected = []
     for (key, time), value in values.items():
-        before = [v for (k, t), v in values.items() if k == key and (t > time if reverse else t < time)]
+        own = {t: v for (k, t), v in values.items() if k == key}
+        before = [v for t, v in own.items() if (t > time if reverse else t < time)]
         expected.append((key, time, sum(before) + value, sum(before) if before else None))
 
-    rows = frame(spark, "key string, time timestamp, n bigint", [(*k, v) for k, v in values.items()])
+    flat = [(*place, value) for place, value in values.items()]
+    rows = frame(spark, "key string, time timestamp, n bigint", flat)
     result = running(rows, slicing, "time", {"n": F.sum}, reverse=reverse, with_before=True)
     assert_rows(result, expected)
 
@@ -128,12 +131,14 @@ def test_intersect(spark, slicing, rng):
     expected = []
     for key, since, until, a in left:
         for other_key, other_since, other_until, b in right:
-            start, end = max(since, other_since), min(filter(None, (until, other_until)), default=None)
+            start = max(since, other_since)
+            end = min(filter(None, (until, other_until)), default=None)
             if key == other_key and (end is None or start < end):
                 expected.append((key, start, end, a, b))
 
-    sides = frame(spark, f"{INTERVALS}, a bigint", left), frame(spark, f"{INTERVALS}, b bigint", right)
-    assert_rows(intersect(*sides, slicing), expected)
+    left_rows = frame(spark, f"{INTERVALS}, a bigint", left)
+    right_rows = frame(spark, f"{INTERVALS}, b bigint", right)
+    assert_rows(intersect(left_rows, right_rows, slicing), expected)
 
 
 @pytest.mark.parametrize("gap", [0, 2])
@@ -179,6 +184,7 @@ def test_join_points(spark, rng, point_count):
 
 
 def test_fill_periods(spark):
-    series = frame(spark, "key string, day bigint, n bigint", [("a", 1, 5), ("a", 3, 6), (None, 4, 7)])
+    rows = [("a", 1, 5), ("a", 3, 6), (None, 4, 7)]
+    series = frame(spark, "key string, day bigint, n bigint", rows)
     filled = fill_periods(series, "day", ["key"], through=F.lit(4))
     assert_rows(filled, [("a", 1, 5), ("a", 2, 0), ("a", 3, 6), ("a", 4, 0), (None, 4, 7)])
