@@ -7,11 +7,15 @@ from datetime import datetime
 
 from pyspark.sql import SparkSession
 
+from linewatch.analytics.deliveries import check_headers
+from linewatch.feeds import for_each_feed
 from linewatch.functions.instants import to_instant
 from linewatch.jobs.report import run_report
+from linewatch.jobs.strict_load import load_strictly
 from linewatch.plans.catalogue import QUERIES, TOPICS, queries_in, summary
-from linewatch.schemas import MONITORING, PROVISIONING
+from linewatch.schemas import MONITORING, PROVISIONING, Feed
 from linewatch.session import session_builder
+from linewatch.sources.csv_folders import read_files
 from linewatch.streaming.catalogue import LIVE_JOBS
 from linewatch.streaming.ingest import FeedStore
 
@@ -40,10 +44,10 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     report, ingest = command("report", _report), command("ingest", _ingest)
-    query, live = command("query", _query), command("live", _live)
+    check, query, live = command("check", _check), command("query", _query), command("live", _live)
     command("list", _list)
 
-    for reader in (report, ingest):
+    for reader in (report, ingest, check):
         reader.add_argument("monitoring_dir", help="folder of CSV files with status reports")
         reader.add_argument("provisioning_dir", help="folder of CSV files with assignments")
     report.add_argument("query_time", type=_instant, help="such as 2025-04-10T12:00:00Z")
@@ -51,6 +55,7 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--store-dir", help="keep ingested tables here and load only new files")
     ingest.add_argument("store_dir", help="where the tables and their checkpoints are kept")
     ingest.add_argument("--every", help=_EVERY_HELP)
+    check.add_argument("output_dir", help="a new folder for the accepted and the rejected lines")
 
     query.add_argument("name", choices=QUERIES, metavar="name", help="see the list command")
     query.add_argument("data_dir", help="a store of the ingest command, or recorded tables")
@@ -62,7 +67,7 @@ def _parser() -> argparse.ArgumentParser:
     live.add_argument("job_dir", help="where the job keeps its tables and its checkpoint")
     live.add_argument("--every", help=_EVERY_HELP)
 
-    for shower in (report, query, live):
+    for shower in (report, check, query, live):
         shower.add_argument("--show", type=int, default=20, metavar="N", help="rows to show")
     return parser
 
@@ -78,6 +83,10 @@ def _session(task: str) -> SparkSession:
     return session_builder(f"linewatch {task}").getOrCreate()
 
 
+def _folders(options: argparse.Namespace) -> dict[Feed, str]:
+    return {MONITORING: options.monitoring_dir, PROVISIONING: options.provisioning_dir}
+
+
 def _report(options: argparse.Namespace) -> None:
     """Load both feeds, then report who is down and how long business outages last."""
     report = run_report(
@@ -101,7 +110,7 @@ def _report(options: argparse.Namespace) -> None:
 def _ingest(options: argparse.Namespace) -> None:
     """Load the feeds' new CSV files into a store of typed tables."""
     store = FeedStore(_session("ingest"), options.store_dir)
-    folders = {MONITORING: options.monitoring_dir, PROVISIONING: options.provisioning_dir}
+    folders = _folders(options)
     if options.every:
         for feed, folder in folders.items():
             store.start(feed, folder, every=options.every)
@@ -111,6 +120,17 @@ def _ingest(options: argparse.Namespace) -> None:
         store.row_counts().show()
 
 
+def _check(options: argparse.Namespace) -> None:
+    """Load the feeds' CSV files strictly, and show their faulty headers and rejected lines."""
+    spark = _session("check")
+    files = {feed: read_files(spark, folder) for feed, folder in _folders(options).items()}
+    verdicts = for_each_feed(files, lambda feed: check_headers(files[feed], feed))
+    print("Files with a faulty header")
+    verdicts.where("verdict != 'ok'").show(options.show, truncate=False)
+    print("Rejected lines")
+    load_strictly(spark, files, options.output_dir).groupBy("feed", "reason").count().show()
+
+
 def _query(options: argparse.Namespace) -> None:
     """Run one query, and show or write its result."""
     cutoff = {} if options.as_of is None else {"as_of": options.as_of}

@@ -1,5 +1,6 @@
 import os
 from collections.abc import Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
@@ -7,7 +8,7 @@ from pyspark.sql import SparkSession
 from linewatch.operators.slicing import BUSY_ROWS
 from linewatch.session import session_builder, settings
 from linewatch.sources.scratch import SHARED_FOLDER, scratch_scope
-from tests.samples import write_awkward_tables, write_tables
+from tests.samples import at, iso, write_awkward_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -16,6 +17,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         session_builder("linewatch tests")
         .master("local[4]")
         .config("spark.driver.memory", "3g")
+        # The inputs are too small for the JVM's optimizing compiler to pay off.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC")
+        .config("spark.driver.defaultJavaOptions", "-XX:ReservedCodeCacheSize=512m")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.shuffle.partitions", "3")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -60,3 +65,16 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def folders(tmp_path: Path) -> tuple[str, str]:
+    """A monitoring and a provisioning folder with one made-up file each, one line of it broken."""
+    contents = {
+        "monitoring": f"time,service_id,status\n{iso(at(10))},s1,DOWN\nbroken\n",
+        "provisioning": f"time,service_id,customer_id,segment\n{iso(at(0))},s1,acme,BUSINESS\n",
+    }
+    for name, content in contents.items():
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "first.csv").write_text(content)
+    return str(tmp_path / "monitoring"), str(tmp_path / "provisioning")

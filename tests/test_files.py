@@ -134,7 +134,8 @@ def test_downtime_from_files_equals_that_from_their_rows(spark, data_dir, tmp_pa
     }
     result = ingestion.customers_in_downtime_from_files(spark, data_dir)
     assert not result.isEmpty()
-    assert_matches_sql(result, defining_sql("customers_in_downtime"), write_tables(tmp_path, **events))
+    same_rows_dir = write_tables(tmp_path, **events)
+    assert_matches_sql(result, defining_sql("customers_in_downtime"), same_rows_dir)
 
 
 def test_quarantine(spark, data_dir):
@@ -165,6 +166,21 @@ def test_header_verdicts(spark, damaged_dir):
     assert_rows(feed_quality.feed_header_check(spark, damaged_dir), expected)
 
 
+def test_misread_rows_are_put_right(spark, damaged_dir):
+    expected = [
+        ("monitoring", 9, 2, "reordered", at(0), "s6", "DOWN", None, None),
+        ("monitoring", 11, 1, "no_header", at(0), "s8", "DOWN", None, None),
+        ("provisioning", 3, 2, "reordered", at(0), "s7", None, "c3", "RESIDENTIAL"),
+    ]
+    assert_rows(feed_quality.misread_rows(spark, damaged_dir), expected)
+
+
+def test_resent_files(spark, data_dir):
+    result = feed_quality.resent_files(spark, data_dir)
+    assert not result.isEmpty()
+    assert_matches_sql(result, defining_sql("resent_files"), data_dir)
+
+
 def inbox_with(folder: Path, *contents: str) -> str:
     folder.mkdir()
     for number, content in enumerate(contents):
@@ -185,7 +201,8 @@ def test_an_empty_folder_gives_an_empty_table(spark, tmp_path):
 
 
 def test_stray_quotes_and_endless_lines_do_not_stop_the_ingest(spark, tmp_path):
-    lines = ["header", f'{T},"open,UP', f'{T},a"b,"UP"x', f"{T},wide,UP{',x' * 30_000}", f"{T},s,UP"]
+    wide = f"{T},wide,UP{',x' * 30_000}"
+    lines = ["header", f'{T},"open,UP', f'{T},a"b,"UP"x', wide, f"{T},s,UP"]
     store = FeedStore(spark, str(tmp_path / "store"))
     store.catch_up({MONITORING: inbox_with(tmp_path / "in", "\n".join(lines))})
     assert_rows(store.read(MONITORING).select("time"), [(at(0),)] * 4)

@@ -56,7 +56,8 @@ def test_risk_ranks_services_well_and_ignores_the_future(spark, medium_dir, outa
     assert set(result.index) == set(signals[signals.time <= TRAINED].service_id)
     past = outages[outages.since <= TRAINED].service_id.value_counts()
     assert result.past_outages.equals(past.reindex(result.index, fill_value=0))
-    assert (result.had_outage == result.index.isin(outages[outages.since > TRAINED].service_id)).all()
+    failed_later = outages[outages.since > TRAINED].service_id
+    assert (result.had_outage == result.index.isin(failed_later)).all()
     assert result.risk.between(0, 1).all()
     baseline = area_under_roc(result.past_outages, result.had_outage)
     assert area_under_roc(result.risk, result.had_outage) >= baseline - 0.01
@@ -86,7 +87,8 @@ def test_predicted_durations_beat_each_services_own_mean(spark, medium_dir, outa
     assert error < baseline
 
     changed = with_another_future(medium_dir, TRAINED + timedelta(seconds=1), tmp_path)
-    both = result.merge(table_of(predictions.outage_duration_model(spark, changed)), on="service_id")
+    again = table_of(predictions.outage_duration_model(spark, changed))
+    both = result.merge(again, on="service_id")
     assert np.allclose(both.predicted_seconds_x, both.predicted_seconds_y)
 
 
@@ -98,13 +100,15 @@ def test_without_training_outages_the_prediction_is_zero(spark):
 def test_forecast_beats_the_plain_mean_and_ignores_the_future(spark, medium_dir, tmp_path):
     result = table_of(predictions.outage_volume_forecast(spark, medium_dir)).set_index("hour_start")
     starts = view("outages", medium_dir)
-    volumes = starts.groupby(starts.since.dt.floor("h")).service_id.nunique().asfreq("h", fill_value=0)
+    by_hour = starts.groupby(starts.since.dt.floor("h"))
+    volumes = by_hour.service_id.nunique().asfreq("h", fill_value=0)
     past, actual = volumes[volumes.index < FORECAST], volumes[volumes.index >= FORECAST][:72]
     assert result.actual_services.to_dict() == actual.to_dict()
     plain_mean = past.groupby(past.index.hour).mean()[actual.index.hour].to_numpy()
     assert (result.forecast_services - actual).abs().mean() < (plain_mean - actual).abs().mean()
 
-    again = predictions.outage_volume_forecast(spark, with_another_future(medium_dir, FORECAST, tmp_path))
+    changed = with_another_future(medium_dir, FORECAST, tmp_path)
+    again = predictions.outage_volume_forecast(spark, changed)
     assert_rows(again.drop("actual_services"), result.forecast_services.items())
 
 
@@ -137,11 +141,13 @@ def test_weibull_fit_in_extreme_cases(spark, ended, still_open):
     reports += [(now, f"s{i}", UP) for i in range(len(ended))]
     (fit,) = rows_of(repair_time_weibull_fit(feeds_of(spark, reports, assignments, now)))
     seconds = np.array(ended + still_open)
-    assert fit[3:] == pytest.approx(weibull_by_bisection(seconds, np.arange(len(seconds)) < len(ended)))
+    has_ended = np.arange(len(seconds)) < len(ended)
+    assert fit[3:] == pytest.approx(weibull_by_bisection(seconds, has_ended))
 
 
 def test_clusters_are_tight_and_ordered(spark, medium_dir, outages):
-    result = table_of(predictions.service_behaviour_clusters(spark, medium_dir)).set_index("service_id")
+    clustered = predictions.service_behaviour_clusters(spark, medium_dir)
+    result = table_of(clustered).set_index("service_id")
     traits = outages.groupby("service_id").agg(
         outages=("since", "size"),
         down_seconds=("duration_seconds", "sum"),

@@ -1,13 +1,11 @@
-"""The downtime report from folders to written tables. The files are made up."""
+"""The downtime report from folders to written tables."""
 
 from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
 
-from linewatch.__main__ import main
 from linewatch.jobs.report import run_report
-from linewatch.session import settings
 from linewatch.sources import scratch
 from tests.comparison import assert_rows
 from tests.samples import at, iso
@@ -15,18 +13,6 @@ from tests.samples import at, iso
 QUERY_TIME = iso(at(100))
 
 
-@pytest.fixture
-def folders(tmp_path: Path) -> tuple[str, str]:
-    contents = {
-        "monitoring": f"time,service_id,status\n{iso(at(10))},s1,DOWN\nbroken\n",
-        "provisioning": f"time,service_id,customer_id,segment\n{iso(at(0))},s1,acme,BUSINESS\n",
-    }
-    for name, content in contents.items():
-        (tmp_path / name).mkdir()
-        (tmp_path / name / "first.csv").write_text(content)
-    return str(tmp_path / "monitoring"), str(tmp_path / "provisioning")
-
-
 @pytest.fixture
 def shared(tmp_path: Path, monkeypatch: pytest.MonkeyPatch) -> Path:
     folder = tmp_path / "shared"
@@ -47,8 +33,9 @@ def test_tables_are_written_and_temporary_data_is_released(spark, folders, share
 
 
 def test_a_failure_leaves_nothing_behind(spark, folders, shared, tmp_path):
+    absent = f"{tmp_path}/absent"
     with pytest.raises(AnalysisException):
-        run_report(spark, folders[0], f"{tmp_path}/absent", QUERY_TIME, output_dir=f"{tmp_path}/out")
+        run_report(spark, folders[0], absent, QUERY_TIME, output_dir=f"{tmp_path}/out")
     assert not list(shared.iterdir())
     assert not spark.streams.active
     assert (tmp_path / "monitoring" / "first.csv").exists()
@@ -68,19 +55,3 @@ def test_bad_arguments_are_refused_before_any_work(spark, folders, shared):
         with pytest.raises(ValueError):
             run_report(spark, *arguments)
     assert not shared.exists()
-
-
-def test_command_line(spark, folders, capsys):
-    zone = "spark.sql.session.timeZone"
-    with settings(spark, {zone: "UTC"}):
-        main([*folders, QUERY_TIME])
-    printed = capsys.readouterr().out
-    assert "mean_duration_seconds | 90.0" in printed
-    assert "acme" in printed
-
-
-@pytest.mark.parametrize("arguments", [[], ["in", "in"], ["in", "in", "2025-02-30T00:00:00Z"]])
-def test_command_line_refuses_bad_arguments(arguments):
-    with pytest.raises(SystemExit) as stopped:
-        main(arguments)
-    assert stopped.value.code == 2

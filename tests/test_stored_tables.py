@@ -49,7 +49,7 @@ def test_the_archive_keeps_each_report_once_under_its_own_date(spark, tmp_path):
     second = feeds_of(spark, [(0, "a", None), (5, "b", DOWN)])
     path = tmp_path / "archive"
     for load in (first, second, second):
-        ReportArchive(spark, str(path)).load(load)
+        ReportArchive(spark, str(path)).load(load.reports)
     expected = [(date(2025, 4, 1), 2, 1, 2), (date(2025, 4, 2), 1, 0, 1)]
     assert_rows(ReportArchive(spark, str(path)).daily_counts(), expected)
     assert (path / "event_date=2025-04-01").is_dir()
