@@ -9,6 +9,7 @@ from linewatch.analytics.outages import outages_so_far
 from linewatch.feeds import Feeds
 from linewatch.functions.bands import band_of
 from linewatch.functions.instants import DAY, HOUR, WEEK, seconds_between, shifted
+from linewatch.functions.office_hours import OfficeHours
 from linewatch.functions.rules import has_customer
 from linewatch.operators.intervals import ends_after, split_by_month
 from linewatch.operators.lookup import sliced_join
@@ -48,6 +49,23 @@ def service_level_breaches(feeds: Feeds, down_per_million: int = 1000) -> DataFr
     )
 
 
+def office_hours_downtime(feeds: Feeds, hours: OfficeHours = OfficeHours()) -> DataFrame:
+    """Per business customer with downtime: all of it, and the part within office hours.
+
+    An outage on a Sunday night costs a business little, so the second tells better whom to call.
+    Both add up the services that the customer held as a business at the time.
+    """
+    holdings = holding_intervals(feeds).where(F.col("segment") == BUSINESS)
+    return (
+        held_outages(feeds, holdings)
+        .groupBy("customer_id")
+        .agg(
+            F.sum(seconds_between("since", "until")).alias("down_seconds"),
+            F.sum(hours.seconds_between("since", "until")).alias("office_seconds"),
+        )
+    )
+
+
 def churn_by_downtime(feeds: Feeds, span_seconds: int = 2 * WEEK) -> DataFrame:
     """How often customers gave a service up, by how long it had been down for them before.
 

@@ -11,6 +11,7 @@ from linewatch.analytics.state import active_provisioning
 from linewatch.feeds import Feeds
 from linewatch.functions.instants import seconds_between
 from linewatch.functions.rules import says
+from linewatch.operators.asof import asof_join
 from linewatch.operators.lookup import sliced_join
 from linewatch.operators.running import running
 from linewatch.operators.runs import runs
@@ -106,6 +107,31 @@ def open_downtimes(feeds: Feeds) -> DataFrame:
     )
 
 
+def outage_detection_delays(feeds: Feeds) -> DataFrame:
+    """For every outage: when the first of its DOWN reports arrived, and how long that took.
+
+    Nobody could have begun a repair before `known_at`. `over_when_known` marks the outages that
+    had ended by then, which customers may have noticed while no operator could have.
+    """
+    alarms = (
+        feeds.reports.where(says(DOWN))
+        .groupBy("service_id", "time")
+        .agg(F.min("arrived_at").alias("arrived_at"))
+    )
+    return (
+        asof_join(alarms, materialize(outage_intervals(feeds)), feeds.slicing, "time", "since")
+        .groupBy("service_id", "since", "until")
+        .agg(F.min("arrived_at").alias("known_at"))
+        .select(
+            "service_id",
+            F.col("since").alias("downtime_start"),
+            "known_at",
+            seconds_between("since", "known_at").alias("delay_seconds"),
+            (F.col("until") <= F.col("known_at")).eqNullSafe(True).alias("over_when_known"),
+        )
+    )
+
+
 def outage_restatements(feeds: Feeds) -> DataFrame:
     """The outages that reports arriving after the cut-off added, removed or changed.
 

@@ -7,10 +7,12 @@ from linewatch.analytics.outages import outage_intervals, outages_so_far, status
 from linewatch.feeds import Feeds
 from linewatch.functions.instants import (
     HOUR,
+    WEEK,
     earliest_peak,
     period_number,
     seconds_between,
     shifted,
+    utc_date,
 )
 from linewatch.functions.rules import rank_is_down, rank_time, report_rank
 from linewatch.operators.intervals import edges, split_by_day
@@ -43,6 +45,29 @@ def service_reliability(feeds: Feeds) -> DataFrame:
     )
 
 
+def repeat_faults(feeds: Feeds, within_seconds: int = WEEK) -> DataFrame:
+    """Per day: the repairs, and those after which the service soon failed again.
+
+    A high `repeat_rate` means that faults are cleared without being fixed. It counts services, so
+    one flapping line cannot dominate it. Repairs too close to the cut-off to tell are left out.
+    """
+    deadline = shifted("since", within_seconds)
+    return (
+        status_runs(feeds.reports, feeds.slicing, only=~F.col("state"))
+        .where(F.col("previous") & (deadline <= feeds.cutoff))
+        .groupBy(utc_date("since").alias("repair_date"), "service_id")
+        .agg(F.count("*").alias("repairs"), F.count_if(F.col("until") <= deadline).alias("repeats"))
+        .groupBy("repair_date")
+        .agg(
+            F.sum("repairs").alias("repairs"),
+            F.sum("repeats").alias("repeats"),
+            F.count("*").alias("services"),
+            F.count_if(F.col("repeats") > 0).alias("repeat_services"),
+        )
+        .withColumn("repeat_rate", F.col("repeat_services") / F.col("services"))
+    )
+
+
 def service_daily_downtime(feeds: Feeds) -> DataFrame:
     """Per service and UTC day with downtime: the outages touching it and their seconds in it."""
     return (

@@ -50,6 +50,15 @@ def _parser() -> argparse.ArgumentParser:
     for reader in (report, ingest, check):
         reader.add_argument("monitoring_dir", help="folder of CSV files with status reports")
         reader.add_argument("provisioning_dir", help="folder of CSV files with assignments")
+    for loader in (report, ingest):
+        loader.add_argument(
+            "--csv-option",
+            nargs=2,
+            action="append",
+            default=[],
+            metavar=("NAME", "VALUE"),
+            help="an option of Spark's CSV source, such as mode FAILFAST; may be repeated",
+        )
     report.add_argument("query_time", type=_instant, help="such as 2025-04-10T12:00:00Z")
     report.add_argument("--output-dir", help="keep the report's tables in a new folder here")
     report.add_argument("--store-dir", help="keep ingested tables here and load only new files")
@@ -96,6 +105,7 @@ def _report(options: argparse.Namespace) -> None:
         options.query_time,
         output_dir=options.output_dir,
         store_dir=options.store_dir,
+        csv_options=dict(options.csv_option),
     )
     print(f"Summary as of {options.query_time.isoformat()}")
     report.summary.show(vertical=True, truncate=False)
@@ -110,13 +120,13 @@ def _report(options: argparse.Namespace) -> None:
 def _ingest(options: argparse.Namespace) -> None:
     """Load the feeds' new CSV files into a store of typed tables."""
     store = FeedStore(_session("ingest"), options.store_dir)
-    folders = _folders(options)
+    folders, csv_options = _folders(options), dict(options.csv_option)
     if options.every:
         for feed, folder in folders.items():
-            store.start(feed, folder, every=options.every)
+            store.start(feed, folder, csv_options, options.every)
         store.spark.streams.awaitAnyTermination()
     else:
-        store.catch_up(folders)
+        store.catch_up(folders, csv_options)
         store.row_counts().show()
 
 

@@ -50,6 +50,13 @@ def service_level_breaches(
     return accounts.service_level_breaches(read_feeds(spark, data_dir, as_of))
 
 
+def office_hours_downtime(
+    spark: SparkSession, data_dir: str, as_of: Instant = REPORT_TIME
+) -> DataFrame:
+    """Each business customer's downtime, and the part of it on weekdays from 8 to 18 UTC."""
+    return accounts.office_hours_downtime(read_feeds(spark, data_dir, as_of))
+
+
 def churn_by_downtime(
     spark: SparkSession, data_dir: str, as_of: Instant = REPORT_TIME
 ) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linewatch.analytics import correlation, holdings, network, reliability, sketches
+from linewatch.analytics import correlation, holdings, network, outages, reliability, sketches
 from linewatch.functions.instants import Instant
 from linewatch.plans.defaults import REPORT_TIME
 from linewatch.plans.inputs import read_feeds, read_monitoring
@@ -15,6 +15,16 @@ def service_reliability(
     return reliability.service_reliability(read_monitoring(spark, data_dir, as_of))
 
 
+def repeat_faults(spark: SparkSession, data_dir: str, as_of: Instant = REPORT_TIME) -> DataFrame:
+    """Whether repairs last: per day, the repaired services that failed again within a week."""
+    return reliability.repeat_faults(read_monitoring(spark, data_dir, as_of))
+
+
+def outage_detection_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each outage had lasted when the first report of it arrived."""
+    return outages.outage_detection_delays(read_monitoring(spark, data_dir))
+
+
 def flapping_services(
     spark: SparkSession, data_dir: str, as_of: Instant = REPORT_TIME
 ) -> DataFrame:

@@ -16,6 +16,17 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Spark's parser fails on a line with more than `maxColumns` fields, even in its lenient mode. It
+# sets aside room for those and for its buffer anew for every file.
+_PARSER_SIZES = {"maxColumns": "100000", "inputBufferSize": "65536"}
+
+# On a local disk Hadoop writes a checksum file beside each file, which doubles the cost of small
+# ones. Other file systems are not affected.
+_NO_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 def stream_csv(
     spark: SparkSession, feed: Feed, folder: str, options: Mapping[str, str] | None = None
@@ -27,7 +38,7 @@ def stream_csv(
     to Spark's CSV source: `mode="FAILFAST"` refuses lines of the wrong length,
     `enforceSchema="false"` refuses other headers, and `maxFilesPerTrigger` limits a batch.
     """
-    reader = spark.readStream.schema(feed.wire_schema).options(**CSV_DIALECT)
+    reader = spark.readStream.schema(feed.wire_schema).options(**CSV_DIALECT, **_PARSER_SIZES)
     rows = reader.options(**(options or {})).csv(folder)
     return rows.withColumn("arrived_at", F.col("_metadata.file_modification_time"))
 
@@ -46,7 +57,7 @@ def land_files(deliveries: DataFrame, folder: str) -> None:
     # The cost is per file, not per byte, so even a small table is worth spreading.
     tasks = deliveries.sparkSession.sparkContext.defaultParallelism
     contents = deliveries.repartition(tasks, "file_id").select("content")
-    contents.write.mode("append").option("maxRecordsPerFile", 1).text(folder)
+    contents.write.mode("append").options(maxRecordsPerFile=1, **_NO_CHECKSUM_FILES).text(folder)
 
 
 def export_csv(events: DataFrame, feed: Feed, folder: str) -> None:

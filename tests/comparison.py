@@ -2,9 +2,7 @@
 
 import math
 from collections.abc import Iterable, Sequence
-from contextlib import redirect_stdout
 from datetime import datetime
-from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -49,9 +47,9 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
 
 
 def physical_plan(frame: DataFrame) -> str:
-    with redirect_stdout(StringIO()) as printed:
-        frame.explain("formatted")
-    return printed.getvalue()
+    """What `explain("formatted")` prints. Capturing that would not work in several threads."""
+    utils = frame.sparkSession._jvm.PythonSQLUtils
+    return utils.explainString(frame._jdf.queryExecution(), "formatted")
 
 
 def _same(got: object, wanted: object) -> bool:

@@ -5,10 +5,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from linewatch.operators.slicing import BUSY_ROWS
 from linewatch.session import session_builder, settings
 from linewatch.sources.scratch import SHARED_FOLDER, scratch_scope
-from tests.samples import at, iso, write_awkward_tables, write_tables
+from tests.samples import EAGER_SLICING, at, iso, write_awkward_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -16,7 +15,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     session = (
         session_builder("linewatch tests")
         .master("local[4]")
-        .config("spark.driver.memory", "3g")
+        .config("spark.driver.memory", "4g")
         # The inputs are too small for the JVM's optimizing compiler to pay off.
         .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC")
         .config("spark.driver.defaultJavaOptions", "-XX:ReservedCodeCacheSize=512m")
@@ -30,7 +29,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     )
     session.sparkContext.setLogLevel("ERROR")
     if session.conf.get(SHARED_FOLDER, None) is None:
-        session.conf.set(SHARED_FOLDER, str(tmp_path_factory.mktemp("shared")))
+        shared = str(tmp_path_factory.mktemp("shared"))
+        session.conf.set(SHARED_FOLDER, shared)
+        session.sparkContext.setCheckpointDir(shared)
     return session
 
 
@@ -42,8 +43,7 @@ def own_scratch_space() -> Iterator[None]:
 
 @pytest.fixture
 def eager_slicing(spark: SparkSession) -> Iterator[None]:
-    """Treat even a key with a handful of rows as busy, so small inputs are cut into slices."""
-    with settings(spark, {BUSY_ROWS: "12"}):
+    with settings(spark, EAGER_SLICING):
         yield
 
 

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from linewatch import Feeds
+from linewatch.operators.slicing import BUSY_ROWS
 from linewatch.plans.defaults import REPORT_TIME
 from linewatch.schemas import MONITORING, PROVISIONING
 from linewatch.sources.recorded import DELIVERY_SCHEMA, INQUIRY_SCHEMA, QUERY_TIME_SCHEMA
@@ -17,6 +18,9 @@ from linewatch.sources.recorded import DELIVERY_SCHEMA, INQUIRY_SCHEMA, QUERY_TI
 ORIGIN = datetime(2025, 4, 1)
 CUTOFF = datetime.fromisoformat(REPORT_TIME).replace(tzinfo=None)
 
+# Treats even a key with a handful of rows as busy, so that small inputs are cut into slices.
+EAGER_SLICING = {BUSY_ROWS: "12"}
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "bigint": pa.int64(),

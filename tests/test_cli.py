@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from linewatch.cli import main
 from linewatch.plans.catalogue import QUERIES
@@ -37,6 +38,11 @@ def test_queries_and_live_jobs_run_on_an_ingested_store(spark, folders, tmp_path
     assert "acme" in capsys.readouterr().out
 
 
+def test_csv_options_reach_the_ingest(folders, tmp_path):
+    with pytest.raises(StreamingQueryException):
+        main(["ingest", *folders, f"{tmp_path}/store", "--csv-option", "mode", "FAILFAST"])
+
+
 def test_check(spark, folders, tmp_path, capsys):
     (tmp_path / "monitoring" / "swapped.csv").write_text("time,status,service_id\n")
     main(["check", *folders, f"{tmp_path}/checked"])

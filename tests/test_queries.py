@@ -1,34 +1,53 @@
 """Every query against the SQL that defines it."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
+from pyspark.sql import SparkSession
 
 from linewatch.plans.catalogue import QUERIES
 from linewatch.plans.sql import defining_sql
+from linewatch.session import settings
+from linewatch.sources.scratch import scratch_scope
 from tests.comparison import assert_matches_sql, physical_plan
+from tests.samples import EAGER_SLICING
 
 DEFINED_IN_SQL = [name for name in QUERIES if defining_sql(name)]
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 ROWS_WITHOUT_INPUT = {"ingest_resume_after_stop": 6, "outage_volume_forecast": 72}
 
-
-@pytest.mark.parametrize("name", DEFINED_IN_SQL)
-def test_recorded_tables(spark, small_dir, name):
-    result = QUERIES[name](spark, small_dir)
-    assert_matches_sql(result, defining_sql(name), small_dir)
-
-
-@pytest.mark.parametrize("name", DEFINED_IN_SQL)
-def test_awkward_tables_cut_into_slices(spark, awkward_dir, eager_slicing, name):
-    result = QUERIES[name](spark, awkward_dir)
-    assert_matches_sql(result, defining_sql(name), awkward_dir)
-    plan = physical_plan(result)
-    assert not [step for step in UNSCALABLE_STEPS if step in plan]
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    if name in DEFINED_IN_SQL:
-        assert_matches_sql(result, defining_sql(name), empty_dir)
-    else:
-        assert len(result.collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+CASES = [
+    *(("small_dir", name) for name in DEFINED_IN_SQL),
+    *(("awkward_dir", name) for name in DEFINED_IN_SQL),
+    *(("empty_dir", name) for name in QUERIES),
+]
+
+
+@pytest.mark.parametrize("tables, name", CASES)
+def test_query(checks, tables, name):
+    checks[tables, name].result()
+
+
+def check(spark: SparkSession, data_dir: str, name: str, cut_into_slices: bool) -> None:
+    with scratch_scope(), settings(spark, EAGER_SLICING if cut_into_slices else {}):
+        result = QUERIES[name](spark, data_dir)
+        if name in DEFINED_IN_SQL:
+            assert_matches_sql(result, defining_sql(name), data_dir)
+        else:
+            assert len(result.collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+        plan = physical_plan(result)
+        assert not [step for step in UNSCALABLE_STEPS if step in plan]
+
+
+@pytest.fixture(scope="module")
+def checks(spark, request) -> Iterator[dict[tuple[str, str], Future]]:
+    """The selected cases, run several at a time, since each leaves most cores idle."""
+    selected = (item.callspec.params for item in request.session.items if item.obj is test_query)
+    pool, started = ThreadPoolExecutor(5), {}
+    for case in selected:
+        tables, name = case["tables"], case["name"]
+        data_dir, cut = request.getfixturevalue(tables), tables == "awkward_dir"
+        started[tables, name] = pool.submit(check, spark.newSession(), data_dir, name, cut)
+    yield started
+    pool.shutdown(cancel_futures=True)
