@@ -12,7 +12,7 @@ from pyspark.sql.types import StringType, TimestampNTZType
 from linewatch.functions.instants import Instant, parse_instant, to_instant
 from linewatch.functions.text import null_if_empty
 from linewatch.operators.slicing import Slicing
-from linewatch.schemas import MONITORING, PROVISIONING, TABLE_NAMES, Feed
+from linewatch.schemas import BOTH_FEEDS, MONITORING, PROVISIONING, TABLE_NAMES, Feed
 
 _LAST_DAY = datetime(9999, 12, 31, tzinfo=timezone.utc)
 
@@ -39,6 +39,16 @@ class Feeds:
         """Feeds from one frame per feed."""
         return cls(events.get(MONITORING), events.get(PROVISIONING), as_of)
 
+    @classmethod
+    def split(cls, merged: DataFrame) -> "Feeds":
+        """Feeds from a frame that `merged` made."""
+        parts = {feed: merged.where(F.col("feed") == feed.name) for feed in BOTH_FEEDS}
+        return cls.of({feed: rows.select(feed.columns) for feed, rows in parts.items()})
+
+    def merged(self) -> DataFrame:
+        """The usable rows of both feeds in one frame, so that one stream can carry them."""
+        return for_each_feed(BOTH_FEEDS, lambda feed: self.usable(feed).select(feed.columns))
+
     @cached_property
     def reports(self) -> DataFrame:
         """Usable monitoring rows: `time`, `service_id`, `status` and any further columns."""

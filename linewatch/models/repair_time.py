@@ -12,8 +12,9 @@ from linewatch.functions.instants import Instant, seconds_between, to_instant
 from linewatch.operators.lookup import sliced_join
 from linewatch.sources.scratch import materialize
 
-# However alike services look, the network's mean weighs no more than this many outages of one.
-_MAX_PRIOR_OUTAGES = 100.0
+# A service's own mean is moved by at most this many of its standard errors. Even a move that is
+# entirely wrong then adds only about 4% to the error of a prediction.
+_MOST_SHIFT = 0.4
 
 # Bounds on ln(shape) that hold for any durations in whole seconds, and the precision sought.
 _LOG_SHAPE_RANGE = (-10.0, 60.0)
@@ -25,6 +26,8 @@ def outage_duration_model(feeds: Feeds, trained_through: Instant) -> DataFrame:
 
     A random-effects model of log durations, fitted to the outages that had ended by then. A
     service's own mean is pulled towards the network's, the more so the fewer outages it has had.
+    The pull is limited (Efron and Morris, 1972), because one storm can make all services look
+    alike. A service without any history gets the mean of all outages.
     """
     now = F.lit(to_instant(trained_through))
     outages = materialize(
@@ -40,13 +43,11 @@ def outage_duration_model(feeds: Feeds, trained_through: Instant) -> DataFrame:
             F.var_pop(length).alias("variance"),
         )
     )
-    network_mean, prior_outages = _fit_prior(services)
-    trust = F.col("seen") / (F.col("seen") + prior_outages)
-    effect = trust * (F.col("mean") - network_mean)
-    effects = services.select("service_id", effect.alias("effect"))
-    predicted = F.expm1(F.coalesce("effect", F.lit(0.0)) + network_mean)
+    estimate, overall_mean = _shrunken_mean(services)
+    estimates = services.select("service_id", estimate.alias("estimate"))
+    predicted = F.expm1(F.coalesce("estimate", F.lit(overall_mean)))
     later = outages.where(F.col("since") > now)
-    return sliced_join(later, effects, feeds.slicing, "since", "left").select(
+    return sliced_join(later, estimates, feeds.slicing, "since", "left").select(
         "service_id",
         F.col("since").alias("downtime_start"),
         "duration_seconds",
@@ -54,19 +55,21 @@ def outage_duration_model(feeds: Feeds, trained_through: Instant) -> DataFrame:
     )
 
 
-def _fit_prior(services: DataFrame) -> tuple[float, float]:
-    """The mean over services, and the ratio of the variance within services to that between."""
-    seen = F.col("seen")
-    mean, spread, within, dilution = services.agg(
-        F.avg("mean"),
-        F.var_pop("mean"),
+def _shrunken_mean(services: DataFrame) -> tuple[Column, float]:
+    """A service's `mean` pulled towards that over services, and the mean over all outages."""
+    seen, mean = F.col("seen"), F.col("mean")
+    overall, centre, spread, within, dilution = services.agg(
+        F.sum(seen * mean) / F.sum(seen),
+        F.avg(mean),
+        F.var_pop(mean),
         F.try_divide(F.sum(seen * F.col("variance")), F.sum(seen - 1)),
         F.avg(1 / seen),
     ).first()
     if not within:
-        return mean or 0.0, 0.0
-    between = spread - within * dilution
-    return mean, within / max(between, within / _MAX_PRIOR_OUTAGES)
+        return mean, overall or 0.0
+    between, noise = max(spread - within * dilution, 0.0), within / seen
+    pull = (centre - mean) * noise / (noise + between)
+    return mean + F.signum(pull) * F.least(F.abs(pull), _MOST_SHIFT * F.sqrt(noise)), overall
 
 
 def repair_time_weibull_fit(feeds: Feeds) -> DataFrame:

@@ -9,11 +9,16 @@ from pyspark.sql import functions as F
 
 from linewatch.analytics.outages import status_runs
 from linewatch.feeds import Feeds
-from linewatch.functions.instants import DAY, WEEK, Instant, seconds_between, shifted, to_instant
-from linewatch.operators.intervals import ends_after
+from linewatch.functions.instants import WEEK, Instant, to_instant
 from linewatch.sources.scratch import materialize
 
 _RIDGE = 1e-3
+# Digits beyond these depend on the order in which Spark happened to add things up.
+_DIGITS = 6
+# With nothing to learn from, odds are even for the average service and grow with its outages.
+_DEFAULT_CURVE = (0.0, 1.0)
+# A week that suggests otherwise is chance: more outages never make a service safer.
+_LEAST_SLOPE = 0.01
 
 
 def outage_risk_model(
@@ -21,9 +26,12 @@ def outage_risk_model(
 ) -> DataFrame:
     """Each known service's `risk` of an outage within the horizon after `trained_through`.
 
-    A logistic regression learns how a service's history one horizon earlier foretold the horizon
-    that followed, and is then applied to the history up to `trained_through`. Nothing later
-    affects it. `had_outage` tells what did happen between then and the feeds' cut-off.
+    A logistic regression learns how a service's record one horizon earlier foretold the horizon
+    that followed, and is then applied to the record up to `trained_through`. Nothing later affects
+    it. `had_outage` tells what did happen between then and the feeds' cut-off.
+
+    The record is the number of outages alone. Their recency and the service's age add little in
+    ordinary weeks, and after a storm they would mark everything that it hit as a bad line.
     """
     now = F.lit(to_instant(trained_through))
     earlier = F.lit(to_instant(trained_through) - timedelta(seconds=horizon_seconds))
@@ -33,45 +41,31 @@ def outage_risk_model(
         .groupBy("service_id")
         .agg(
             F.min(since).alias("first_seen"),
-            _history(earlier, horizon_seconds).alias("earlier"),
-            _history(now, horizon_seconds).alias("now"),
+            F.count_if(is_outage & (since <= earlier)).alias("earlier_outages"),
+            F.count_if(is_outage & (since <= now)).alias("past_outages"),
             F.bool_or(is_outage & (since > now)).alias("had_outage"),
         )
         .where(F.col("first_seen") <= now)
     )
-    examples = services.where(F.col("first_seen") <= earlier).select(
-        _features(F.col("earlier")), (F.col("now.recent") > 0).cast("double").alias("label")
-    )
-    if examples.select("label").distinct().count() == 2:
-        learner = GeneralizedLinearRegression(
-            family="binomial", regParam=_RIDGE, predictionCol="risk"
-        )
-        scored = learner.fit(examples).transform(services.select("*", _features(F.col("now"))))
-    else:
-        # Too little history to learn from: take outages to recur at the rate seen so far.
-        horizons = 1 + F.col("now.days") * DAY / horizon_seconds
-        scored = services.withColumn("risk", -F.expm1(-(F.col("now.outages") + 0.5) / horizons))
-    return scored.select(
-        "service_id",
-        F.col("now.outages").alias("past_outages"),
-        "had_outage",
-        # The digits beyond these depend on the order in which Spark happened to add things up.
-        F.round("risk", 8).alias("risk"),
-    )
+    intercept, slope = _fit_curve(services.where(F.col("first_seen") <= earlier))
+    risk = 1 / (1 + F.exp(-intercept - slope * _record(services, "past_outages")))
+    return services.select("service_id", "past_outages", "had_outage", risk.alias("risk"))
 
 
-def _history(instant: Column, recent_seconds: int) -> Column:
-    """Aggregate over a service's status runs: what was known about it at the instant."""
-    since = F.col("since")
-    started = F.col("state") & (since <= instant)
-    return F.struct(
-        F.count_if(started).alias("outages"),
-        F.count_if(started & (since > shifted(instant, -recent_seconds))).alias("recent"),
-        (seconds_between(F.min(since), instant) / DAY).alias("days"),
-        F.bool_or(started & ends_after(F.col("until"), instant)).alias("is_down"),
-    )
+def _fit_curve(services: DataFrame) -> tuple[float, float]:
+    """Intercept and slope of the log odds of another outage, given the earlier record."""
+    label = (F.col("past_outages") > F.col("earlier_outages")).cast("double").alias("label")
+    varied = services.agg(F.var_pop(label) > 0, F.var_pop("earlier_outages") > 0).first()
+    if not all(varied):
+        return _DEFAULT_CURVE
+    features = array_to_vector(F.array(_record(services, "earlier_outages"))).alias("features")
+    learner = GeneralizedLinearRegression(family="binomial", regParam=_RIDGE)
+    model = learner.fit(services.select(features, label))
+    slope = max(float(model.coefficients[0]), _LEAST_SLOPE)
+    return round(model.intercept, _DIGITS), round(slope, _DIGITS)
 
 
-def _features(history: Column) -> Column:
-    amounts = (F.log1p(history[name]) for name in ("outages", "recent", "days"))
-    return array_to_vector(F.array(*amounts, history["is_down"].cast("double"))).alias("features")
+def _record(services: DataFrame, outages: str) -> Column:
+    """Log outages less their mean, which makes histories of different lengths comparable."""
+    (mean,) = services.agg(F.avg(F.log1p(outages))).first()
+    return F.log1p(outages) - round(mean or 0.0, _DIGITS)

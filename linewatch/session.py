@@ -38,6 +38,8 @@ def session_builder(app_name: str) -> SparkSession.Builder:
         SparkSession.builder.appName(app_name)
         .config(map=TUNING)
         .config("spark.sql.session.timeZone", "UTC")
+        # A streaming job runs more generated classes in every batch than Spark keeps by default.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
 

@@ -1,12 +1,13 @@
 """The streaming jobs by the names under which the command line runs them."""
 
 from linewatch.streaming.alarms import AlarmSessions, ChangeAlarms
-from linewatch.streaming.downtime import DowntimeList, DowntimeNotices
+from linewatch.streaming.downtime import DowntimeList, DowntimeNotices, ServiceStates
 from linewatch.streaming.job import StreamJob
 from linewatch.streaming.outages import BusinessDowntimeStats, LongOutageAlerts, OutageFeed
 from linewatch.streaming.reports import DistinctReports, LateReportRouter, StatusWindows
 
 LIVE_JOBS: dict[str, type[StreamJob]] = {
+    "service_states": ServiceStates,
     "downtime_list": DowntimeList,
     "downtime_notices": DowntimeNotices,
     "outage_feed": OutageFeed,

@@ -1,4 +1,4 @@
-"""The live list of customers in downtime, and the notices that follow from it."""
+"""The live state of services, the customers in downtime, and the notices that follow from it."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,10 +19,30 @@ from linewatch.sources.batch_log import BatchLog
 from linewatch.sources.change_table import WEIGHT, ChangeTable, matching, net
 from linewatch.sources.scratch import materialize, scratch_scope
 from linewatch.streaming.job import StreamJob
+from linewatch.tables.service_state import ServiceStateTable
 
 _RANKS = "report bigint, assignment struct<time: timestamp, customer_id: string, segment: string>"
 
 
+class ServiceStates(StreamJob):
+    """Every service's present status and holder."""
+
+    reads = BOTH_FEEDS
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self._states = ServiceStateTable(spark, f"{path}/states")
+
+    def prepare(self, feeds: Feeds) -> DataFrame:
+        return feeds.merged()
+
+    def update(self, batch: DataFrame, batch_id: int) -> None:
+        self._states.load(batch_id, Feeds.split(batch))
+
+    def read(self) -> DataFrame:
+        return self._states.read()
+
+
 class DowntimeList(StreamJob):
     """The customers whose service is down right now.
 

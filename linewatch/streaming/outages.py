@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from linewatch.analytics.attribution import is_business, with_assignment
 from linewatch.analytics.outages import OUTAGE_COLUMNS
-from linewatch.feeds import Feeds, for_each_feed
+from linewatch.feeds import Feeds
 from linewatch.functions.instants import HOUR, seconds_between, shifted
 from linewatch.operators.slicing import Slicing
 from linewatch.schemas import BOTH_FEEDS, PROVISIONING
@@ -111,10 +111,11 @@ class BusinessDowntimeStats(StreamJob):
         )
 
     def prepare(self, feeds: Feeds) -> DataFrame:
-        return for_each_feed(BOTH_FEEDS, lambda feed: feeds.usable(feed).select(feed.columns))
+        return feeds.merged()
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        reports, assignments = (batch.where(F.col("feed") == feed.name) for feed in BOTH_FEEDS)
+        feeds = Feeds.split(batch)
+        reports, assignments = feeds.reports, feeds.assignments
         (_, now), *_ = side_by_side(
             self.spark,
             lambda: self._clock.advance(batch_id, reports),

@@ -53,8 +53,9 @@ class ReportArchive:
 
     def _not_stored(self, rows: DataFrame) -> DataFrame:
         """The rows that the archive lacks; only the partitions of their dates are read."""
-        (dates,) = rows.agg(F.collect_set("event_date")).first()
-        stored = self.read().where(F.col("event_date").isin(dates))
+        day = F.unix_date("event_date")
+        (days,) = rows.agg(F.collect_set(day)).first()
+        stored = self.read().where(day.isin(days))
         # An anti-join always moves its right side. Narrowed first, that is no larger than the load.
         return _join_copies(rows, _join_copies(stored, rows, "left_semi"), "left_anti")
 

@@ -74,8 +74,7 @@ def test_risk_with_too_little_history_follows_the_rate(spark):
     assert 0 < risk["calm"] < risk["shaky"] < 1
 
 
-def test_predicted_durations_beat_each_services_own_mean(spark, medium_dir, outages, tmp_path):
-    result = table_of(predictions.outage_duration_model(spark, medium_dir))
+def error_relative_to_own_means(result: pd.DataFrame, outages: pd.DataFrame) -> float:
     finished = outages[~outages.is_open].assign(log=lambda o: np.log1p(o.duration_seconds))
     training, later = finished[finished.until <= TRAINED], finished[finished.since > TRAINED]
     columns = ["service_id", "since", "duration_seconds"]
@@ -84,7 +83,12 @@ def test_predicted_durations_beat_each_services_own_mean(spark, medium_dir, outa
     own_mean = later.service_id.map(training.groupby("service_id").log.mean())
     baseline = ((own_mean.fillna(training.log.mean()) - later.log) ** 2).mean()
     error = ((np.log1p(result.predicted_seconds) - np.log1p(result.duration_seconds)) ** 2).mean()
-    assert error < baseline
+    return math.sqrt(error / baseline)
+
+
+def test_predicted_durations_beat_each_services_own_mean(spark, medium_dir, outages, tmp_path):
+    result = table_of(predictions.outage_duration_model(spark, medium_dir))
+    assert error_relative_to_own_means(result, outages) < 1
 
     changed = with_another_future(medium_dir, TRAINED + timedelta(seconds=1), tmp_path)
     again = table_of(predictions.outage_duration_model(spark, changed))
@@ -92,6 +96,21 @@ def test_predicted_durations_beat_each_services_own_mean(spark, medium_dir, outa
     assert np.allclose(both.predicted_seconds_x, both.predicted_seconds_y)
 
 
+def test_a_storm_does_not_mislead_the_models(spark, medium_dir, tmp_path):
+    reports = view("reports", medium_dir).itertuples(index=False)
+    rows = [(iso(time.to_pydatetime()), *rest) for time, *rest in reports]
+    # A made-up storm, which takes out many lines that never fail otherwise.
+    edges = {DOWN: TRAINED - timedelta(days=4), UP: TRAINED - timedelta(days=4, minutes=-30)}
+    rows += [(iso(t), f"hit-{n}", status, t) for n in range(20_000) for status, t in edges.items()]
+    stormy_dir = write_tables(tmp_path, monitoring_events=rows)
+
+    risks = table_of(predictions.outage_risk_model(spark, stormy_dir))
+    baseline = area_under_roc(risks.past_outages, risks.had_outage)
+    assert area_under_roc(risks.risk, risks.had_outage) >= baseline - 0.01
+    durations = table_of(predictions.outage_duration_model(spark, stormy_dir))
+    assert error_relative_to_own_means(durations, view("outages_now", stormy_dir)) < 1.04
+
+
 def test_without_training_outages_the_prediction_is_zero(spark):
     feeds = feeds_of(spark, [(10, "s", DOWN), (25, "s", UP)], as_of=100)
     assert_rows(outage_duration_model(feeds, iso(at(5))), [("s", at(10), 15, 0.0)])

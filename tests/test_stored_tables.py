@@ -2,14 +2,15 @@
 
 from datetime import date
 
+from linewatch import Feeds
 from linewatch.functions.instants import DAY
-from linewatch.schemas import BUSINESS, DOWN, UP
+from linewatch.schemas import BUSINESS, DOWN, MONITORING, UP
 from linewatch.tables.archive import ReportArchive
 from linewatch.tables.outage_ledger import OutageLedger
 from linewatch.tables.service_state import ServiceStateTable
 from linewatch.tables.snapshots import write_assignment_history, write_daily_downtime
 from tests.comparison import assert_rows
-from tests.samples import at, feeds_of
+from tests.samples import at, feeds_of, frame
 
 
 def test_late_reports_split_move_join_and_close_outages(spark, tmp_path):
@@ -55,6 +56,15 @@ def test_the_archive_keeps_each_report_once_under_its_own_date(spark, tmp_path):
     assert (path / "event_date=2025-04-01").is_dir()
 
 
+def test_the_archive_takes_the_times_of_unset_clocks(spark, tmp_path):
+    times = ["0001-01-01T00:00:00+01:00", "9999-12-31T23:59:59-05:00"]
+    reports = Feeds(frame(spark, MONITORING.wire_schema, [(t, "a", UP) for t in times])).reports
+    archive = ReportArchive(spark, str(tmp_path))
+    archive.load(reports)
+    archive.load(reports)
+    assert_rows(archive.daily_counts().select("reports"), [(1,), (1,)])
+
+
 def test_a_rerun_replaces_days(spark, tmp_path):
     path = str(tmp_path / "daily")
     write_daily_downtime(feeds_of(spark, [(DAY - 10, "s", DOWN)], as_of=DAY + 5), path)

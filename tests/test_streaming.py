@@ -13,7 +13,7 @@ from linewatch.plans.sql import defining_sql
 from linewatch.schemas import BUSINESS, DOWN, MONITORING, PROVISIONING, UP
 from linewatch.sources.folders import Folder
 from linewatch.streaming.alarms import AlarmSessions, ChangeAlarms
-from linewatch.streaming.downtime import DowntimeList, DowntimeNotices
+from linewatch.streaming.downtime import DowntimeList, DowntimeNotices, ServiceStates
 from linewatch.streaming.ingest import FeedStore
 from linewatch.streaming.job import StreamJob
 from linewatch.streaming.outages import BusinessDowntimeStats, LongOutageAlerts, OutageFeed
@@ -65,6 +65,7 @@ def where(feeds: Feeds, monitoring, provisioning=None) -> Feeds:
 @pytest.mark.parametrize(
     "job_type, query_name, after_writes",
     [
+        (ServiceStates, "service_state_upsert", 1),
         (DowntimeList, "stream_customers_in_downtime", 1),
         (OutageFeed, "stream_outage_feed", 1),
         (LongOutageAlerts, "stream_long_outage_alerts", 3),
