@@ -13,6 +13,7 @@ from linewatch.functions.instants import to_instant
 from linewatch.jobs.report import run_report
 from linewatch.jobs.strict_load import load_strictly
 from linewatch.plans.catalogue import QUERIES, TOPICS, queries_in, summary
+from linewatch.plans.defaults import FORECAST_START, REPORT_TIME, TRAINING_END
 from linewatch.schemas import MONITORING, PROVISIONING, Feed
 from linewatch.session import session_builder
 from linewatch.sources.csv_folders import read_files
@@ -20,15 +21,21 @@ from linewatch.streaming.catalogue import LIVE_JOBS
 from linewatch.streaming.ingest import FeedStore
 
 _EVERY_HELP = 'keep running, with a batch this often ("5 minutes"); otherwise catch up and stop'
+_QUERY_INSTANTS = {
+    "as_of": f"the cut-off (default {REPORT_TIME})",
+    "trained_through": f"the end of a model's training (default {TRAINING_END})",
+    "start": f"the first hour of a forecast (default {FORECAST_START})",
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. Bad arguments are refused before Spark is started."""
     parser = _parser()
     options = parser.parse_args(arguments)
-    if options.run is _query and options.as_of is not None:
-        if "as_of" not in inspect.signature(QUERIES[options.name]).parameters:
-            parser.error(f"{options.name} has no cut-off time")
+    if options.run is _query:
+        taken = inspect.signature(QUERIES[options.name]).parameters
+        if surplus := _given_instants(options).keys() - taken:
+            parser.error(f"{options.name} takes no {' or '.join(map(_flag, sorted(surplus)))}")
     options.run(options)
 
 
@@ -68,7 +75,8 @@ def _parser() -> argparse.ArgumentParser:
 
     query.add_argument("name", choices=QUERIES, metavar="name", help="see the list command")
     query.add_argument("data_dir", help="a store of the ingest command, or recorded tables")
-    query.add_argument("--as-of", type=_instant, help="the cut-off, if not the default")
+    for name, meaning in _QUERY_INSTANTS.items():
+        query.add_argument(_flag(name), type=_instant, metavar="TIME", help=meaning)
     query.add_argument("--output-dir", help="write the result to this new Parquet folder")
 
     live.add_argument("name", choices=LIVE_JOBS, metavar="name", help="see the list command")
@@ -88,6 +96,14 @@ def _instant(text: str) -> datetime:
         raise argparse.ArgumentTypeError(str(error)) from error
 
 
+def _flag(name: str) -> str:
+    return "--" + name.replace("_", "-")
+
+
+def _given_instants(options: argparse.Namespace) -> dict[str, datetime]:
+    return {name: value for name in _QUERY_INSTANTS if (value := getattr(options, name))}
+
+
 def _session(task: str) -> SparkSession:
     return session_builder(f"linewatch {task}").getOrCreate()
 
@@ -143,8 +159,8 @@ def _check(options: argparse.Namespace) -> None:
 
 def _query(options: argparse.Namespace) -> None:
     """Run one query, and show or write its result."""
-    cutoff = {} if options.as_of is None else {"as_of": options.as_of}
-    result = QUERIES[options.name](_session(options.name), options.data_dir, **cutoff)
+    spark = _session(options.name)
+    result = QUERIES[options.name](spark, options.data_dir, **_given_instants(options))
     if options.output_dir:
         result.write.parquet(options.output_dir)
     else:

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from linewatch.analytics.attribution import business_downtimes, duration_stats
 from linewatch.analytics.state import customers_in_downtime
+from linewatch.concurrency import side_by_side
 from linewatch.feeds import Feeds
 from linewatch.functions.instants import Instant, to_instant
 from linewatch.schemas import MONITORING, PROVISIONING
-from linewatch.session import side_by_side
 from linewatch.sources.parquet import write_table
 from linewatch.sources.scratch import scratch_folder, scratch_scope
 from linewatch.streaming.ingest import FeedStore

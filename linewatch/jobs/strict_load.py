@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linewatch.analytics.deliveries import check_lines
+from linewatch.concurrency import side_by_side
 from linewatch.feeds import for_each_feed
 from linewatch.schemas import Feed
-from linewatch.session import side_by_side
 from linewatch.sources.parquet import write_table
 from linewatch.sources.scratch import materialize, scratch_scope
 

@@ -7,12 +7,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linewatch.analytics.state import customers_in_downtime
+from linewatch.concurrency import side_by_side
 from linewatch.feeds import arrival_ranges
 from linewatch.functions.instants import Instant
 from linewatch.jobs.report import run_report
 from linewatch.plans.defaults import REPORT_TIME, STREAM_STOPS
 from linewatch.schemas import BOTH_FEEDS, MONITORING, PROVISIONING, Feed
-from linewatch.session import side_by_side
 from linewatch.sources.csv_folders import export_csv, land_files
 from linewatch.sources.recorded import read_deliveries, read_events
 from linewatch.sources.scratch import scratch_folder, scratch_scope

@@ -16,9 +16,17 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# Spark's parser fails on a line with more than `maxColumns` fields, even in its lenient mode. It
-# sets aside room for those and for its buffer anew for every file.
-_PARSER_SIZES = {"maxColumns": "100000", "inputBufferSize": "65536"}
+_SOURCE_DEFAULTS = {
+    **CSV_DIALECT,
+    # Spark would silently skip a new file that is dated over a week before the newest one.
+    "maxFileAge": "36500d",
+    # A large backlog is loaded in several batches, so that a failure does not undo all of it.
+    "maxFilesPerTrigger": "50000",
+    # The parser fails on a line with more fields than this, even in its lenient mode. It sets
+    # aside room for them and for its buffer anew for every file.
+    "maxColumns": "100000",
+    "inputBufferSize": "65536",
+}
 
 # On a local disk Hadoop writes a checksum file beside each file, which doubles the cost of small
 # ones. Other file systems are not affected.
@@ -38,7 +46,7 @@ def stream_csv(
     to Spark's CSV source: `mode="FAILFAST"` refuses lines of the wrong length,
     `enforceSchema="false"` refuses other headers, and `maxFilesPerTrigger` limits a batch.
     """
-    reader = spark.readStream.schema(feed.wire_schema).options(**CSV_DIALECT, **_PARSER_SIZES)
+    reader = spark.readStream.schema(feed.wire_schema).options(**_SOURCE_DEFAULTS)
     rows = reader.options(**(options or {})).csv(folder)
     return rows.withColumn("arrived_at", F.col("_metadata.file_modification_time"))
 

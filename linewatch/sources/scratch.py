@@ -11,7 +11,7 @@ from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linewatch.session import side_by_side
+from linewatch.concurrency import side_by_side
 from linewatch.sources.folders import OwnFolder
 from linewatch.sources.parquet import write_table
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linewatch.concurrency import side_by_side
 from linewatch.feeds import Feeds
 from linewatch.functions.rules import (
     assignment_rank,
@@ -14,7 +15,7 @@ from linewatch.functions.rules import (
 from linewatch.operators.running import running
 from linewatch.operators.slicing import Slicing
 from linewatch.schemas import BOTH_FEEDS
-from linewatch.session import STATE_ON_DISK, side_by_side
+from linewatch.session import STATE_ON_DISK
 from linewatch.sources.batch_log import BatchLog
 from linewatch.sources.change_table import WEIGHT, ChangeTable, matching, net
 from linewatch.sources.scratch import materialize, scratch_scope

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from linewatch.analytics.attribution import is_business, with_assignment
 from linewatch.analytics.outages import OUTAGE_COLUMNS
+from linewatch.concurrency import side_by_side
 from linewatch.feeds import Feeds
 from linewatch.functions.instants import HOUR, seconds_between, shifted
 from linewatch.operators.slicing import Slicing
 from linewatch.schemas import BOTH_FEEDS, PROVISIONING
-from linewatch.session import side_by_side
 from linewatch.sources.batch_log import BatchLog
 from linewatch.sources.change_table import WEIGHT, ChangeTable, everything, net
 from linewatch.sources.scratch import materialize_all

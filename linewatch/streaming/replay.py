@@ -6,10 +6,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linewatch.concurrency import side_by_side
 from linewatch.feeds import Feeds, typed
 from linewatch.functions.instants import Instant
 from linewatch.schemas import Feed
-from linewatch.session import side_by_side
 from linewatch.sources.folders import Folder
 from linewatch.sources.parquet import write_table
 from linewatch.sources.scratch import scratch_folder, scratch_scope

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linewatch.concurrency import side_by_side
 from linewatch.feeds import Feeds
 from linewatch.functions.instants import HOUR, MINUTE, shifted
 from linewatch.functions.rules import says
 from linewatch.operators.running import running
 from linewatch.operators.slicing import Slicing
 from linewatch.schemas import DOWN, MONITORING, UP
-from linewatch.session import side_by_side
 from linewatch.sources.batch_log import BatchLog
 from linewatch.sources.change_table import ChangeTable, matching
 from linewatch.sources.scratch import materialize

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linewatch.session import side_by_side
+from linewatch.concurrency import side_by_side
 from linewatch.sources.scratch import materialize
 
 

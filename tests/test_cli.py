@@ -1,6 +1,8 @@
 """The commands, from their arguments to what they print and write."""
 
+import re
 from collections.abc import Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -57,6 +59,11 @@ def test_list(capsys):
     assert {*QUERIES, *LIVE_JOBS} <= set(capsys.readouterr().out.split())
 
 
+def test_the_guide_names_what_the_commands_can_run():
+    guide = (Path(__file__).parent.parent / "docs" / "queries.md").read_text()
+    assert re.findall(r"^- `(\w+)`", guide, re.MULTILINE) == [*QUERIES, *LIVE_JOBS]
+
+
 @pytest.mark.parametrize(
     "arguments",
     [

@@ -1,6 +1,7 @@
 """Ingest and checks of CSV deliveries, against a plain reading of the same files."""
 
 import csv
+import os
 import re
 from datetime import datetime, timezone
 from pathlib import Path
@@ -200,6 +201,25 @@ def test_an_empty_folder_gives_an_empty_table(spark, tmp_path):
     assert_rows(store.read(MONITORING), [])
 
 
+def test_a_new_file_with_an_old_date_is_loaded(spark, tmp_path):
+    store = FeedStore(spark, str(tmp_path / "store"))
+    inbox = {MONITORING: inbox_with(tmp_path / "in", f"header\n{T},first,UP\n")}
+    store.catch_up(inbox)
+    restored = tmp_path / "in" / "restored.csv"
+    restored.write_text(f"header\n{T},restored,UP\n")
+    long_ago = datetime(2020, 1, 1).timestamp()
+    os.utime(restored, (long_ago, long_ago))
+    store.catch_up(inbox)
+    assert_rows(store.read(MONITORING).select("service_id"), [("first",), ("restored",)])
+
+
+def test_a_backlog_is_loaded_in_several_batches(spark, tmp_path):
+    store = FeedStore(spark, str(tmp_path / "store"))
+    inbox = inbox_with(tmp_path / "in", *(f"header\n{T},s{n},UP\n" for n in range(3)))
+    store.catch_up({MONITORING: inbox}, {"maxFilesPerTrigger": "2"})
+    assert_rows(store.read(MONITORING).select("service_id"), [("s0",), ("s1",), ("s2",)])
+
+
 def test_stray_quotes_and_endless_lines_do_not_stop_the_ingest(spark, tmp_path):
     wide = f"{T},wide,UP{',x' * 30_000}"
     lines = ["header", f'{T},"open,UP', f'{T},a"b,"UP"x', wide, f"{T},s,UP"]

@@ -6,7 +6,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from linewatch.session import TUNING, settings, side_by_side, tuned
+from linewatch.concurrency import side_by_side
+from linewatch.session import TUNING, settings, tuned
 from linewatch.sources.folders import Folder
 from linewatch.sources.parquet import write_table
 from linewatch.sources.scratch import scratch_folder, scratch_scope
