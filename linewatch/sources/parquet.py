@@ -1,5 +1,7 @@
 """Writing Parquet tables."""
 
+import secrets
+
 from pyspark.sql import DataFrame
 
 from linewatch.session import tuned
@@ -11,3 +13,13 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     with tuned(spark):
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def append_partitioned(rows: DataFrame, path: str, partition: str) -> None:
+    """Add rows to a table that has one folder for each value of a column."""
+    # Rebalancing gives each folder few files, yet splits one that is too large for a task.
+    writer = rows.hint("rebalance", partition).write.mode("append").partitionBy(partition)
+    # Hadoop commits all that is pending under one attempt number, also what a killed job left.
+    writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+    with tuned(rows.sparkSession):
+        writer.parquet(path)

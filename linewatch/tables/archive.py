@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from linewatch.functions.instants import utc_date
 from linewatch.schemas import DOWN, MONITORING
-from linewatch.session import tuned
 from linewatch.sources.folders import Folder
+from linewatch.sources.parquet import append_partitioned
 from linewatch.sources.scratch import materialize, scratch_scope
 
 
@@ -27,12 +27,10 @@ class ReportArchive:
         """Merge a load of usable reports in, late ones into their own date."""
         distinct = reports.select(*MONITORING.columns).distinct()
         rows = distinct.withColumn("event_date", utc_date("time"))
-        with scratch_scope(), tuned(rows.sparkSession):
+        with scratch_scope():
             if self._folder.names():
                 rows = self._not_stored(materialize(rows))
-            # Rebalancing gives each date few files, yet splits a date that is too large for one.
-            writer = rows.hint("rebalance", "event_date").write.mode("append")
-            writer.partitionBy("event_date").parquet(self.path)
+            append_partitioned(rows, self.path, "event_date")
 
     def read(self) -> DataFrame:
         """The archive: `time`, `service_id`, `status` and `event_date`."""

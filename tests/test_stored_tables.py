@@ -56,6 +56,15 @@ def test_the_archive_keeps_each_report_once_under_its_own_date(spark, tmp_path):
     assert (path / "event_date=2025-04-01").is_dir()
 
 
+def test_files_of_a_killed_load_do_not_enter_the_archive(spark, tmp_path):
+    reports = feeds_of(spark, [(0, "a", DOWN)]).reports
+    # What a finished task leaves behind if the application dies before the job is committed.
+    ReportArchive(spark, f"{tmp_path}/_temporary/0/task_20250401_0001_m_000000").load(reports)
+    archive = ReportArchive(spark, str(tmp_path))
+    archive.load(reports)
+    assert_rows(archive.read(), [(at(0), "a", DOWN, date(2025, 4, 1))])
+
+
 def test_the_archive_takes_the_times_of_unset_clocks(spark, tmp_path):
     times = ["0001-01-01T00:00:00+01:00", "9999-12-31T23:59:59-05:00"]
     reports = Feeds(frame(spark, MONITORING.wire_schema, [(t, "a", UP) for t in times])).reports
