@@ -7,6 +7,7 @@ from linewatch.analytics.outages import OUTAGE_COLUMNS, OUTAGE_NAMES, down_runs
 from linewatch.functions.instants import seconds_between
 from linewatch.functions.rules import says
 from linewatch.operators.intervals import ends_after
+from linewatch.operators.lookup import sliced_join
 from linewatch.operators.slicing import Slicing
 from linewatch.schemas import DOWN, MONITORING
 from linewatch.sources.batch_log import BatchLog
@@ -42,7 +43,7 @@ class OutageLedger:
         fresh = self.reports.batch(load_no)
         with scratch_scope():
             if self.outages.is_new():
-                self.outages.replace(load_no, everything, self._derive(fresh))
+                self.outages.replace(load_no, everything, self._derive(fresh, _slicing(fresh)))
             else:
                 self._repair(load_no, fresh)
 
@@ -50,8 +51,7 @@ class OutageLedger:
         """Start, end and duration of every outage; the last two are null while it is open."""
         return described(self.outages.read()).select(OUTAGE_COLUMNS)
 
-    def _derive(self, reports: DataFrame) -> DataFrame:
-        slicing = Slicing.measure("service_id", "time", reports)
+    def _derive(self, reports: DataFrame, slicing: Slicing) -> DataFrame:
         return down_runs(reports, slicing, count_instants=self._count_instants)
 
     def _repair(self, load_no: int, fresh: DataFrame) -> None:
@@ -66,9 +66,11 @@ class OutageLedger:
         )
         # An outage that began before the new reports is stood in for by its first report alone.
         stand_ins = begun.withColumns({"time": F.col("since"), "status": F.lit(DOWN)})
-        redone = self._derive(fresh.union(overtaken).union(stand_ins.select(fresh.columns)))
+        reports = fresh.union(overtaken).union(stand_ins.select(fresh.columns))
+        slicing = _slicing(reports)
+        redone = self._derive(reports, slicing)
         if self._count_instants:
-            redone = _add_skipped_instants(redone, begun, overtaken)
+            redone = _add_skipped_instants(redone, begun, overtaken, slicing)
         self.outages.replace(load_no, in_doubt, redone)
 
 
@@ -78,11 +80,17 @@ def described(outages: DataFrame) -> DataFrame:
     return timed.withColumnsRenamed({**OUTAGE_NAMES, "instants": "down_reports"})
 
 
-def _add_skipped_instants(redone: DataFrame, begun: DataFrame, overtaken: DataFrame) -> DataFrame:
+def _slicing(reports: DataFrame) -> Slicing:
+    return Slicing.measure("service_id", "time", reports)
+
+
+def _add_skipped_instants(
+    redone: DataFrame, begun: DataFrame, overtaken: DataFrame, slicing: Slicing
+) -> DataFrame:
     """Give outages that had a stand-in the count of their reports that were not read again."""
+    alarms = slicing.unpile(overtaken.where(says(DOWN)))
     read_again = (
-        overtaken.where(says(DOWN))
-        .join(begun, "service_id")
+        sliced_join(alarms, begun, slicing, "time")
         .where(ends_after(F.col("until"), F.col("time")))
         .select("service_id", "since", "time", F.lit(-1).alias("instants"))
         .distinct()
