@@ -1,10 +1,11 @@
 import random
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
 
 from linewatch.functions.instants import parse_instant, to_instant, utc_date, utc_week
+from linewatch.functions.office_hours import OfficeHours
 from linewatch.functions.rules import rank_is_down, rank_time, report_rank
 from linewatch.functions.text import split_fields, split_lines
 from tests.comparison import assert_rows
@@ -72,6 +73,17 @@ def test_dates_and_weeks_are_in_utc(spark):
     assert_rows(times.select("time", utc_date("time"), utc_week("time")), expected)
 
 
+@pytest.mark.parametrize("hours", [OfficeHours(), OfficeHours(6, 22, 6), OfficeHours(0, 24, 7)])
+def test_office_seconds_equal_a_count_of_half_hours(spark, hours):
+    ticks = [datetime(1969, 12, 20) + timedelta(minutes=30 * n) for n in range(1000)]
+    is_open = [t.weekday() < hours.days and hours.opens <= t.hour < hours.closes for t in ticks]
+    rng = random.Random(5)
+    spans = [sorted(rng.choices(range(len(ticks)), k=2)) for _ in range(200)]
+    expected = [(ticks[a], ticks[b], 1800 * sum(is_open[a:b])) for a, b in spans]
+    stretches = frame(spark, "since timestamp, until timestamp", expected)
+    assert_rows(stretches.select("*", hours.seconds_between("since", "until")), expected)
+
+
 def test_report_rank_keeps_time_and_verdict(spark):
     rows = [(time, status) for time in VALID_TIMES.values() for status in ("DOWN", "UP", None)]
     ranks = frame(spark, "time timestamp, status string", rows).select(report_rank().alias("rank"))

@@ -11,13 +11,14 @@ from linewatch.functions.instants import HOUR
 from linewatch.plans.inputs import read_feeds
 from linewatch.plans.sql import defining_sql
 from linewatch.schemas import BUSINESS, DOWN, MONITORING, PROVISIONING, UP
+from linewatch.sources.batch_log import BatchLog
 from linewatch.sources.folders import Folder
 from linewatch.streaming.alarms import AlarmSessions, ChangeAlarms
 from linewatch.streaming.downtime import DowntimeList, DowntimeNotices, ServiceStates
 from linewatch.streaming.ingest import FeedStore
 from linewatch.streaming.job import StreamJob
 from linewatch.streaming.outages import BusinessDowntimeStats, LongOutageAlerts, OutageFeed
-from linewatch.streaming.replay import Landing
+from linewatch.streaming.replay import Landing, replay
 from linewatch.streaming.reports import DistinctReports, LateReportRouter, StatusWindows
 from tests.comparison import assert_matches_sql, assert_rows, rows_of
 from tests.samples import at, feeds_of, iso
@@ -107,6 +108,24 @@ def test_a_batch_may_end_inside_a_delivery(spark, awkward_dir, tmp_path, job_typ
     assert_matches_sql(job.read(), defining_sql(query_name), awkward_dir)
 
 
+@pytest.mark.parametrize(
+    "job_type, query_name",
+    [
+        (BusinessDowntimeStats, "stream_business_downtime_stats"),
+        (DowntimeNotices, "stream_downtime_notifications"),
+        (LongOutageAlerts, "stream_long_outage_alerts"),
+    ],
+)
+def test_merging_stored_batches_changes_nothing(
+    spark, awkward_dir, monkeypatch, tmp_path, job_type, query_name
+):
+    monkeypatch.setattr(BatchLog, "MERGE_FACTOR", 2)
+    job = job_type(spark, str(tmp_path))
+    stops = [f"2025-04-10T{hour:02d}:00:00Z" for hour in (0, 8, 11, 12)]
+    replay(read_feeds(spark, awkward_dir, feeds=job.reads), job, stops)
+    assert_matches_sql(job.read(), defining_sql(query_name), awkward_dir)
+
+
 def test_routing_loses_no_report(spark, awkward_dir, tmp_path):
     recorded = read_feeds(spark, awkward_dir, feeds=[MONITORING])
     job = deliver(LateReportRouter(spark, str(tmp_path)), recorded)
