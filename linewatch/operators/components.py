@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linewatch.operators.lookup import join_summary
-from linewatch.sources.scratch import materialize
+from linewatch.sources.scratch import materialize, release
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -23,20 +23,25 @@ def connected_components(links: DataFrame) -> DataFrame:
     while not arcs.isEmpty():
         renaming = materialize(_first_within_two_steps(arcs, seed=len(renamings)))
         renamings.append(renaming)
-        arcs = materialize(_contract(arcs, renaming))
+        superseded, arcs = arcs, materialize(_contract(arcs, renaming))
+        release(superseded)
     if not renamings:
         return arcs.select(F.col("a").alias("node"), F.col("b").alias("component"))
 
+    final = materialize(_one_after_another(renamings))
+    release(arcs, *(renaming for renaming in renamings if renaming is not final))
+    return final.withColumnRenamed("name", "component")
+
+
+def _one_after_another(renamings: list[DataFrame]) -> DataFrame:
+    """The name that each `node` of the first renaming has after the last."""
     # Going from the last pass to the first touches the full list of nodes only once.
-    final = renamings.pop()
-    while renamings:
+    *earlier, final = renamings
+    for renaming in reversed(earlier):
         later = final.select(F.col("node").alias("name"), F.col("name").alias("final"))
-        final = (
-            renamings.pop()
-            .join(later, "name", "left")
-            .select("node", F.coalesce("final", "name").alias("name"))
-        )
-    return final.withColumnRenamed("name", "component")
+        renamed = renaming.join(later, "name", "left")
+        final = renamed.select("node", F.coalesce("final", "name").alias("name"))
+    return final
 
 
 def _arcs(links: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from functools import partial
 from pathlib import Path
-from weakref import WeakSet
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,16 +18,12 @@ from linewatch.sources.parquet import write_table
 SHARED_FOLDER = "spark.checkpoint.dir"
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
-_tables: WeakSet[DataFrame] = WeakSet()
+_tables: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder that lasts as long as the enclosing `scratch_scope`, or the application."""
-    path = f"{shared_folder(spark)}/linewatch-{uuid.uuid4().hex}"
-    folder = OwnFolder(spark, path)
-    if (scope := _scope.get()) is not None:
-        scope.callback(folder.remove)
-    return path
+    return _new_folder(spark).path
 
 
 @contextmanager
@@ -47,8 +43,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     if rows in _tables:
         return rows
-    table = write_table(rows, f"{scratch_folder(rows.sparkSession)}/rows")
-    _tables.add(table)
+    folder = _new_folder(rows.sparkSession)
+    table = write_table(rows, f"{folder.path}/rows")
+    _tables[table] = folder
     return table
 
 
@@ -57,6 +54,12 @@ def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     return side_by_side(frames[0].sparkSession, *(partial(materialize, rows) for rows in frames))
 
 
+def release(*tables: DataFrame) -> None:
+    """Remove tables that the caller has materialized and that nothing will read again."""
+    for table in tables:
+        _tables.pop(table).remove()
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints. Only local sessions may leave it unset."""
     named = spark.conf.get(SHARED_FOLDER, None) or spark.sparkContext.getCheckpointDir()
@@ -65,3 +68,10 @@ def shared_folder(spark: SparkSession) -> str:
     if not spark.sparkContext.master.startswith("local"):
         raise ValueError(f"set {SHARED_FOLDER} to a folder that all executors can reach")
     return Path(tempfile.gettempdir()).as_uri()
+
+
+def _new_folder(spark: SparkSession) -> OwnFolder:
+    folder = OwnFolder(spark, f"{shared_folder(spark)}/linewatch-{uuid.uuid4().hex}")
+    if (scope := _scope.get()) is not None:
+        scope.callback(folder.remove)
+    return folder
