@@ -31,3 +31,8 @@ def split_fields(line: Column) -> Column:
     # Group 1 is the opening quote, if any; the field may hold commas only after one.
     field = r'\G("?)((?<=")[^"]*|[^,]*)\1,'
     return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(field), 2)
+
+
+def leading_fields(line: Column, count: int) -> Column:
+    """A list that begins with the first `count` of `split_fields`, and is cheaper to come by."""
+    return F.when(line.contains('"'), split_fields(line)).otherwise(F.split(line, ",", count + 1))

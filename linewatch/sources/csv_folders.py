@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linewatch.functions.text import leading_fields
 from linewatch.schemas import Feed
 from linewatch.session import tuned
 
@@ -16,18 +17,35 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Has the CSV source give each line whole, since no line holds the separator and nothing is quoted.
+_WHOLE_LINES = {"sep": "\r", "quote": ""}
+
 _SOURCE_DEFAULTS = {
     **CSV_DIALECT,
     # Spark would silently skip a new file that is dated over a week before the newest one.
     "maxFileAge": "36500d",
     # A large backlog is loaded in several batches, so that a failure does not undo all of it.
     "maxFilesPerTrigger": "50000",
-    # The parser fails on a line with more fields than this, even in its lenient mode. It sets
-    # aside room for them and for its buffer anew for every file.
-    "maxColumns": "100000",
+    # The parser sets this buffer aside anew for every file.
     "inputBufferSize": "65536",
 }
 
+# The options, in lower case, that choose files and have no bearing on how a line is split.
+_FILE_OPTIONS = {
+    "filenameonly",
+    "ignorecorruptfiles",
+    "ignoremissingfiles",
+    "latestfirst",
+    "maxfileage",
+    "maxfilespertrigger",
+    "pathglobfilter",
+    "recursivefilelookup",
+}
+
+_FILES_PER_TASK = 1000
+# A file with line breaks inside its values has to be read by one task.
+_ROWS_PER_EXPORTED_FILE = 2_000_000
+
 # On a local disk Hadoop writes a checksum file beside each file, which doubles the cost of small
 # ones. Other file systems are not affected.
 _NO_CHECKSUM_FILES = {
@@ -42,13 +60,22 @@ def stream_csv(
     """A feed's folder as a stream of text rows, with the time of their file as `arrived_at`.
 
     Each file's first line is skipped and fields are mapped by position, so both spellings of the
-    provisioning header load. Missing fields are null and surplus ones are ignored. `options` go
-    to Spark's CSV source: `mode="FAILFAST"` refuses lines of the wrong length,
-    `enforceSchema="false"` refuses other headers, and `maxFilesPerTrigger` limits a batch.
+    provisioning header load. Missing fields are null and surplus ones are ignored, however many.
+    Lines of nothing but spaces and control characters, such as tabs, count as blank.
+
+    `options` go to Spark's CSV source: `maxFilesPerTrigger` limits a batch, `mode="FAILFAST"`
+    refuses lines of the wrong length, and `enforceSchema="false"` refuses other headers. With an
+    option on parsing, Spark's parser splits the lines, and refuses those wider than `maxColumns`.
     """
-    reader = spark.readStream.schema(feed.wire_schema).options(**_SOURCE_DEFAULTS)
-    rows = reader.options(**(options or {})).csv(folder)
-    return rows.withColumn("arrived_at", F.col("_metadata.file_modification_time"))
+    options = options or {}
+    reader = spark.readStream.options(**_SOURCE_DEFAULTS).options(**options)
+    arrived_at = F.col("_metadata.file_modification_time").alias("arrived_at")
+    if not _FILE_OPTIONS.issuperset(map(str.lower, options)):
+        return reader.schema(feed.wire_schema).csv(folder).select(*feed.fields, arrived_at)
+    lines = reader.options(**_WHOLE_LINES).schema("line string").csv(folder)
+    rows = lines.select(leading_fields(F.col("line"), len(feed.fields)).alias("fields"), arrived_at)
+    named = (F.get("fields", place).alias(name) for place, name in enumerate(feed.fields))
+    return rows.select(*named, "arrived_at")
 
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,12 +90,14 @@ def read_files(spark: SparkSession, folder: str) -> DataFrame:
 def land_files(deliveries: DataFrame, folder: str) -> None:
     """Add each row's `content` to the folder as a file of its own, with a final line break."""
     # The cost is per file, not per byte, so even a small table is worth spreading.
-    tasks = deliveries.sparkSession.sparkContext.defaultParallelism
+    cores = deliveries.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, deliveries.count() // _FILES_PER_TASK)
     contents = deliveries.repartition(tasks, "file_id").select("content")
     contents.write.mode("append").options(maxRecordsPerFile=1, **_NO_CHECKSUM_FILES).text(folder)
 
 
 def export_csv(events: DataFrame, feed: Feed, folder: str) -> None:
     """Add raw events to the folder as CSV files, every value as it stands."""
+    writer = events.select(*feed.fields).write.mode("append")
     with tuned(events.sparkSession):
-        events.select(*feed.fields).write.mode("append").options(**CSV_DIALECT).csv(folder)
+        writer.options(maxRecordsPerFile=_ROWS_PER_EXPORTED_FILE, **CSV_DIALECT).csv(folder)

@@ -25,6 +25,7 @@ from tests.samples import at, write_tables
 
 # Made-up files, each damaged on purpose in its own way, and the verdict on its header.
 T = "2025-04-01T00:00:00Z"
+SURPLUS = ",x" * 200_000
 MONITORING_FILES = [
     ("ok", f"time,service_id,status\n{T},s1,DOWN\n{T},s2,DOWN"),
     ("ok", f"time,service_id,status\n{T},s1,DOWN\n{T},s2,DOWN"),
@@ -40,6 +41,7 @@ MONITORING_FILES = [
     ("no_header", f"{T},s8,DOWN\n{T},s9,DOWN\n"),
     ("unknown", f"time, service_id,status\n{T},s10,UP\n"),
     ("unknown", "time,time,status\n"),
+    ("ok", f'time,service_id,status\n{T},wide,DOWN{SURPLUS}\n{T},"wide,too",UP{SURPLUS}\n'),
 ]
 PROVISIONING_FILES = [
     ("ok", f'time,service_id,customer_id,segment\n{T},s1,c1,BUSINESS\n{T},"a,b",c2,\n{T},s3,,\n'),
@@ -47,6 +49,7 @@ PROVISIONING_FILES = [
     ("ok", "time,service_id,customer_id,segment\n2025-04-02T00:00:00Z,s2\n"),
     ("reordered", f"time,customer_id,service_id,segment\n{T},c3,s7,RESIDENTIAL\n"),
     ("unknown", "time,service_id,segment,customer_segment\n"),
+    ("ok", f"time,service_id,customer_id,segment\n{T},wide,c4,BUSINESS{SURPLUS}\n"),
 ]
 DAMAGED = {MONITORING: MONITORING_FILES, PROVISIONING: PROVISIONING_FILES}
 
@@ -221,13 +224,19 @@ def test_a_backlog_is_loaded_in_several_batches(spark, tmp_path):
 
 
 def test_stray_quotes_and_endless_lines_do_not_stop_the_ingest(spark, tmp_path):
-    wide = f"{T},wide,UP{',x' * 30_000}"
-    lines = ["header", f'{T},"open,UP', f'{T},a"b,"UP"x', wide, f"{T},s,UP"]
+    wide = f"{T},wide,UP{SURPLUS}"
+    lines = [f"header{SURPLUS}", f'{T},"open,UP', f'{T},a"b,"UP"x', wide, f"{T},s,UP"]
     store = FeedStore(spark, str(tmp_path / "store"))
     store.catch_up({MONITORING: inbox_with(tmp_path / "in", "\n".join(lines))})
     assert_rows(store.read(MONITORING).select("time"), [(at(0),)] * 4)
 
 
+def test_a_line_of_tabs_counts_as_blank(spark, tmp_path):
+    store = FeedStore(spark, str(tmp_path / "store"))
+    store.catch_up({MONITORING: inbox_with(tmp_path / "in", f"\t\nheader\n\t \n{T},\t,UP\n")})
+    assert_rows(store.read(MONITORING).drop("arrived_at"), [(at(0), "\t", "UP")])
+
+
 @pytest.mark.parametrize(
     "options, content",
     [
