@@ -13,7 +13,7 @@ from linewatch.operators.components import connected_components
 from linewatch.operators.intervals import label_chains
 from linewatch.operators.lookup import join_summary
 from linewatch.operators.overlap import overlap_links, overlapping_pairs
-from linewatch.sources.scratch import materialize
+from linewatch.sources.scratch import materialize, materialize_only
 
 
 def co_failing_service_pairs(feeds: Feeds) -> DataFrame:
@@ -34,7 +34,10 @@ def co_failing_service_pairs(feeds: Feeds) -> DataFrame:
 
 def shared_fault_groups(feeds: Feeds) -> DataFrame:
     """Groups of services joined by chains of co-failing pairs, named after their smallest."""
-    members = materialize(connected_components(overlap_links(_service_signatures(feeds))))
+    members = materialize_only(
+        feeds.reports.sparkSession,
+        lambda: connected_components(overlap_links(_service_signatures(feeds))),
+    )
     groups = members.groupBy("component").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")
     )

@@ -15,6 +15,7 @@ from linewatch.functions.instants import (
 )
 from linewatch.operators.intervals import edges
 from linewatch.operators.running import running
+from linewatch.operators.series import for_each_number
 from linewatch.operators.slicing import Slicing
 from linewatch.sources.scratch import materialize
 
@@ -33,8 +34,9 @@ def hourly_peak_outages(feeds: Feeds) -> DataFrame:
     steps = materialize(
         edges(outage_intervals(feeds)).groupBy("time").agg(F.sum("step").alias("down"))
     )
-    span = F.sequence(period_number(F.min("time"), HOUR), period_number(feeds.cutoff, HOUR))
-    hours = steps.agg(span.alias("hours")).select(F.explode("hours").alias("hour"))
+    start = steps.agg(period_number(F.min("time"), HOUR).alias("first"))
+    last = period_number(feeds.cutoff, HOUR)
+    hours = for_each_number(start, "hour", F.col("first"), last, spread=True)
     # A step of nothing on the hour carries the level of earlier hours into it.
     on_the_hour = hours.select(
         period_start(F.col("hour"), HOUR).alias("time"), F.lit(0).alias("down")
@@ -43,7 +45,7 @@ def hourly_peak_outages(feeds: Feeds) -> DataFrame:
         steps.withColumn("is_tick", F.lit(False)).unionByName(
             on_the_hour.withColumn("is_tick", F.lit(True))
         ),
-        Slicing.along("time", steps),
+        Slicing.measure(None, "time", steps, on_the_hour),
         "time",
         {"down": F.sum},
         ties=["is_tick"],

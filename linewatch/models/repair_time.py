@@ -10,7 +10,7 @@ from linewatch.analytics.outages import finished_outages
 from linewatch.feeds import Feeds
 from linewatch.functions.instants import Instant, seconds_between, to_instant
 from linewatch.operators.lookup import sliced_join
-from linewatch.sources.scratch import materialize
+from linewatch.sources.scratch import materialize, release
 
 # A service's own mean is moved by at most this many of its standard errors. Even a move that is
 # entirely wrong then adds only about 4% to the error of a prediction.
@@ -89,7 +89,9 @@ def repair_time_weibull_fit(feeds: Feeds) -> DataFrame:
     )
     fits = materialize(_first_guess(histogram))
     while not fits.where(F.col("step") > _LOG_SHAPE_TOLERANCE).isEmpty():
-        fits = materialize(_newton_step(histogram, fits))
+        superseded, fits = fits, materialize(_newton_step(histogram, fits))
+        release(superseded)
+    release(histogram)
     return fits.select(
         "group.segment",
         "totals.outages",

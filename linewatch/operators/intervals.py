@@ -13,6 +13,7 @@ from linewatch.functions.instants import DAY, date_of_day, period_number, shifte
 from linewatch.operators.grid import Grid
 from linewatch.operators.running import running
 from linewatch.operators.sampling import Sample
+from linewatch.operators.series import for_each_number
 from linewatch.operators.slicing import SLICE, Slicing
 
 
@@ -128,9 +129,8 @@ def _split(
     period = F.col("_period")
     opens, closes = (F.unix_date(first_day(n)).cast("long") * DAY for n in (period, period + 1))
     seconds = F.least(F.unix_seconds("until"), closes) - F.greatest(F.unix_seconds("since"), opens)
-    periods = F.sequence(period_of("since"), period_of("until"))
     return (
-        intervals.withColumn("_period", F.explode(periods))
+        for_each_number(intervals, "_period", period_of("since"), period_of("until"))
         .withColumns({"date": first_day(period), "seconds": seconds})
         .where(F.col("seconds") > 0)
         .drop("_period")

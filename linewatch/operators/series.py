@@ -5,6 +5,26 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linewatch.session import shuffle_tasks
+
+_NUMBERS_PER_PIECE = 4096
+
+
+def for_each_number(
+    rows: DataFrame, name: str, first: Column, last: Column, spread: bool = False
+) -> DataFrame:
+    """Each row once for every whole number from `first` through `last`, in a new column.
+
+    A clock that was never set makes a range of millions of periods. So ranges are built piece by
+    piece, and with `spread` the pieces go to different tasks.
+    """
+    starts = F.sequence(first, last, F.lit(_NUMBERS_PER_PIECE))
+    pieces = rows.withColumn("_piece", F.explode(starts))
+    if spread:
+        pieces = pieces.repartition(shuffle_tasks(rows.sparkSession), "_piece")
+    numbers = F.sequence("_piece", F.least(F.col("_piece") + _NUMBERS_PER_PIECE - 1, last))
+    return pieces.withColumn(name, F.explode(numbers)).drop("_piece")
+
 
 def fill_periods(
     series: DataFrame, period: str, keys: Sequence[str] = (), through: Column | None = None
@@ -17,10 +37,10 @@ def fill_periods(
     amounts = [name for name in series.columns if name not in (*keys, period)]
     following = F.lead(period).over(Window.partitionBy(*keys).orderBy(period))
     last = F.coalesce(following - 1, F.col(period) if through is None else through)
-    zeroed = {name: F.when(F.col("_skip") == 0, F.col(name)).otherwise(0) for name in amounts}
+    is_own = F.col("_number") == F.col(period)
+    zeroed = {name: F.when(is_own, F.col(name)).otherwise(0) for name in amounts}
     return (
-        series.withColumn("_last", last)
-        .select(*keys, *amounts, F.posexplode(F.sequence(period, "_last")).alias("_skip", period))
-        .withColumns(zeroed)
+        for_each_number(series.withColumn("_last", last), "_number", F.col(period), F.col("_last"))
+        .withColumns({**zeroed, period: F.col("_number")})
         .select(*series.columns)
     )

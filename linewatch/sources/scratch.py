@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from functools import partial
@@ -41,12 +41,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     survives the loss of executors and gives the optimizer a true size to choose joins by. A frame
     that came from this function is returned as it is.
     """
-    if rows in _tables:
-        return rows
-    folder = _new_folder(rows.sparkSession)
-    table = write_table(rows, f"{folder.path}/rows")
-    _tables[table] = folder
-    return table
+    return rows if rows in _tables else _store(rows, _new_folder(rows.sparkSession))
 
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
@@ -54,6 +49,13 @@ def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     return side_by_side(frames[0].sparkSession, *(partial(materialize, rows) for rows in frames))
 
 
+def materialize_only(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` what a function returns, and remove all scratch space that it used."""
+    folder = _new_folder(spark)
+    with scratch_scope():
+        return _store(build(), folder)
+
+
 def release(*tables: DataFrame) -> None:
     """Remove tables that the caller has materialized and that nothing will read again."""
     for table in tables:
@@ -70,6 +72,12 @@ def shared_folder(spark: SparkSession) -> str:
     return Path(tempfile.gettempdir()).as_uri()
 
 
+def _store(rows: DataFrame, folder: OwnFolder) -> DataFrame:
+    table = write_table(rows, f"{folder.path}/rows")
+    _tables[table] = folder
+    return table
+
+
 def _new_folder(spark: SparkSession) -> OwnFolder:
     folder = OwnFolder(spark, f"{shared_folder(spark)}/linewatch-{uuid.uuid4().hex}")
     if (scope := _scope.get()) is not None:
