@@ -1,5 +1,7 @@
 """How services behave: their reliability types, and the days on which they act out of character."""
 
+from math import sqrt
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
@@ -10,7 +12,7 @@ from linewatch.analytics.reliability import service_daily_downtime
 from linewatch.feeds import Feeds
 from linewatch.functions.instants import DAY, HOUR, date_of_day, period_number, utc_date
 from linewatch.functions.rules import has_documented_values
-from linewatch.operators.series import fill_periods
+from linewatch.operators.series import for_each_number
 from linewatch.schemas import MONITORING
 from linewatch.sources.scratch import materialize
 
@@ -23,6 +25,10 @@ _DAILY_UNITS = {"reports": 1, "odd_reports": 1, "outages": 1, "down_seconds": HO
 _CHANCE_SPREAD = 0.5
 # Turns a median absolute deviation into the standard deviation of normal data.
 _MAD_TO_SPREAD = 1.4826
+# A service is taken into operation when it reports on this many days within this many.
+_OPENING_REPORT_DAYS, _OPENING_DAYS = 3, 15
+# A silence of more days is an event to be flagged, and never a habit.
+_LONGEST_HABITUAL_PAUSE = 7
 
 
 def service_behaviour_clusters(feeds: Feeds, types: int = 5) -> DataFrame:
@@ -75,54 +81,87 @@ def _fit_kmeans(points: DataFrame, clusters: int) -> KMeansModel:
             seed=attempt,
         ).fit(points)
         if all(model.summary.clusterSizes):
-            break
-    return model
+            return model
+    raise RuntimeError(f"k-means left one of {clusters} clusters empty {_KMEANS_ATTEMPTS} times")
 
 
 def unusual_service_days(feeds: Feeds, min_score: float = 6.0, min_days: int = 7) -> DataFrame:
     """The days on which a service departed far from its own habits, and in which `measure`.
 
-    Every whole day from a service's first report to the cut-off counts, silent ones too. A day's
-    `score` is its greatest distance from the service's median over all measures, in robust
-    standard deviations of the square root, so that the unusual days do not set the standard.
-    `observed` and `usual` are the day's and the median value of that measure. Services with fewer
-    than `min_days` have no habits yet.
+    Every whole day with a report is judged, and so is every silent one since the service was taken
+    into operation. A day's `score` is its greatest distance from the service's median over all
+    measures, in robust standard deviations of the square root, so that the unusual days do not set
+    the standard. `observed` and `usual` are the day's and the median value of that measure.
+
+    Stray early reports and long silences form no habits. A service with fewer than `min_days`
+    other days is judged by the habits of the whole network.
     """
+    days = materialize(_service_days(feeds))
     history = Window.partitionBy("service_id")
-    roots = {name: F.sqrt(F.col(name) / unit) for name, unit in _DAILY_UNITS.items()}
-    distances = {
-        f"{name}_distance": F.abs(root - F.median(root).over(history))
-        for name, root in roots.items()
-    }
+    has_habits = F.count_if("is_habit").over(history) >= min_days
 
-    def finding(name: str) -> Column:
+    def median(value: Column, of_network: float) -> Column:
+        own = F.median(F.when(F.col("is_habit"), value)).over(history)
+        return F.when(has_habits, own).otherwise(of_network)
+
+    roots = {name: F.sqrt(F.col(name) / unit) for name, unit in _DAILY_UNITS.items()}
+    usual = _network_medians(days, {name: F.col(name) for name in roots})
+    centres = {name: sqrt(usual[name] / unit) for name, unit in _DAILY_UNITS.items()}
+    deviations = _network_medians(days, {n: F.abs(root - centres[n]) for n, root in roots.items()})
+    findings = []
+    for name, root in roots.items():
+        days = days.withColumn(f"{name}_distance", F.abs(root - median(root, centres[name])))
         distance = F.col(f"{name}_distance")
-        spread = F.median(distance).over(history) * _MAD_TO_SPREAD
-        return F.struct(
+        spread = median(distance, deviations[name]) * _MAD_TO_SPREAD
+        finding = F.struct(
             (distance / F.greatest(spread, F.lit(_CHANCE_SPREAD))).alias("score"),
             F.lit(name).alias("measure"),
             F.col(name).alias("observed"),
-            F.median(name).over(history).alias("usual"),
+            median(F.col(name), usual[name]).alias("usual"),
         )
+        findings.append(finding)
 
     return (
-        _service_days(feeds)
-        .withColumns({**distances, "days": F.count("*").over(history)})
-        .withColumn("worst", F.greatest(*map(finding, _DAILY_UNITS)))
-        .where((F.col("days") >= min_days) & (F.col("worst.score") >= min_score))
+        days.withColumn("worst", F.greatest(*findings))
+        .where(F.col("worst.score") >= min_score)
         .withColumn("report_date", date_of_day(F.col("day")))
         .select("service_id", "report_date", *_DAILY_UNITS, "worst.*")
     )
 
 
+def _network_medians(days: DataFrame, values: dict[str, Column]) -> dict[str, float]:
+    """The median of each value over the habitual days of all services; 0 without any."""
+    medians = days.where("is_habit").agg(*(F.percentile_approx(v, 0.5) for v in values.values()))
+    return {name: median or 0.0 for name, median in zip(values, medians.first())}
+
+
 def _service_days(feeds: Feeds) -> DataFrame:
-    """The watched measures for each service and whole `day`, from its first report on."""
-    today = period_number(feeds.cutoff, DAY)
-    reporting = feeds.reports.groupBy("service_id", period_number("time", DAY).alias("day")).agg(
-        F.count("*").alias("reports"),
-        F.count_if(~has_documented_values(MONITORING)).alias("odd_reports"),
+    """The watched measures for each service and whole `day` to be judged, and `is_habit`."""
+    day, today = F.col("day"), period_number(feeds.cutoff, DAY)
+    in_order = Window.partitionBy("service_id").orderBy("day")
+    opens = F.coalesce(F.lead(day, _OPENING_REPORT_DAYS - 1).over(in_order), today) - day
+    pause = F.coalesce(F.lead(day).over(in_order), today) - day - 1
+    in_operation = F.bool_or(F.col("opens") < _OPENING_DAYS).over(in_order)
+    reporting = (
+        feeds.reports.groupBy("service_id", period_number("time", DAY).alias("day"))
+        .agg(
+            F.count("*").alias("reports"),
+            F.count_if(~has_documented_values(MONITORING)).alias("odd_reports"),
+        )
+        .where(day < today)
+        .withColumns({"opens": opens, "pause": pause})
+        .withColumn("in_operation", in_operation)
+    )
+
+    silent_days = F.when(F.col("in_operation"), F.col("pause")).otherwise(0)
+    has_reports = F.col("later") == 0
+    is_brief = F.col("pause") <= _LONGEST_HABITUAL_PAUSE
+    judged = for_each_number(reporting, "later", F.lit(0), silent_days).select(
+        "service_id",
+        (day + F.col("later")).alias("day"),
+        *(F.when(has_reports, F.col(name)).alias(name) for name in ("reports", "odd_reports")),
+        (F.col("in_operation") & (has_reports | is_brief)).alias("is_habit"),
     )
-    day = F.unix_date("report_date").cast("long").alias("day")
-    failing = service_daily_downtime(feeds).select("service_id", day, "outages", "down_seconds")
-    days = reporting.join(failing, ["service_id", "day"], "full").fillna(0, list(_DAILY_UNITS))
-    return fill_periods(days.where(F.col("day") < today), "day", ["service_id"], through=today - 1)
+    date = F.unix_date("report_date").cast("long").alias("day")
+    failing = service_daily_downtime(feeds).select("service_id", date, "outages", "down_seconds")
+    return judged.join(failing, ["service_id", "day"], "left").fillna(0, list(_DAILY_UNITS))

@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.clustering import KMeansSummary
 from pyspark.sql import DataFrame
 
 from linewatch.functions.instants import DAY, HOUR, to_instant
@@ -191,6 +192,12 @@ def test_few_distinct_services_still_fill_the_clusters(spark, kinds):
     assert (result.groupby("down_seconds").cluster_id.nunique() == 1).all()
 
 
+def test_an_empty_cluster_is_never_returned(spark, monkeypatch):
+    monkeypatch.setattr(KMeansSummary, "clusterSizes", [2, 0])
+    with pytest.raises(RuntimeError, match="empty"):
+        service_behaviour_clusters(feeds_of(spark, [(0, "a", DOWN), (50, "b", DOWN)], as_of=100))
+
+
 def test_unusual_days_are_judged_by_each_services_own_habits(spark):
     def outages_on(service: str, day: int, count: int) -> list[tuple]:
         starts = [day * DAY + HOUR * n for n in range(count)]
@@ -206,11 +213,28 @@ def test_unusual_days_are_judged_by_each_services_own_habits(spark):
         found.select("service_id", "report_date", "measure", "observed", "usual"),
         [
             ("calm", at(9 * DAY).date(), "outages", 14, 0.0),
+            ("new", at(13 * DAY).date(), "outages", 14, 0.0),
             ("polled", at(4 * DAY).date(), "reports", 0, 24.0),
         ],
     )
 
 
+def test_a_stray_early_report_changes_no_habits(spark):
+    strays = {"40 days early": (-40, UP), "unset clock": (-20_179, UP), "alarmed": (-400, DOWN)}
+    reports = [(day * DAY, service, status) for service, (day, status) in strays.items()]
+    reports += [(hour * HOUR, service, UP) for service in strays for hour in range(30 * 24)]
+    found = unusual_service_days(feeds_of(spark, reports, as_of=30 * DAY))
+    expected = [(service, at(day * DAY).date()) for service, (day, _) in strays.items()]
+    assert_rows(found.select("service_id", "report_date"), expected)
+
+
+def test_a_long_silence_is_flagged_throughout_and_never_becomes_the_habit(spark):
+    reports = [(hour * HOUR, "s", UP) for hour in (*range(8 * 24), *range(30 * 24, 32 * 24))]
+    found = unusual_service_days(feeds_of(spark, reports, as_of=45 * DAY))
+    silent = [(at(day * DAY).date(), 0, 24.0) for day in (*range(8, 30), *range(32, 45))]
+    assert_rows(found.select("report_date", "observed", "usual"), silent)
+
+
 def test_few_recorded_days_are_unusual(spark, medium_dir, outages):
     found = predictions.unusual_service_days(spark, medium_dir).count()
     assert 0 < found < 0.02 * 38 * outages.service_id.nunique()
