@@ -6,12 +6,13 @@ Later changes do not matter, so an outage stays with the customer who first felt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linewatch.analytics.outages import OUTAGE_COLUMNS, OUTAGE_NAMES, outages_so_far
+from linewatch.analytics.outages import OUTAGE_COLUMNS, OUTAGE_NAMES, ended_at, signals
 from linewatch.feeds import Feeds
-from linewatch.functions.rules import has_customer
+from linewatch.functions.rules import has_customer, says
 from linewatch.operators.asof import asof_join
+from linewatch.operators.runs import runs_with_asof
 from linewatch.operators.slicing import Slicing
-from linewatch.schemas import BUSINESS
+from linewatch.schemas import BUSINESS, DOWN
 
 
 def is_business() -> Column:
@@ -31,15 +32,16 @@ def with_assignment(
     rows: DataFrame, time: str, assignments: DataFrame, slicing: Slicing
 ) -> DataFrame:
     """Add `assigned_at`, `customer_id` and `segment` of the provisioning row in force at `time`."""
-    offers = assignments.select(
-        "service_id", F.col("time").alias("assigned_at"), "customer_id", "segment"
-    )
-    return asof_join(rows, offers, slicing, time, "assigned_at")
+    return asof_join(rows, _holders(assignments), slicing, time, "assigned_at")
 
 
 def attributed_outages(feeds: Feeds) -> DataFrame:
     """All `outages_so_far`, each with the provisioning row in force at its start, if any."""
-    return with_assignment(outages_so_far(feeds), "since", feeds.assignments, feeds.slicing)
+    reports, holders = signals(feeds.reports), _holders(feeds.assignments)
+    outages = runs_with_asof(
+        reports, holders, feeds.slicing, says(DOWN), "assigned_at", only=F.col("state")
+    )
+    return ended_at(feeds.cutoff, outages.drop("state", "previous"))
 
 
 def customer_outages(feeds: Feeds) -> DataFrame:
@@ -83,3 +85,8 @@ def monitoring_with_customer(feeds: Feeds) -> DataFrame:
         tagged = with_assignment(reports, "time", feeds.assignments, feeds.slicing)
     segment = F.when(has_customer(), F.col("segment")).alias("segment")
     return tagged.select(*reports.columns, "customer_id", segment)
+
+
+def _holders(assignments: DataFrame) -> DataFrame:
+    assigned_at = F.col("time").alias("assigned_at")
+    return assignments.select("service_id", assigned_at, "customer_id", "segment")

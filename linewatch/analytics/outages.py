@@ -4,7 +4,7 @@ Only UP and DOWN count, and at one instant UP comes first. An outage begins with
 a run and ends with the next UP. One that has not ended is open.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linewatch.analytics.state import active_provisioning
@@ -23,9 +23,14 @@ OUTAGE_NAMES = {"since": "downtime_start", "until": "downtime_end"}
 OUTAGE_COLUMNS = ["service_id", "downtime_start", "downtime_end", "duration_seconds"]
 
 
+def signals(reports: DataFrame) -> DataFrame:
+    """The reports that say UP or DOWN."""
+    return reports.where(says(UP) | says(DOWN))
+
+
 def status_runs(reports: DataFrame, slicing: Slicing, **options) -> DataFrame:
     """Each service's alternating stretches of UP and DOWN; `state` is true while it is down."""
-    return runs(reports.where(says(UP) | says(DOWN)), slicing, says(DOWN), **options)
+    return runs(signals(reports), slicing, says(DOWN), **options)
 
 
 def down_runs(reports: DataFrame, slicing: Slicing, **options) -> DataFrame:
@@ -45,8 +50,13 @@ def finished_outages(feeds: Feeds) -> DataFrame:
 
 def outages_so_far(feeds: Feeds) -> DataFrame:
     """`outage_intervals` with open ones ended at the cut-off, `is_open` and `duration_seconds`."""
-    until = F.coalesce("until", feeds.cutoff)
-    return outage_intervals(feeds).withColumns(
+    return ended_at(feeds.cutoff, outage_intervals(feeds))
+
+
+def ended_at(cutoff: Column, outages: DataFrame) -> DataFrame:
+    """Outages with the open ones ended at a cut-off, with `is_open` and `duration_seconds`."""
+    until = F.coalesce("until", cutoff)
+    return outages.withColumns(
         {
             "until": until,
             "is_open": F.col("until").isNull(),
@@ -111,7 +121,8 @@ def outage_detection_delays(feeds: Feeds) -> DataFrame:
     """For every outage: when the first of its DOWN reports arrived, and how long that took.
 
     Nobody could have begun a repair before `known_at`. `over_when_known` marks the outages that
-    had ended by then, which customers may have noticed while no operator could have.
+    had ended by then, which customers may have noticed while no operator could have. A report
+    that arrived before its own time comes from a clock that runs fast, and its delay is 0.
     """
     alarms = (
         feeds.reports.where(says(DOWN))
@@ -126,7 +137,7 @@ def outage_detection_delays(feeds: Feeds) -> DataFrame:
             "service_id",
             F.col("since").alias("downtime_start"),
             "known_at",
-            seconds_between("since", "known_at").alias("delay_seconds"),
+            F.greatest(seconds_between("since", "known_at"), F.lit(0)).alias("delay_seconds"),
             (F.col("until") <= F.col("known_at")).eqNullSafe(True).alias("over_when_known"),
         )
     )

@@ -21,7 +21,8 @@ class Feeds:
     """A network's monitoring and provisioning events, as of an instant.
 
     The frames may be raw (text times, `customer_segment`) or typed, bounded or streaming. A feed
-    that an analysis does not read may be left out. Without `as_of` all events count.
+    that an analysis does not read may be left out. Without `as_of` all events count. A `slicing`
+    that is known from earlier work on much the same events saves the scan that measures one.
     """
 
     def __init__(
@@ -29,15 +30,22 @@ class Feeds:
         monitoring: DataFrame | None = None,
         provisioning: DataFrame | None = None,
         as_of: Instant | None = None,
+        slicing: Slicing | None = None,
     ):
         given = {MONITORING: monitoring, PROVISIONING: provisioning}
         self.events = {feed: rows for feed, rows in given.items() if rows is not None}
         self.as_of = None if as_of is None else to_instant(as_of)
+        self._known_slicing = slicing
 
     @classmethod
-    def of(cls, events: dict[Feed, DataFrame], as_of: Instant | None = None) -> "Feeds":
+    def of(
+        cls,
+        events: dict[Feed, DataFrame],
+        as_of: Instant | None = None,
+        slicing: Slicing | None = None,
+    ) -> "Feeds":
         """Feeds from one frame per feed."""
-        return cls(events.get(MONITORING), events.get(PROVISIONING), as_of)
+        return cls(events.get(MONITORING), events.get(PROVISIONING), as_of, slicing)
 
     @classmethod
     def split(cls, merged: DataFrame) -> "Feeds":
@@ -70,7 +78,7 @@ class Feeds:
     def slicing(self) -> Slicing:
         """How to split the busiest services among tasks. Measured once, on first use."""
         timed = (rows.withColumn("time", _instant(rows)) for rows in self.events.values())
-        return Slicing.measure("service_id", "time", *timed)
+        return self._known_slicing or Slicing.measure("service_id", "time", *timed)
 
     def usable(self, feed: Feed) -> DataFrame:
         """A feed's typed rows that name a service and a valid time not after `as_of`."""

@@ -26,10 +26,7 @@ def asof_join(
     linear where a range join would pair each left row with all earlier right rows. If keys are
     cut, their right rows are read twice.
     """
-    carried = [right_time, *(c for c in right.columns if c not in (*slicing.keys, right_time))]
-    offers = slicing.unpile(right).select(
-        *slicing.keys, F.col(right_time).alias("_at"), F.struct(*carried).alias("_match")
-    )
+    offers = as_offers(right, slicing, right_time)
     probes = left.withColumns({"_at": F.col(left_time), "_is_probe": F.lit(True)})
     timeline = running(
         probes.unionByName(offers, allowMissingColumns=True),
@@ -41,3 +38,11 @@ def asof_join(
         contributors=offers,
     )
     return timeline.where("_is_probe").select(*left.columns, "_match.*")
+
+
+def as_offers(right: DataFrame, slicing: Slicing, time: str) -> DataFrame:
+    """The keys, the time as `_at`, and all but the keys in `_match`, which sorts by time first."""
+    carried = [time, *(name for name in right.columns if name not in (*slicing.keys, time))]
+    return slicing.unpile(right).select(
+        *slicing.keys, F.col(time).alias("_at"), F.struct(*carried).alias("_match")
+    )

@@ -36,9 +36,7 @@ def running(
     if slicing.cuts:
         if contributors is None:
             rows = contributors = materialize(rows)
-        seeds = _seeds(contributors, slicing, position, folds, reverse)
-        sliced = rows.withColumn(SLICE, slicing.slice_of(position))
-        rows = sliced.unionByName(seeds, allowMissingColumns=True)
+        rows = seeded(rows, contributors, slicing, position, folds, reverse)
 
     rows, part = slicing.spread(rows)
     # Seeds have no position, which puts them first here and takes them out again below.
@@ -53,6 +51,20 @@ def running(
     return unsliced(rows.withColumns(totals).where(F.col(position).isNotNull()))
 
 
+def seeded(
+    rows: DataFrame,
+    contributors: DataFrame,
+    slicing: Slicing,
+    position: str,
+    folds: Mapping[str, Fold],
+    reverse: bool = False,
+) -> DataFrame:
+    """The rows with their `SLICE`, and the seeds of the slices as rows without a position."""
+    seeds = _seeds(contributors, slicing, position, folds, reverse)
+    sliced = rows.withColumn(SLICE, slicing.slice_of(position))
+    return sliced.unionByName(seeds, allowMissingColumns=True)
+
+
 def _seeds(
     rows: DataFrame, slicing: Slicing, position: str, folds: Mapping[str, Fold], reverse: bool
 ) -> DataFrame:

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from linewatch.operators.asof import as_offers
+from linewatch.operators.running import seeded
 from linewatch.operators.slicing import SLICE, Slicing, unsliced
 
 # The slice in which the runs at the seams of all other slices of a key meet.
@@ -33,7 +35,6 @@ def runs(
     rows = events.select(*slicing.keys, F.col("time").alias("since"), state.alias("state"))
     rows, part = slicing.spread(slicing.unpile(rows).withColumn(SLICE, slicing.slice_of("since")))
     order = part.orderBy("since", "state")
-    wanted = F.lit(True) if only is None else only
 
     if greatest_wins:
         is_last = ~F.lead("since").over(order).eqNullSafe(F.col("since"))
@@ -42,6 +43,48 @@ def runs(
         event = F.struct("since", "state")
         is_new = ~F.lag(event).over(order).eqNullSafe(event)
         rows = rows.withColumn("instants", is_new.cast("long"))
+    return _collapse(rows, slicing, order, only, count_instants)
+
+
+def runs_with_asof(
+    events: DataFrame,
+    right: DataFrame,
+    slicing: Slicing,
+    state: Column,
+    right_time: str,
+    *,
+    only: Column | None = None,
+) -> DataFrame:
+    """The `runs`, each with the right row that `asof_join` would give its `since`.
+
+    The right rows ride along in the shuffle of the events, which saves the runs one of their own.
+    """
+    offers = as_offers(right, slicing, right_time).withColumnRenamed("_at", "since")
+    rows = events.select(*slicing.keys, F.col("time").alias("since"), state.alias("state"))
+    rows = slicing.unpile(rows).unionByName(offers, allowMissingColumns=True)
+    if slicing.cuts:
+        rows = seeded(rows, offers, slicing, "since", {"_match": F.max})
+    rows, part = slicing.spread(rows)
+    # Right rows have no state, which puts them before the events of their instant.
+    order = part.orderBy("since", "state")
+
+    # Most events repeat the one before them, and are dropped before they are given a right row.
+    repeats = F.coalesce(F.lag("state").over(order) == F.col("state"), F.lit(False))
+    rows = rows.withColumn("_repeats", repeats).where("NOT _repeats").drop("_repeats")
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = rows.withColumn("_match", F.max("_match").over(so_far)).where("state IS NOT NULL")
+    return _collapse(rows, slicing, order, only).select("*", "_match.*").drop("_match")
+
+
+def _collapse(
+    rows: DataFrame,
+    slicing: Slicing,
+    order: WindowSpec,
+    only: Column | None,
+    count_instants: bool = False,
+) -> DataFrame:
+    """Turn events that have been spread by the slicing into runs."""
+    wanted = F.lit(True) if only is None else only
     rows = rows.withColumns({"previous": F.lit(None), "until": F.lit(None)})
     rows = _merge_neighbours(rows, order, count_instants)
 

@@ -34,7 +34,6 @@ BUSY_ROWS = "spark.linewatch.busyKeyRows"
 
 # A key that turns up less often than this in the sample may have done so by chance.
 _FEWEST_HITS = 10
-_MOST_BUSY_KEYS = 1000
 
 
 @dataclass(frozen=True, eq=False)
@@ -56,12 +55,17 @@ class Slicing:
 
         Without a key, all rows form one single sequence.
         """
+        busy_rows, _ = _busy_limits(spark := frames[0].sparkSession)
+        return cls.of(spark, key, Sample.draw(list(frames), key, position, unless_under=busy_rows))
+
+    @classmethod
+    def of(cls, spark: SparkSession, key: str | None, sample: Sample) -> "Slicing":
+        """Find the busy keys in a sample, whose size bounds their number. Runs no job."""
         keys = () if key is None else (key,)
-        busy_rows, busy_share = _busy_limits(frames[0].sparkSession)
-        sample = Sample.draw(list(frames), key, position, unless_under=busy_rows)
+        busy_rows, busy_share = _busy_limits(spark)
         enough = max(busy_rows / sample.weight, busy_share * len(sample.rows), _FEWEST_HITS)
         hits = Counter(value for value, _ in sample.rows)
-        busy = {value for value, count in hits.most_common(_MOST_BUSY_KEYS) if count >= enough}
+        busy = {value for value, count in hits.items() if count >= enough}
         if not busy:
             return cls(keys)
 

@@ -12,10 +12,10 @@ from linewatch.operators.grid import Grid
 from linewatch.operators.intervals import intersect, join_points, label_chains
 from linewatch.operators.lookup import sliced_join
 from linewatch.operators.running import running
-from linewatch.operators.runs import runs
-from linewatch.operators.series import fill_periods
+from linewatch.operators.runs import runs, runs_with_asof
+from linewatch.operators.series import fill_periods, for_each_number
 from linewatch.operators.slicing import Slicing
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, rows_of
 from tests.samples import ORIGIN, at, frame, iso
 
 KEYS = [f"k{number}" for number in range(12)]
@@ -188,3 +188,16 @@ def test_fill_periods(spark):
     series = frame(spark, "key string, day bigint, n bigint", rows)
     filled = fill_periods(series, "day", ["key"], through=F.lit(4))
     assert_rows(filled, [("a", 1, 5), ("a", 2, 0), ("a", 3, 6), ("a", 4, 0), (None, 4, 7)])
+
+
+def test_a_long_range_is_whole(spark):
+    numbers = for_each_number(spark.range(1), "n", F.lit(-5000), F.lit(7288), spread=True)
+    assert_rows(numbers, [(0, n) for n in range(-5000, 7289)])
+
+
+def test_runs_with_asof_equal_an_asof_join_of_the_runs(spark, slicing, rng):
+    left = frame(spark, "key string, time timestamp, value bigint", events(rng, 700, [0, 0, 0, 1]))
+    right = frame(spark, "key string, at timestamp, n bigint", events(rng, 90, [None, 1, 2]))
+    joined = asof_join(runs(left, slicing, F.col("value")), right, slicing, "since", "at")
+    result = runs_with_asof(left, right, slicing, F.col("value"), "at")
+    assert_rows(result.select(joined.columns), rows_of(joined))
