@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from linewatch.session import session_builder, settings
+from linewatch.sources import scratch
 from linewatch.sources.scratch import SHARED_FOLDER, scratch_scope
 from tests.samples import EAGER_SLICING, at, iso, write_awkward_tables, write_tables
 
@@ -40,6 +41,14 @@ def own_scratch_space() -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def shared(tmp_path: Path, monkeypatch: pytest.MonkeyPatch) -> Path:
+    """A shared folder that holds the scratch space of one test alone."""
+    folder = tmp_path / "shared"
+    monkeypatch.setattr(scratch, "shared_folder", lambda spark: str(folder))
+    return folder
+
+
 @pytest.fixture
 def eager_slicing(spark: SparkSession) -> Iterator[None]:
     with settings(spark, EAGER_SLICING):

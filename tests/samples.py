@@ -49,6 +49,11 @@ def iso(time: datetime, offset_minutes: int = 0) -> str:
     return time.replace(tzinfo=timezone.utc).astimezone(zone).isoformat().replace("+00:00", "Z")
 
 
+def outage(service: str, start: float, end: float | None = None) -> list[tuple]:
+    """The reports of one outage, for `feeds_of`."""
+    return [(start, service, "DOWN"), *([] if end is None else [(end, service, "UP")])]
+
+
 def arrow_table(schema: str, rows: Iterable[Sequence]) -> pa.Table:
     fields = [field.split() for field in schema.split(",")]
     arrow_schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in fields])

@@ -4,7 +4,7 @@ from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from linewatch.plans.catalogue import QUERIES
 from linewatch.plans.sql import defining_sql
@@ -36,12 +36,31 @@ def check(spark: SparkSession, data_dir: str, name: str, cut_into_slices: bool)
             assert_matches_sql(result, defining_sql(name), data_dir)
         else:
             assert len(result.collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
-        plan = physical_plan(result)
-        assert not [step for step in UNSCALABLE_STEPS if step in plan]
+        assert_scalable(result)
+
+
+def assert_scalable(rows: DataFrame) -> None:
+    plan = physical_plan(rows)
+    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+
+
+@pytest.fixture(scope="module")
+def watched_writes(spark) -> Iterator[None]:
+    """Checks the plan of every frame that is written, also in a stream's batches."""
+    frame_type = type(spark.range(0))
+    writer_of = frame_type.write.fget
+
+    def write(rows: DataFrame) -> DataFrameWriter:
+        assert_scalable(rows)
+        return writer_of(rows)
+
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr(frame_type, "write", property(write))
+        yield
 
 
 @pytest.fixture(scope="module")
-def checks(spark, request) -> Iterator[dict[tuple[str, str], Future]]:
+def checks(spark, request, watched_writes) -> Iterator[dict[tuple[str, str], Future]]:
     """The selected cases, run several at a time, since each leaves most cores idle."""
     selected = (item.callspec.params for item in request.session.items if item.obj is test_query)
     pool, started = ThreadPoolExecutor(5), {}

@@ -1,25 +1,15 @@
 """The downtime report from folders to written tables."""
 
-from pathlib import Path
-
 import pytest
 from pyspark.errors import AnalysisException
 
 from linewatch.jobs.report import run_report
-from linewatch.sources import scratch
 from tests.comparison import assert_rows
 from tests.samples import at, iso
 
 QUERY_TIME = iso(at(100))
 
 
-@pytest.fixture
-def shared(tmp_path: Path, monkeypatch: pytest.MonkeyPatch) -> Path:
-    folder = tmp_path / "shared"
-    monkeypatch.setattr(scratch, "shared_folder", lambda spark: str(folder))
-    return folder
-
-
 def test_tables_are_written_and_temporary_data_is_released(spark, folders, shared, tmp_path):
     report = run_report(spark, *folders, QUERY_TIME, output_dir=str(tmp_path / "out"))
     expected = {

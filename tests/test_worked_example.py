@@ -1,4 +1,4 @@
-"""The core reports on a few made-up rows whose answers were worked out by hand."""
+"""The core reports on the sample feeds of FIXTURES.md, with answers worked out by hand."""
 
 import pytest
 from pyspark.sql import functions as F
