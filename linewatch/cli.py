@@ -2,14 +2,16 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+import re
+from collections.abc import Callable, Sequence
 from datetime import datetime
+from time import monotonic, sleep
 
 from pyspark.sql import SparkSession
 
 from linewatch.analytics.deliveries import check_headers
 from linewatch.feeds import for_each_feed
-from linewatch.functions.instants import to_instant
+from linewatch.functions.instants import DAY, HOUR, MINUTE, to_instant
 from linewatch.jobs.report import run_report
 from linewatch.jobs.strict_load import load_strictly
 from linewatch.plans.catalogue import QUERIES, TOPICS, queries_in, summary
@@ -20,7 +22,8 @@ from linewatch.sources.csv_folders import read_files
 from linewatch.streaming.catalogue import LIVE_JOBS
 from linewatch.streaming.ingest import FeedStore
 
-_EVERY_HELP = 'keep running, with a batch this often ("5 minutes"); otherwise catch up and stop'
+_EVERY_HELP = 'keep running, and catch up this often ("5 minutes"); otherwise do so once'
+_UNITS = {"second": 1, "minute": MINUTE, "hour": HOUR, "day": DAY}
 _QUERY_INSTANTS = {
     "as_of": f"the cut-off (default {REPORT_TIME})",
     "trained_through": f"the end of a model's training (default {TRAINING_END})",
@@ -70,7 +73,7 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--output-dir", help="keep the report's tables in a new folder here")
     report.add_argument("--store-dir", help="keep ingested tables here and load only new files")
     ingest.add_argument("store_dir", help="where the tables and their checkpoints are kept")
-    ingest.add_argument("--every", help=_EVERY_HELP)
+    ingest.add_argument("--every", type=_seconds, help=_EVERY_HELP)
     check.add_argument("output_dir", help="a new folder for the accepted and the rejected lines")
 
     query.add_argument("name", choices=QUERIES, metavar="name", help="see the list command")
@@ -82,7 +85,13 @@ def _parser() -> argparse.ArgumentParser:
     live.add_argument("name", choices=LIVE_JOBS, metavar="name", help="see the list command")
     live.add_argument("store_dir", help="the store of the ingest command to follow")
     live.add_argument("job_dir", help="where the job keeps its tables and its checkpoint")
-    live.add_argument("--every", help=_EVERY_HELP)
+    ending = live.add_mutually_exclusive_group()
+    ending.add_argument("--every", type=_seconds, help=_EVERY_HELP)
+    ending.add_argument(
+        "--settle",
+        action="store_true",
+        help="take all deliveries so far as complete, even if a feed's ingest has stopped",
+    )
 
     for shower in (report, check, query, live):
         shower.add_argument("--show", type=int, default=20, metavar="N", help="rows to show")
@@ -96,6 +105,22 @@ def _instant(text: str) -> datetime:
         raise argparse.ArgumentTypeError(str(error)) from error
 
 
+def _seconds(text: str) -> int:
+    if not (match := re.fullmatch(rf"([1-9]\d*) ?({'|'.join(_UNITS)})s?", text)):
+        raise argparse.ArgumentTypeError(f'expected an interval like "5 minutes", not {text!r}')
+    return int(match[1]) * _UNITS[match[2]]
+
+
+def _repeat(action: Callable[[], None], every: int | None) -> None:
+    """Run an action once, or for ever with its starts that many seconds apart at least."""
+    while True:
+        begun = monotonic()
+        action()
+        if every is None:
+            return
+        sleep(max(0.0, begun + every - monotonic()))
+
+
 def _flag(name: str) -> str:
     return "--" + name.replace("_", "-")
 
@@ -136,14 +161,8 @@ def _report(options: argparse.Namespace) -> None:
 def _ingest(options: argparse.Namespace) -> None:
     """Load the feeds' new CSV files into a store of typed tables."""
     store = FeedStore(_session("ingest"), options.store_dir)
-    folders, csv_options = _folders(options), dict(options.csv_option)
-    if options.every:
-        for feed, folder in folders.items():
-            store.start(feed, folder, csv_options, options.every)
-        store.spark.streams.awaitAnyTermination()
-    else:
-        store.catch_up(folders, csv_options)
-        store.row_counts().show()
+    _repeat(lambda: store.catch_up(_folders(options), dict(options.csv_option)), options.every)
+    store.row_counts().show()
 
 
 def _check(options: argparse.Namespace) -> None:
@@ -171,7 +190,9 @@ def _live(options: argparse.Namespace) -> None:
     """Run a streaming job that follows a store; it resumes where it last stopped."""
     spark = _session(options.name)
     job = LIVE_JOBS[options.name](spark, options.job_dir)
-    job.start(FeedStore(spark, options.store_dir).streams(), options.every).awaitTermination()
+    _repeat(lambda: FeedStore(spark, options.store_dir).serve(job), options.every)
+    if options.settle:
+        job.settle()
     job.read().show(options.show, truncate=False)
 
 

@@ -1,7 +1,7 @@
 """Parsing of and arithmetic on instants. Nothing here depends on the session's time zone."""
 
 import re
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +11,8 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 WEEK = 7 * DAY
 
+EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
+
 # ISO-8601 date and time with an optional fraction and a mandatory zone.
 ISO_INSTANT = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:Z|[+-]\d\d:[0-5]\d)"
 
@@ -26,6 +28,11 @@ def to_instant(value: Instant) -> datetime:
     raise ValueError(f"expected an instant with a zone, like 2025-04-10T12:00:00Z, not {value!r}")
 
 
+def to_micros(value: Instant) -> int:
+    """An instant given by a caller, in microseconds since `EPOCH`."""
+    return (to_instant(value) - EPOCH) // timedelta(microseconds=1)
+
+
 def parse_instant(text: str) -> Column:
     """The instant that ISO-8601 text names; null for other text and for impossible dates.
 

@@ -51,7 +51,8 @@ def run_report(
 
     with scratch_scope():
         store = FeedStore(spark, store_dir or scratch_folder(spark))
-        store.catch_up({MONITORING: monitoring_dir, PROVISIONING: provisioning_dir}, csv_options)
+        folders = {MONITORING: monitoring_dir, PROVISIONING: provisioning_dir}
+        store.catch_up(folders, csv_options, keep_sample=store_dir is not None)
         feeds = store.feeds(as_of)
         customers, outages = side_by_side(
             spark,

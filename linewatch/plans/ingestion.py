@@ -70,7 +70,7 @@ def ingest_resume_after_stop(
             if arrived is not None:
                 _land(spark, data_dir, inbox, arrived)
             store = FeedStore(spark, store_dir)
-            store.catch_up(inbox)
+            store.catch_up(inbox, keep_sample=False)
             totals.append(store.row_counts().withColumn("run_no", F.lit(run_no)))
     before = F.lag("rows_total", default=0).over(Window.partitionBy("feed").orderBy("run_no"))
     return reduce(DataFrame.union, totals).select(
@@ -83,7 +83,7 @@ def _ingested(spark: SparkSession, data_dir: str, feeds: Sequence[Feed]) -> Feed
     with scratch_scope():
         inbox = _new_inbox(spark, feeds)
         _land(spark, data_dir, inbox, F.lit(True))
-        store.catch_up(inbox)
+        store.catch_up(inbox, keep_sample=False)
     return store
 
 

@@ -5,20 +5,33 @@ repeatable, which a plain append is not. Here every attempt writes a folder of i
 `data/`, which counts only once an empty file of the same name exists under `commits/`. Nothing is
 overwritten, renamed or removed, so this holds on object stores too. There must be one writer at a
 time.
+
+A dated table divides each folder by the day of one of its times, so that a reader who names the
+days it needs pays for those alone, however long the history is.
 """
 
+import sys
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Container, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from linewatch.functions.instants import DAY
 from linewatch.sources.folders import Folder
-from linewatch.sources.parquet import write_table
+from linewatch.sources.parquet import write_by_day, write_table
 
 Transform = Callable[[DataFrame], DataFrame]
+Days = Container[int]
+
+ALL_DAYS = range(-sys.maxsize, sys.maxsize)
+
+# What Spark calls the partition of null.
+_NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 
 class _Commit(NamedTuple):
@@ -30,30 +43,60 @@ class _Commit(NamedTuple):
     name: str
 
 
+_listings: ContextVar[dict[str, list[_Commit]] | None] = ContextVar("listings", default=None)
+
+
+@contextmanager
+def sole_writer() -> Iterator[None]:
+    """A `with` block in which nobody else changes the tables, so each is listed only once."""
+    token = _listings.set(_known_commits())
+    try:
+        yield
+    finally:
+        _listings.reset(token)
+
+
+def days_between(first_micros: int | None, last_micros: int | None) -> Days:
+    """The days from one time through another; None leaves that end open."""
+    day = DAY * 1_000_000
+    start = ALL_DAYS.start if first_micros is None else first_micros // day
+    return range(start, ALL_DAYS.stop if last_micros is None else last_micros // day + 1)
+
+
 class BatchLog:
-    """The table at `path`. `condense` may shrink the rows of batches that are merged."""
+    """The table at `path`. `condense` may shrink the rows of batches that are merged.
+
+    A table with a `service_id` can be `dated_by` one of its times.
+    """
 
     # Each time this many folders of one level have gathered, they are copied into one, so the
     # number of folders that a reader opens grows with the logarithm of the number of batches.
     MERGE_FACTOR = 16
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, condense: Transform = lambda rows: rows
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        condense: Transform = lambda rows: rows,
+        dated_by: str | None = None,
     ):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema)
         self._condense = condense
+        self._dated_by = dated_by
         self._markers = Folder(spark, f"{path}/commits")
 
     def has(self, batch_id: int) -> bool:
         """Whether the batch is in the table."""
         return bool(self._commits_of(batch_id))
 
-    def last_batch(self) -> int | None:
-        """The highest batch number in the table, if any."""
-        return max((commit.last for commit in self._commits()), default=None)
+    def last_batch(self, before: int | None = None) -> int | None:
+        """The highest batch number in the table, or the highest below another, if any."""
+        return max((commit.last for commit in self._cover(before)), default=None)
 
+    @sole_writer()
     def append(self, batch_id: int, rows: DataFrame) -> None:
         """Add a batch unless it is there already."""
         if self.has(batch_id):
@@ -68,16 +111,20 @@ class BatchLog:
         """The rows of one batch; none if it is not in the table."""
         return self._read(self._commits_of(batch_id))
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The whole table, or the table as it was before a batch."""
-        return self._read(self._cover(before))
+    def read(self, before: int | None = None, days: Days = ALL_DAYS) -> DataFrame:
+        """The table, now or before a batch: its rows of those days, and all that have no date."""
+        return self._read(self._cover(before), days)
 
     def is_one_folder(self) -> bool:
         """Whether the whole table was written in one go, or has been merged since."""
         return len(self._cover()) == 1
 
     def _commits(self) -> list[_Commit]:
-        return [_Commit(*map(int, name.split("-")[:3]), name) for name in self._markers.names()]
+        known = _known_commits()
+        if self.path not in known:
+            names = self._markers.names()
+            known[self.path] = [_Commit(*map(int, name.split("-")[:3]), name) for name in names]
+        return known[self.path]
 
     def _commits_of(self, batch_id: int | None) -> list[_Commit]:
         return [commit for commit in self._commits() if commit.first == commit.last == batch_id]
@@ -91,18 +138,30 @@ class BatchLog:
                 cover.append(commit)
         return cover
 
-    def _read(self, commits: list[_Commit]) -> DataFrame:
-        if not commits:
+    def _read(self, commits: list[_Commit], days: Days = ALL_DAYS) -> DataFrame:
+        folders = [f"{self.path}/data/{commit.name}" for commit in commits]
+        if self._dated_by and days is not ALL_DAYS:
+            folders = [part for folder in folders for part in self._parts(folder, days)]
+        if not folders:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
             return self.spark.range(1).select(*nulls).limit(0)
-        folders = (f"{self.path}/data/{commit.name}" for commit in commits)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
+
+    def _parts(self, folder: str, days: Days) -> Iterator[str]:
+        for name in Folder(self.spark, folder).names():
+            _, is_part, day = name.partition("=")
+            if is_part and (day == _NO_DAY or int(day) in days):
+                yield f"{folder}/{name}"
 
     def _write(self, first: int, last: int, level: int, rows: DataFrame) -> None:
         name = f"{first:08d}-{last:08d}-{level}-{uuid.uuid4().hex}"
-        declared = (F.col(field.name).cast(field.dataType) for field in self.schema)
-        write_table(rows.select(*declared), f"{self.path}/data/{name}")
+        declared = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
+        if self._dated_by:
+            write_by_day(declared, f"{self.path}/data/{name}", self._dated_by)
+        else:
+            write_table(declared, f"{self.path}/data/{name}")
         self._markers.touch(name)
+        _known_commits().get(self.path, []).append(_Commit(first, last, level, name))
 
     def _merge_small_folders(self) -> None:
         while len(newest := self._cover()[-self.MERGE_FACTOR :]) == self.MERGE_FACTOR:
@@ -110,3 +169,9 @@ class BatchLog:
             if head.level != tail.level:
                 return
             self._write(head.first, tail.last, head.level + 1, self._condense(self._read(newest)))
+
+
+def _known_commits() -> dict[str, list[_Commit]]:
+    """The commits of the tables that the enclosing `sole_writer` block has listed."""
+    known = _listings.get()
+    return {} if known is None else known

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linewatch.sources.batch_log import BatchLog, Transform
+from linewatch.sources.batch_log import ALL_DAYS, BatchLog, Days, Transform
 
 WEIGHT = "weight"
 
@@ -26,11 +26,12 @@ class ChangeTable:
     the table by its `changes`. Offering a batch again has no effect.
 
     A `part` is a function that picks rows by their values, such as a filter or a semi-join. It is
-    applied to the stored files, so the rest of the table is never shuffled.
+    applied to the stored files, so the rest of the table is never shuffled. If the table is
+    `dated_by` a time, naming the `days` on which the part lies spares the other days the scan too.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        self._log = BatchLog(spark, path, f"{schema}, {WEIGHT} bigint", condense=net)
+    def __init__(self, spark: SparkSession, path: str, schema: str, dated_by: str | None = None):
+        self._log = BatchLog(spark, path, f"{schema}, {WEIGHT} bigint", net, dated_by)
         self.columns = self._log.schema.names[:-1]
 
     def has(self, batch_id: int) -> bool:
@@ -45,9 +46,11 @@ class ChangeTable:
         """Whether no batch has been applied yet."""
         return self.last_batch() is None
 
-    def read(self, part: Transform = everything, before: int | None = None) -> DataFrame:
+    def read(
+        self, part: Transform = everything, before: int | None = None, days: Days = ALL_DAYS
+    ) -> DataFrame:
         """The rows of the table or of a part of it, now or before a batch."""
-        rows = self._picked(part, before)
+        rows = self._picked(part, before, days)
         # Each folder is netted when it is written.
         is_net = before is None and self._log.is_one_folder()
         return (rows if is_net else net(rows)).drop(WEIGHT)
@@ -56,10 +59,6 @@ class ChangeTable:
         """The weighted rows that a batch added and withdrew."""
         return self._log.batch(batch_id)
 
-    def all_changes(self, before: int | None = None) -> DataFrame:
-        """Weighted rows that add up to the table, now or before a batch."""
-        return self._log.read(before)
-
     def apply(self, batch_id: int, changes: DataFrame) -> None:
         """Add and withdraw weighted rows."""
         self._log.append(batch_id, net(changes.select(*self.columns, WEIGHT)))
@@ -68,20 +67,22 @@ class ChangeTable:
         """Let distinct new rows take the place of old ones that were read from the table."""
         self.apply(batch_id, self._weighted(old, -1).union(self._weighted(new, 1)))
 
-    def replace(self, batch_id: int, part: Transform, rows: DataFrame) -> None:
+    def replace(
+        self, batch_id: int, part: Transform, rows: DataFrame, days: Days = ALL_DAYS
+    ) -> None:
         """Let distinct rows take the place of a part of the table."""
         added = self._weighted(rows, 1)
         if self.is_new():
             self._log.append(batch_id, added)
         else:
-            withdrawn = self._picked(part).withColumn(WEIGHT, -F.col(WEIGHT))
+            withdrawn = self._picked(part, None, days).withColumn(WEIGHT, -F.col(WEIGHT))
             self.apply(batch_id, withdrawn.union(added))
 
     def _weighted(self, rows: DataFrame, weight: int) -> DataFrame:
         return rows.select(*self.columns, F.lit(weight).alias(WEIGHT))
 
-    def _picked(self, part: Transform, before: int | None = None) -> DataFrame:
-        return part(self._log.read(before)).select(*self.columns, WEIGHT)
+    def _picked(self, part: Transform, before: int | None, days: Days) -> DataFrame:
+        return part(self._log.read(before, days)).select(*self.columns, WEIGHT)
 
 
 def net(changes: DataFrame) -> DataFrame:

@@ -1,5 +1,8 @@
 """The few file-system calls that DataFrames lack, on whatever storage Spark is set up for."""
 
+import re
+import time
+
 from pyspark.sql import SparkSession
 
 
@@ -32,6 +35,16 @@ class Folder:
         listing = self._jvm.scala.collection.mutable.ArraySeq.make(paths).mkString("\0")
         return [path.rpartition("/")[2] for path in listing.split("\0") if path]
 
+    def size(self) -> int:
+        """The bytes in all files inside, at any depth; 0 if the folder is missing."""
+        return self._files.getContentSummary(self._path).getLength() if self.exists() else 0
+
+    def date_by_name(self) -> None:
+        """Date the files inside a millisecond apart in the order of their numbered names."""
+        names = sorted(self.names(), key=lambda name: [*map(int, re.findall(r"\d+", name))])
+        for millis, name in enumerate(names, start=time.time_ns() // 1_000_000):
+            self._files.setTimes(self._path.suffix(f"/{name}"), millis, -1)
+
     def touch(self, name: str) -> None:
         """Create an empty file inside. Fails if it exists."""
         self._files.create(self._path.suffix(f"/{name}"), False).close()

@@ -4,8 +4,12 @@ import secrets
 
 from pyspark.sql import DataFrame
 
+from linewatch.functions.instants import DAY, period_number
 from linewatch.session import tuned
 
+# A page is the least that a filter can skip. Parquet's own size would hold many services.
+_PAGE_ROWS = 1024
+
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write rows to a new folder and return them as read back. Fails if the folder exists."""
@@ -15,6 +19,14 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def write_by_day(rows: DataFrame, path: str, time: str) -> None:
+    """Write rows to a new folder, sorted by service and time under `day=<days since 1970>`."""
+    dated = rows.withColumn("day", period_number(time, DAY)).hint("rebalance", "day")
+    writer = dated.sortWithinPartitions("day", "service_id", time).write.partitionBy("day")
+    with tuned(rows.sparkSession):
+        writer.option("parquet.page.row.count.limit", _PAGE_ROWS).parquet(path)
+
+
 def append_partitioned(rows: DataFrame, path: str, partition: str) -> None:
     """Add rows to a table that has one folder for each value of a column."""
     # Rebalancing gives each folder few files, yet splits one that is too large for a task.

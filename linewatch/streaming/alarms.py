@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linewatch.feeds import Feeds
-from linewatch.functions.instants import MINUTE, period_number, shifted
+from linewatch.functions.instants import DAY, MINUTE, period_number, shifted
 from linewatch.functions.rules import says
 from linewatch.operators.intervals import edges, label_chains
 from linewatch.operators.lookup import join_summary
@@ -32,6 +32,7 @@ class AlarmSessions(StreamJob):
             spark,
             f"{path}/sessions",
             "service_id string, since timestamp, until timestamp, alarms bigint",
+            dated_by="until",
         )
 
     def prepare(self, feeds: Feeds) -> DataFrame:
@@ -58,8 +59,8 @@ class AlarmSessions(StreamJob):
         def within_reach(sessions: DataFrame) -> DataFrame:
             return reach.narrow(sessions, "until")
 
-        merged = self._merge(bursts.union(self.sessions.read(within_reach)))
-        self.sessions.replace(batch_id, within_reach, merged)
+        old = materialize(self.sessions.read(within_reach, days=reach.days))
+        self.sessions.exchange(batch_id, old, self._merge(bursts.union(old)))
 
     def read(self) -> DataFrame:
         names = {"since": "first_alarm", "until": "last_alarm"}
@@ -78,7 +79,7 @@ class ChangeAlarms(StreamJob):
 
     A stream-stream join would hold both feeds in its state and emit every pair of event and
     alarm. Here the instants are kept in a table, and a batch recounts just the events that it
-    brings or comes near to, in one sweep.
+    brings or comes near to, in one sweep over their days.
     """
 
     reads = BOTH_FEEDS
@@ -87,12 +88,16 @@ class ChangeAlarms(StreamJob):
         super().__init__(spark, path)
         self._within = within_seconds
         self._instants = BatchLog(
-            spark, f"{path}/instants", "service_id string, time timestamp, is_alarm boolean"
+            spark,
+            f"{path}/instants",
+            "service_id string, time timestamp, is_alarm boolean",
+            dated_by="time",
         )
         self.matches = ChangeTable(
             spark,
             f"{path}/matches",
             "service_id string, time timestamp, alarms bigint, first_alarm timestamp",
+            dated_by="time",
         )
 
     def prepare(self, feeds: Feeds) -> DataFrame:
@@ -112,16 +117,23 @@ class ChangeAlarms(StreamJob):
             )
             self.matches.replace(batch_id, everything, self._count(events, alarms))
             return
-        horizon = fresh.agg(shifted(F.min("time"), -self._within)).scalar()
-        recent = self._instants.read().where(F.col("time") >= horizon)
-        events = materialize(self._near(recent.where(~F.col("is_alarm")), fresh, side=-1))
-        alarms = self._near(recent.where("is_alarm"), events, side=1)
+        days = self._days_near(fresh)
+        stored = self._instants.read(days=days)
+        events = materialize(self._near(stored.where(~F.col("is_alarm")), fresh, side=-1))
+        alarms = self._near(stored.where("is_alarm"), events, side=1)
         recounted = matching(events, "service_id", "time")
-        self.matches.replace(batch_id, recounted, self._count(events, alarms))
+        self.matches.replace(batch_id, recounted, self._count(events, alarms), days)
 
     def read(self) -> DataFrame:
         return self.matches.read().withColumnRenamed("time", "provisioned_at")
 
+    def _days_near(self, instants: DataFrame) -> set[int]:
+        """The days that the period of an instant touches, or the period before or after it."""
+        margin = 2 * self._within
+        ends = (period_number(shifted("time", seconds), DAY) for seconds in (-margin, margin))
+        days = instants.select(F.explode(F.sequence(*ends)).alias("day"))
+        return set(days.agg(F.collect_set("day")).first()[0])
+
     def _near(self, instants: DataFrame, anchors: DataFrame, side: int) -> DataFrame:
         """The distinct instants in an anchor's period, or in the one before (-1) or after (1)."""
         period = period_number("time", self._within)

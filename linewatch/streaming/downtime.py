@@ -1,10 +1,14 @@
 """The live state of services, the customers in downtime, and the notices that follow from it."""
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linewatch.concurrency import side_by_side
 from linewatch.feeds import Feeds
+from linewatch.functions.instants import Instant, to_micros
 from linewatch.functions.rules import (
     assignment_rank,
     has_customer,
@@ -16,13 +20,17 @@ from linewatch.operators.running import running
 from linewatch.operators.slicing import Slicing
 from linewatch.schemas import BOTH_FEEDS
 from linewatch.session import STATE_ON_DISK
-from linewatch.sources.batch_log import BatchLog
+from linewatch.sources.batch_log import BatchLog, days_between, sole_writer
 from linewatch.sources.change_table import WEIGHT, ChangeTable, matching, net
+from linewatch.sources.register import Register
 from linewatch.sources.scratch import materialize, scratch_scope
 from linewatch.streaming.job import StreamJob
 from linewatch.tables.service_state import ServiceStateTable
 
 _RANKS = "report bigint, assignment struct<time: timestamp, customer_id: string, segment: string>"
+_LONG_AGO = to_micros("0001-01-01T00:00:00Z")
+# Batches number their writes this far apart, which leaves room for calls of `settle` in between.
+_STEPS_PER_BATCH = 1_000_000
 
 
 class ServiceStates(StreamJob):
@@ -79,20 +87,35 @@ class DowntimeList(StreamJob):
         return self._list.read()
 
 
+class _Progress(NamedTuple):
+    """Times of arrival in microseconds: each feed's newest, and through which notices are out."""
+
+    report: int = _LONG_AGO
+    assignment: int = _LONG_AGO
+    published: int = _LONG_AGO
+
+
 class DowntimeNotices(StreamJob):
     """A notice whenever a delivery puts a customer's service on the downtime list or takes it off.
 
     Rows with one `arrived_at` take effect together, and a notice cannot be withdrawn. So rows are
-    held back until both feeds have moved past their delivery, or until `settle` is called. Each
-    feed must come in order of arrival, but one may lag, and batches may begin and end anywhere.
+    held back until both feeds have moved past their delivery, or until `settle` says that nothing
+    more of it is to come, which is how a quiet feed is passed. Each feed must come in order of
+    arrival, but one may lag, and batches may begin and end anywhere. A held row is written only
+    once, however long it waits.
     """
 
     reads = BOTH_FEEDS
+    needs_arrival_order = True
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
+        self._progress = Register(spark, f"{path}/progress", _Progress())
         self._held = BatchLog(
-            spark, f"{path}/held", f"service_id string, arrived_at timestamp, {_RANKS}"
+            spark,
+            f"{path}/held",
+            f"service_id string, arrived_at timestamp, {_RANKS}",
+            dated_by="arrived_at",
         )
         self._states = ChangeTable(spark, f"{path}/states", f"service_id string, {_RANKS}")
         self._notices = BatchLog(
@@ -105,33 +128,57 @@ class DowntimeNotices(StreamJob):
         return _ranked_events(feeds, "service_id", "arrived_at")
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        # Batches take the even steps, which leaves the odd ones for `settle`.
-        step = 2 * batch_id
-        if self._held.has(step):
-            return
-        if self._notices.has(step - 1) or self._states.has(step - 1):
-            self.settle()  # Finishes a call that was interrupted.
-        held = self._held.batch(self._held.last_batch())
-        waiting = materialize(held.unionByName(batch))
-        self._publish(step, waiting, _passed_by_both_feeds(waiting))
-
-    def settle(self) -> None:
-        """While stopped, declare the deliveries so far complete and publish their notices."""
-        last_step = self._held.last_batch()
-        if last_step is not None and last_step % 2 == 0:
-            with scratch_scope():
-                self._publish(last_step + 1, self._held.batch(last_step), F.lit(True))
+        self._finish_settling()
+        fresh = materialize(batch)
+
+        def passed_by_both_feeds(before: _Progress) -> _Progress:
+            report, assignment = map(max, before, _newest_arrivals(fresh))
+            return _Progress(report, assignment, max(before.published, min(report, assignment) - 1))
+
+        self._publish(batch_id * _STEPS_PER_BATCH, passed_by_both_feeds, fresh)
+
+    @sole_writer()
+    @scratch_scope()
+    def settle(self, through: Instant | None = None) -> None:
+        """While stopped, publish the notices of the deliveries through a time, or of all so far."""
+        self._finish_settling()
+        step, progress = self._progress.log.last_batch(), self._progress.before()
+        if step is not None and not self._is_done(step):
+            raise RuntimeError("a batch was interrupted; let the job catch up first")
+        newest = max(progress)
+        complete = newest if through is None else min(newest, to_micros(through))
+        if complete > progress.published:
+            self._publish(step + 1, lambda before: before._replace(published=complete))
 
     def read(self) -> DataFrame:
         return self._notices.read()
 
-    def _publish(self, step: int, waiting: DataFrame, complete: Column) -> None:
-        due = waiting.where(complete)
+    def held(self) -> DataFrame:
+        """The rows whose notices are not out yet."""
+        published = self._progress.before().published
+        return self._held.read(days=days_between(published, None)).where(~_arrived_by(published))
+
+    def _is_done(self, step: int) -> bool:
+        return all(table.has(step) for table in (self._notices, self._states, self._held))
+
+    def _finish_settling(self) -> None:
+        step = self._progress.log.last_batch()
+        if step is not None and step % _STEPS_PER_BATCH and not self._is_done(step):
+            self._publish(step, lambda stored: stored)
+
+    def _publish(
+        self, step: int, advance: Callable[[_Progress], _Progress], fresh: DataFrame | None = None
+    ) -> None:
+        """Store how far this step goes before anything else, so that a retry goes just as far."""
+        start, end = (at.published for at in self._progress.advance(step, advance))
+        held = self._held.read(step, days_between(start, end) if start < end else ())
+        fresh = held.limit(0) if fresh is None else fresh
+        due = held.where(~_arrived_by(start)).unionByName(fresh).where(_arrived_by(end))
         touched = matching(due.select("service_id").distinct(), "service_id")
         old, slicing = side_by_side(
             self.spark,
             lambda: materialize(self._states.read(touched, before=step)),
-            lambda: Slicing.measure("service_id", "arrived_at", waiting),
+            lambda: Slicing.measure("service_id", "arrived_at", due),
         )
         # Grouping by the assignment at first spares the many reports a sort.
         news = due.groupBy("service_id", "assignment").agg(F.max("report").alias("report"))
@@ -139,8 +186,8 @@ class DowntimeNotices(StreamJob):
             self.spark,
             lambda: self._notices.append(step, _notices(old, due, slicing)),
             lambda: self._states.exchange(step, old, _latest(old.unionByName(news), "service_id")),
+            lambda: self._held.append(step, fresh.where(~_arrived_by(end))),
         )
-        self._held.append(step, waiting.where(~complete))
 
 
 def _ranked_events(feeds: Feeds, *keys: str) -> DataFrame:
@@ -154,17 +201,20 @@ def _latest(ranks: DataFrame, *keys: str) -> DataFrame:
     return ranks.groupBy(*keys).agg(*(F.max(rank).alias(rank) for rank in ("report", "assignment")))
 
 
-def _passed_by_both_feeds(waiting: DataFrame) -> Column:
-    """Whether each feed has delivered something later than a waiting row."""
+def _newest_arrivals(events: DataFrame) -> list[int]:
+    """When the newest report and the newest assignment arrived, in microseconds."""
     arrival = F.unix_micros("arrived_at")
     newest = (F.max(F.when(F.col(rank).isNotNull(), arrival)) for rank in ("report", "assignment"))
-    reached = tuple(waiting.agg(*newest).first())
-    return F.lit(False) if None in reached else arrival < min(reached)
+    return [_LONG_AGO if micros is None else micros for micros in events.agg(*newest).first()]
+
+
+def _arrived_by(micros: int) -> Column:
+    return F.col("arrived_at") <= F.timestamp_micros(F.lit(micros))
 
 
 def _notices(states: DataFrame, deliveries: DataFrame, slicing: Slicing) -> DataFrame:
     """The entries to and exits from the list as deliveries are applied to the states in turn."""
-    long_ago = F.lit("0001-01-01T00:00:00Z").cast("timestamp")
+    long_ago = F.timestamp_micros(F.lit(_LONG_AGO))
     if slicing.piled:
         deliveries = _latest(deliveries, "service_id", "arrived_at")
     history = deliveries.unionByName(states.withColumn("arrived_at", long_ago))

@@ -2,20 +2,26 @@
 
 from collections.abc import Mapping, Sequence
 from contextlib import ExitStack
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from linewatch.feeds import Feeds, for_each_feed, typed
-from linewatch.functions.instants import Instant
+from linewatch.functions.instants import EPOCH, Instant, to_micros
+from linewatch.operators.sampling import Sample
+from linewatch.operators.slicing import Slicing
 from linewatch.schemas import BOTH_FEEDS, Feed
 from linewatch.session import tuned
+from linewatch.sources.batch_log import BatchLog
 from linewatch.sources.csv_folders import stream_csv
 from linewatch.sources.folders import Folder
-from linewatch.streaming.job import triggered
+from linewatch.streaming.job import StreamJob, event_reader, triggered
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+# The stored sample is drawn anew once the tables have grown by this factor.
+_SAMPLE_GROWTH = 1.25
 
 
 class FeedStore:
@@ -24,11 +30,17 @@ class FeedStore:
     Every line becomes a row, however malformed, with its file's time as `arrived_at`. Times are
     parsed before they are stored, so they are parsed once, and a cut-off can later skip files by
     their statistics.
+
+    The store also knows through when each folder has been read, which tells a quiet feed from a
+    lagging one, and keeps a sample that shows its queries which services are busy.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._samples = BatchLog(
+            spark, f"{path}/samples", "service_id string, position double, weight double"
+        )
 
     def start(
         self,
@@ -46,9 +58,16 @@ class FeedStore:
             return triggered(writer, every).start(self._table_path(feed))
 
     def catch_up(
-        self, folders: Mapping[Feed, str], csv_options: Mapping[str, str] | None = None
+        self,
+        folders: Mapping[Feed, str],
+        csv_options: Mapping[str, str] | None = None,
+        keep_sample: bool = True,
     ) -> None:
-        """Load the new files of all folders side by side. No query outlives a failure."""
+        """Load the new files of all folders side by side. No query outlives a failure.
+
+        A store that is asked only one question gains nothing from `keep_sample`.
+        """
+        begun = datetime.now(timezone.utc)
         # Left to itself, Spark launches a task for each file of a batch just to look up its size.
         listing = {_LISTING_TASKS: str(self.spark.sparkContext.defaultParallelism)}
         with tuned(self.spark, listing), ExitStack() as running:
@@ -58,6 +77,23 @@ class FeedStore:
                 running.callback(queries[-1].stop)
             for query in queries:
                 query.awaitTermination()
+        for feed in folders:
+            self._mark_read(feed, begun)
+        if keep_sample:
+            self._renew_sample()
+
+    def read_through(self, feed: Feed) -> datetime | None:
+        """When the last `catch_up` of a feed began: all files from before then are loaded."""
+        micros = max(map(int, self._progress(feed).names()), default=None)
+        return None if micros is None else EPOCH + timedelta(microseconds=micros)
+
+    def serve(self, job: StreamJob) -> None:
+        """Let a job catch up with the tables, and settle the deliveries that they hold in full."""
+        # Asked first, so that the job has seen all that the answer vouches for.
+        complete = [self.read_through(feed) for feed in job.reads]
+        job.catch_up(self.streams(job.reads, job.needs_arrival_order))
+        if None not in complete:
+            job.settle(min(complete))
 
     def exists(self) -> bool:
         """Whether an ingest has ever run into this path."""
@@ -74,14 +110,47 @@ class FeedStore:
 
     def feeds(self, as_of: Instant | None = None, feeds: Sequence[Feed] = BOTH_FEEDS) -> Feeds:
         """The tables as the input of analyses."""
-        return Feeds.of({feed: self.read(feed) for feed in feeds}, as_of)
-
-    def streams(self) -> Feeds:
-        """The tables as streams, for live jobs that follow the ingest."""
-        return Feeds.of({feed: self._stream(feed) for feed in BOTH_FEEDS})
-
-    def _stream(self, feed: Feed) -> DataFrame:
-        return self.spark.readStream.schema(feed.stored_schema).parquet(self._table_path(feed))
+        return Feeds.of({feed: self.read(feed) for feed in feeds}, as_of, self._stored_slicing())
+
+    def streams(self, feeds: Sequence[Feed] = BOTH_FEEDS, ordered: bool = False) -> Feeds:
+        """The tables as streams, for live jobs that follow the ingest.
+
+        The files of one load are in no order of arrival. So batches are either of bounded size
+        or, if `ordered`, made of whole loads.
+        """
+        return Feeds.of({feed: self._stream(feed, ordered) for feed in feeds})
+
+    def _stream(self, feed: Feed, ordered: bool) -> DataFrame:
+        reader = self.spark.readStream if ordered else event_reader(self.spark, feed)
+        return reader.schema(feed.stored_schema).parquet(self._table_path(feed))
+
+    def _progress(self, feed: Feed) -> Folder:
+        """A folder with one empty file, which is named after `read_through` in microseconds."""
+        return Folder(self.spark, f"{self.path}/progress/{feed.name}")
+
+    def _mark_read(self, feed: Feed, through: datetime) -> None:
+        progress, name = self._progress(feed), str(to_micros(through))
+        if earlier := progress.names():
+            progress.rename(earlier[0], name)
+        else:
+            progress.touch(name)
+
+    def _renew_sample(self) -> None:
+        """Samples are numbered by the size of the tables when they were drawn."""
+        sizes = {feed: Folder(self.spark, self._table_path(feed)).size() for feed in BOTH_FEEDS}
+        if sum(sizes.values()) > _SAMPLE_GROWTH * (self._samples.last_batch() or 0):
+            tables = [self.read(feed) for feed, size in sizes.items() if size]
+            sample = Sample.draw(tables, "service_id", "time")
+            rows = [(*row, sample.weight) for row in sample.rows]
+            stored = self.spark.createDataFrame(rows, self._samples.schema).coalesce(1)
+            self._samples.append(sum(sizes.values()), stored)
+
+    def _stored_slicing(self) -> Slicing | None:
+        if (latest := self._samples.last_batch()) is None:
+            return None
+        rows = self._samples.batch(latest).collect()
+        sample = Sample([row[:2] for row in rows], rows[0].weight if rows else 1.0)
+        return Slicing.of(self.spark, "service_id", sample)
 
     def _table_path(self, feed: Feed) -> str:
         return f"{self.path}/{feed.name}"

@@ -4,13 +4,25 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from linewatch.feeds import Feeds
+from linewatch.functions.instants import Instant
 from linewatch.schemas import MONITORING, Feed
-from linewatch.session import tuned
+from linewatch.session import shuffle_tasks, tuned
+from linewatch.sources.batch_log import sole_writer
 from linewatch.sources.scratch import scratch_scope
 
+# Session setting: the most bytes of stored events that a batch takes from one feed.
+BATCH_BYTES = "spark.linewatch.batchBytes"
+_BATCH_BYTES_PER_TASK = 32 << 20
+
+
+def event_reader(spark: SparkSession, feed: Feed) -> DataStreamReader:
+    """A reader of stored events that takes a backlog in batches of bounded size, oldest first."""
+    most = spark.conf.get(BATCH_BYTES, None) or _BATCH_BYTES_PER_TASK * shuffle_tasks(spark)
+    return spark.readStream.schema(feed.stored_schema).option("maxBytesPerTrigger", most)
+
 
 def triggered(writer: DataStreamWriter, every: str | None) -> DataStreamWriter:
     """Run a batch `every` so often, such as "5 minutes", or else process what is there and stop."""
@@ -26,6 +38,8 @@ class StreamJob(ABC):
 
     reads: tuple[Feed, ...] = (MONITORING,)
     output_mode = "append"
+    # Whether the result is only right if each feed comes in order of arrival.
+    needs_arrival_order = False
     # Settings that suit the query, for sessions that have none of their own.
     query_settings: Mapping[str, str] = {}
 
@@ -37,7 +51,7 @@ class StreamJob(ABC):
         """Start on streaming feeds. Without `every`, the query stops once it has caught up."""
 
         def run(batch: DataFrame, batch_id: int) -> None:
-            with scratch_scope():
+            with scratch_scope(), sole_writer():
                 self.update(batch, batch_id)
 
         writer = (
@@ -53,8 +67,11 @@ class StreamJob(ABC):
         """Process everything that has arrived since the last run."""
         self.start(feeds).awaitTermination()
 
-    def settle(self) -> None:
-        """While stopped, declare the deliveries so far complete, for jobs that wait for that."""
+    def settle(self, through: Instant | None = None) -> None:
+        """While stopped, declare the deliveries through a time, or all so far, to be complete.
+
+        This matters only to jobs that wait for whole deliveries.
+        """
 
     def prepare(self, feeds: Feeds) -> DataFrame:
         """The stream whose batches go to `update`."""

@@ -1,5 +1,7 @@
 """Live jobs on outages. Each keeps an `OutageLedger` and follows the changes to it."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,14 +11,19 @@ from linewatch.concurrency import side_by_side
 from linewatch.feeds import Feeds
 from linewatch.functions.instants import HOUR, seconds_between, shifted
 from linewatch.operators.slicing import Slicing
-from linewatch.schemas import BOTH_FEEDS, PROVISIONING
+from linewatch.schemas import BOTH_FEEDS
 from linewatch.sources.batch_log import BatchLog
-from linewatch.sources.change_table import WEIGHT, ChangeTable, everything, net
+from linewatch.sources.change_table import WEIGHT, ChangeTable, everything
+from linewatch.sources.register import Register
 from linewatch.sources.scratch import materialize_all
 from linewatch.streaming.job import StreamJob
+from linewatch.tables.assignment_ledger import AssignmentLedger
 from linewatch.tables.outage_ledger import OUTAGE_SCHEMA, OutageLedger, described
 from linewatch.tables.reach import Reach
 
+# Open outages have no last day to be filed under, so they are all that is read for no days.
+_OPEN_ONLY = ()
+
 
 class OutageFeed(StreamJob):
     """Publishes outages as they close, and corrects or withdraws them after late reports."""
@@ -71,12 +78,12 @@ class LongOutageAlerts(StreamJob):
         )
         # Alerts change with their outages, and besides when the clock catches up with open ones.
         changed = self._ledger.outages.changes(batch_id).where(self._is_due(now))
-        matured = self._ledger.outages.all_changes(before=batch_id).where(
-            F.col("until").isNull() & self._is_due(now) & ~self._is_due(earlier)
-        )
-        alerts = changed.union(matured).withColumn("alert_at", self._alert_at)
+        still_open = self._ledger.outages.read(before=batch_id, days=_OPEN_ONLY)
+        matured = still_open.where(self._is_due(now) & ~self._is_due(earlier))
+        due = changed.union(matured.withColumn(WEIGHT, F.lit(1)))
         names = {"since": "downtime_start", "until": "resolved_at"}
-        self.alerts.apply(batch_id, alerts.withColumnsRenamed(names))
+        alerts = due.withColumn("alert_at", self._alert_at).withColumnsRenamed(names)
+        self.alerts.apply(batch_id, alerts)
 
     def read(self) -> DataFrame:
         """All alerts that stand; `resolved_at` is null while the outage goes on."""
@@ -90,8 +97,8 @@ class BusinessDowntimeStats(StreamJob):
     """Count, mean and longest business outage as of the newest report.
 
     Outages are attributed anew when they change, and when provisioning for an earlier time comes
-    in. After every batch the statistics are read off a histogram of durations, in which a
-    withdrawn maximum uncovers the next one.
+    in. Totals of the closed ones are carried from batch to batch, and the open ones are added to
+    them. Only if the longest of all is withdrawn are the others read, to find the next.
     """
 
     reads = BOTH_FEEDS
@@ -100,9 +107,9 @@ class BusinessDowntimeStats(StreamJob):
         super().__init__(spark, path)
         self._ledger = OutageLedger(spark, f"{path}/ledger")
         self._clock = _Clock(spark, f"{path}/clock")
-        self._assignments = BatchLog(spark, f"{path}/assignments", PROVISIONING.table_schema)
-        self._business = ChangeTable(spark, f"{path}/business_outages", OUTAGE_SCHEMA)
-        self._histogram = ChangeTable(spark, f"{path}/histogram", "seconds bigint, began bigint")
+        self._assignments = AssignmentLedger(spark, f"{path}/assignments")
+        self._business = ChangeTable(spark, f"{path}/business_outages", OUTAGE_SCHEMA, "until")
+        self._totals = Register(spark, f"{path}/totals", _Totals())
         self._stats = BatchLog(
             spark,
             f"{path}/stats",
@@ -120,28 +127,23 @@ class BusinessDowntimeStats(StreamJob):
             self.spark,
             lambda: self._clock.advance(batch_id, reports),
             lambda: self._ledger.load(batch_id, reports),
-            lambda: self._assignments.append(batch_id, assignments),
+            lambda: self._assignments.load(batch_id, assignments),
         )
         self._attribute(batch_id)
-        change = _histogram(self._business.changes(batch_id))
-        histogram = self._histogram.all_changes(before=batch_id).union(change)
-        side_by_side(
-            self.spark,
-            lambda: self._histogram.apply(batch_id, change),
-            lambda: self._stats.append(batch_id, _summarize(histogram, now)),
-        )
+        _, totals = self._totals.advance(batch_id, lambda before: self._add_up(before, batch_id))
+        self._stats.append(batch_id, self._summarize(totals, now))
 
     def read(self) -> DataFrame:
         """One row: the statistics after the latest batch."""
         latest = self._stats.last_batch()
         if latest is None:
-            return _summarize(self._histogram.all_changes(), F.lit(None).cast("timestamp"))
+            return self._summarize(_Totals(), F.lit(None).cast("timestamp"))
         return self._stats.batch(latest)
 
     def _attribute(self, batch_id: int) -> None:
         """Redo each touched service's outages from the earliest instant touched."""
         changed = self._ledger.outages.changes(batch_id)
-        assigned = self._assignments.batch(batch_id)
+        assigned = self._assignments.changes(batch_id)
         if self._business.is_new():
             self._business.replace(batch_id, everything, _of_business(changed, assigned))
             return
@@ -151,29 +153,41 @@ class BusinessDowntimeStats(StreamJob):
             return reach.narrow(outages, "since")
 
         outages, assignments = materialize_all(
-            self._ledger.outages.read(affected),
-            self._assignments.read().join(reach.services, "service_id", "left_semi"),
+            self._ledger.outages.read(affected, days=reach.days), self._assignments.within(reach)
+        )
+        self._business.replace(batch_id, affected, _of_business(outages, assignments), reach.days)
+
+    def _add_up(self, before: "_Totals", batch_id: int) -> "_Totals":
+        seconds, weight = seconds_between("since", "until"), F.col(WEIGHT)
+        changes = _closed(self._business.changes(batch_id))
+        outages, total, added, withdrawn = changes.agg(
+            F.sum(weight),
+            F.sum(seconds * weight),
+            F.max(F.when(weight > 0, seconds)),
+            F.max(F.when(weight < 0, seconds)),
+        ).first()
+        longest = _greatest(before.longest, added)
+        if withdrawn == longest != added:
+            (longest,) = self._business.read().agg(F.max(seconds)).first()
+        return _Totals(before.outages + (outages or 0), before.seconds + (total or 0), longest)
+
+    def _summarize(self, closed: "_Totals", now: Column) -> DataFrame:
+        seconds, outages = seconds_between("since", now), F.count("*") + closed.outages
+        total = F.coalesce(F.sum(seconds), F.lit(0)) + closed.seconds
+        return self._business.read(days=_OPEN_ONLY).agg(
+            now.alias("as_of"),
+            outages.alias("business_outages"),
+            F.try_divide(total, outages).alias("mean_duration_seconds"),
+            F.greatest(F.max(seconds), F.lit(closed.longest)).alias("max_duration_seconds"),
         )
-        self._business.replace(batch_id, affected, _of_business(outages, assignments))
-
 
-def _histogram(outages: DataFrame) -> DataFrame:
-    """Weighted outages as their `seconds` or, while they are open, the second they `began`."""
-    return outages.select(
-        seconds_between("since", "until").alias("seconds"),
-        F.when(F.col("until").isNull(), F.unix_seconds("since")).alias("began"),
-        WEIGHT,
-    )
 
+class _Totals(NamedTuple):
+    """The number of closed business outages, their seconds, and those of the longest."""
 
-def _summarize(histogram: DataFrame, now: Column) -> DataFrame:
-    seconds = F.coalesce("seconds", F.unix_seconds(now) - F.col("began"))
-    return net(histogram).agg(
-        now.alias("as_of"),
-        F.coalesce(F.sum(WEIGHT), F.lit(0)).alias("business_outages"),
-        (F.sum(seconds * F.col(WEIGHT)) / F.sum(WEIGHT)).alias("mean_duration_seconds"),
-        F.max(seconds).alias("max_duration_seconds"),
-    )
+    outages: int = 0
+    seconds: int = 0
+    longest: int | None = None
 
 
 def _of_business(outages: DataFrame, assignments: DataFrame) -> DataFrame:
@@ -186,16 +200,26 @@ def _instants(outages: DataFrame, assignments: DataFrame) -> DataFrame:
     return starts.union(assignments.select("service_id", "time"))
 
 
+def _greatest(*values: int | None) -> int | None:
+    return max((value for value in values if value is not None), default=None)
+
+
+class _Tick(NamedTuple):
+    micros: int | None = None
+
+
 class _Clock:
     """A stream's event-time clock: the time of its newest report, stored after each batch."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._ticks = BatchLog(spark, path, "batch_id bigint, micros bigint")
+        self._ticks = Register(spark, path, _Tick())
 
     def advance(self, batch_id: int, reports: DataFrame) -> tuple[Column, Column]:
         """The clock before and after a batch; null as long as there has been no report."""
-        tick = reports.agg(F.max(F.unix_micros("time")).alias("micros"))
-        self._ticks.append(batch_id, tick.withColumn("batch_id", F.lit(batch_id)))
-        earlier = F.when(F.col("batch_id") < batch_id, F.col("micros"))
-        before, after = self._ticks.read().agg(F.max(earlier), F.max("micros")).first()
-        return F.timestamp_micros(F.lit(before)), F.timestamp_micros(F.lit(after))
+
+        def tick(before: _Tick) -> _Tick:
+            (newest,) = reports.agg(F.max(F.unix_micros("time"))).first()
+            return _Tick(_greatest(before.micros, newest))
+
+        before, after = self._ticks.advance(batch_id, tick)
+        return F.timestamp_micros(F.lit(before.micros)), F.timestamp_micros(F.lit(after.micros))

@@ -13,13 +13,13 @@ from linewatch.schemas import Feed
 from linewatch.sources.folders import Folder
 from linewatch.sources.parquet import write_table
 from linewatch.sources.scratch import scratch_folder, scratch_scope
-from linewatch.streaming.job import StreamJob
+from linewatch.streaming.job import StreamJob, event_reader
 
 
 def replay(recorded: Feeds, job: StreamJob, stops: Sequence[Instant] = ()) -> None:
     """Run a new job over recorded events, stopping and restarting it at each time of arrival."""
     with scratch_scope():
-        landing = Landing(job.spark, scratch_folder(job.spark), job.reads)
+        landing = Landing(job.spark, scratch_folder(job.spark), job.reads, job.needs_arrival_order)
         stagings = (partial(landing.stage, load) for load in recorded.loads(stops))
         for staged in side_by_side(job.spark, *stagings):
             landing.release(staged)
@@ -28,19 +28,31 @@ def replay(recorded: Feeds, job: StreamJob, stops: Sequence[Instant] = ()) -> No
 
 
 class Landing:
-    """Folders under `path` from which loads of events are streamed, typed as the ingest does it."""
+    """Folders under `path` from which loads of events are streamed, typed as the ingest does it.
 
-    def __init__(self, spark: SparkSession, path: str, feeds: Sequence[Feed]):
+    A large load takes several batches. If it is `ordered`, they follow the order of arrival.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, feeds: Sequence[Feed], ordered: bool = True
+    ):
         self.spark = spark
         self.path = path
         self.feeds = feeds
+        self.ordered = ordered
 
     def stage(self, load: Feeds) -> str:
         """Write a load where the streams do not see it yet, and return its name."""
         name = uuid.uuid4().hex
 
         def write(feed: Feed) -> None:
-            write_table(typed(load.events[feed], feed), f"{self.path}/staged/{feed.name}-{name}")
+            rows, folder = load.events[feed], f"{self.path}/staged/{feed.name}-{name}"
+            if self.ordered:
+                rows = rows.repartitionByRange("arrived_at").sortWithinPartitions("arrived_at")
+            write_table(typed(rows, feed), folder)
+            if self.ordered:
+                # A stream takes files by their dates, which tasks leave in any order.
+                Folder(self.spark, folder).date_by_name()
 
         side_by_side(self.spark, *(partial(write, feed) for feed in self.feeds))
         return name
@@ -57,5 +69,5 @@ class Landing:
         return Feeds.of({feed: self._stream(feed) for feed in self.feeds})
 
     def _stream(self, feed: Feed) -> DataFrame:
-        reader = self.spark.readStream.schema(feed.stored_schema)
+        reader = event_reader(self.spark, feed)
         return reader.parquet(f"{self.path}/{feed.name}", recursiveFileLookup=True)

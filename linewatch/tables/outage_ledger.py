@@ -10,7 +10,7 @@ from linewatch.operators.intervals import ends_after
 from linewatch.operators.lookup import sliced_join
 from linewatch.operators.slicing import Slicing
 from linewatch.schemas import DOWN, MONITORING
-from linewatch.sources.batch_log import BatchLog
+from linewatch.sources.batch_log import BatchLog, sole_writer
 from linewatch.sources.change_table import ChangeTable, everything
 from linewatch.sources.scratch import materialize_all, scratch_scope
 from linewatch.tables.reach import Reach
@@ -22,8 +22,8 @@ class OutageLedger:
     """Outages that always equal those derived from all reports so far at once.
 
     A late report can split, move, join or close outages, so the reports are kept as well. A load
-    reworks only the services that it mentions, each from its earliest new report on, and skips
-    stored files that end before the earliest of all.
+    reworks only the services that it mentions, each from its earliest new report on. Reports are
+    filed by their day and outages by that of their end, so older days are not even opened.
 
     `outages` has `service_id`, `since` and `until`, which is null while an outage is open. With
     `count_instants` it also has `instants`, the number of distinct times that it was reported.
@@ -32,9 +32,10 @@ class OutageLedger:
     def __init__(self, spark: SparkSession, path: str, count_instants: bool = False):
         self._count_instants = count_instants
         schema = f"{OUTAGE_SCHEMA}, instants bigint" if count_instants else OUTAGE_SCHEMA
-        self.reports = BatchLog(spark, f"{path}/reports", MONITORING.table_schema)
-        self.outages = ChangeTable(spark, f"{path}/outages", schema)
+        self.reports = BatchLog(spark, f"{path}/reports", MONITORING.table_schema, dated_by="time")
+        self.outages = ChangeTable(spark, f"{path}/outages", schema, dated_by="until")
 
+    @sole_writer()
     def load(self, load_no: int, reports: DataFrame) -> None:
         """Apply a load of usable reports, unless that load has been applied."""
         if self.outages.has(load_no):
@@ -60,10 +61,11 @@ class OutageLedger:
         def in_doubt(outages: DataFrame) -> DataFrame:
             return reach.narrow(outages, "until")
 
-        overtaken, begun = materialize_all(
-            reach.narrow(self.reports.read(before=load_no), "time").select(fresh.columns),
-            self.outages.read(lambda outages: in_doubt(outages).where("since < earliest")),
+        overtaken, doubted = materialize_all(
+            reach.narrow(self.reports.read(load_no, reach.days), "time").select(fresh.columns),
+            self.outages.read(in_doubt, days=reach.days).join(reach.services, "service_id"),
         )
+        begun = doubted.where("since < earliest").drop("earliest")
         # An outage that began before the new reports is stood in for by its first report alone.
         stand_ins = begun.withColumns({"time": F.col("since"), "status": F.lit(DOWN)})
         reports = fresh.union(overtaken).union(stand_ins.select(fresh.columns))
@@ -71,7 +73,7 @@ class OutageLedger:
         redone = self._derive(reports, slicing)
         if self._count_instants:
             redone = _add_skipped_instants(redone, begun, overtaken, slicing)
-        self.outages.replace(load_no, in_doubt, redone)
+        self.outages.exchange(load_no, doubted, redone)
 
 
 def described(outages: DataFrame) -> DataFrame:

@@ -3,30 +3,38 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linewatch.concurrency import side_by_side
+from linewatch.sources.batch_log import days_between
 from linewatch.sources.scratch import materialize
 
+# So many of the services that go back furthest are named in the filter that reaches the scan.
+_STRAGGLERS = 32
+
 
 class Reach:
-    """How far back in `time` the rows of a load go, for each service that they mention."""
+    """How far back in `time` the rows of a load go, for each service that they mention.
+
+    `days` are the days of a dated table that it can touch. A few very late rows do not widen the
+    scan for all services: files are sorted by service, and Parquet skips the pages of the others.
+    """
 
     def __init__(self, load: DataFrame):
-        earliest = F.min("time")
-        self.services, (micros,) = side_by_side(
-            load.sparkSession,
-            lambda: materialize(load.groupBy("service_id").agg(earliest.alias("earliest"))),
-            load.agg(F.unix_micros(earliest)).first,
-        )
-        self._horizon = F.timestamp_micros(F.lit(micros))
+        self.services = materialize(load.groupBy("service_id").agg(F.min("time").alias("earliest")))
+        in_micros = self.services.select("service_id", F.unix_micros("earliest").alias("micros"))
+        self._furthest = in_micros.orderBy("micros").take(_STRAGGLERS + 1)
+        self.days = days_between(self._furthest[0].micros, None) if self._furthest else ()
 
     def narrow(self, stored: DataFrame, time: str) -> DataFrame:
         """The rows of those services from their `earliest` time on, which is added as a column.
 
-        A null time lies in the future. Files that end before the whole load are not read.
+        A null time lies in the future.
         """
         at = F.col(time)
+        in_scan = F.lit(False)
+        for place, (service, micros) in enumerate(self._furthest):
+            named = F.col("service_id") == service if place < _STRAGGLERS else F.lit(True)
+            in_scan |= named & (at.isNull() | (at >= F.timestamp_micros(F.lit(micros))))
         return (
-            stored.where(at.isNull() | (at >= self._horizon))
+            stored.where(in_scan)
             .join(self.services, "service_id")
             .where(at.isNull() | (at >= F.col("earliest")))
         )

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from linewatch import cli
 from linewatch.cli import main
 from linewatch.plans.catalogue import QUERIES
 from linewatch.session import settings
@@ -40,6 +41,33 @@ def test_queries_and_live_jobs_run_on_an_ingested_store(spark, folders, tmp_path
     assert "acme" in capsys.readouterr().out
 
 
+def test_notices_need_no_further_provisioning(folders, tmp_path, capsys):
+    ingest = ["ingest", *folders, f"{tmp_path}/store"]
+    live = ["live", "downtime_notices", f"{tmp_path}/store", f"{tmp_path}/job"]
+    main(ingest)
+    main(live)
+    assert "|down" in capsys.readouterr().out
+    (tmp_path / "monitoring" / "second.csv").write_text(f"header\n{iso(at(40))},s1,UP\n")
+    main(ingest)
+    main([*live, "--settle"])
+    assert "|cleared" in capsys.readouterr().out
+
+
+def test_a_running_ingest_looks_again_after_each_interval(spark, folders, tmp_path, monkeypatch):
+    later = tmp_path / "monitoring" / "second.csv"
+
+    def wait(seconds: float) -> None:
+        assert 0 < seconds < 300
+        if later.exists():
+            raise KeyboardInterrupt
+        later.write_text("header\nx\n")
+
+    monkeypatch.setattr(cli, "sleep", wait)
+    with pytest.raises(KeyboardInterrupt):
+        main(["ingest", *folders, f"{tmp_path}/store", "--every", "5 minutes"])
+    assert spark.read.parquet(f"{tmp_path}/store/monitoring").count() == 3
+
+
 def test_csv_options_reach_the_ingest(folders, tmp_path):
     with pytest.raises(StreamingQueryException):
         main(["ingest", *folders, f"{tmp_path}/store", "--csv-option", "mode", "FAILFAST"])
@@ -70,6 +98,7 @@ def test_the_guide_names_what_the_commands_can_run():
         [],
         ["report", "in", "in"],
         ["report", "in", "in", "2025-02-30T00:00:00Z"],
+        ["ingest", "in", "in", "store", "--every", "now and then"],
         ["query", "no_such_query", "data"],
         ["query", "event_conflicts", "data", "--as-of", QUERY_TIME],
     ],

@@ -7,13 +7,18 @@ from pyspark.sql import functions as F
 from linewatch import Feeds
 from linewatch.analytics.outages import downtime_periods
 from linewatch.operators.lookup import join_summary
+from linewatch.operators.sampling import Sample
 from linewatch.operators.slicing import Slicing
 from linewatch.plans import downtime
+from linewatch.plans.catalogue import QUERIES
 from linewatch.plans.defaults import REPORT_TIME
 from linewatch.plans.inputs import read_monitoring
+from linewatch.schemas import BOTH_FEEDS
 from linewatch.session import settings
 from linewatch.sources.scratch import materialize
+from linewatch.streaming.ingest import FeedStore
 from tests.comparison import physical_plan
+from tests.samples import at, iso
 
 ROWS = 600_000
 
@@ -70,8 +75,46 @@ def test_outages_take_one_scan_and_one_shuffle(spark, small_dir):
     assert plan.count(") Exchange") == 1
 
 
-def test_attribution_needs_no_join(spark, small_dir, eager_slicing):
-    assert "Join" not in physical_plan(downtime.business_downtimes(spark, small_dir))
+def test_attribution_shares_that_shuffle(spark, small_dir):
+    assert physical_plan(downtime.business_downtimes(spark, small_dir)).count(") Exchange") == 1
+
+
+def test_sliced_attribution_needs_no_join_and_moves_outages_once(spark, small_dir, eager_slicing):
+    plan = physical_plan(downtime.business_downtimes(spark, small_dir))
+    assert "Join" not in plan
+    # One of the events, one of the outages, and two of a single row per slice.
+    assert plan.count(") Exchange") == 4
+
+
+def test_no_busy_key_is_left_out(spark, eager_slicing):
+    rows = spark.range(1500).select(F.col("id").alias("key"))
+    sample = Sample([(key, float(time)) for key in range(1500) for time in range(12)])
+    assert rows.where(Slicing.of(spark, "key", sample).busy).count() == 1500
+
+
+def test_a_query_on_a_store_draws_no_sample(spark, folders, tmp_path, monkeypatch, eager_slicing):
+    store, inbox = FeedStore(spark, f"{tmp_path}/store"), dict(zip(BOTH_FEEDS, folders))
+    store.catch_up(inbox)
+    assert not store.feeds().slicing.cuts
+    lines = (f"{iso(at(second))},trunk,UP\n" for second in range(2000))
+    (tmp_path / "monitoring" / "busy.csv").write_text("".join(lines))
+    store.catch_up(inbox)
+
+    monkeypatch.delattr(Sample, "draw")
+    store.catch_up(inbox)
+    assert store.feeds().slicing.cuts
+    assert downtime.business_downtimes(spark, store.path).count() == 1
+
+
+@pytest.mark.parametrize(
+    "name, tables",
+    [("shared_fault_groups", 1), ("outage_incidents", 2), ("repair_time_weibull_fit", 1)],
+)
+def test_iterations_leave_only_the_tables_that_the_result_reads(
+    spark, small_dir, shared, name, tables
+):
+    assert QUERIES[name](spark, small_dir).collect()
+    assert len(list(shared.iterdir())) == tables
 
 
 def test_cutoff_and_columns_reach_a_scan_of_text_times(spark, small_dir):

@@ -1,6 +1,7 @@
 """Streaming jobs under odd batching, failures and restarts."""
 
 import itertools
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,18 +11,33 @@ from linewatch import Feeds
 from linewatch.functions.instants import HOUR
 from linewatch.plans.inputs import read_feeds
 from linewatch.plans.sql import defining_sql
-from linewatch.schemas import BUSINESS, DOWN, MONITORING, PROVISIONING, UP
+from linewatch.schemas import BOTH_FEEDS, BUSINESS, DOWN, MONITORING, PROVISIONING, UP
+from linewatch.session import settings
 from linewatch.sources.batch_log import BatchLog
+from linewatch.sources.change_table import ChangeTable
 from linewatch.sources.folders import Folder
 from linewatch.streaming.alarms import AlarmSessions, ChangeAlarms
 from linewatch.streaming.downtime import DowntimeList, DowntimeNotices, ServiceStates
 from linewatch.streaming.ingest import FeedStore
-from linewatch.streaming.job import StreamJob
+from linewatch.streaming.job import BATCH_BYTES, StreamJob
 from linewatch.streaming.outages import BusinessDowntimeStats, LongOutageAlerts, OutageFeed
 from linewatch.streaming.replay import Landing, replay
 from linewatch.streaming.reports import DistinctReports, LateReportRouter, StatusWindows
 from tests.comparison import assert_matches_sql, assert_rows, rows_of
-from tests.samples import at, feeds_of, iso
+from tests.samples import at, feeds_of, iso, outage
+
+JOBS_OF_QUERIES = {
+    "stream_business_downtime_stats": BusinessDowntimeStats,
+    "stream_long_outage_alerts": LongOutageAlerts,
+    "stream_downtime_notifications": DowntimeNotices,
+    "stream_outage_feed": OutageFeed,
+    "stream_change_alarm_join": ChangeAlarms,
+    "stream_alarm_sessions": AlarmSessions,
+    "stream_late_event_routing": LateReportRouter,
+    "stream_customers_in_downtime": DowntimeList,
+    "stream_dedup_monitoring": DistinctReports,
+    "stream_status_windows": StatusWindows,
+}
 
 
 def landing_of(job: StreamJob) -> Landing:
@@ -126,6 +142,78 @@ def test_merging_stored_batches_changes_nothing(
     assert_matches_sql(job.read(), defining_sql(query_name), awkward_dir)
 
 
+@pytest.mark.parametrize("query_name", JOBS_OF_QUERIES)
+def test_a_backlog_is_taken_in_many_small_batches(backlog_runs, awkward_dir, query_name):
+    job = backlog_runs[query_name].result()
+    assert len(Folder(job.spark, f"{job.path}/checkpoint/commits").names()) >= 10
+    assert_matches_sql(job.read(), defining_sql(query_name), awkward_dir)
+
+
+@pytest.fixture(scope="module")
+def backlog_runs(spark, awkward_dir, tmp_path_factory) -> dict[str, Future]:
+    """Each job after a replay with one small file per batch. They run several at a time."""
+
+    def run(job: StreamJob) -> StreamJob:
+        with settings(job.spark, {BATCH_BYTES: "1", "spark.sql.files.maxRecordsPerFile": "125"}):
+            replay(read_feeds(job.spark, awkward_dir, feeds=job.reads), job)
+        return job
+
+    with ThreadPoolExecutor(5) as pool:
+        return {
+            name: pool.submit(run, job(spark.newSession(), str(tmp_path_factory.mktemp(name))))
+            for name, job in JOBS_OF_QUERIES.items()
+        }
+
+
+def test_notices_go_out_while_provisioning_is_quiet(spark, folders, tmp_path):
+    store, inbox = FeedStore(spark, f"{tmp_path}/store"), dict(zip(BOTH_FEEDS, folders))
+    job, notices = DowntimeNotices(spark, f"{tmp_path}/job"), []
+    for second, (status, notice) in enumerate([(DOWN, "down"), (UP, "cleared")] * 2, start=20):
+        (tmp_path / "monitoring" / f"{second}.csv").write_text(f"h\n{iso(at(second))},s1,{status}")
+        store.catch_up(inbox)
+        store.serve(job)
+        notices.append(notice)
+        assert [row.notice for row in job.read().orderBy("notified_at").collect()] == notices
+        assert_rows(job.held(), [])
+
+
+def test_notices_wait_for_a_feed_whose_ingest_lags(spark, folders, tmp_path):
+    store, inbox = FeedStore(spark, f"{tmp_path}/store"), dict(zip(BOTH_FEEDS, folders))
+    job = DowntimeNotices(spark, f"{tmp_path}/job")
+    store.catch_up(inbox)
+    (tmp_path / "monitoring" / "repair.csv").write_text(f"h\n{iso(at(20))},s1,{UP}")
+    for feed, notices in ((MONITORING, ["down"]), (PROVISIONING, ["down", "cleared"])):
+        store.catch_up({feed: inbox[feed]})
+        store.serve(job)
+        assert_rows(job.read().select("notice"), zip(notices))
+
+
+def test_an_interrupted_settling_is_finished_as_it_was_begun(spark, awkward_dir, tmp_path):
+    recorded = read_feeds(spark, awkward_dir)
+    job = deliver(DowntimeNotices(spark, str(tmp_path)), recorded)
+    first_held = job.held().agg(F.min("arrived_at")).toArrow()[0][0].as_py()
+
+    def die(*_) -> None:
+        raise OSError("a crash staged by the test")
+
+    with pytest.MonkeyPatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(ChangeTable, "exchange", die)
+        job.settle(first_held)
+    job.settle()
+    assert_matches_sql(job.read(), defining_sql("stream_downtime_notifications"), awkward_dir)
+
+
+def test_withdrawing_the_longest_business_outage_uncovers_the_next(spark, tmp_path):
+    job = BusinessDowntimeStats(spark, str(tmp_path))
+    holders = [(0, service, "c", BUSINESS) for service in "ab"]
+    deliver(job, feeds_of(spark, outage("a", 5, 905) + outage("b", 5, 35), holders))
+    assert_rows(job.read(), [(at(905), 2, 465.0, 900)])
+    deliver(job, feeds_of(spark, [(15, "a", UP)]))
+    assert_rows(job.read(), [(at(905), 2, 20.0, 30)])
+    deliver(job, feeds_of(spark, [], [(1, service, None, None) for service in "ab"]))
+    assert_rows(job.read(), [(at(905), 0, None, None)])
+
+
 def test_routing_loses_no_report(spark, awkward_dir, tmp_path):
     recorded = read_feeds(spark, awkward_dir, feeds=[MONITORING])
     job = deliver(LateReportRouter(spark, str(tmp_path)), recorded)
