@@ -84,8 +84,8 @@ def status_transitions(feeds: Feeds) -> DataFrame:
     return numbered.select("service_id", "period_id", edges).where(F.col("time").isNotNull())
 
 
-def open_downtimes(feeds: Feeds) -> DataFrame:
-    """The repair queue: open outages with their age, last DOWN report and present holder.
+def open_outages(feeds: Feeds) -> DataFrame:
+    """`service_id`, `last_down_report` and `downtime_start` of the outages that have not ended.
 
     Needs no ordering of the log: an open outage consists of the DOWNs since the last UP.
     """
@@ -105,6 +105,13 @@ def open_downtimes(feeds: Feeds) -> DataFrame:
         .where(never_up | (F.col("time") >= F.col("last_up")))
         .groupBy("service_id", "last_down_report")
         .agg(F.min("time").alias("downtime_start"))
+    )
+
+
+def open_downtimes(feeds: Feeds) -> DataFrame:
+    """The repair queue: open outages with their age, last DOWN report and present holder."""
+    return (
+        open_outages(feeds)
         .join(active_provisioning(feeds), "service_id", "left")
         .select(
             "service_id",

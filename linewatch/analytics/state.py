@@ -26,6 +26,19 @@ def last_time_per_status(reports: DataFrame) -> DataFrame:
     return reports.groupBy("service_id", "status").agg(F.max("time").alias("time"))
 
 
+def latest_reports(reports: DataFrame) -> DataFrame:
+    """Each service's latest report, of whatever status."""
+    latest = F.min(status_precedence()).alias("latest")
+    found = last_time_per_status(reports).groupBy("service_id").agg(latest)
+    return found.select("service_id", "latest.status", "latest.time")
+
+
+def prevailing_assignments(assignments: DataFrame) -> DataFrame:
+    """For each service and instant with provisioning rows, the one that counts."""
+    winners = assignments.groupBy("service_id", "time").agg(F.max(assignment_rank()).alias("row"))
+    return winners.select("service_id", "row.*")
+
+
 def latest_assignments(assignments: DataFrame) -> DataFrame:
     """Each service's latest provisioning row, also if it has no customer."""
     latest = assignments.groupBy("service_id").agg(F.max(assignment_rank()).alias("latest"))
@@ -34,8 +47,7 @@ def latest_assignments(assignments: DataFrame) -> DataFrame:
 
 def latest_service_status(feeds: Feeds) -> DataFrame:
     """The `status` that each service last reported, as written, even if it is undocumented."""
-    latest = F.min(status_precedence())["status"].alias("status")
-    return last_time_per_status(feeds.reports).groupBy("service_id").agg(latest)
+    return latest_reports(feeds.reports).drop("time")
 
 
 def services_down(feeds: Feeds) -> DataFrame:

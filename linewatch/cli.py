@@ -15,7 +15,7 @@ from linewatch.functions.instants import DAY, HOUR, MINUTE, to_instant
 from linewatch.jobs.report import run_report
 from linewatch.jobs.strict_load import load_strictly
 from linewatch.plans.catalogue import QUERIES, TOPICS, queries_in, summary
-from linewatch.plans.defaults import FORECAST_START, REPORT_TIME, TRAINING_END
+from linewatch.plans.defaults import FORECAST_START, REPORT_TIME, RETENTION_HORIZON, TRAINING_END
 from linewatch.schemas import MONITORING, PROVISIONING, Feed
 from linewatch.session import session_builder
 from linewatch.sources.csv_folders import read_files
@@ -28,6 +28,7 @@ _QUERY_INSTANTS = {
     "as_of": f"the cut-off (default {REPORT_TIME})",
     "trained_through": f"the end of a model's training (default {TRAINING_END})",
     "start": f"the first hour of a forecast (default {FORECAST_START})",
+    "horizon": f"through when events expire or ids are erased (default {RETENTION_HORIZON})",
 }
 
 

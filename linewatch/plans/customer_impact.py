@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linewatch.analytics import accounts, customers, durations, holdings, sketches
 from linewatch.functions.instants import Instant
+from linewatch.jobs.disruptions import report_disruptions
 from linewatch.plans.defaults import REPORT_TIME
 from linewatch.plans.inputs import read_feeds, read_provisioning
+from linewatch.sources.scratch import scratch_folder
 
 
 def downtime_by_customer(
@@ -109,3 +111,10 @@ def approx_affected_customers(
 def provisioning_daily_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily activations, cancellations, transfers and segment changes, and the services held."""
     return holdings.provisioning_daily_movements(read_provisioning(spark, data_dir))
+
+
+def major_disruption_report(
+    spark: SparkSession, data_dir: str, as_of: Instant = REPORT_TIME
+) -> DataFrame:
+    """When over 5% of all customers were down for 15 minutes or more, and what they lost."""
+    return report_disruptions(read_feeds(spark, data_dir, as_of), scratch_folder(spark)).disruptions

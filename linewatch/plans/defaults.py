@@ -9,6 +9,9 @@ LOAD_ENDS = ("2025-03-24T00:00:00Z", REPORT_TIME)
 # Replayed streams are stopped and restarted at these times of arrival.
 STREAM_STOPS = LOAD_ENDS[:1]
 
+# Events through this instant expire, and customers who had left by then are erased.
+RETENTION_HORIZON = "2025-03-24T00:00:00Z"
+
 # Models learn from events through this instant, a week before the report time.
 TRAINING_END = "2025-04-03T12:00:00Z"
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from linewatch.analytics import deliveries, quality
 from linewatch.feeds import for_each_feed
 from linewatch.functions.instants import Instant
+from linewatch.jobs.spelling import repair_spellings
 from linewatch.jobs.strict_load import load_strictly
 from linewatch.plans.defaults import REPORT_TIME
 from linewatch.plans.inputs import read_feeds
@@ -68,5 +69,10 @@ def feed_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_strictly(spark, _delivered(spark, data_dir), scratch_folder(spark))
 
 
+def id_spelling_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write both feeds with one spelling per id, and return the spellings that were replaced."""
+    return repair_spellings(read_feeds(spark, data_dir).events, scratch_folder(spark))
+
+
 def _delivered(spark: SparkSession, data_dir: str) -> dict[Feed, DataFrame]:
     return {feed: read_deliveries(spark, data_dir, feed) for feed in BOTH_FEEDS}

@@ -4,10 +4,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linewatch.analytics.state import prevailing_assignments
+from linewatch.feeds import for_each_feed
 from linewatch.functions.instants import Instant
-from linewatch.plans.defaults import LOAD_ENDS, REPORT_TIME
+from linewatch.jobs.retention import erase_former_customers, expire
+from linewatch.plans.defaults import LOAD_ENDS, REPORT_TIME, RETENTION_HORIZON
 from linewatch.plans.inputs import read_feeds, read_monitoring, read_provisioning
+from linewatch.schemas import BOTH_FEEDS, MONITORING, PROVISIONING, Feed
 from linewatch.sources.scratch import scratch_folder
+from linewatch.sources.versioned import VersionedTable
 from linewatch.tables.archive import ReportArchive
 from linewatch.tables.outage_ledger import OutageLedger
 from linewatch.tables.service_state import ServiceStateTable
@@ -56,3 +61,30 @@ def outage_table_merge(
     for load_no, load in enumerate(read_monitoring(spark, data_dir).loads(load_ends)):
         ledger.load(load_no, load.reports)
     return ledger.read()
+
+
+def feed_retention(
+    spark: SparkSession, data_dir: str, horizon: Instant = RETENTION_HORIZON
+) -> DataFrame:
+    """Both feeds after old rows have expired, except those that later answers depend on."""
+    feeds = read_feeds(spark, data_dir)
+    tables = {feed: _stored(feeds.usable(feed), feed) for feed in BOTH_FEEDS}
+    expire(tables[MONITORING], tables[PROVISIONING], horizon)
+    return for_each_feed(tables, lambda feed: tables[feed].read())
+
+
+def former_customer_erasure(
+    spark: SparkSession, data_dir: str, horizon: Instant = RETENTION_HORIZON
+) -> DataFrame:
+    """The provisioning table after the ids of customers who have left were erased from it."""
+    assignments = prevailing_assignments(read_provisioning(spark, data_dir).assignments)
+    table = _stored(assignments, PROVISIONING)
+    erase_former_customers(table, horizon)
+    return table.read().select(assignments.columns)
+
+
+def _stored(events: DataFrame, feed: Feed) -> VersionedTable:
+    spark = events.sparkSession
+    table = VersionedTable(spark, f"{scratch_folder(spark)}/{feed.name}", feed.table_schema)
+    table.replace(events)
+    return table

@@ -23,16 +23,13 @@ from pyspark.sql.types import StructType
 
 from linewatch.functions.instants import DAY
 from linewatch.sources.folders import Folder
-from linewatch.sources.parquet import write_by_day, write_table
+from linewatch.sources.parquet import day_folders, read_folders, write_by_day, write_table
 
 Transform = Callable[[DataFrame], DataFrame]
 Days = Container[int]
 
 ALL_DAYS = range(-sys.maxsize, sys.maxsize)
 
-# What Spark calls the partition of null.
-_NO_DAY = "__HIVE_DEFAULT_PARTITION__"
-
 
 class _Commit(NamedTuple):
     """A folder with the rows of the batches `first` through `last`, merged `level` times."""
@@ -141,17 +138,13 @@ class BatchLog:
     def _read(self, commits: list[_Commit], days: Days = ALL_DAYS) -> DataFrame:
         folders = [f"{self.path}/data/{commit.name}" for commit in commits]
         if self._dated_by and days is not ALL_DAYS:
-            folders = [part for folder in folders for part in self._parts(folder, days)]
-        if not folders:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
-            return self.spark.range(1).select(*nulls).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
-
-    def _parts(self, folder: str, days: Days) -> Iterator[str]:
-        for name in Folder(self.spark, folder).names():
-            _, is_part, day = name.partition("=")
-            if is_part and (day == _NO_DAY or int(day) in days):
-                yield f"{folder}/{name}"
+            folders = [
+                f"{folder}/{name}"
+                for folder in folders
+                for day, name in day_folders(self.spark, folder).items()
+                if day is None or day in days
+            ]
+        return read_folders(self.spark, self.schema, folders)
 
     def _write(self, first: int, last: int, level: int, rows: DataFrame) -> None:
         name = f"{first:08d}-{last:08d}-{level}-{uuid.uuid4().hex}"

@@ -70,3 +70,11 @@ class OwnFolder(Folder):
         """Remove the folder now instead of when the application ends."""
         self._files.delete(self._path, True)
         self._files.cancelDeleteOnExit(self._path)
+
+    def remove_inside(self, name: str) -> None:
+        """Remove a file or folder that this run has put inside."""
+        self._files.delete(self._path.suffix(f"/{name}"), True)
+
+    def keep(self) -> None:
+        """Let the folder outlast the application."""
+        self._files.cancelDeleteOnExit(self._path)

@@ -1,14 +1,19 @@
-"""Writing Parquet tables."""
+"""Writing and reading Parquet tables."""
 
 import secrets
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from linewatch.functions.instants import DAY, period_number
 from linewatch.session import tuned
+from linewatch.sources.folders import Folder
 
 # A page is the least that a filter can skip. Parquet's own size would hold many services.
 _PAGE_ROWS = 1024
+# What Spark calls the partition of null.
+_NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -27,6 +32,21 @@ def write_by_day(rows: DataFrame, path: str, time: str) -> None:
         writer.option("parquet.page.row.count.limit", _PAGE_ROWS).parquet(path)
 
 
+def day_folders(spark: SparkSession, path: str) -> dict[int | None, str]:
+    """The names of the folders that `write_by_day` made, by day; None is that of null times."""
+    parts = (name for name in Folder(spark, path).names() if name.startswith("day="))
+    days = {name.removeprefix("day="): name for name in parts}
+    return {None if day == _NO_DAY else int(day): name for day, name in days.items()}
+
+
+def read_folders(spark: SparkSession, schema: StructType, folders: list[str]) -> DataFrame:
+    """The rows of all files at any depth in some folders, of which there may be none."""
+    if folders:
+        return spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+    return spark.range(1).select(*nulls).limit(0)
+
+
 def append_partitioned(rows: DataFrame, path: str, partition: str) -> None:
     """Add rows to a table that has one folder for each value of a column."""
     # Rebalancing gives each folder few files, yet splits one that is too large for a task.
