@@ -34,7 +34,7 @@ class Landing:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, feeds: Sequence[Feed], ordered: bool = True
+        self, spark: SparkSession, path: str, feeds: Sequence[Feed], ordered: bool = False
     ):
         self.spark = spark
         self.path = path
