@@ -48,6 +48,8 @@ _PRIOR_TEXTS = 5.0
 # The odds that a declaration or a suffix gives its language until the corpus has told otherwise.
 _HINT_ODDS = 20.0
 
+_RESULTS = ("host", "declared", "text_language", "language", "confidence")
+
 _CODE = r"""\s*+=\s*+["']?\s*+([a-z]{2,3})(?![a-z])"""
 _DECLARATIONS = (
     rf"(?i)<html\b[^<>]*?[\s:]lang{_CODE}",
@@ -80,17 +82,15 @@ def identify_pages(pages: DataFrame, model: TrigramModel) -> DataFrame:
         ascii_lower(F.coalesce(*found)).alias("declared"),
         _likelihoods("html", model, _prose_of).alias("own"),
     )
-    fused = _fuse(evidence, model.languages)
-    return unpack_row(fused, "host", "declared", "text_language", "language", "confidence")
+    return unpack_row(_fuse(evidence, model.languages), *_RESULTS)
 
 
 def identify_documents(docs: DataFrame, model: TrigramModel) -> DataFrame:
-    """The rows with the `language` of their `text` and its `confidence`.
+    """Like `identify_pages`, for rows of `doc_id`, `text` and `source`. Odd rows fare alike.
 
-    A document declares nothing, and its `source` stands for the host. Odd rows fare as they do in
-    `identify_pages`. Columns named like the two results are replaced; all others are kept.
+    A document declares nothing, and its source stands for the host.
     """
-    return unpack_row(_fuse_documents(docs, model), "language", "confidence")
+    return unpack_row(_fuse_documents(docs, F.struct("doc_id").alias(ROW), model), *_RESULTS)
 
 
 def keep_languages(
@@ -101,16 +101,17 @@ def keep_languages(
 ) -> DataFrame:
     """The rows, unchanged, that `identify_documents` confidently puts in one of the languages.
 
-    By default these are all that the model knows. Texts without letters are never kept.
+    By default these are all that the model knows. Texts without letters are never kept. Repeated
+    rows stay repeated, and all columns are kept, whatever their names.
     """
     wanted = F.col("language").isin(model.languages[:-1] if languages is None else languages)
     sure = F.col("confidence") >= min_confidence
-    return unpack_row(_fuse_documents(docs, model).where(wanted & sure))
+    return unpack_row(_fuse_documents(docs, whole_row(), model).where(wanted & sure))
 
 
-def _fuse_documents(docs: DataFrame, model: TrigramModel) -> DataFrame:
+def _fuse_documents(docs: DataFrame, kept: Column, model: TrigramModel) -> DataFrame:
     evidence = docs.select(
-        whole_row(),
+        kept,
         F.coalesce("source", F.lit("")).alias("host"),
         F.lit(None).cast("string").alias("declared"),
         _likelihoods("text", model, str).alias("own"),

@@ -8,9 +8,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linewatch.concurrency import side_by_side
 from linewatch.llm import maxscore, mixing, packing, sentence_pieces, url_rules
 from linewatch.llm.columns import word_count
-from linewatch.llm.language_id import identify_pages
+from linewatch.llm.language_id import identify_documents, identify_pages
 from linewatch.llm.lm_scoring import train_and_score
 from linewatch.llm.neighbours import nearest_neighbours
 from linewatch.llm.simhash import near_duplicate_groups
@@ -74,10 +75,18 @@ def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_neighbours(vectors, _query_vectors(vectors), HITS_PER_QUERY)
 
 
-def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The language of each page, with a text model that is learned from the documents' labels."""
-    model = train_trigram_model(read_table(spark, data_dir, "documents"))
-    return identify_pages(read_table(spark, data_dir, "pages"), model)
+def text_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document and each page; a row has either a `doc_id` or a `page_id`.
+
+    The model of texts is learned from the documents' labels.
+    """
+    docs, pages = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "pages")
+    model = train_trigram_model(docs)
+    of_docs, of_pages = side_by_side(
+        spark, lambda: identify_documents(docs, model), lambda: identify_pages(pages, model)
+    )
+    both = of_docs.unionByName(of_pages, allowMissingColumns=True)
+    return both.select("doc_id", *of_pages.columns)
 
 
 def document_token_counts(

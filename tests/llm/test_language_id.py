@@ -28,14 +28,15 @@ def verdicts(spark, model, pages: list[tuple]) -> list:
 
 def test_held_out_documents_are_identified(corpus):
     model = train_trigram_model(corpus.where("doc_id % 2 = 0"), texts_per_language=40)
-    found = identify_documents(corpus.where("doc_id % 2 = 1"), model)
+    found = identify_documents(corpus.where("doc_id % 2 = 1"), model).join(corpus, "doc_id")
     assert found.agg(F.avg((F.col("language") == F.col("lang")).cast("int"))).first()[0] > 0.98
 
 
-def test_the_query_finds_the_language_that_the_pages_are_filed_under(spark, medium_dir):
+def test_the_query_finds_the_language_that_the_pages_are_filed_under(spark, corpus, medium_dir):
     pages = queries.read_table(spark, medium_dir, "pages")
-    found = queries.page_languages(spark, medium_dir).join(pages, "page_id").collect()
-    assert len(found) == pages.count()
+    result = queries.text_languages(spark, medium_dir)
+    found = result.join(pages, "page_id").collect()
+    assert (len(found), result.count()) == (pages.count(), pages.count() + corpus.count())
     assert sum(f"/{row.language}/" in row.url for row in found) > 0.98 * len(found)
 
 
