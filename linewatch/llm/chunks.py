@@ -1,6 +1,7 @@
 """Doing the work on a word once, however often the word occurs."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from itertools import islice
 from typing import AnyStr, NamedTuple
 
 import numpy as np
@@ -10,6 +11,7 @@ import pyarrow.compute as pc
 from linewatch.llm.batches import inverse_of
 
 _MEMO_ENTRY_BYTES = 128
+_TEXTS_AT_ONCE = 256
 
 
 class WordIndex(NamedTuple):
@@ -23,11 +25,15 @@ class WordIndex(NamedTuple):
     lengths: np.ndarray
 
     @classmethod
-    def of(cls, texts: list[bytes], separator: bytes) -> "WordIndex":
-        """Index what lies between the separators, empty words included."""
-        split = pc.split_pattern(pa.array(texts, pa.binary()), separator)
-        encoded = split.flatten().dictionary_encode()
-        return cls(encoded.dictionary, encoded.indices.to_numpy(), split.value_lengths().to_numpy())
+    def of(cls, texts: Iterable[bytes], separator: bytes) -> "WordIndex":
+        """Index what lies between the separators of one or more texts, empty words included."""
+        remaining, lists = iter(texts), []
+        while few := list(islice(remaining, _TEXTS_AT_ONCE)):
+            lists.append(pc.split_pattern(pa.array(few, pa.binary()), separator))
+        split = pa.chunked_array(lists)
+        encoded = pc.list_flatten(split).dictionary_encode().chunks
+        codes = np.concatenate([chunk.indices for chunk in encoded])
+        return cls(encoded[-1].dictionary, codes, pc.list_value_length(split).to_numpy())
 
     def frequent_first(self, groups: np.ndarray | None = None) -> np.ndarray:
         """The order by falling count, then group, then spelling, in which all compresses best."""
@@ -44,7 +50,7 @@ class WordIndex(NamedTuple):
 class Memo(dict):
     """The results of a function of strings, forgotten whenever they fill about `size` bytes."""
 
-    def __init__(self, function: Callable[[AnyStr], object], size: int = 64 << 20):
+    def __init__(self, function: Callable[[AnyStr], object], size: int = 96 << 20):
         self._function = function
         self._size = self._room = size
 

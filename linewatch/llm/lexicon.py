@@ -127,7 +127,7 @@ def _with_symbols(words: DataFrame, shortlist: list[bytes], shared_symbols: int)
 def _index_blocks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     for number, block in enumerate(blocks_of(batches, "text", size)):
         texts = values_of(block["text"])
-        index = WordIndex.of([b" ".join([*text.lower().split(), END]) for text in texts], b" ")
+        index = WordIndex.of((b" ".join([*text.lower().split(), END]) for text in texts), b" ")
         index = index.reordered(index.frequent_first())
         in_training = np.repeat(~block["held_out"].to_numpy(), index.lengths)
         counts = np.bincount(index.codes[in_training], minlength=len(index.words))

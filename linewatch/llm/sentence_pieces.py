@@ -20,10 +20,10 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import xxhash
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from zstandard import ZstdCompressor, decompress
 
 from linewatch.llm.batches import (
     blocks_of,
@@ -44,11 +44,12 @@ from linewatch.sources.scratch import materialize
 
 MARKER = "\N{LOWER ONE EIGHTH BLOCK}"
 
-# A byte that UTF-8 never uses.
-_BETWEEN_WORDS = b"\xff"
+# Bytes that UTF-8 never uses. The second stands for the marker's three.
+_BETWEEN_WORDS, _MARK = b"\xff", b"\xfe"
 # A serialized normalizer_spec without character map, dummy prefix and white space removal. When
 # appended to a model it overrides the model's own, which the words have been through already.
 _NO_NORMALIZATION = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
+_PARCEL_COMPRESSION = 7
 _TABLE_BYTES = 192 << 20
 _DOCUMENTS_AT_ONCE = 128
 
@@ -59,7 +60,7 @@ _BLOCKS = (
 
 
 def encode(
-    docs: DataFrame, model_path: str | Path, decoded: bool = False, block_bytes: int = 16 << 20
+    docs: DataFrame, model_path: str | Path, decoded: bool = False, block_bytes: int = 32 << 20
 ) -> DataFrame:
     """`doc_id` and `ids` for every row of `doc_id` and `text`, just as the library encodes them.
 
@@ -120,12 +121,12 @@ def _index_blocks(
     def marked_words(text: bytes) -> bytes:
         if not split:
             return normalize(text)
-        cut = normalize(text).replace(marker, _BETWEEN_WORDS + marker)
+        cut = normalize(text).replace(marker, _BETWEEN_WORDS + _MARK)
         # Runs of markers can be pieces, so a run stays together with the word that follows it.
-        return cut.replace(marker + _BETWEEN_WORDS, marker)
+        return cut.replace(_MARK + _BETWEEN_WORDS, _MARK)
 
     for number, block in enumerate(blocks_of(batches, "text", size)):
-        index = WordIndex.of([*map(marked_words, values_of(block["text"]))], _BETWEEN_WORDS)
+        index = WordIndex.of(map(marked_words, values_of(block["text"])), _BETWEEN_WORDS)
         hashes = map(xxhash.xxh32_intdigest, index.words.to_numpy(zero_copy_only=False))
         owners = np.fromiter(hashes, np.int64) % buckets
         order = index.frequent_first(owners)
@@ -145,8 +146,8 @@ def _index_blocks(
 def _parcels(words: pa.Array, owners: np.ndarray) -> pa.StructArray:
     """The words of each bucket that has any, in their order."""
     spelled = words.to_numpy(zero_copy_only=False)
-    places = places_by_value(owners)
-    packed = [zstandard.compress(_BETWEEN_WORDS.join(spelled[own])) for own in places.values()]
+    places, compress = places_by_value(owners), ZstdCompressor(_PARCEL_COMPRESSION).compress
+    packed = [compress(_BETWEEN_WORDS.join(spelled[own])) for own in places.values()]
     columns = [pa.array(list(places), pa.int32()), pa.array(packed)]
     return pa.StructArray.from_arrays(columns, ["bucket", "words"])
 
@@ -154,13 +155,17 @@ def _parcels(words: pa.Array, owners: np.ndarray) -> pa.StructArray:
 def _segment_words(batches: Iterable[pa.RecordBatch], model: bytes) -> Iterator[pa.RecordBatch]:
     """Answer each parcel of words with their ids. The size of the vocabulary ends each word."""
     processor = SentencePieceProcessor(model_proto=model + _NO_NORMALIZATION)
-    end = processor.vocab_size()
+    end, marker = processor.vocab_size(), MARKER.encode()
     kind = np.min_scalar_type(end).char
-    table = Memo(lambda word: array(kind, [*processor.encode(word), end]).tobytes(), _TABLE_BYTES)
+
+    def segment(word: bytes) -> bytes:
+        return array(kind, [*processor.encode(word.replace(_MARK, marker)), end]).tobytes()
+
+    table, compress = Memo(segment, _TABLE_BYTES), ZstdCompressor(_PARCEL_COMPRESSION).compress
 
     def answer(parcel: bytes) -> bytes:
-        words = zstandard.decompress(parcel).split(_BETWEEN_WORDS)
-        return zstandard.compress(b"".join(map(table.__getitem__, words)))
+        words = decompress(parcel).split(_BETWEEN_WORDS)
+        return compress(b"".join(map(table.__getitem__, words)))
 
     for batch in batches:
         ids = pa.array(map(answer, values_of(batch["words"])), pa.binary())
@@ -186,7 +191,7 @@ def _join_by_position(
 
 
 def _id_lists(replies: Iterable[bytes], end: int) -> pa.ListArray:
-    stream = np.frombuffer(b"".join(map(zstandard.decompress, replies)), np.min_scalar_type(end))
+    stream = np.frombuffer(b"".join(map(decompress, replies)), np.min_scalar_type(end))
     lengths = np.diff(np.flatnonzero(stream == end), prepend=-1) - 1
     return pa.ListArray.from_arrays(offsets_of(lengths), stream[stream != end].astype(np.int32))
 

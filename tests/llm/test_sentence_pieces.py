@@ -49,6 +49,13 @@ def test_jumbled_spaces_markers_and_rare_characters(spark, model_path):
     assert_rows(encode(documents(spark, rows), model_path), expected)
 
 
+def test_malformed_bytes_are_encoded_as_the_library_does(spark, model_path):
+    # The broken text is made up for the test.
+    broken = b"a\xff b\xfe\xe2\x96 c"
+    docs = spark.sql(f"SELECT 1L AS doc_id, CAST(X'{broken.hex()}' AS STRING) AS text")
+    assert_rows(encode(docs, model_path, decoded=True), by_library(model_path, [(1, broken)]))
+
+
 def test_a_model_with_a_piece_that_spans_words_is_not_split(spark, model_path, tmp_path):
     # The extra piece is made up for the test: its text and a score of 0, as a serialized field.
     text = "▁of▁the".encode()
