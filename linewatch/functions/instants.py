@@ -12,6 +12,8 @@ DAY = 24 * HOUR
 WEEK = 7 * DAY
 
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
+# The start of the year 1, before which nothing can have arrived.
+LONG_AGO_MICROS = -62_135_596_800_000_000
 
 # ISO-8601 date and time with an optional fraction and a mandatory zone.
 ISO_INSTANT = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:Z|[+-]\d\d:[0-5]\d)"

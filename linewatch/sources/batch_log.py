@@ -2,9 +2,10 @@
 
 `foreachBatch` and load jobs run a batch again after a failure, so their writes must be atomic and
 repeatable, which a plain append is not. Here every attempt writes a folder of its own under
-`data/`, which counts only once an empty file of the same name exists under `commits/`. Nothing is
+`data/`, which counts only once an empty file of the same name exists under `commits/`. No data is
 overwritten, renamed or removed, so this holds on object stores too. There must be one writer at a
-time.
+time. The markers of folders that have been merged move on to `merged/`, which only questions
+about the past have to list.
 
 A dated table divides each folder by the day of one of its times, so that a reader who names the
 days it needs pays for those alone, however long the history is.
@@ -84,6 +85,7 @@ class BatchLog:
         self._condense = condense
         self._dated_by = dated_by
         self._markers = Folder(spark, f"{path}/commits")
+        self._merged_markers = Folder(spark, f"{path}/merged")
 
     def has(self, batch_id: int) -> bool:
         """Whether the batch is in the table."""
@@ -101,6 +103,7 @@ class BatchLog:
         last = self.last_batch()
         if batch_id < 0 or (last is not None and batch_id < last):
             raise ValueError(f"batch numbers must rise from 0, but got {batch_id} after {last}")
+        self._retire_markers()
         self._merge_small_folders()
         self._write(batch_id, batch_id, 0, rows)
 
@@ -116,20 +119,21 @@ class BatchLog:
         """Whether the whole table was written in one go, or has been merged since."""
         return len(self._cover()) == 1
 
-    def _commits(self) -> list[_Commit]:
-        known = _known_commits()
-        if self.path not in known:
-            names = self._markers.names()
-            known[self.path] = [_Commit(*map(int, name.split("-")[:3]), name) for name in names]
-        return known[self.path]
+    def _commits(self, reaching_back_to: int | None = None) -> list[_Commit]:
+        """The present commits, and the earlier ones too if that batch has been merged."""
+        present = _listed(self._markers)
+        merged_through = max((commit.last for commit in present if commit.level), default=-1)
+        if reaching_back_to is None or reaching_back_to > merged_through:
+            return present
+        return list({*present, *_listed(self._merged_markers)})
 
     def _commits_of(self, batch_id: int | None) -> list[_Commit]:
-        return [commit for commit in self._commits() if commit.first == commit.last == batch_id]
+        return [one for one in self._commits(batch_id) if one.first == one.last == batch_id]
 
     def _cover(self, before: int | None = None) -> list[_Commit]:
         """The fewest folders that hold every batch once."""
         cover = []
-        for commit in sorted(self._commits(), key=lambda c: (c.first, -c.last)):
+        for commit in sorted(self._commits(before), key=lambda c: (c.first, -c.last)):
             in_range = before is None or commit.last < before
             if in_range and (not cover or commit.first > cover[-1].last):
                 cover.append(commit)
@@ -154,7 +158,15 @@ class BatchLog:
         else:
             write_table(declared, f"{self.path}/data/{name}")
         self._markers.touch(name)
-        _known_commits().get(self.path, []).append(_Commit(first, last, level, name))
+        _known_commits().get(self._markers.path, []).append(_Commit(first, last, level, name))
+
+    def _retire_markers(self) -> None:
+        """Done a batch after the merge, so that no reader can miss both old and new markers."""
+        for commit in set(self._commits()) - set(self._cover()):
+            self._merged_markers.create()
+            Folder(self.spark, self.path).rename(f"commits/{commit.name}", f"merged/{commit.name}")
+            self._commits().remove(commit)
+            _known_commits().pop(self._merged_markers.path, None)
 
     def _merge_small_folders(self) -> None:
         while len(newest := self._cover()[-self.MERGE_FACTOR :]) == self.MERGE_FACTOR:
@@ -164,7 +176,15 @@ class BatchLog:
             self._write(head.first, tail.last, head.level + 1, self._condense(self._read(newest)))
 
 
+def _listed(markers: Folder) -> list[_Commit]:
+    known = _known_commits()
+    if markers.path not in known:
+        names = markers.names()
+        known[markers.path] = [_Commit(*map(int, name.split("-")[:3]), name) for name in names]
+    return known[markers.path]
+
+
 def _known_commits() -> dict[str, list[_Commit]]:
-    """The commits of the tables that the enclosing `sole_writer` block has listed."""
+    """The commits in the folders that the enclosing `sole_writer` block has listed."""
     known = _listings.get()
     return {} if known is None else known

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from linewatch.concurrency import side_by_side
 from linewatch.feeds import Feeds
-from linewatch.functions.instants import Instant, to_micros
+from linewatch.functions.instants import LONG_AGO_MICROS, Instant, to_micros
 from linewatch.functions.rules import (
     assignment_rank,
     has_customer,
@@ -28,7 +28,6 @@ from linewatch.streaming.job import StreamJob
 from linewatch.tables.service_state import ServiceStateTable
 
 _RANKS = "report bigint, assignment struct<time: timestamp, customer_id: string, segment: string>"
-_LONG_AGO = to_micros("0001-01-01T00:00:00Z")
 # Batches number their writes this far apart, which leaves room for calls of `settle` in between.
 _STEPS_PER_BATCH = 1_000_000
 
@@ -90,9 +89,9 @@ class DowntimeList(StreamJob):
 class _Progress(NamedTuple):
     """Times of arrival in microseconds: each feed's newest, and through which notices are out."""
 
-    report: int = _LONG_AGO
-    assignment: int = _LONG_AGO
-    published: int = _LONG_AGO
+    report: int = LONG_AGO_MICROS
+    assignment: int = LONG_AGO_MICROS
+    published: int = LONG_AGO_MICROS
 
 
 class DowntimeNotices(StreamJob):
@@ -205,7 +204,7 @@ def _newest_arrivals(events: DataFrame) -> list[int]:
     """When the newest report and the newest assignment arrived, in microseconds."""
     arrival = F.unix_micros("arrived_at")
     newest = (F.max(F.when(F.col(rank).isNotNull(), arrival)) for rank in ("report", "assignment"))
-    return [_LONG_AGO if micros is None else micros for micros in events.agg(*newest).first()]
+    return [LONG_AGO_MICROS if micros is None else micros for micros in events.agg(*newest).first()]
 
 
 def _arrived_by(micros: int) -> Column:
@@ -214,7 +213,7 @@ def _arrived_by(micros: int) -> Column:
 
 def _notices(states: DataFrame, deliveries: DataFrame, slicing: Slicing) -> DataFrame:
     """The entries to and exits from the list as deliveries are applied to the states in turn."""
-    long_ago = F.timestamp_micros(F.lit(_LONG_AGO))
+    long_ago = F.timestamp_micros(F.lit(LONG_AGO_MICROS))
     if slicing.piled:
         deliveries = _latest(deliveries, "service_id", "arrived_at")
     history = deliveries.unionByName(states.withColumn("arrived_at", long_ago))

@@ -1,17 +1,20 @@
 """Live jobs on the stream of status reports itself: repeats, lateness and volume."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linewatch.concurrency import side_by_side
 from linewatch.feeds import Feeds
-from linewatch.functions.instants import HOUR, MINUTE, shifted
+from linewatch.functions.instants import HOUR, LONG_AGO_MICROS, MINUTE, shifted
 from linewatch.functions.rules import says
 from linewatch.operators.running import running
 from linewatch.operators.slicing import Slicing
 from linewatch.schemas import DOWN, MONITORING, UP
 from linewatch.sources.batch_log import BatchLog
 from linewatch.sources.change_table import ChangeTable, matching
+from linewatch.sources.register import Register
 from linewatch.sources.scratch import materialize
 from linewatch.streaming.job import StreamJob
 from linewatch.tables.archive import ReportArchive
@@ -80,12 +83,20 @@ class StatusWindows(StreamJob):
         )
 
 
+class _Newest(NamedTuple):
+    """In microseconds: the last delivery, and the newest report before it and with it."""
+
+    arrived_at: int = LONG_AGO_MICROS
+    newest_before: int | None = None
+    newest: int | None = None
+
+
 class LateReportRouter(StreamJob):
     """Sends each report to a table of timely or of late ones; none is dropped.
 
     Rows with one `arrived_at` are a delivery. A report is late if it lies more than the allowed
     delay before the newest report of earlier deliveries. Spark's own watermark moves by batches
-    and discards what it rejects, so this one is kept as a table of each delivery's newest time.
+    and discards what it rejects, so this one is worked out for each delivery and stored.
     The stream must come in order of arrival, but batches may begin and end anywhere.
     """
 
@@ -94,9 +105,7 @@ class LateReportRouter(StreamJob):
     def __init__(self, spark: SparkSession, path: str, delay_seconds: int = HOUR):
         super().__init__(spark, path)
         self._delay_seconds = delay_seconds
-        self._deliveries = BatchLog(
-            spark, f"{path}/deliveries", "arrived_at timestamp, newest timestamp"
-        )
+        self._newest = Register(spark, f"{path}/newest", _Newest())
         routed = f"{MONITORING.stored_schema}, watermark_time timestamp"
         self._timely = BatchLog(spark, f"{path}/timely", routed)
         self._late = BatchLog(spark, f"{path}/late", routed)
@@ -105,12 +114,14 @@ class LateReportRouter(StreamJob):
         return feeds.reports.select(*MONITORING.columns, "arrived_at")
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        newest = batch.groupBy("arrived_at").agg(F.max("time").alias("newest"))
-        self._deliveries.append(batch_id, newest)
-        marked = batch.join(materialize(self._watermarks()), "arrived_at")
+        deliveries = materialize(self._deliveries(batch, self._newest.before(batch_id)))
+        last = deliveries.orderBy(F.desc("arrived_at")).select(*map(F.unix_micros, _Newest._fields))
+        watermark = shifted("newest_before", -self._delay_seconds).alias("watermark_time")
+        marked = batch.join(deliveries.select("arrived_at", watermark), "arrived_at")
         is_late = F.coalesce(F.col("time") < F.col("watermark_time"), F.lit(False))
         side_by_side(
             self.spark,
+            lambda: self._newest.advance(batch_id, lambda _: _Newest(*last.first())),
             lambda: self._timely.append(batch_id, marked.where(~is_late)),
             lambda: self._late.append(batch_id, marked.where(is_late)),
         )
@@ -123,15 +134,12 @@ class LateReportRouter(StreamJob):
         """All other reports."""
         return self._timely.read()
 
-    def _watermarks(self) -> DataFrame:
-        stored = self._deliveries.read()
-        seen = running(
-            stored.groupBy("arrived_at").agg(F.max("newest").alias("newest")),
-            Slicing.along("arrived_at", stored),
-            "arrived_at",
-            {"newest": F.max},
-            with_before=True,
-            contributors=stored,
-        )
-        watermark = shifted("newest_before", -self._delay_seconds)
-        return seen.select("arrived_at", watermark.alias("watermark_time"))
+    def _deliveries(self, batch: DataFrame, known: _Newest) -> DataFrame:
+        """The columns of `_Newest` for each delivery. The last known one may go on here."""
+        past = [(LONG_AGO_MICROS, known.newest_before), (known.arrived_at, known.newest)]
+        times = (F.timestamp_micros(F.lit(micros)) for row in past for micros in row)
+        seeds = self.spark.range(0, 1, numPartitions=1).select(F.stack(F.lit(2), *times))
+        reports = batch.select("arrived_at", "time").union(seeds)
+        own = materialize(reports.groupBy("arrived_at").agg(F.max("time").alias("newest")))
+        axis = Slicing.along("arrived_at", own)
+        return running(own, axis, "arrived_at", {"newest": F.max}, with_before=True)

@@ -1,6 +1,7 @@
 """A batch reads what it touches, however long the history is."""
 
-import uuid
+from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
@@ -10,9 +11,13 @@ from linewatch import Feeds
 from linewatch.functions.instants import DAY, HOUR
 from linewatch.schemas import BUSINESS, DOWN, UP
 from linewatch.sources.batch_log import BatchLog
+from linewatch.sources.scratch import scratch_scope
 from linewatch.streaming.alarms import AlarmSessions, ChangeAlarms
 from linewatch.streaming.job import StreamJob
 from linewatch.streaming.outages import BusinessDowntimeStats, LongOutageAlerts, OutageFeed
+from tests.event_log import records_read
+
+JOBS = [BusinessDowntimeStats, OutageFeed, LongOutageAlerts, ChangeAlarms, AlarmSessions]
 
 
 def events(spark: SparkSession, seconds: range, services: int = 200) -> Feeds:
@@ -27,41 +32,47 @@ def events(spark: SparkSession, seconds: range, services: int = 200) -> Feeds:
     return Feeds(rows, rows.drop("status").withColumns(holder))
 
 
-def records_read(job: StreamJob, load: Feeds, batch_id: int) -> int:
-    """Apply a batch, and return how many records its tasks read from their sources."""
-    context, group = job.spark.sparkContext, uuid.uuid4().hex
-    context.setJobGroup(group, "a measured batch")
-    job.update(job.prepare(load), batch_id)
-    context.setJobGroup("", "")
-    context._jsc.sc().listenerBus().waitUntilEmpty()
-    tracker, statuses = context.statusTracker(), context._jsc.sc().statusStore()
-    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    stages = {stage for info in jobs for stage in info.stageIds if tracker.getStageInfo(stage)}
-    return sum(statuses.lastStageAttempt(stage).inputRecords() for stage in stages)
-
-
-@pytest.mark.parametrize(
-    "job_type", [OutageFeed, LongOutageAlerts, BusinessDowntimeStats, AlarmSessions, ChangeAlarms]
-)
-def test_ten_times_the_history_costs_a_delivery_no_more(spark, tmp_path, monkeypatch, job_type):
-    monkeypatch.setattr(BatchLog, "MERGE_FACTOR", 2)
-    step = 6 * HOUR
-
-    def costs(days: int) -> list[int]:
-        job = job_type(spark, f"{tmp_path}/{days}")
-        job.update(job.prepare(events(spark, range(-days * DAY, 0, step))), 0)
-        deliveries = (events(spark, range(n * step, n * step + 1, step)) for n in range(3))
-        return [records_read(job, load, n) for n, load in enumerate(deliveries, start=1)]
+def apply_in_turn(job: StreamJob, name: str, loads: list[Feeds]) -> None:
+    """Apply each load as a batch, in a job group that has the name and the batch's number."""
+    for batch_id, load in enumerate(loads):
+        job.spark.sparkContext.setJobGroup(f"{name} {batch_id}", "a measured batch")
+        with scratch_scope():
+            job.update(job.prepare(load), batch_id)
+
+
+@pytest.fixture(scope="module")
+def costs(spark, tmp_path_factory) -> Counter:
+    """The records that each job reads for three deliveries after 2 and after 20 days of history."""
+
+    def run(job: StreamJob, days: int) -> None:
+        step = 6 * HOUR
+        times = range(-days * DAY, 3 * step, step)
+        loads = [times[:-3], times[-3:-2], times[-2:-1], times[-1:]]
+        apply_in_turn(job, f"{type(job).__name__} {days}", [events(job.spark, t) for t in loads])
+
+    jobs = [job(spark.newSession(), str(tmp_path_factory.mktemp("job"))) for job in JOBS * 2]
+    with (
+        records_read(spark, tmp_path_factory.mktemp("log")) as records,
+        pytest.MonkeyPatch.context() as patched,
+        ThreadPoolExecutor(5) as pool,
+    ):
+        patched.setattr(BatchLog, "MERGE_FACTOR", 2)
+        list(pool.map(run, jobs, [20] * len(JOBS) + [2] * len(JOBS)))
+    return records
+
 
+@pytest.mark.parametrize("job", [job.__name__ for job in JOBS])
+def test_ten_times_the_history_costs_a_delivery_no_more(costs, job):
+    for delivery in (1, 3):
+        assert 0 < costs[f"{job} 20 {delivery}"] <= 1.05 * costs[f"{job} 2 {delivery}"]
     # The second delivery also merges the two batches before it, which has to read them.
-    (short, _, short_merged), (long, merging, long_merged) = costs(2), costs(20)
-    assert 0 < long <= 1.05 * short and long_merged <= 1.05 * short_merged
-    assert merging > 2 * long
+    assert costs[f"{job} 20 2"] > 2 * costs[f"{job} 20 1"]
 
 
 def test_one_very_late_report_does_not_widen_the_scan_for_other_services(spark, tmp_path):
-    job, services, history = OutageFeed(spark, str(tmp_path)), 300, range(-3 * DAY, 0, 300)
-    job.update(job.prepare(events(spark, history, services)), 0)
+    services, history = 300, range(-3 * DAY, 0, 300)
     timely, late = events(spark, range(1), services), events(spark, history[:1], services=1)
-    read = records_read(job, Feeds(timely.reports.union(late.reports)), 1)
-    assert read < 0.1 * services * len(history)
+    loads = [events(spark, history, services), Feeds(timely.reports.union(late.reports))]
+    with records_read(spark, tmp_path) as records:
+        apply_in_turn(OutageFeed(spark, f"{tmp_path}/job"), "feed", loads)
+    assert 0 < records["feed 1"] < 0.1 * services * len(history)

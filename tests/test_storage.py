@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from linewatch.sources.batch_log import BatchLog
+from linewatch.sources.batch_log import BatchLog, sole_writer
 from linewatch.sources.change_table import ChangeTable, everything, matching
 from linewatch.sources.folders import Folder, OwnFolder
 from linewatch.sources.scratch import (
@@ -61,6 +61,25 @@ def test_small_batches_are_merged(spark, tmp_path, monkeypatch):
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
 
 
+def test_a_batch_lists_few_markers_and_only_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(BatchLog, "MERGE_FACTOR", 2)
+    log, listings, names = BatchLog(spark, str(tmp_path), "id bigint"), [], Folder.names
+    for batch_id in range(10):
+        log.append(batch_id, spark.range(batch_id, batch_id + 1, numPartitions=1))
+    assert log.has(3)
+    assert_rows(log.batch(3), numbers(3))
+
+    def watched(folder: Folder) -> list[str]:
+        listings.append(names(folder))
+        return listings[-1]
+
+    monkeypatch.setattr(Folder, "names", watched)
+    with sole_writer():
+        log.append(10, log.read(before=10).agg(F.count("*").alias("id")))
+        assert_rows(log.read(), numbers(*range(11)))
+    assert [len(listing) for listing in listings] == [3]
+
+
 def test_a_change_table_stores_only_differences(spark, tmp_path):
     schema = "key string, value bigint"
     table = ChangeTable(spark, str(tmp_path), schema)
