@@ -21,6 +21,7 @@ import zipfile
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -59,7 +60,7 @@ _ORIGINS = "segments array<struct<doc_id: long, doc_key: long, offset: long>>"
 _SEGMENTS = "doc_id long, doc_key long, salt long, offset long, ids binary"
 _MANIFEST = f"shard int, file string, n_sequences long, n_tokens long, {_ORIGINS}"
 _SEQUENCES = (
-    "shard int, sequence int, input_ids array<int>, position_ids array<int>, "
+    "shard int, sequence int, dtype string, input_ids binary, position_ids binary, "
     f"cu_seqlens array<int>, {_ORIGINS}"
 )
 
@@ -135,11 +136,12 @@ def write_packed(
 def read_packed(spark: SparkSession, folder: str) -> DataFrame:
     """One row for each `sequence` of each `shard`, with its own part of the stored arrays.
 
-    A row's `cu_seqlens` starts at 0 and ends where its padding begins.
+    `input_ids` and `position_ids` are the stored bytes, for `numpy.frombuffer` with the row's
+    `dtype`. A row's `cu_seqlens` starts at 0 and ends where its padding begins.
     """
     manifest = spark.read.schema(_MANIFEST).parquet(f"{folder}/manifest")
     read = partial(_read_shards, uri=Folder(spark, f"{folder}/shards").uri())
-    return manifest.repartitionById(max(1, manifest.count()), "shard").mapInArrow(read, _SEQUENCES)
+    return manifest.repartitionById(shuffle_tasks(spark), "shard").mapInArrow(read, _SEQUENCES)
 
 
 def _cut(
@@ -180,8 +182,9 @@ def _write_shard(segments: pa.Table, uri: str, length: int, end_id: int) -> pa.T
     order = by_lot[np.argsort(rows, kind="stable")]
     cu_seqlens, row_starts = offsets_of(lengths[order]), offsets_of(np.bincount(rows))
 
-    input_ids = np.full((len(row_starts) - 1, length), end_id, id_type)
-    position_ids = np.zeros_like(input_ids, np.min_scalar_type(length))
+    cell_type = np.min_scalar_type(max(end_id, length - 1))
+    input_ids = np.full((len(row_starts) - 1, length), end_id, cell_type)
+    position_ids = np.zeros_like(input_ids)
     for place, (row, segment) in enumerate(zip(np.sort(rows), order)):
         start, stop = cu_seqlens[place : place + 2] - cu_seqlens[row_starts[row]]
         input_ids[row, start:stop] = np.frombuffer(segments["ids"][segment].as_buffer(), id_type)
@@ -223,25 +226,23 @@ def _read_shards(batches: Iterable[pa.RecordBatch], uri: str) -> Iterator[pa.Rec
         with files.open_input_file(path) as stream, np.load(stream) as archive:
             stored = dict(archive)
         sequences, length = stored["input_ids"].shape
-        for rows in np.array_split(np.arange(sequences), -(-sequences * length // _TOKENS_AT_ONCE)):
-            if len(rows):
-                yield _sequences(shard, stored, rows)
+        step = max(1, _TOKENS_AT_ONCE // length)
+        for rows in np.split(np.arange(sequences), range(step, sequences, step)):
+            yield _sequences(shard, stored, rows)
 
 
 def _sequences(
     shard: pa.StructScalar, stored: dict[str, np.ndarray], rows: np.ndarray
 ) -> pa.RecordBatch:
-    def lists(arrays: Iterable[np.ndarray]) -> pa.Array:
-        return pa.array([values.astype(np.int32) for values in arrays])
-
     starts, ends = stored["row_starts"][rows[0] : rows[-1] + 2], stored["cu_seqlens"]
     return pa.record_batch(
         {
             "shard": pa.repeat(shard["shard"], len(rows)),
             "sequence": rows.astype(np.int32),
-            "input_ids": lists(stored["input_ids"][rows]),
-            "position_ids": lists(stored["position_ids"][rows]),
-            "cu_seqlens": lists(ends[a : b + 1] - ends[a] for a, b in zip(starts, starts[1:])),
+            "dtype": [stored["input_ids"].dtype.str] * len(rows),
+            "input_ids": [row.tobytes() for row in stored["input_ids"][rows]],
+            "position_ids": [row.tobytes() for row in stored["position_ids"][rows]],
+            "cu_seqlens": [np.int32(ends[a : b + 1] - ends[a]) for a, b in pairwise(starts)],
             "segments": pa.ListArray.from_arrays(starts, shard["segments"].values),
         }
     )

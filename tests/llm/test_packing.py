@@ -25,11 +25,13 @@ def stored_segments(sequences: list, length: int, end_id: int) -> Counter:
     """Id, offset and tokens of each segment. Fails unless positions and padding are right."""
     found = Counter()
     for row in sequences:
+        ids = np.frombuffer(row.input_ids, row.dtype).tolist()
+        positions = np.frombuffer(row.position_ids, row.dtype).tolist()
         spans, padding = list(pairwise(row.cu_seqlens)), length - row.cu_seqlens[-1]
-        assert row.position_ids == [n for a, b in spans for n in range(b - a)] + [0] * padding
-        assert row.input_ids[row.cu_seqlens[-1] :] == [end_id] * padding
+        assert positions == [n for a, b in spans for n in range(b - a)] + [0] * padding
+        assert ids[row.cu_seqlens[-1] :] == [end_id] * padding
         for origin, (start, stop) in zip(row.segments, spans, strict=True):
-            found[origin.doc_id, origin.offset, tuple(row.input_ids[start:stop])] += 1
+            found[origin.doc_id, origin.offset, tuple(ids[start:stop])] += 1
     return found
 
 
