@@ -2,14 +2,17 @@
 
 import json
 import re
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from heapq import heapify, heappop, heappush
+from itertools import pairwise
 from pathlib import Path
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from linewatch.llm.batches import values_of
 from linewatch.llm.chunks import Memo
@@ -17,8 +20,13 @@ from linewatch.llm.columns import utf8
 
 # Unicode's White_Space characters, which are what `\s` means to the tokenizer library.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-# A word with the white space before it, or the white space that ends a text.
-_CHUNK = re.compile(f"[{_SPACE}]*+[^{_SPACE}]++|[{_SPACE}]++")
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+# A word with the white space before it, or the white space that ends a text. A full stop or comma
+# after a plain word starts a chunk of its own, so that the word is recognised again.
+_CHUNK = re.compile(
+    f"[{_SPACE}]*+(?:[{_LATIN_LETTERS}]++(?=[ .,])|[^{_SPACE}]++)|[{_SPACE}]++"
+)
+_PLAIN_WORD = re.compile(f" [{_LATIN_LETTERS}]++")
 
 _UNSUPPORTED_IN_MODEL = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _UNSUPPORTED_IN_ADDED_TOKEN = ("single_word", "lstrip", "rstrip", "normalized")
@@ -30,8 +38,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str | Path) -> DataFrame:
     """`doc_id`, `n_bytes` and `n_tokens` for every row of `doc_id` and `text`, without a shuffle.
 
     The file is a byte-level BPE of the `tokenizers` library in which no token reaches from a word
-    into the white space after it. Counts are those of that library without begin and end tokens;
-    the string of a special token inside a text counts as one token.
+    into the white space, full stop or comma after it. Counts are those of that library without
+    begin and end tokens; the string of a special token inside a text counts as one token.
 
     Null and empty texts count 0, and texts count in full. Malformed UTF-8 counts as replacement
     characters. Repeated rows and null ids each get their row. Other columns are ignored, and no
@@ -44,34 +52,52 @@ def count_tokens(docs: DataFrame, tokenizer_path: str | Path) -> DataFrame:
     return texts.mapInArrow(partial(_count_batches, definition=definition), schema)
 
 
-def merged_length(symbols: list[str], ranks: dict[tuple[str, str], int]) -> int:
+class Merges(NamedTuple):
+    """Over numbered symbols: `ranks[left][right]` of each pair, and the `products` by rank."""
+
+    ranks: list[dict[int, int]]
+    products: list[int]
+
+    @classmethod
+    def of(cls, pairs: Iterable[Sequence[str]], numbers: dict[str, int]) -> "Merges":
+        merges = cls([{} for _ in range(max(numbers.values()) + 1)], [])
+        for rank, (left, right) in enumerate(pairs):
+            merges.ranks[numbers[left]][numbers[right]] = rank
+            merges.products.append(numbers[left + right])
+        return merges
+
+
+def merged_length(symbols: list[int], table: Merges) -> int:
     """How many symbols are left when adjacent pairs are merged, lowest rank and leftmost first.
 
     The symbols form a doubly linked list and the pairs wait in a heap, so n symbols take
     O(n log n). A pair that an earlier merge has broken up is skipped when it comes off the heap.
     The list is used up.
     """
-    rank_of, initial, merges = ranks.get, len(symbols), 0
-    pairs = enumerate(map(rank_of, zip(symbols, symbols[1:])))
-    heap = [(rank, left) for left, rank in pairs if rank is not None]
+    (ranks, products), initial, merges = table, len(symbols), 0
+    # The rank of the pair that each symbol starts now. In the heap, rank and place are one number.
+    current = [ranks[left].get(right) for left, right in pairwise(symbols)] + [None]
+    heap = [rank * initial + left for left, rank in enumerate(current) if rank is not None]
     heapify(heap)
-    # None lies beyond both ends, and replaces symbols that have been absorbed.
-    symbols.append(None)
     before, after = list(range(-1, initial)), list(range(1, initial + 1))
     while heap:
-        rank, left = heappop(heap)
-        right = after[left]
-        if rank_of((symbols[left], symbols[right])) != rank:
+        rank, left = divmod(heappop(heap), initial)
+        if current[left] != rank:
             continue
         merges += 1
-        merged = symbols[left] = symbols[left] + symbols[right]
-        symbols[right] = None
-        previous, following = before[left], after[right]
-        after[left], before[following] = following, left
-        if (rank := rank_of((symbols[previous], merged))) is not None:
-            heappush(heap, (rank, previous))
-        if (rank := rank_of((merged, symbols[following]))) is not None:
-            heappush(heap, (rank, left))
+        merged = symbols[left] = products[rank]
+        previous, right = before[left], after[left]
+        following = after[left] = after[right]
+        before[following] = left
+        current[left] = current[right] = None
+        if previous >= 0:
+            current[previous] = rank = ranks[symbols[previous]].get(merged)
+            if rank is not None:
+                heappush(heap, rank * initial + previous)
+        if following < initial:
+            current[left] = rank = ranks[merged].get(symbols[following])
+            if rank is not None:
+                heappush(heap, rank * initial + left)
     return initial - merges
 
 
@@ -79,14 +105,17 @@ def token_counter(definition: dict) -> Callable[[str], int]:
     """A function that counts the tokens of a text, and remembers the words that it has met."""
     model = definition["model"]
     pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
-    ranks = {tuple(pair): rank for rank, pair in enumerate(pairs)}
+    table, number_of = Merges.of(pairs, model["vocab"]), model["vocab"].__getitem__
     word_end = model.get("end_of_word_suffix") or ""
     specials = sorted((token["content"] for token in definition["added_tokens"]), key=len)
     special = re.compile("|".join(map(re.escape, reversed(specials))) or "(?!)")
     words_in = _word_splitter(definition)
 
-    in_word = Memo(lambda word: merged_length([*word[:-1], word[-1] + word_end], ranks))
-    in_chunk = Memo(lambda chunk: sum([in_word[word] for word, _ in words_in(chunk)]))
+    def count_word(word: str) -> int:
+        return merged_length([*map(number_of, word[:-1]), number_of(word[-1] + word_end)], table)
+
+    in_word = Memo(count_word)
+    in_chunk = Memo(lambda chunk: sum(map(in_word.__getitem__, words_in(chunk))))
 
     def count(text: str) -> int:
         ordinary = special.split(text)
@@ -96,13 +125,24 @@ def token_counter(definition: dict) -> Callable[[str], int]:
     return count
 
 
-def _word_splitter(definition: dict) -> Callable[[str], list[tuple[str, tuple[int, int]]]]:
+def _word_splitter(definition: dict) -> Callable[[str], list[str]]:
     """The file's own normalizer and pre-tokenizer, whose Unicode tables differ from Python's."""
     no_model = {"added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}}
     front = Tokenizer.from_str(json.dumps(definition | no_model))
     normalize = front.normalizer.normalize_str if front.normalizer else str
     split = front.pre_tokenizer.pre_tokenize_str
-    return lambda chunk: split(normalize(chunk))
+
+    def words_in(chunk: str) -> list[str]:
+        return [word for word, _ in split(normalize(chunk))]
+
+    # Most chunks are plain words. If these only have their letters replaced, a table can do that.
+    space = "".join(words_in(" a")).removesuffix("a")
+    letters = {c: "".join(words_in(f" {c}")).removeprefix(space) for c in _LATIN_LETTERS}
+    table, probe = str.maketrans({" ": space, **letters}), f" {_LATIN_LETTERS * 2}"
+    if words_in(probe) != [probe.translate(table)]:
+        return words_in
+    is_plain = _PLAIN_WORD.fullmatch
+    return lambda chunk: [chunk.translate(table)] if is_plain(chunk) else words_in(chunk)
 
 
 def _count_batches(batches: Iterable[pa.RecordBatch], definition: dict) -> Iterator[pa.RecordBatch]:
@@ -121,6 +161,9 @@ def _require_supported(definition: dict) -> None:
     kinds = {step["type"] for step in steps}
     if model["type"] != "BPE" or "ByteLevel" not in kinds:
         raise ValueError("the tokenizer is not a byte-level BPE")
+    ends = {"", model.get("end_of_word_suffix") or ""}
+    if not all(byte + end in model["vocab"] for byte in ByteLevel.alphabet() for end in ends):
+        raise ValueError("the tokenizer lacks a symbol for some bytes")
     unsupported = [
         *sorted(kinds - _WORDWISE_STEPS),
         *(option for option in _UNSUPPORTED_IN_MODEL if model.get(option)),

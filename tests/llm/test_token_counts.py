@@ -8,13 +8,14 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from linewatch.llm import queries
-from linewatch.llm.token_counts import count_tokens, merged_length, token_counter
+from linewatch.llm.token_counts import Merges, count_tokens, merged_length, token_counter
 from linewatch.llm.tokenizer_files import tokenizer_file
 from tests.comparison import assert_rows
 from tests.llm.samples import ODD_DOCUMENTS
 
 FILES = [queries.COUNTING_TOKENIZER, "byte_bpe_50k.json"]
 FRAGMENTS = [*" \n\xa0\x1f\u2003\u180e\u0301Σ", "  ", "'s", "'LL", "the", "aaa", "<|endoftext|>"]
+FRAGMENTS += [*".,JÉßµ", " Word"]
 
 
 def library_counts(name: str, rows) -> list[tuple]:
@@ -49,9 +50,14 @@ def test_any_text_counts_as_in_the_library(name):
 
 
 def test_the_lowest_rank_merges_first_and_the_leftmost_on_a_tie():
-    assert merged_length(list("abc"), {("b", "c"): 0, ("a", "b"): 1, ("ab", "c"): 2}) == 2
-    assert merged_length(list("aaa"), {("a", "a"): 0, ("aa", "a"): 1}) == 1
-    assert merged_length(list("aaa"), {("a", "a"): 0, ("a", "aa"): 1}) == 2
+    numbers = {symbol: n for n, symbol in enumerate("a b c aa ab bc aaa abc".split())}
+
+    def length(word: str, *pairs: str) -> int:
+        return merged_length([*map(numbers.get, word)], Merges.of(map(str.split, pairs), numbers))
+
+    assert length("abc", "b c", "a b", "ab c") == 2
+    assert length("aaa", "a a", "aa a") == 1
+    assert length("aaa", "a a", "a aa") == 2
 
 
 def test_malformed_bytes_count_as_replacement_characters(spark):
