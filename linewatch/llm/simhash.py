@@ -49,18 +49,19 @@ def drop_near_duplicates(
     The row with the smallest id stays. Rows with equal or null ids are told apart by a hash of
     their contents, and of identical rows one stays.
     """
-    identity = F.struct(
-        F.col("doc_id").isNull().alias("nameless"), "doc_id", F.xxhash64("text").alias("digest")
-    ).alias("identity")
+    doc_id = F.col("doc_id")
+    identity = {"id_hash": F.xxhash64(doc_id), "text_hash": F.xxhash64("text")}
+    hashes = [value.alias(name) for name, value in identity.items()]
+    precedence = F.struct(doc_id.isNull().alias("nameless"), doc_id, *hashes).alias("precedence")
     print_of_text = fingerprint("text", shingle_words).alias("fingerprint")
-    distinct = _components(docs.select(identity, print_of_text), "identity", max_distance)
-    keepers = materialize(
-        distinct.groupBy("component").agg(F.min("first").alias("identity")).select("identity")
-    )
+    distinct = _components(docs.select(precedence, print_of_text), "precedence", max_distance)
+    firsts = distinct.groupBy("component").agg(F.min("first").alias("first"))
+    keepers = materialize(firsts.select(*(f"first.{name}" for name in identity)))
+
     # Spark applies the limit of one row before the shuffle too, which the join then shares.
-    twins = Window.partitionBy("identity").orderBy(F.xxhash64(F.col(ROW).cast("string")))
-    rows = docs.select(identity, whole_row()).withColumn("turn", F.row_number().over(twins))
-    return unpack_row(rows.where("turn = 1").join(keepers, "identity", "left_semi"))
+    twins = Window.partitionBy(*identity).orderBy(F.xxhash64(F.col(ROW).cast("string")))
+    rows = docs.select(*hashes, whole_row()).withColumn("turn", F.row_number().over(twins))
+    return unpack_row(rows.where("turn = 1").join(keepers, list(identity), "left_semi"))
 
 
 def fingerprint(text: Column | str, shingle_words: int = 4) -> Column:

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from linewatch.llm import queries
 from linewatch.llm.pivot_search import pivot_table, spanning_links, surviving_pairs
 from linewatch.llm.simhash import drop_near_duplicates, fingerprint, near_duplicate_groups
-from tests.comparison import assert_rows
+from linewatch.session import settings
+from tests.comparison import assert_rows, physical_plan
 from tests.llm.samples import LONG_TEXT, ODD_DOCUMENTS, documents
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -107,6 +108,12 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     assert Counter(row.doc_id for row in kept.collect()) == Counter(stayers)
 
 
+def test_texts_are_shuffled_once(spark, corpus):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = physical_plan(drop_near_duplicates(corpus))
+    assert len(re.findall(r"\) Exchange\nInput .*row#", plan)) == 1
+
+
 def test_no_rows(no_docs):
     assert_rows(near_duplicate_groups(no_docs), [])
     assert_rows(drop_near_duplicates(no_docs), [])
