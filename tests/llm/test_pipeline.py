@@ -2,13 +2,14 @@
 
 from collections import Counter
 
+import pytest
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
 from linewatch.llm import queries
 from linewatch.llm.tokenizer_files import tokenizer_file
 from tests.comparison import assert_rows
-from tests.llm.samples import with_clashes
+from tests.llm.samples import LONG_TEXT, documents, with_clashes
 
 
 def test_each_stage_acts_on_what_the_one_before_it_kept(spark, corpus, tmp_path):
@@ -43,6 +44,23 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, corpus, tmp_path)
     assert_rows(encoded.select("doc_id", "ids"), expected)
 
 
+@pytest.mark.parametrize(
+    "name, ids",
+    [
+        ("language_id", [3, 3, 4, None]),
+        ("simhash_near_dedup", [1, 3, 4, None]),
+        ("source_mixing", [1, 1, 2, 2, 3, 3, 3, 3, None, None, 4]),
+        ("sentencepiece", [1, 2, 3, 3, 4, None]),
+    ],
+)
+def test_each_stage_alone_on_odd_rows(spark, name, ids):
+    rows = [(1, None, None, None), (2, "", "en", None), (4, LONG_TEXT, "en", "long")]
+    rows += [(3, "a word twice", "en", None)] * 2 + [(None, "word for word", None, None)]
+    docs = documents(spark, rows, ", lang string, source string")
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, "")
+    assert_rows(result.select("doc_id"), zip(ids))
+
+
 def test_no_documents(spark, corpus, tmp_path):
     corpus.limit(0).write.parquet(str(tmp_path / "documents.parquet"))
     assert_rows(corpus_pipeline.run(spark, str(tmp_path)), [])
