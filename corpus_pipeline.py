@@ -4,7 +4,8 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the
 tables. Its result is stored before the next begins, so a lost executor costs only its own tasks.
-All stages but the last return the columns that they were given, and no rows give no rows.
+All stages but the last return the columns that they were given, whatever their names. Texts count
+in full however long they are, and no rows give no rows.
 """
 
 import argparse
@@ -26,25 +27,36 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     """The documents whose text is clearly in one of the languages that `lang` has examples of.
 
     A document's own label only serves to train the model, and may be null. Texts that are null,
-    without letters, unlike all of the languages or too ambiguous go.
+    without letters, unlike all of the languages or too ambiguous go, as does a tie between two
+    languages. Repeated rows and rows without id or source are judged like any other.
     """
     return keep_languages(docs, train_trigram_model(docs))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id in each group of near duplicates, once even if repeated."""
+    """The document with the smallest id in each group of near duplicates, once even if repeated.
+
+    Null and empty texts form one group. A null id comes last, and a hash decides between equal ids.
+    """
     return drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the mix takes it. Copies keep their id; null is a source too."""
+    """Each document as often as the mix takes it. Copies keep their id.
+
+    Null is a source too. Null and empty texts have no size, but are copied at their source's rate.
+    Repeated rows each count, and all get the same number of copies.
+    """
     plan = queries.standard_mix_plan(mixing.source_sizes(docs))
     wrapped = docs.select(whole_row(), "source", mixing.document_key().alias("key"))
     return unpack_row(mixing.mix(wrapped, plan, key=F.col("key")))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """For each row, its SentencePiece ids with checksums of them and of their decoding."""
+    """For each row, its SentencePiece ids with checksums of them and of their decoding.
+
+    Null and empty texts have no ids. Repeated rows and null ids each get their row.
+    """
     return queries.encode_with_digests(docs)
 
 
