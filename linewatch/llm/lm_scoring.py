@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from linewatch.llm.batches import blocks_of, offsets_of, values_of
 from linewatch.llm.lexicon import SYMBOL_TYPE, Lexicon, index_corpus
-from linewatch.llm.log_bilinear import LogBilinear
+from linewatch.llm.log_bilinear import LogBilinear, Scorer
 from linewatch.sources.scratch import materialize, release
 
 _WAVE_GROWTH = 8
@@ -129,8 +129,9 @@ def _scores(encoded: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _score(batches: Iterable[pa.RecordBatch], network: LogBilinear) -> Iterator[pa.RecordBatch]:
+    scorer = Scorer(network)
     for block in blocks_of(batches, "symbols", _SYMBOL_BYTES_AT_ONCE):
-        per_token = network.log_probabilities(*_examples(block, network)) / np.log(10)
+        per_token = scorer.log_probabilities(*_examples(block, network)) / np.log(10)
         of_symbols = np.add.reduceat(per_token, offsets_of(block["n_tokens"].to_numpy())[:-1])
         score = pa.array(of_symbols + block["share_score"].to_numpy())
         scored = block.drop_columns(["share_score", "symbols"]).append_column("score", score)

@@ -18,7 +18,9 @@ _NOISE_SAMPLES = 16
 _TOKENS_PER_DRAW = 64
 _MOST_DRAWS_PER_STEP = 64
 _STEPS_PER_DOUBLING = 256
-_CONTEXTS_AT_ONCE = 128
+_SYMBOLS_AT_ONCE = 1 << 18
+_HISTORIES_AT_ONCE = 128
+_REMEMBERED_HISTORIES = 1 << 21
 
 
 @dataclass(frozen=True)
@@ -72,7 +74,7 @@ class LogBilinear:
 
         Each row of `symbols` is contrasted with the same row of `drawn`.
         """
-        inputs, positions, targets, biases = self._parts()
+        inputs, positions, targets, biases = self.parts()
         offsets = biases - np.log(drawn.shape[1] * self.noise, dtype=biases.dtype)
         features = inputs.take(histories, axis=0).reshape(*symbols.shape, -1)
         predicted = features @ positions
@@ -92,32 +94,53 @@ class LogBilinear:
         )
         return np.concatenate([part.ravel() for part in gradients], dtype=biases.dtype)
 
-    def log_probabilities(self, histories: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-        """The natural logarithm of each symbol's probability after its history."""
-        inputs, positions, targets, biases = self._parts()
-        shape = (len(inputs),) * self.context
-        keys, which = np.unique(np.ravel_multi_index(histories.T, shape), return_inverse=True)
-        distinct = np.stack(np.unravel_index(keys, shape), axis=1)
-        predicted = inputs[distinct].reshape(len(keys), -1) @ positions
-
-        normalizers = np.empty(len(keys))
-        for start in range(0, len(keys), _CONTEXTS_AT_ONCE):
-            few = slice(start, start + _CONTEXTS_AT_ONCE)
-            scores = predicted[few] @ targets.T
-            scores += biases
-            highest = scores.max(axis=1)
-            scores -= highest[:, None]
-            normalizers[few] = highest + np.log(np.exp(scores, out=scores).sum(axis=1), dtype=float)
-        own = np.einsum("tw,tw->t", predicted.take(which, axis=0), targets.take(symbols, axis=0))
-        return own + biases[symbols] - normalizers[which]
-
-    def _parts(self) -> list[np.ndarray]:
+    def parts(self) -> list[np.ndarray]:
         """Views of the input vectors, position matrices, target vectors and biases."""
         size = len(self.noise)
         vectors = self.state[0, :-size].reshape(-1, self.width)
         return [*np.split(vectors, [size + 1, len(vectors) - size]), self.state[0, -size:]]
 
 
+class Scorer:
+    """Gives a model's true probabilities. The sums for histories that it has met are remembered."""
+
+    def __init__(self, model: LogBilinear):
+        self._inputs, self._positions, self._targets, self._biases = model.parts()
+        self._shape = (len(self._inputs),) * model.context
+        self._keys = np.full(_REMEMBERED_HISTORIES, -1)
+        self._normalizers = np.zeros(_REMEMBERED_HISTORIES)
+
+    def log_probabilities(self, histories: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        """The natural logarithm of each symbol's probability after its history."""
+        cuts = range(_SYMBOLS_AT_ONCE, len(symbols), _SYMBOLS_AT_ONCE)
+        pieces = map(self._score_piece, np.split(histories, cuts), np.split(symbols, cuts))
+        return np.concatenate(list(pieces))
+
+    def _score_piece(self, histories: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        keys, which = np.unique(np.ravel_multi_index(histories.T, self._shape), return_inverse=True)
+        distinct = np.stack(np.unravel_index(keys, self._shape), axis=1)
+        predicted = self._inputs[distinct].reshape(len(keys), -1) @ self._positions
+
+        slots = keys % _REMEMBERED_HISTORIES
+        normalizers, new = self._normalizers[slots], np.flatnonzero(self._keys[slots] != keys)
+        for few in np.split(new, range(_HISTORIES_AT_ONCE, len(new), _HISTORIES_AT_ONCE)):
+            normalizers[few] = self._log_sums(predicted[few])
+        taken, first = np.unique(slots, return_index=True)
+        self._keys[taken], self._normalizers[taken] = keys[first], normalizers[first]
+
+        targets = self._targets.take(symbols, axis=0)
+        scores = np.einsum("tw,tw->t", predicted.take(which, axis=0), targets)
+        return scores + self._biases[symbols] - normalizers[which]
+
+    def _log_sums(self, predicted: np.ndarray) -> np.ndarray:
+        """For each prediction, the log of the summed exponentials of all symbols' scores."""
+        scores = predicted @ self._targets.T
+        scores += self._biases
+        highest = scores.max(axis=1)
+        scores -= highest[:, None]
+        return highest + np.log(np.exp(scores, out=scores).sum(axis=1), dtype=float)
+
+
 def _growing_batches(order: np.ndarray, seen: int) -> Iterator[np.ndarray]:
     """All examples in matrices with a row for each draw of noise. Early steps take few."""
     while len(order) >= _TOKENS_PER_DRAW:

@@ -10,9 +10,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from linewatch.llm import queries
+from linewatch.llm import log_bilinear, queries
 from linewatch.llm.lm_scoring import ModelSettings, train_and_score
-from linewatch.llm.log_bilinear import LogBilinear
+from linewatch.llm.log_bilinear import LogBilinear, Scorer
 from tests.comparison import assert_rows, rows_of
 from tests.llm.samples import ODD_DOCUMENTS, documents
 
@@ -90,13 +90,15 @@ def test_the_probabilities_of_all_words_and_the_unseen_add_up_to_one(spark):
     assert 10**end.score + sum(10 ** (row.score - end.score) for row in words) == pytest.approx(1)
 
 
-def test_the_network_is_normalized_and_forgets_the_previous_text():
+def test_the_network_is_normalized_and_forgets_the_previous_text(monkeypatch):
     network = LogBilinear.untrained(np.arange(9), context=3, width=4, seed=0)
     histories = network.histories(np.array([1, 2, 3, 4, 5]), np.array([4, 1]))
     assert histories.tolist() == [[9, 9, 9], [1, 9, 9], [2, 1, 9], [3, 2, 1], [9, 9, 9]]
-    network = network.with_state(10 * network.state)
-    logs = network.log_probabilities(histories.repeat(9, axis=0), np.tile(np.arange(9), 5))
-    assert np.exp(logs).reshape(5, 9).sum(axis=1) == pytest.approx(1, abs=1e-4)
+    monkeypatch.setattr(log_bilinear, "_REMEMBERED_HISTORIES", 3)
+    scorer = Scorer(network.with_state(10 * network.state))
+    for _ in range(2):
+        logs = scorer.log_probabilities(histories.repeat(9, axis=0), np.tile(np.arange(9), 5))
+        assert np.exp(logs).reshape(5, 9).sum(axis=1) == pytest.approx(1, abs=1e-4)
 
 
 def test_the_gradient_is_that_of_the_contrastive_likelihood():
