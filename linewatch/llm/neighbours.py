@@ -6,6 +6,7 @@ some queries are answered by brute force, and the search is widened until it fin
 their true neighbours.
 """
 
+import math
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -29,6 +30,7 @@ from linewatch.llm.vector_search import (
     search_tiles,
     squared_length,
 )
+from linewatch.session import shuffle_tasks
 from linewatch.sources.scratch import materialize, materialize_all, release
 
 # Sums over vectors of a smaller squared length stay finite.
@@ -47,7 +49,6 @@ class SearchSettings:
     calibration_queries: int = 256
     target_recall: float = 0.95
     branching: int = 16
-    leaf_rows: int = 32
     shard_rows: int = 16384
     block_rows: int = 2048
     seed: int = 0
@@ -63,10 +64,10 @@ def nearest_neighbours(
     needed and the `calibrated_recall` that they reached against brute force.
 
     Rows with a query's own id are not among its hits. Ties go to the smaller id, and with fewer
-    than `k` candidates all are listed. A repeated row is a candidate each time, and a repeated
-    query is answered once. Short vectors are filled up with zeros. A row takes no part if its id
-    or vector is null, if the vector is empty or zero, or if a component is null, not finite or
-    beyond `LENGTH_LIMIT`. No rows or no queries give no hits.
+    than `k` candidates all are listed. A repeated row is a candidate each time, and queries with
+    one id share one ranking. Short vectors are filled up with zeros. A row takes no part if its id
+    or vector is null, if the vector is empty, zero or beyond `LENGTH_LIMIT`, or if a component is
+    null or not finite. No rows or no queries give no hits.
     """
     if k < 1 or not 0 < settings.target_recall <= 1:
         raise ValueError("k must be at least 1, and the target recall above 0 and at most 1")
@@ -80,9 +81,10 @@ def nearest_neighbours(
     route = partial(
         _route, tree=tree, extents=extents, visits=visits, k=k, shard_rows=settings.shard_rows
     )
+    spread = asked.repartition(shuffle_tasks(asked.sparkSession), "vec_id", "vector")
     hits = search_tiles(
         _sharded(index, extents, settings.shard_rows),
-        materialize(asked.mapInArrow(route, _REQUESTS)),
+        materialize(spread.mapInArrow(route, _REQUESTS)),
         partial(_search_leaves, k=k, width=tree.width),
         "double",
         settings.block_rows,
@@ -113,7 +115,9 @@ def _fit_tree(rows: DataFrame, width: int, settings: SearchSettings) -> KMeansTr
     sample = as_matrix(_sample(rows, settings.sample_rows, settings.seed)["vector"], width)
     if not len(sample):
         return KMeansTree(np.zeros((1, width)), np.zeros(1), [range(0)])
-    leaf_size = max(settings.leaf_rows * len(sample) / rows.count(), _FEWEST_SAMPLED_PER_LEAF)
+    # With about this many leaves, walking the tree costs a query less than scanning them.
+    leaves = 2 * math.sqrt(rows.count())
+    leaf_size = max(len(sample) / leaves, _FEWEST_SAMPLED_PER_LEAF)
     return KMeansTree.fit(sample, leaf_size, settings.branching, settings.seed)
 
 

@@ -39,7 +39,7 @@ def test_calibration_holds_for_other_queries_and_spares_most_leaves(spark):
     tables = (vector_table(spark, some, "double") for some in (rows, rows[::10]))
     found = rows_of(nearest_neighbours(*tables, 10, settings))
     assert recall_of(found, rows, rows[::10], 10) >= 0.9
-    assert found[0][-2] < 3000 / settings.leaf_rows / 5
+    assert found[0][-2] < 19, "of over a hundred leaves"
 
 
 def test_a_vector_with_a_third_of_the_rows_spans_shards_and_ties_by_id(spark):
