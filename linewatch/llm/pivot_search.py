@@ -46,9 +46,7 @@ def spanning_links(
 
 def _cells(fingerprints: DataFrame, radius: int, cell_rows: int) -> DataFrame:
     """`cell` and `fingerprint`, such that near fingerprints share a cell of bounded size."""
-    members = fingerprints.select(F.lit(0).cast("long").alias("cell"), "fingerprint")
-    if members.count() <= cell_rows:
-        return members
+    members = materialize(fingerprints.select(F.lit(0).cast("long").alias("cell"), "fingerprint"))
     settled = []
     while not (crowded := materialize(_crowded_cells(members, radius, cell_rows))).isEmpty():
         settled.append(members.join(crowded, "cell", "left_anti"))
