@@ -19,7 +19,11 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         .config("spark.driver.memory", "4g")
         # The inputs are too small for the JVM's optimizing compiler to pay off.
         .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC")
-        .config("spark.driver.defaultJavaOptions", "-XX:ReservedCodeCacheSize=512m")
+        # Hadoop starts a process for each local file that it writes, so that had better be quick.
+        .config(
+            "spark.driver.defaultJavaOptions",
+            "-XX:ReservedCodeCacheSize=512m -Djdk.lang.Process.launchMechanism=VFORK",
+        )
         .config("spark.sql.shuffle.partitions", "3")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

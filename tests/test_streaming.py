@@ -1,6 +1,7 @@
 """Streaming jobs under odd batching, failures and restarts."""
 
 import itertools
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
@@ -37,6 +38,18 @@ JOBS_OF_QUERIES = {
     "stream_customers_in_downtime": DowntimeList,
     "stream_dedup_monitoring": DistinctReports,
     "stream_status_windows": StatusWindows,
+    "service_state_upsert": ServiceStates,
+}
+WITH_MOST_TABLES = list(JOBS_OF_QUERIES)[:3]
+WRITES_BEFORE_CRASH = {
+    "stream_business_downtime_stats": 4,
+    "stream_long_outage_alerts": 3,
+    "stream_outage_feed": 1,
+    "stream_change_alarm_join": 1,
+    "stream_alarm_sessions": 1,
+    "stream_customers_in_downtime": 1,
+    "stream_status_windows": 1,
+    "service_state_upsert": 1,
 }
 
 
@@ -57,19 +70,43 @@ def restart(job: StreamJob) -> StreamJob:
     return successor
 
 
-def deliver_with_a_crash(job: StreamJob, load: Feeds, after_writes: int) -> None:
+@pytest.fixture(scope="module")
+def deliver_with_a_crash() -> Iterator[Callable[[StreamJob, Feeds, int], None]]:
     """Like `deliver`, but the first attempt dies right after that many table commits."""
-    commit, writes = Folder.touch, itertools.count(1)
+    commit, countdowns = Folder.touch, {}
 
     def commit_and_die(folder: Folder, name: str) -> None:
         commit(folder, name)
-        if next(writes) == after_writes:
-            raise OSError("a crash staged by the test")
+        for path, writes_left in list(countdowns.items()):
+            if folder.path.startswith(f"{path}/") and next(writes_left) == 1:
+                raise OSError("a crash staged by the test")
+
+    def crash_and_restart(job: StreamJob, load: Feeds, after_writes: int) -> None:
+        countdowns[job.path] = itertools.count(after_writes, -1)
+        with pytest.raises(StreamingQueryException):
+            deliver(job, load)
+        restart(job)
 
-    with pytest.MonkeyPatch.context() as patched, pytest.raises(StreamingQueryException):
+    with pytest.MonkeyPatch.context() as patched:
         patched.setattr(Folder, "touch", commit_and_die)
-        deliver(job, load)
-    restart(job)
+        yield crash_and_restart
+
+
+@pytest.fixture(scope="module")
+def run_jobs(spark, tmp_path_factory) -> Callable[..., dict[str, Future]]:
+    """Puts the jobs of some queries through a scenario. Each leaves cores idle, so several run."""
+
+    def run(scenario: Callable[[StreamJob, str], None], name: str, path: str) -> StreamJob:
+        job = JOBS_OF_QUERIES[name](spark.newSession(), path)
+        scenario(job, name)
+        return job
+
+    def run_all(scenario: Callable[[StreamJob, str], None], names: Iterable[str]) -> dict:
+        with ThreadPoolExecutor(6) as pool:
+            paths = {name: str(tmp_path_factory.mktemp(name)) for name in names}
+            return {name: pool.submit(run, scenario, name, path) for name, path in paths.items()}
+
+    return run_all
 
 
 def where(feeds: Feeds, monitoring, provisioning=None) -> Feeds:
@@ -79,28 +116,21 @@ def where(feeds: Feeds, monitoring, provisioning=None) -> Feeds:
     return Feeds.of({feed: rows.where(conditions[feed]) for feed, rows in feeds.events.items()})
 
 
-@pytest.mark.parametrize(
-    "job_type, query_name, after_writes",
-    [
-        (ServiceStates, "service_state_upsert", 1),
-        (DowntimeList, "stream_customers_in_downtime", 1),
-        (OutageFeed, "stream_outage_feed", 1),
-        (LongOutageAlerts, "stream_long_outage_alerts", 3),
-        (BusinessDowntimeStats, "stream_business_downtime_stats", 4),
-        (StatusWindows, "stream_status_windows", 1),
-        (AlarmSessions, "stream_alarm_sessions", 1),
-        (ChangeAlarms, "stream_change_alarm_join", 1),
-    ],
-)
-def test_neither_order_nor_a_crash_matters(
-    spark, awkward_dir, tmp_path, job_type, query_name, after_writes
-):
-    job = job_type(spark, str(tmp_path))
-    recorded = read_feeds(spark, awkward_dir, feeds=job.reads)
-    lot = F.pmod(F.xxhash64("time", "service_id", "arrived_at"), F.lit(3))
-    deliver(job, where(recorded, lot == 0))
-    deliver_with_a_crash(job, where(recorded, lot == 1), after_writes)
-    deliver(job, where(recorded, lot == 2))
+@pytest.fixture(scope="module")
+def crashed_runs(run_jobs, deliver_with_a_crash, awkward_dir) -> dict[str, Future]:
+    def scenario(job: StreamJob, name: str) -> None:
+        recorded = read_feeds(job.spark, awkward_dir, feeds=job.reads)
+        lot = F.pmod(F.xxhash64("time", "service_id", "arrived_at"), F.lit(3))
+        deliver(job, where(recorded, lot == 0))
+        deliver_with_a_crash(job, where(recorded, lot == 1), WRITES_BEFORE_CRASH[name])
+        deliver(job, where(recorded, lot == 2))
+
+    return run_jobs(scenario, WRITES_BEFORE_CRASH)
+
+
+@pytest.mark.parametrize("query_name", WRITES_BEFORE_CRASH)
+def test_neither_order_nor_a_crash_matters(crashed_runs, awkward_dir, query_name):
+    job = crashed_runs[query_name].result()
     assert_matches_sql(job.read(), defining_sql(query_name), awkward_dir)
 
 
@@ -111,7 +141,9 @@ def test_neither_order_nor_a_crash_matters(
         (LateReportRouter, "stream_late_event_routing"),
     ],
 )
-def test_a_batch_may_end_inside_a_delivery(spark, awkward_dir, tmp_path, job_type, query_name):
+def test_a_batch_may_end_inside_a_delivery(
+    spark, awkward_dir, tmp_path, deliver_with_a_crash, job_type, query_name
+):
     job = job_type(spark, str(tmp_path))
     recorded = read_feeds(spark, awkward_dir, feeds=job.reads)
     arrival, split = F.col("arrived_at"), F.lit("2025-04-10T11:30:00Z").cast("timestamp")
@@ -124,21 +156,20 @@ def test_a_batch_may_end_inside_a_delivery(spark, awkward_dir, tmp_path, job_typ
     assert_matches_sql(job.read(), defining_sql(query_name), awkward_dir)
 
 
-@pytest.mark.parametrize(
-    "job_type, query_name",
-    [
-        (BusinessDowntimeStats, "stream_business_downtime_stats"),
-        (DowntimeNotices, "stream_downtime_notifications"),
-        (LongOutageAlerts, "stream_long_outage_alerts"),
-    ],
-)
-def test_merging_stored_batches_changes_nothing(
-    spark, awkward_dir, monkeypatch, tmp_path, job_type, query_name
-):
-    monkeypatch.setattr(BatchLog, "MERGE_FACTOR", 2)
-    job = job_type(spark, str(tmp_path))
-    stops = [f"2025-04-10T{hour:02d}:00:00Z" for hour in (0, 8, 11, 12)]
-    replay(read_feeds(spark, awkward_dir, feeds=job.reads), job, stops)
+@pytest.fixture(scope="module")
+def merged_runs(run_jobs, awkward_dir) -> dict[str, Future]:
+    def scenario(job: StreamJob, _: str) -> None:
+        stops = [f"2025-04-10T{hour:02d}:00:00Z" for hour in (0, 8, 11, 12)]
+        replay(read_feeds(job.spark, awkward_dir, feeds=job.reads), job, stops)
+
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr(BatchLog, "MERGE_FACTOR", 2)
+        return run_jobs(scenario, WITH_MOST_TABLES)
+
+
+@pytest.mark.parametrize("query_name", WITH_MOST_TABLES)
+def test_merging_stored_batches_changes_nothing(merged_runs, awkward_dir, query_name):
+    job = merged_runs[query_name].result()
     assert_matches_sql(job.read(), defining_sql(query_name), awkward_dir)
 
 
@@ -150,19 +181,14 @@ def test_a_backlog_is_taken_in_many_small_batches(backlog_runs, awkward_dir, que
 
 
 @pytest.fixture(scope="module")
-def backlog_runs(spark, awkward_dir, tmp_path_factory) -> dict[str, Future]:
-    """Each job after a replay with one small file per batch. They run several at a time."""
+def backlog_runs(run_jobs, awkward_dir) -> dict[str, Future]:
+    """Each job after a replay with one small file per batch."""
 
-    def run(job: StreamJob) -> StreamJob:
+    def scenario(job: StreamJob, _: str) -> None:
         with settings(job.spark, {BATCH_BYTES: "1", "spark.sql.files.maxRecordsPerFile": "125"}):
             replay(read_feeds(job.spark, awkward_dir, feeds=job.reads), job)
-        return job
 
-    with ThreadPoolExecutor(5) as pool:
-        return {
-            name: pool.submit(run, job(spark.newSession(), str(tmp_path_factory.mktemp(name))))
-            for name, job in JOBS_OF_QUERIES.items()
-        }
+    return run_jobs(scenario, JOBS_OF_QUERIES)
 
 
 def test_notices_go_out_while_provisioning_is_quiet(spark, folders, tmp_path):
