@@ -4,12 +4,13 @@ SentencePiece replaces spaces by a marker. In most models no piece reaches from
 marker of the next, so the ids of a text are those of its marked words, one after the other, and
 each distinct word of the corpus has to be segmented only once:
 
-1. Blocks of documents are stored as their distinct marked words and positions in that list.
+1. Blocks of documents are turned into their distinct marked words and positions in that list.
 2. Each word travels to the task that owns its hash bucket, which segments it when it first sees
    it. A block asks once for each word, so even the commonest word is no hot key.
 3. The ids travel back to the block, where they are joined to the texts by position.
 
-Words and ids travel in one compressed parcel per block and bucket. Texts are never shuffled.
+Words and ids travel in one compressed parcel per block and bucket. Texts are never shuffled: the
+block's positions, a quarter of their size, ride along with one of its parcels.
 """
 
 from array import array
@@ -32,7 +33,6 @@ from linewatch.llm.batches import (
     one_list,
     pack_ints,
     places_by_value,
-    rows_of,
     task_number,
     unpack_ints,
     values_of,
@@ -40,7 +40,6 @@ from linewatch.llm.batches import (
 from linewatch.llm.chunks import Memo, WordIndex
 from linewatch.llm.columns import unpack_row, utf8, whole_row
 from linewatch.session import shuffle_tasks
-from linewatch.sources.scratch import materialize
 
 MARKER = "\N{LOWER ONE EIGHTH BLOCK}"
 
@@ -53,9 +52,9 @@ _PARCEL_COMPRESSION = 7
 _TABLE_BYTES = 192 << 20
 _DOCUMENTS_AT_ONCE = 128
 
-_BLOCKS = (
-    "block long, doc_ids array<long>, lengths binary, codes binary, buckets binary, "
-    "parcels array<struct<bucket: int, words: binary>>"
+_PARCELS = (
+    "block long, bucket int, parcel binary, "
+    "layout struct<doc_ids: array<long>, lengths: binary, codes: binary, owners: binary>"
 )
 
 
@@ -65,7 +64,8 @@ def encode(
     """`doc_id` and `ids` for every row of `doc_id` and `text`, just as the library encodes them.
 
     There are no begin and end ids. With `decoded`, a column of that name has what the ids decode
-    to. If the model has pieces that span words, each text is taken as one word.
+    to. If the model has pieces that span words, each text is taken as one word. There is a bucket
+    for each shuffle partition; one with over a million distinct words segments some again.
 
     Null and empty texts have no ids, and texts are encoded in full. Repeated rows and null ids
     each get their row. Other columns are ignored, and no rows give no rows.
@@ -74,17 +74,20 @@ def encode(
     split = stays_within_words(model)
     index = partial(_index_blocks, model=model, split=split, buckets=buckets, size=block_bytes)
     texts = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
-    blocks = materialize(texts.mapInArrow(index, _BLOCKS))
-    replies = (
-        blocks.select("block", F.inline("parcels"))
+
+    def join_by_position(replies: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _join_by_position(pa.Table.from_batches(replies), model, decoded)
+
+    schema = "doc_id long, ids array<int>" + (", decoded string" if decoded else "")
+    return (
+        # In a fixed order, a task that runs again after a loss forms the very same blocks.
+        texts.sortWithinPartitions("doc_id", "text")
+        .mapInArrow(index, _PARCELS)
         .repartitionById(buckets, "bucket")
-        .mapInArrow(partial(_segment_words, model=model), "block long, bucket int, ids binary")
+        .mapInArrow(partial(_segment_words, model=model), _PARCELS)
         .groupBy("block")
-        .agg(F.sort_array(F.collect_list(F.struct("bucket", "ids")))["ids"].alias("replies"))
+        .applyInArrow(join_by_position, schema)
     )
-    schema = "doc_id long, ids array<int>" + (", decoded string" if decoded else "")
-    answered = blocks.drop("parcels").join(replies, "block")
-    return answered.mapInArrow(partial(_join_by_position, model=model, decoded=decoded), schema)
 
 
 def decode(encoded: DataFrame, model_path: str | Path) -> DataFrame:
@@ -131,25 +134,30 @@ def _index_blocks(
         owners = np.fromiter(hashes, np.int64) % buckets
         order = index.frequent_first(owners)
         index, owners = index.reordered(order), owners[order]
-        yield pa.record_batch(
-            {
-                "block": [task_number(number)],
-                "doc_ids": one_list(block["doc_id"].combine_chunks()),
-                "lengths": [pack_ints(index.lengths)],
-                "codes": [pack_ints(index.codes)],
-                "buckets": [pack_ints(owners)],
-                "parcels": one_list(_parcels(index.words, owners)),
-            }
-        )
-
-
-def _parcels(words: pa.Array, owners: np.ndarray) -> pa.StructArray:
-    """The words of each bucket that has any, in their order."""
+        layout = {
+            "doc_ids": one_list(block["doc_id"].combine_chunks()),
+            "lengths": [pack_ints(index.lengths)],
+            "codes": [pack_ints(index.codes)],
+            "owners": [pack_ints(owners)],
+        }
+        yield _parcels(task_number(number), index.words, owners, pa.record_batch(layout))
+
+
+def _parcels(
+    block: int, words: pa.Array, owners: np.ndarray, layout: pa.RecordBatch
+) -> pa.RecordBatch:
+    """A row for each bucket that owns some of the words. One of them also has the `layout`."""
     spelled = words.to_numpy(zero_copy_only=False)
     places, compress = places_by_value(owners), ZstdCompressor(_PARCEL_COMPRESSION).compress
-    packed = [compress(_BETWEEN_WORDS.join(spelled[own])) for own in places.values()]
-    columns = [pa.array(list(places), pa.int32()), pa.array(packed)]
-    return pa.StructArray.from_arrays(columns, ["bucket", "words"])
+    others = np.arange(len(places)) != np.random.default_rng(block).integers(len(places))
+    return pa.record_batch(
+        {
+            "block": [block] * len(places),
+            "bucket": pa.array(list(places), pa.int32()),
+            "parcel": [compress(_BETWEEN_WORDS.join(spelled[own])) for own in places.values()],
+            "layout": layout.to_struct_array().take(pa.array([0] * len(places), mask=others)),
+        }
+    )
 
 
 def _segment_words(batches: Iterable[pa.RecordBatch], model: bytes) -> Iterator[pa.RecordBatch]:
@@ -168,26 +176,24 @@ def _segment_words(batches: Iterable[pa.RecordBatch], model: bytes) -> Iterator[
         return compress(b"".join(map(table.__getitem__, words)))
 
     for batch in batches:
-        ids = pa.array(map(answer, values_of(batch["words"])), pa.binary())
-        yield batch.drop_columns("words").append_column("ids", ids)
+        ids = pa.array(map(answer, values_of(batch["parcel"])), pa.binary())
+        yield batch.set_column(batch.schema.get_field_index("parcel"), "parcel", ids)
 
 
-def _join_by_position(
-    batches: Iterable[pa.RecordBatch], model: bytes, decoded: bool
-) -> Iterator[pa.RecordBatch]:
+def _join_by_position(replies: pa.Table, model: bytes, decoded: bool) -> Iterator[pa.RecordBatch]:
     processor = SentencePieceProcessor(model_proto=model)
-    for block in rows_of(batches):
-        table = _id_lists(values_of(block["replies"].values), processor.vocab_size())
-        # The replies have the words bucket by bucket.
-        entries = inverse_of(np.argsort(unpack_ints(block["buckets"]), kind="stable"))
-        codes, starts = unpack_ints(block["codes"]), offsets_of(unpack_ints(block["lengths"]))
-        doc_ids = block["doc_ids"].values
-        for first in range(0, len(doc_ids), _DOCUMENTS_AT_ONCE):
-            bounds = starts[first : first + _DOCUMENTS_AT_ONCE + 1]
-            by_word = table.take(entries[codes[bounds[0] : bounds[-1]]])
-            ids = pa.ListArray.from_arrays(by_word.offsets.take(bounds - bounds[0]), by_word.values)
-            rows = pa.record_batch({"doc_id": doc_ids.slice(first, len(ids)), "ids": ids})
-            yield rows.append_column("decoded", _decode(ids, processor)) if decoded else rows
+    (layout,) = replies["layout"].drop_null()
+    table = _id_lists(values_of(replies.sort_by("bucket")["parcel"]), processor.vocab_size())
+    # The table has the block's words bucket by bucket.
+    entries = inverse_of(np.argsort(unpack_ints(layout["owners"]), kind="stable"))
+    codes, starts = unpack_ints(layout["codes"]), offsets_of(unpack_ints(layout["lengths"]))
+    doc_ids = layout["doc_ids"].values
+    for first in range(0, len(doc_ids), _DOCUMENTS_AT_ONCE):
+        bounds = starts[first : first + _DOCUMENTS_AT_ONCE + 1]
+        by_word = table.take(entries[codes[bounds[0] : bounds[-1]]])
+        ids = pa.ListArray.from_arrays(by_word.offsets.take(bounds - bounds[0]), by_word.values)
+        rows = pa.record_batch({"doc_id": doc_ids.slice(first, len(ids)), "ids": ids})
+        yield rows.append_column("decoded", _decode(ids, processor)) if decoded else rows
 
 
 def _id_lists(replies: Iterable[bytes], end: int) -> pa.ListArray:
