@@ -47,8 +47,9 @@ from linewatch.session import shuffle_tasks
 from linewatch.sources.folders import Folder
 from linewatch.sources.parquet import write_table
 
-# How the usual byte-level vocabularies split a text before merging.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How the usual byte-level vocabularies split a text before merging. The group has no look-ahead,
+# so the tokenizer's matcher tries all of it in one step.
+SPLIT_PATTERN = r"(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"
 
 # The tokenizer's pattern matcher gives up on much longer runs, so these are handed over in parts.
 LONGEST_RUN = 100_000
