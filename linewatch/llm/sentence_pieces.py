@@ -10,7 +10,7 @@ each distinct word of the corpus has to be segmented only once:
 3. The ids travel back to the block, where they are joined to the texts by position.
 
 Words and ids travel in one compressed parcel per block and bucket. Texts are never shuffled: the
-block's positions, a quarter of their size, ride along with one of its parcels.
+block's positions, a quarter of their size, ride along in equal shares with its parcels.
 """
 
 from array import array
@@ -52,9 +52,9 @@ _PARCEL_COMPRESSION = 7
 _TABLE_BYTES = 192 << 20
 _DOCUMENTS_AT_ONCE = 128
 
-_PARCELS = (
-    "block long, bucket int, parcel binary, "
-    "layout struct<doc_ids: array<long>, lengths: binary, codes: binary, owners: binary>"
+_PARCELS = "block long, bucket int, parcel binary, layout_share binary"
+_LAYOUT = pa.schema(
+    {"doc_ids": pa.list_(pa.int64()), "lengths": "binary", "codes": "binary", "owners": "binary"}
 )
 
 
@@ -140,22 +140,21 @@ def _index_blocks(
             "codes": [pack_ints(index.codes)],
             "owners": [pack_ints(owners)],
         }
-        yield _parcels(task_number(number), index.words, owners, pa.record_batch(layout))
+        serialized = pa.record_batch(layout, schema=_LAYOUT).serialize()
+        yield _parcels(task_number(number), index.words, owners, serialized)
 
 
-def _parcels(
-    block: int, words: pa.Array, owners: np.ndarray, layout: pa.RecordBatch
-) -> pa.RecordBatch:
-    """A row for each bucket that owns some of the words. One of them also has the `layout`."""
+def _parcels(block: int, words: pa.Array, owners: np.ndarray, layout: pa.Buffer) -> pa.RecordBatch:
+    """A row for each bucket that owns some of the words, with its share of the layout."""
     spelled = words.to_numpy(zero_copy_only=False)
     places, compress = places_by_value(owners), ZstdCompressor(_PARCEL_COMPRESSION).compress
-    others = np.arange(len(places)) != np.random.default_rng(block).integers(len(places))
+    shares = np.array_split(np.frombuffer(layout, np.uint8), len(places))
     return pa.record_batch(
         {
             "block": [block] * len(places),
             "bucket": pa.array(list(places), pa.int32()),
             "parcel": [compress(_BETWEEN_WORDS.join(spelled[own])) for own in places.values()],
-            "layout": layout.to_struct_array().take(pa.array([0] * len(places), mask=others)),
+            "layout_share": [share.tobytes() for share in shares],
         }
     )
 
@@ -182,8 +181,10 @@ def _segment_words(batches: Iterable[pa.RecordBatch], model: bytes) -> Iterator[
 
 def _join_by_position(replies: pa.Table, model: bytes, decoded: bool) -> Iterator[pa.RecordBatch]:
     processor = SentencePieceProcessor(model_proto=model)
-    (layout,) = replies["layout"].drop_null()
-    table = _id_lists(values_of(replies.sort_by("bucket")["parcel"]), processor.vocab_size())
+    replies = replies.sort_by("bucket")
+    serialized = b"".join(values_of(replies["layout_share"]))
+    (layout,) = pa.ipc.read_record_batch(serialized, _LAYOUT).to_struct_array()
+    table = _id_lists(values_of(replies["parcel"]), processor.vocab_size())
     # The table has the block's words bucket by bucket.
     entries = inverse_of(np.argsort(unpack_ints(layout["owners"]), kind="stable"))
     codes, starts = unpack_ints(layout["codes"]), offsets_of(unpack_ints(layout["lengths"]))
