@@ -5,6 +5,9 @@ characters between ASCII punctuation and spaces. Each rule names tokens that eve
 must contain, and is filed under the one that the fewest addresses have. The tokens of an address
 then fetch its candidate rules in an equi-join, and only these run their regular expressions.
 
+A rule like `*banner*` has no whole token. Its fragments of three characters stand in for tokens,
+or shorter ones if it has none so long. Addresses are cut into fragments only if a rule needs them.
+
 Rules are rows of a DataFrame, so block lists may be of any length. They are made by `site_rules`
 and `wildcard_rules`, and combined with `union`.
 """
@@ -22,13 +25,14 @@ _SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 _TOKEN = f"[^{_SEPARATORS}]+"
 # In a pattern, letters that touch a wildcard may be only a part of the address's token.
 _WHOLE_TOKEN = rf"(?<![^{_SEPARATORS}])(?<!\*){_TOKEN}+(?!\*)"
+_LONGEST_FRAGMENT = 3
 
 
 def site_rules(sites: DataFrame) -> DataFrame:
     """Rules from rows of `action`, `host` and `path`, named like `example.org/news/`.
 
     A rule fits its host and all subdomains, if the URL's path starts with the rule's. A null or
-    empty path fits every URL of the site.
+    empty path fits every URL of the site. Rows with a null action or host are left out.
     """
     host, path = ascii_lower("host"), F.coalesce("path", F.lit(""))
     regex = F.concat(F.lit(r"\A(?:[^/]*\.)?"), _literal(host), F.lit("(?![^/])"), _literal(path))
@@ -39,7 +43,8 @@ def site_rules(sites: DataFrame) -> DataFrame:
 def wildcard_rules(patterns: DataFrame) -> DataFrame:
     """Rules from rows of `action` and `pattern`, such as `*/banners/*.gif`.
 
-    A pattern must fit the whole address, with `*` standing for any characters.
+    A pattern must fit the whole address, with `*` standing for any characters. Rows with a null
+    action or pattern are left out.
     """
     pieces = F.transform(F.split("pattern", r"\*+"), _literal)
     last = F.size(pieces) - 1
@@ -81,7 +86,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
 
 def candidate_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     """Each `address` with the rules that are filed under one of its tokens."""
-    own_tokens = F.array_distinct(F.regexp_extract_all("address", F.lit(_TOKEN), 0))
+    (lengths,) = rules.agg(F.collect_set("fragment_length")).first()
+    fragments = (_fragments(F.col("address"), F.lit(length)) for length in lengths)
+    whole = F.regexp_extract_all("address", F.lit(_TOKEN), 0)
+    own_tokens = F.array_distinct(F.concat(whole, *fragments))
     tokens = addresses.select("address", F.explode(own_tokens).alias("token"))
     choices = rules.select("rule", "action", "regex", F.explode("tokens").alias("token"))
     frequencies = tokens.groupBy("token").count()
@@ -95,12 +103,20 @@ def candidate_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def _rules(source: DataFrame, name: Column, regex: Column, tokens: Column) -> DataFrame:
-    """`rule`, `action`, `regex` and `tokens`. A faulty rule fails the job."""
-    sound = F.col("action").isin(ALLOW, BLOCK) & (F.size(tokens) > 0)
-    complaint = F.format_string("rule %s needs a whole token, and must allow or block", name)
-    checked = F.when(sound, tokens).otherwise(F.raise_error(complaint))
-    return source.select(
-        name.alias("rule"), "action", regex.alias("regex"), checked.alias("tokens")
+    """`rule`, `action`, `regex`, `tokens` and, if these are fragments, their `fragment_length`.
+
+    An action other than `ALLOW` and `BLOCK` fails the job.
+    """
+    action = F.col("action")
+    complaint = F.raise_error(F.format_string("rule %s must allow or block", name))
+    longest_literal = F.array_max(F.transform(F.split(name, r"\*"), F.length))
+    length = F.when(F.size(tokens) == 0, F.least(longest_literal, F.lit(_LONGEST_FRAGMENT)))
+    return source.where(name.isNotNull() & action.isNotNull()).select(
+        name.alias("rule"),
+        F.when(action.isin(ALLOW, BLOCK), action).otherwise(complaint).alias("action"),
+        regex.alias("regex"),
+        F.when(length.isNull(), tokens).otherwise(_fragments(name, length)).alias("tokens"),
+        length.alias("fragment_length"),
     )
 
 
@@ -108,6 +124,11 @@ def _whole_tokens(pattern: Column) -> Column:
     return F.regexp_extract_all(pattern, F.lit(_WHOLE_TOKEN), 0)
 
 
+def _fragments(text: Column, length: Column) -> Column:
+    """All runs of so many characters other than `*`, overlapping ones included."""
+    return F.regexp_extract_all(text, F.format_string("(?=([^*]{%d}))", length), 1)
+
+
 def _literal(text: Column) -> Column:
     """A regular expression that matches just this text."""
     return F.regexp_replace(text, r"\p{Punct}", r"\\$0")

@@ -91,10 +91,39 @@ def test_an_address_fetches_only_the_rules_filed_under_its_rare_tokens(spark):
     assert_rows(fetched.select("address", "rule"), [(a, a[:-1]) for (a,) in addresses[:20]])
 
 
-@pytest.mark.parametrize("rule", [("block", "*ads*"), ("deny", "a.io/*"), ("block", None)])
-def test_a_faulty_rule_is_refused(spark, rule):
-    with pytest.raises(Exception, match="needs a whole token"):
-        judge_urls(pages(spark, ["s://a.io/ads"]), wildcards(spark, [rule]))
+def test_rules_without_a_whole_token_agree_with_trying_them_all(spark):
+    dice, letters = random.Random(5), "abc/.\n\U0001f600*"
+    addresses = ["h/" + "".join(dice.choices(letters, k=dice.randrange(12))) for _ in range(2000)]
+    middles = ["".join(dice.choices(letters, k=dice.randrange(6))) for _ in range(150)]
+    patterns = ["", "*", *(f"*{middle}*" for middle in middles)]
+
+    def winner(address: str) -> str:
+        return max((len(rule), rule) for rule in patterns if fnmatchcase(address, rule))[1]
+
+    expected = [(f"s://{address}", winner(address)) for address in addresses]
+    assert len({rule for _, rule in expected}) > 40
+    rules = wildcards(spark, [("block", pattern) for pattern in patterns])
+    judged = judge_urls(pages(spark, [url for url, _ in expected]), rules)
+    assert_rows(judged.select("url", "rule"), expected)
+
+
+def test_a_rule_without_a_whole_token_is_fetched_by_its_rarest_fragment(spark):
+    addresses = [(f"{name}{n}.io/",) for name in ("bann", "manner") for n in range(20)]
+    table = spark.createDataFrame([*addresses, ("a.io/topbanners",)], "address string")
+    rules = wildcards(spark, [("block", "*banners*")])
+    assert_rows(candidate_rules(table, rules).select("address"), [("a.io/topbanners",)])
+
+
+def test_a_rule_with_a_null_is_left_out(spark):
+    rules = wildcards(spark, [("block", None), (None, "a.io/*"), ("block", "b.io/*")])
+    rules = rules.union(sites(spark, [("block", None, "/"), (None, "a.io", "/")]))
+    judged = judge_urls(pages(spark, ["s://a.io/ads", "s://b.io/"]), rules)
+    assert_rows(judged.select("rule", "verdict"), [(None, "allow"), ("b.io/*", "block")])
+
+
+def test_an_unknown_action_is_refused(spark):
+    with pytest.raises(Exception, match="must allow or block"):
+        judge_urls(pages(spark, ["s://a.io/ads"]), wildcards(spark, [("deny", "a.io/*")]))
 
 
 def test_no_rows_or_no_rules(spark):
