@@ -105,6 +105,7 @@ def write_packed(
     `doc_id`, by `doc_key`, a hash of id and text, and by the `offset` of its first token.
 
     A null or empty text is just its end token. Malformed UTF-8 becomes replacement characters.
+    A word or gap of over `LONGEST_RUN` characters is tokenized in parts, which decode to the whole.
     Repeated rows and null ids are all packed. Segments of equal length are taken in the order of
     a hash, so without repeated rows the shards do not depend on how the input is partitioned.
     Other columns are ignored, and no rows give no shards.
@@ -118,7 +119,10 @@ def write_packed(
     shards = -(-most_tokens // shard_bytes)
 
     segments = (
-        texts.mapInArrow(partial(_cut, vocabulary=vocabulary, length=sequence_length), _SEGMENTS)
+        # Copies are salted by their place. In a fixed order, a task that runs again after a loss
+        # sends each to the same shard as before, so that none is stored twice or not at all.
+        texts.sortWithinPartitions("doc_key")
+        .mapInArrow(partial(_cut, vocabulary=vocabulary, length=sequence_length), _SEGMENTS)
         .withColumn("lot", F.xxhash64(F.lit(seed), "doc_key", "salt", "offset"))
         .withColumn("shard", F.pmod("lot", F.lit(shards)).cast("int"))
         .repartitionById(min(shards, shuffle_tasks(docs.sparkSession)), "shard")

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from linewatch.llm import queries
 from linewatch.llm.best_fit import best_fit_decreasing
@@ -111,6 +112,18 @@ def test_partitions_and_failed_attempts_change_nothing(spark, corpus, vocabulary
     assert packed(1) == packed(5)
 
 
+def test_a_rerun_task_deals_copies_alike_in_any_order(spark, vocabulary, tmp_path):
+    rows = [(number, f"text number {number}") for number in range(50)] * 3
+
+    def packed(order: str) -> list:
+        folder = str(tmp_path / order)
+        docs = documents(spark, rows).coalesce(1).sortWithinPartitions(F.expr(order))
+        write_packed(docs, folder, vocabulary, 16, shard_bytes=500)
+        return sorted(read_packed(spark, folder).collect())
+
+    assert packed("doc_id") == packed("-doc_id")
+
+
 def test_no_rows(spark, no_docs, vocabulary, tmp_path):
     assert_rows(write_packed(no_docs, str(tmp_path), vocabulary), [])
     assert_rows(read_packed(spark, str(tmp_path)), [])
