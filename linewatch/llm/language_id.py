@@ -103,10 +103,16 @@ def keep_languages(
 
     By default these are all that the model knows. Texts without letters are never kept. Repeated
     rows stay repeated, and all columns are kept, whatever their names.
+
+    Only hashes and likelihoods are stored and meet their source's prior, never the texts. The rows
+    are read a second time instead, to leave out those that were rejected.
     """
     wanted = F.col("language").isin(model.languages[:-1] if languages is None else languages)
     sure = F.col("confidence") >= min_confidence
-    return unpack_row(_fuse_documents(docs, whole_row(), model).where(wanted & sure))
+    identity = F.struct(*map(F.xxhash64, ("doc_id", "text", "source"))).alias("identity")
+    judged = _fuse_documents(docs, identity, model)
+    rejected = materialize(judged.where(~(wanted & sure)).select("identity").distinct())
+    return unpack_row(docs.select(whole_row(), identity).join(rejected, "identity", "left_anti"))
 
 
 def _fuse_documents(docs: DataFrame, kept: Column, model: TrigramModel) -> DataFrame:

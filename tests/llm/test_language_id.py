@@ -98,6 +98,19 @@ def test_the_filter_keeps_clear_rows_unchanged(spark, model):
     assert_rows(keep_languages(docs, model, ["fr"]).select("doc_id"), [(None,), (2,)])
 
 
+def test_rows_that_share_an_id_or_a_text_are_filtered_each_on_its_own(spark, model):
+    clear = [(1, GERMAN, "a")] * 60 + [(1, FRENCH, "b")] * 60 + [(1, EITHER, "a")]
+    unclear = [(1, EITHER, "c"), (1, EITHER, None), (1, None, "a"), (None, None, None)]
+    docs = documents(spark, clear + unclear, ", source string")
+    assert_rows(keep_languages(docs, model).select("doc_id", "text", "source"), clear)
+
+
+def test_the_filter_stores_no_copy_of_the_texts(corpus, shared):
+    keep_languages(corpus, train_trigram_model(corpus, texts_per_language=40))
+    stored = sum(file.stat().st_size for file in shared.rglob("*.parquet"))
+    assert 0 < stored < corpus.agg(F.sum(F.octet_length("text"))).first()[0] / 20
+
+
 def test_no_rows_or_no_labels(spark, model):
     assert verdicts(spark, model, []) == []
     ignorant = train_trigram_model(documents(spark, [], ", lang string"))
