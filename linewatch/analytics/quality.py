@@ -11,6 +11,7 @@ from linewatch.functions.rules import has_customer, has_documented_values, says
 from linewatch.operators.running import running
 from linewatch.operators.slicing import Slicing
 from linewatch.schemas import UP, Feed
+from linewatch.sources.scratch import materialize
 
 # Names for the delay between an event and its arrival, each with the seconds that it stays under.
 _DELAY_BANDS = {
@@ -94,7 +95,7 @@ def out_of_order_events(feeds: Feeds) -> DataFrame:
     def disorder(feed: Feed) -> DataFrame:
         slicing = Slicing.measure("service_id", "arrived_at", feeds.events[feed])
         rows = feeds.usable(feed).select("service_id", "arrived_at", "time")
-        return (
+        services = (
             _with_newest_known(rows, slicing)
             .groupBy("service_id")
             .agg(
@@ -104,6 +105,8 @@ def out_of_order_events(feeds: Feeds) -> DataFrame:
             )
             .where(F.col("out_of_order_rows") > 0)
         )
+        # Whatever the caller's settings, a write has Spark split the join on a huge delivery.
+        return materialize(services) if slicing.piled else services
 
     return for_each_feed(feeds.events, disorder)
 

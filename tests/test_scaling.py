@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from linewatch import Feeds
 from linewatch.analytics.outages import downtime_periods
+from linewatch.analytics.quality import out_of_order_events
 from linewatch.operators.lookup import join_summary
 from linewatch.operators.sampling import Sample
 from linewatch.operators.slicing import Slicing
@@ -17,7 +18,7 @@ from linewatch.schemas import BOTH_FEEDS
 from linewatch.session import settings
 from linewatch.sources.scratch import materialize
 from linewatch.streaming.ingest import FeedStore
-from tests.comparison import physical_plan
+from tests.comparison import assert_rows, physical_plan
 from tests.samples import at, iso
 
 ROWS = 600_000
@@ -69,6 +70,19 @@ def test_a_busy_key_is_split_in_a_join_to_its_own_count(spark):
         assert "skew=true" in physical_plan(joined)
 
 
+def test_the_join_on_a_huge_delivery_is_not_left_to_the_callers_settings(spark, eager_slicing):
+    # The report of second 150 arrives alone, and then those of all other seconds in one delivery.
+    reports = spark.range(200).select(
+        F.timestamp_seconds("id").alias("time"),
+        F.lit("trunk").alias("service_id"),
+        F.lit("UP").alias("status"),
+        F.timestamp_seconds(F.expr("if(id = 150, 300, 600)")).alias("arrived_at"),
+    )
+    found = out_of_order_events(Feeds(reports))
+    assert "Join" not in physical_plan(found)
+    assert_rows(found, [("monitoring", "trunk", 200, 150, 150)])
+
+
 def test_outages_take_one_scan_and_one_shuffle(spark, small_dir):
     plan = physical_plan(downtime.downtime_periods(spark, small_dir))
     assert plan.count(") Scan parquet") == 1
