@@ -1,13 +1,17 @@
 """The folders into which the feeds are delivered as CSV files."""
 
-from collections.abc import Mapping
+import uuid
+from collections.abc import Iterable, Mapping
+from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from linewatch.functions.text import leading_fields
 from linewatch.schemas import Feed
 from linewatch.session import tuned
+from linewatch.sources.folders import Folder
 
 # The feeds' dialect: a header line, quotes escaped by doubling, white space significant.
 CSV_DIALECT = {
@@ -18,7 +22,8 @@ CSV_DIALECT = {
 }
 
 # Has the CSV source give each line whole, since no line holds the separator and nothing is quoted.
-_WHOLE_LINES = {"sep": "\r", "quote": ""}
+# The parser would otherwise make room for 20,480 columns anew for every file.
+_WHOLE_LINES = {"sep": "\r", "quote": "", "maxColumns": "1"}
 
 _SOURCE_DEFAULTS = {
     **CSV_DIALECT,
@@ -46,13 +51,6 @@ _FILES_PER_TASK = 1000
 # A file with line breaks inside its values has to be read by one task.
 _ROWS_PER_EXPORTED_FILE = 2_000_000
 
-# On a local disk Hadoop writes a checksum file beside each file, which doubles the cost of small
-# ones. Other file systems are not affected.
-_NO_CHECKSUM_FILES = {
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
-
 
 def stream_csv(
     spark: SparkSession, feed: Feed, folder: str, options: Mapping[str, str] | None = None
@@ -72,8 +70,10 @@ def stream_csv(
     arrived_at = F.col("_metadata.file_modification_time").alias("arrived_at")
     if not _FILE_OPTIONS.issuperset(map(str.lower, options)):
         return reader.schema(feed.wire_schema).csv(folder).select(*feed.fields, arrived_at)
-    lines = reader.options(**_WHOLE_LINES).schema("line string").csv(folder)
-    rows = lines.select(leading_fields(F.col("line"), len(feed.fields)).alias("fields"), arrived_at)
+    # Spark logs a warning for every file whose header is not the name of the column.
+    line = f"`{','.join(feed.columns)}`"
+    lines = reader.options(**_WHOLE_LINES).schema(f"{line} string").csv(folder)
+    rows = lines.select(leading_fields(F.col(line), len(feed.fields)).alias("fields"), arrived_at)
     named = (F.get("fields", place).alias(name) for place, name in enumerate(feed.fields))
     return rows.select(*named, "arrived_at")
 
@@ -93,7 +93,12 @@ def land_files(deliveries: DataFrame, folder: str) -> None:
     cores = deliveries.sparkSession.sparkContext.defaultParallelism
     tasks = max(cores, deliveries.count() // _FILES_PER_TASK)
     contents = deliveries.repartition(tasks, "file_id").select("content")
-    contents.write.mode("append").options(maxRecordsPerFile=1, **_NO_CHECKSUM_FILES).text(folder)
+    target = Folder(deliveries.sparkSession, folder)
+    if mounted := target.mounted_path():
+        target.create()
+        _write_mounted(contents, mounted)
+    else:
+        contents.write.mode("append").options(maxRecordsPerFile=1).text(folder)
 
 
 def export_csv(events: DataFrame, feed: Feed, folder: str) -> None:
@@ -101,3 +106,24 @@ def export_csv(events: DataFrame, feed: Feed, folder: str) -> None:
     writer = events.select(*feed.fields).write.mode("append")
     with tuned(events.sparkSession):
         writer.options(maxRecordsPerFile=_ROWS_PER_EXPORTED_FILE, **CSV_DIALECT).csv(folder)
+
+
+def _write_mounted(contents: DataFrame, folder: str) -> None:
+    """Have the tasks write one file per row straight into a folder that they all have mounted.
+
+    There, Spark's writer starts a `chmod` process for every file unless Hadoop's native library is
+    installed, and then moves the files into place one by one. Here each file appears as soon as it
+    is whole, and a task that runs again gives the same contents the same names.
+    """
+    landing = uuid.uuid4().hex[:16]
+
+    # Nested, so that it is sent by value and the executors do not need this package.
+    def write(rows: Iterable[Row]) -> None:
+        task = TaskContext.get()
+        hidden = Path(folder, f".{landing}-{task.taskAttemptId()}")
+        for number, (content,) in enumerate(rows):
+            hidden.write_bytes((content or b"") + b"\n")
+            hidden.replace(Path(folder, f"{landing}-{task.partitionId()}-{number}.csv"))
+
+    ordered = contents.sortWithinPartitions("content")
+    ordered.select(F.col("content").cast("binary")).foreachPartition(write)

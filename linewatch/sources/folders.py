@@ -19,6 +19,11 @@ class Folder:
         """The path in full, with the scheme and the server that Spark takes it to have."""
         return self._files.makeQualified(self._path).toUri().toASCIIString()
 
+    def mounted_path(self) -> str | None:
+        """The operating system's path to the folder; None if only Hadoop can reach it."""
+        uri = self._files.makeQualified(self._path).toUri()
+        return uri.getPath() if uri.getScheme() == "file" else None
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 

@@ -3,23 +3,27 @@
 from collections.abc import Mapping, Sequence
 from contextlib import ExitStack
 from datetime import datetime, timedelta, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from linewatch.concurrency import side_by_side
 from linewatch.feeds import Feeds, for_each_feed, typed
 from linewatch.functions.instants import EPOCH, Instant, to_micros
 from linewatch.operators.sampling import Sample
 from linewatch.operators.slicing import Slicing
 from linewatch.schemas import BOTH_FEEDS, Feed
-from linewatch.session import tuned
+from linewatch.session import settings, tuned
 from linewatch.sources.batch_log import BatchLog
 from linewatch.sources.csv_folders import stream_csv
 from linewatch.sources.folders import Folder
 from linewatch.streaming.job import StreamJob, event_reader, triggered
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+# Deliveries are small. At the cost that suits tables, few would share a task and its Parquet file.
+_SMALL_FILES = {"spark.sql.files.openCostInBytes": "64k"}
 # The stored sample is drawn anew once the tables have grown by this factor.
 _SAMPLE_GROWTH = 1.25
 
@@ -70,12 +74,15 @@ class FeedStore:
         begun = datetime.now(timezone.utc)
         # Left to itself, Spark launches a task for each file of a batch just to look up its size.
         listing = {_LISTING_TASKS: str(self.spark.sparkContext.defaultParallelism)}
-        with tuned(self.spark, listing), ExitStack() as running:
-            queries = []
-            for feed, folder in folders.items():
-                queries.append(self.start(feed, folder, csv_options))
-                running.callback(queries[-1].stop)
-            for query in queries:
+        with tuned(self.spark, listing), settings(self.spark, _SMALL_FILES), ExitStack() as running:
+
+            def start(feed: Feed) -> StreamingQuery:
+                query = self.start(feed, folders[feed], csv_options)
+                running.callback(query.stop)
+                return query
+
+            # Starting a stream takes a listing of its whole folder.
+            for query in side_by_side(self.spark, *(partial(start, feed) for feed in folders)):
                 query.awaitTermination()
         for feed in folders:
             self._mark_read(feed, begun)
